@@ -18,8 +18,12 @@ def has_sql(job: Callable) -> bool:
 
 
 def sql_for(job: Callable) -> str:
-    """The job's statement, with the shared relations it needs, as one self-contained query."""
-    statement = _statement_file(job).read_text(encoding="utf-8")
+    """The job's statement as one self-contained query."""
+    return with_shared_relations(_statement_file(job).read_text(encoding="utf-8"))
+
+
+def with_shared_relations(statement: str) -> str:
+    """Put the definitions of the shared relations that a statement needs in front of it."""
     relations = _relations_used(statement)
     if not relations:
         return statement

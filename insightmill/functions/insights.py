@@ -15,6 +15,7 @@ from insightmill.functions.json_text import (
     json_strings,
     opens_object,
     parse_json_strict,
+    to_json_with_nulls,
 )
 from insightmill.functions.text import ascii_lower
 from insightmill.vocabulary import SENTIMENTS
@@ -24,6 +25,8 @@ INSIGHT_SCHEMA = (
     "sentiment string, topics array<string>, "
     "actionable_feedback struct<has_feedback: boolean, summary: string>"
 )
+INSIGHT_FIELDS = ("sentiment", "topics", "has_feedback", "summary")
+
 _UNCONVERTED_SCHEMA = (
     "sentiment variant, topics variant, "
     "actionable_feedback struct<has_feedback: variant, summary: variant>"
@@ -106,15 +109,10 @@ def nested_insight(insight: Column) -> Column:
     )
 
 
-def to_json_with_nulls(value: Column | str, pretty: bool = False) -> Column:
-    """JSON text that keeps null fields and leaves non-ASCII characters readable."""
-    return F.to_json(value, {"ignoreNullFields": "false", "pretty": str(pretty).lower()})
+def insight_to_json(insight: Column, pretty: bool = False) -> Column:
+    """A parsed insight as JSON text that always has the same keys in the same order."""
+    return to_json_with_nulls(nested_insight(insight), pretty)
 
 
-def _insight(sentiment: Column, topics: Column, has_feedback: Column, summary: Column) -> Column:
-    return F.struct(
-        sentiment.alias("sentiment"),
-        topics.alias("topics"),
-        has_feedback.alias("has_feedback"),
-        summary.alias("summary"),
-    )
+def _insight(*values: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in zip(INSIGHT_FIELDS, values)))

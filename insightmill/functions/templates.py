@@ -6,7 +6,7 @@ the template uses a value that is null.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,8 +21,24 @@ def render_prompt(template: Column | str, /, **values: Column | str) -> Column:
     """Fill a template, given as text or as a column, from the columns in `values`."""
     if isinstance(template, Column):
         return fill_template(prepare_template(template, values), **values)
-    pieces = re.split(placeholder_pattern(*values), template) if values else [template]
-    return F.concat(*(values[piece] if i % 2 else F.lit(piece) for i, piece in enumerate(pieces)))
+    pieces = _pieces(template, values)
+    return F.concat(*(values[piece] if is_name else F.lit(piece) for piece, is_name in pieces))
+
+
+def concat_prompt(template: str, /, **values: str) -> tuple[str, dict[str, str]]:
+    """The same for SQL: an expression over `values`, and the arguments to pass to `spark.sql`.
+
+    The template's text is bound as parameters, so no quote or backslash in it needs escaping.
+    """
+    terms, arguments = [], {}
+    for piece, is_name in _pieces(template, values):
+        if is_name:
+            terms.append(values[piece])
+        else:
+            parameter = f"template_{len(arguments)}"
+            terms.append(f":{parameter}")
+            arguments[parameter] = piece
+    return f"concat({', '.join(terms)})", arguments
 
 
 def prepare_template(template: Column | str, names: Iterable[str]) -> Column:
@@ -49,5 +65,11 @@ def fill_template(prepared: Column, /, **values: Column | str) -> Column:
     return F.when(complete, F.printf(prepared["layout"], *map(_as_text, arguments)))
 
 
+def _pieces(template: str, names: Collection[str]) -> list[tuple[str, bool]]:
+    """The template's fixed texts and variable names in order, each with whether it is a name."""
+    pieces = re.split(placeholder_pattern(*names), template) if names else [template]
+    return [(piece, index % 2 == 1) for index, piece in enumerate(pieces)]
+
+
 def _as_text(value: Column | str) -> Column:
     return (F.col(value) if isinstance(value, str) else value).cast("string")

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 PREVIEW_LENGTH = 200
 
+# A run of letters of an alphabet, or one kana, Han or Hangul character.
+_WORD = r"[a-z'\u00df-\u1fff]+|[\u3041-\ud7a3]"
+
 
 def text_preview(text: Column | str, length: int = PREVIEW_LENGTH) -> Column:
     """The start of a text, for showing it to a person."""
@@ -34,6 +37,4 @@ def trigrams(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The lower-cased words of a text. In scripts without spaces, each character is a word."""
-    unspaced = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}ー"
-    word = rf"[{unspaced}]|[\p{{L}}\p{{M}}'&&[^{unspaced}]]+"
-    return F.regexp_extract_all(F.lower(text), F.lit(word), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)

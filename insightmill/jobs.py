@@ -12,6 +12,7 @@ from insightmill.plans.evaluation.comparison import (
     paired_significance,
     promote_prompt,
     prompt_strength_ranking,
+    run_pass_rates,
 )
 from insightmill.plans.evaluation.exports import export_pass_rates, verdict_columns
 from insightmill.plans.evaluation.golden import (
@@ -29,7 +30,11 @@ from insightmill.plans.evaluation.judging import (
     topics_relevance,
     topics_relevance_by_model,
 )
-from insightmill.plans.evaluation.runs import evaluate_prompt_versions, prompt_version_sweep
+from insightmill.plans.evaluation.runs import (
+    evaluate_prompt_versions,
+    evaluation_traces,
+    prompt_version_sweep,
+)
 from insightmill.plans.inference.deployment import (
     batch_insights,
     cached_insights,
@@ -38,6 +43,7 @@ from insightmill.plans.inference.deployment import (
 from insightmill.plans.inference.development import (
     complete_prompts,
     extract_insights_traced,
+    extract_with_alias,
     review_preview,
     sql_model_query,
 )
@@ -56,7 +62,7 @@ from insightmill.plans.learning.latency import latency_regression
 from insightmill.plans.learning.themes import cluster_improvement_hints
 from insightmill.plans.loops.end_to_end import review_loop_end_to_end
 from insightmill.plans.loops.improvement import prompt_improvement_loop
-from insightmill.plans.loops.release import release_gate
+from insightmill.plans.loops.release import model_judged_comparison, release_gate
 from insightmill.plans.monitoring.dashboard import (
     daily_metrics,
     merge_late_metrics,
@@ -108,6 +114,7 @@ from insightmill.streaming.verdicts import stream_pass_rates
 __all__ = [
     "review_preview",
     "extract_insights_traced",
+    "extract_with_alias",
     "complete_prompts",
     "sql_model_query",
     "prompt_versions",
@@ -120,6 +127,7 @@ __all__ = [
     "golden_candidate_sample",
     "hard_examples",
     "evaluate_prompt_versions",
+    "evaluation_traces",
     "prompt_version_sweep",
     "sentiment_correctness",
     "schema_compliance",
@@ -130,6 +138,7 @@ __all__ = [
     "judge_consensus",
     "verdict_columns",
     "export_pass_rates",
+    "run_pass_rates",
     "compare_pass_rates",
     "pair_runs",
     "promote_prompt",
@@ -178,6 +187,7 @@ __all__ = [
     "cluster_improvement_hints",
     "latency_regression",
     "release_gate",
+    "model_judged_comparison",
     "review_loop_end_to_end",
     "prompt_improvement_loop",
     "stream_insights",

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from insightmill.functions.times import MINUTE, epoch_micros, from_epoch_micros
+from insightmill.functions.times import HOUR, SECOND, epoch_micros, from_epoch_micros
 from insightmill.operators.joins import join_null_safe
 from insightmill.operators.ordered import running
 from insightmill.operators.relational import aggregate
@@ -40,7 +40,8 @@ def load_at_starts(
         *(f"sum({name}) FILTER (WHERE sign > 0) AS starting_{name}" for name in weights),
     )
     totals = {name: f"change_{name}" for name in weights}
-    loads = running(instants, key, F.expr(f"instant DIV {MINUTE}"), ["instant"], totals)
+    slices = [F.expr(f"instant DIV {width}") for width in (HOUR, SECOND)]
+    loads = running(instants, key, slices, ["instant"], totals)
     return loads.where("has_start").select(
         *key,
         from_epoch_micros("instant").alias("started_at"),

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from insightmill.functions.insights import to_json_with_nulls
-from insightmill.operators.joins import broadcast_if_small, fan_out
+from insightmill.functions.json_text import to_json_with_nulls
+from insightmill.operators.joins import fan_out, join_dimension
 from insightmill.operators.ordered import number_within
 from insightmill.operators.relational import aggregate
 from insightmill.operators.verdicts import standing_verdicts, verdict_filter
@@ -70,14 +70,14 @@ def pair_runs(
         order=["example_id", "output_id"],
         output="occurrence",
     )
-    known = verdicts.join(broadcast_if_small(judges.select("judge")), "judge", "left_semi")
+    known = join_dimension(verdicts, judges.select("judge"), ["judge"], ["verdict_id"])
     by_output = aggregate(
         standing_verdicts(known),
         ["output_id"],
         "map_from_entries(collect_list((judge, verdict))) AS verdicts",
     )
     pairs = aggregate(
-        requests.join(by_output, "output_id", "left").join(_small_sides(runs), "run_id"),
+        _on_each_side(requests.join(by_output, "output_id", "left"), runs),
         ["candidate_run_id", "request_hash", "occurrence"],
         "max(output_id) FILTER (WHERE is_base) AS base_output_id",
         "max(output_id) FILTER (WHERE NOT is_base) AS candidate_output_id",
@@ -111,21 +111,25 @@ def paired_counts(
     last_outputs = aggregate(outputs, ["run_id", "example_id"], "max(output_id) AS output_id")
     scored = last_outputs.join(verdict_filter(standing_verdicts(verdicts)), "output_id")
     changes = aggregate(
-        scored.join(_small_sides(runs), "run_id"),
+        _on_each_side(scored, runs),
         ["candidate_run_id", "judge", "example_id"],
         """max(int(passed)) FILTER (WHERE NOT is_base)
            - max(int(passed)) FILTER (WHERE is_base) AS change""",
     )
-    # A row without a change for every candidate and judge keeps those that have no pair at all.
-    everyone = fan_out(_sides(runs).select("candidate_run_id"), judges.select("judge"))
     counts = aggregate(
-        changes.unionByName(everyone, allowMissingColumns=True),
+        changes,
         [F.col("candidate_run_id").alias("run_id"), "judge"],
         "count(change) AS pairs",
         "count_if(change > 0) AS improved",
         "count_if(change < 0) AS regressed",
     )
-    return counts.withColumn("gain", F.expr("try_divide(improved - regressed, pairs)"))
+    candidates = runs.where("baseline_run_id IS NOT NULL").select("run_id")
+    return (
+        fan_out(candidates, judges.select("judge"))
+        .join(counts, ["run_id", "judge"], "left")
+        .fillna(0)
+        .withColumn("gain", F.expr("try_divide(improved - regressed, pairs)"))
+    )
 
 
 def _sides(runs: DataFrame) -> DataFrame:
@@ -136,5 +140,6 @@ def _sides(runs: DataFrame) -> DataFrame:
     )
 
 
-def _small_sides(runs: DataFrame) -> DataFrame:
-    return broadcast_if_small(_sides(runs))
+def _on_each_side(outputs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each output once for every comparison that its run takes part in."""
+    return join_dimension(outputs, _sides(runs), ["run_id"], spread_by=["output_id"])

@@ -1,11 +1,13 @@
 """One verdict from several judging models, each weighted by how often it agrees with the rest."""
 
+import json
 import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from insightmill.operators.joins import is_small
 from insightmill.operators.relational import aggregate, collect_bounded, count_by, latest_per_key
 from insightmill.operators.verdicts import with_passed
 from insightmill.sources.scratch import materialize
@@ -35,6 +37,9 @@ def estimate_accuracies(
     models = collect_bounded(names, _MOST_MODELS, "judging models")
     accuracies = {name: initial_accuracy for (name,) in models}
     contested = patterns.where("size(ballot) > 1")
+    if is_small(contested):
+        # A few models cast few distinct ballots, and then no iteration needs a shuffle.
+        contested = contested.coalesce(1)
     for _ in range(iterations):
         believed = contested.withColumn("p_pass", chance_of_pass(accuracies))
         updates = aggregate(
@@ -48,15 +53,10 @@ def estimate_accuracies(
 
 def chance_of_pass(accuracies: Mapping[str, float]) -> Column:
     """The probability that the item with this `ballot` deserves to pass, summed in log-odds."""
-    log_odds = [math.log(accuracy / (1 - accuracy)) for accuracy in accuracies.values()]
-    weight = F.map_from_arrays(
-        F.lit(list(accuracies)).cast("array<string>"), F.lit(log_odds).cast("array<double>")
-    )
-    evidence = F.aggregate(
-        "ballot",
-        F.lit(0.0),
-        lambda total, vote: (
-            total + weight[vote["model_name"]] * F.when(vote["passed"], 1).otherwise(-1)
-        ),
-    )
-    return 1 / (1 + F.exp(-evidence))
+    log_odds = {name: math.log(right / (1 - right)) for name, right in accuracies.items()}
+    weights = F.from_json(F.lit(json.dumps(log_odds)), "map<string, double>")
+
+    def add_vote(total: Column, vote: Column) -> Column:
+        return total + weights[vote["model_name"]] * F.when(vote["passed"], 1).otherwise(-1)
+
+    return 1 / (1 + F.exp(-F.aggregate("ballot", F.lit(0.0), add_vote)))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from insightmill.models import Model
 from insightmill.operators.extraction import ask_each
+from insightmill.operators.joins import join_dimension
 from insightmill.operators.judges import STANDARD_JUDGES, Judge, apply_judges
 from insightmill.operators.prompts import Prompt
 from insightmill.sources.schemas import conform
@@ -45,7 +46,8 @@ def with_record_count(records: DataFrame) -> DataFrame:
 
 def stored_predictions(outputs: DataFrame, golden: DataFrame, how: str = "left") -> DataFrame:
     """Earlier runs' outputs as records to judge; labels are null if the example is gone."""
-    return eval_records(outputs.join(golden.drop("review"), "example_id", how))
+    labels = golden.drop("review")
+    return eval_records(join_dimension(outputs, labels, ["example_id"], ["output_id"], how))
 
 
 def evaluate(

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from insightmill.functions.insights import to_json_with_nulls
+from insightmill.functions.json_text import to_json_with_nulls
 from insightmill.functions.templates import render_prompt
 from insightmill.functions.times import from_epoch_micros, utc_now
 from insightmill.models import Model

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BooleanType, DatetimeType, NumericType
 
 from insightmill.functions.times import week_start
 from insightmill.session import shuffle_partitions
@@ -13,6 +13,7 @@ _SALT = "_salt"
 _MOST_INLINED_ROWS = 256
 _MOST_INLINED_ROW_BYTES = 32 * 1024
 _MOST_BROADCAST_ROWS = 200_000
+_MOST_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 def fan_out(
@@ -34,9 +35,28 @@ def fan_out(
     return _salted(rows, rows.columns).join(copies.hint("merge"), _SALT).drop(_SALT)
 
 
-def broadcast_if_small(rows: DataFrame, most_rows: int = _MOST_BROADCAST_ROWS) -> DataFrame:
-    """Mark a table of short rows for broadcast if a count shows that it is small."""
-    return F.broadcast(rows) if rows.offset(most_rows).isEmpty() else rows
+def is_small(rows: DataFrame) -> bool:
+    """Whether a table is safe to broadcast. A large one is recognised without being read in full."""
+    if not rows.offset(_MOST_BROADCAST_ROWS).isEmpty():
+        return False
+    fixed_width = (BooleanType, DatetimeType, NumericType)
+    if all(isinstance(field.dataType, fixed_width) for field in rows.schema):
+        return True
+    size = rows.coalesce(1).agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= _MOST_BROADCAST_BYTES
+
+
+def join_dimension(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Join to a table that is often small: by broadcast if it proves so, else by `lookup`."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(key), how)
+    return lookup(rows, table, key, spread_by, how)
 
 
 def lookup(
@@ -46,7 +66,7 @@ def lookup(
     spread_by: Sequence[str],
     how: str = "left",
 ) -> DataFrame:
-    """Join `rows` to a table that has one row per key, however common a key is in `rows`.
+    """Join `rows` to a table that has few rows per key, however common a key is in `rows`.
 
     Rows are salted by `spread_by`, and a table row is copied only to the salts that its key really
     has. A common key is thus spread over all tasks and a rare one costs no extra copy.
@@ -89,9 +109,10 @@ def join_in_force(
         f"valid_from <= {at}",
         f"(valid_to IS NULL OR {at} < valid_to)",
     ]
+    condition = F.expr(" AND ".join(matches))
     return (
         events.withColumn("_week", F.least(week_start(at), last_week))
-        .join(pieces, F.expr(" AND ".join(matches)), "left")
+        .join(F.broadcast(pieces) if is_small(pieces) else pieces, condition, "left")
         .drop("_week", "_period_week", "_last_week", *renamed.values())
     )
 

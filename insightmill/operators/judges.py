@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from insightmill.functions.insights import schema_defect, to_json_with_nulls
+from insightmill.functions.insights import schema_defect
+from insightmill.functions.json_text import to_json_with_nulls
 from insightmill.functions.templates import fill_template, prepare_template
 from insightmill.models import Model
 from insightmill.operators.inference import complete

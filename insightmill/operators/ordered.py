@@ -18,7 +18,7 @@ _SLICE = "_slice"
 def running(
     rows: DataFrame,
     key: Sequence[str],
-    slice_no: Column,
+    slices: Sequence[Column],
     order: Sequence[Column | str],
     outputs: Mapping[str, str],
     combine: Callable[[str], Column] = F.sum,
@@ -26,30 +26,30 @@ def running(
     """Add running aggregates over each key's rows up to and including the current one.
 
     Args:
-        slice_no: A number that never decreases along `order`.
+        slices: Numbers that never decrease along `order`, from coarse to fine, such as the hour and
+            the second. No task orders more than the parts of one slice.
         outputs: The name of each new column, mapped to the column that it aggregates.
         combine: An aggregate that can also merge its own results: sum, min or max.
     """
-    sliced = rows.withColumn(_SLICE, slice_no)
-    inputs = list(dict.fromkeys(outputs.values()))
-    earlier = Window.partitionBy(*key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = (
-        sliced.groupBy(*key, _SLICE)
-        .agg(*(combine(name).alias(name) for name in inputs))
-        .withColumns({name: combine(name).over(earlier) for name in inputs})
-        .withColumn("_carried", F.lit(True))
-    )
-    so_far = (
-        Window.partitionBy(*key, _SLICE)
-        .orderBy(F.asc_nulls_last("_carried"), *order)
-        .rowsBetween(Window.unboundedPreceding, 0)
-    )
-    return (
-        sliced.unionByName(carried_in, allowMissingColumns=True)
-        .withColumns({output: combine(name).over(so_far) for output, name in outputs.items()})
-        .where("_carried IS NULL")
-        .drop("_carried", _SLICE)
-    )
+    levels = {f"{_SLICE}_{level}": number for level, number in enumerate(slices)}
+    seeded = rows.withColumns({**levels, **{new: F.col(old) for new, old in outputs.items()}})
+
+    def accumulate(parts: DataFrame, within: list[str], by: Sequence, last_row: int) -> DataFrame:
+        """Aggregate along `by` in each slice, after a row that carries in all earlier slices."""
+        parts = parts.withColumn("_is_own", F.lit(True))
+        if within:
+            totals = parts.groupBy(*key, *within).agg(*(combine(c).alias(c) for c in outputs))
+            carried_in = accumulate(totals, within[:-1], within[-1:], last_row=-1)
+            parts = parts.unionByName(carried_in, allowMissingColumns=True)
+        so_far = (
+            Window.partitionBy(*key, *within)
+            .orderBy(F.asc_nulls_first("_is_own"), *by)
+            .rowsBetween(Window.unboundedPreceding, last_row)
+        )
+        accumulated = parts.withColumns({name: combine(name).over(so_far) for name in outputs})
+        return accumulated.where("_is_own").drop("_is_own")
+
+    return accumulate(seeded, list(levels), order, last_row=0).drop(*levels)
 
 
 def with_previous(
@@ -83,4 +83,4 @@ def number_within(
     """
     ranged = rows.repartitionByRange(*key, *order).withColumn("_range", F.spark_partition_id())
     counted = materialize(ranged, "ranges").withColumn("_one", F.lit(1))
-    return running(counted, key, F.col("_range"), order, {output: "_one"}).drop("_range", "_one")
+    return running(counted, key, [F.col("_range")], order, {output: "_one"}).drop("_range", "_one")

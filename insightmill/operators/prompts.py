@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from insightmill.operators.joins import join_dimension
 from insightmill.operators.relational import latest_per_key
 
 URI_SCHEME = "prompts:/"
@@ -42,7 +43,7 @@ def prompt_aliases(alias_log: DataFrame) -> DataFrame:
     return latest_per_key(assignments, ["prompt_name", "alias_name"], ["seq"]).drop("seq")
 
 
-def resolve_prompts(prompt_log: DataFrame, alias_log: DataFrame) -> DataFrame:
+def resolve_aliases(prompt_log: DataFrame, alias_log: DataFrame) -> DataFrame:
     """Every alias with its uri and template; `resolved` is false if its version does not exist."""
     return (
         prompt_aliases(alias_log)
@@ -58,6 +59,18 @@ def resolve_prompts(prompt_log: DataFrame, alias_log: DataFrame) -> DataFrame:
     )
 
 
+def resolve_prompt(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Add prompt_version and template_text to rows that each name their own prompt in `uri`.
+
+    `aliases` is the result of `resolve_aliases`. A uri that does not resolve fails the query.
+    """
+    found = ("prompt_version", "template_text")
+    templates = aliases.where("resolved").select("uri", *found)
+    failure = F.raise_error(F.format_string("%s does not resolve to a prompt", "uri"))
+    joined = join_dimension(rows, templates, ["uri"], spread_by=rows.columns, how="left")
+    return joined.withColumns({name: F.coalesce(name, failure) for name in found})
+
+
 def alias_periods(alias_log: DataFrame, changes_only: bool = False) -> DataFrame:
     """When each assignment was in force: `period_no`, `valid_from` and `valid_to` (null if open).
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from insightmill.functions.text import ascii_lower, trigrams
-from insightmill.operators.joins import broadcast_if_small
+from insightmill.operators.joins import join_dimension
 from insightmill.operators.relational import aggregate, top_per_group
 from insightmill.operators.replies import with_once
 from insightmill.session import shuffle_partitions
@@ -23,7 +23,7 @@ def nearest_examples(reviews: DataFrame, examples: DataFrame, count: int) -> Dat
     )
     entries = pool.selectExpr("shot_id", "example_size", "explode(trigrams) AS trigram")
     fillers = pool.orderBy("shot_id").limit(count).selectExpr("shot_id", "example_size", "''")
-    index = broadcast_if_small(entries.union(fillers))
+    index = entries.union(fillers)
 
     # A review costs far more here than its bytes suggest, so the task count is not left to Spark.
     spread = reviews.repartition(shuffle_partitions(reviews.sparkSession), "review_id")
@@ -31,7 +31,7 @@ def nearest_examples(reviews: DataFrame, examples: DataFrame, count: int) -> Dat
         "review_id", "size(trigrams) AS review_size", "explode(array_append(trigrams, '')) AS trigram"
     )
     overlaps = aggregate(
-        probes.join(index, "trigram"),
+        join_dimension(probes, index, ["trigram"], spread_by=["review_id"]),
         ["review_id", "shot_id"],
         "count_if(trigram != '') AS shared",
         "max(review_size + example_size) AS sizes",

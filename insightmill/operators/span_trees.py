@@ -1,7 +1,5 @@
 """The tree structure of traces."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +8,6 @@ from insightmill.operators.relational import aggregate
 from insightmill.sources.scratch import materialize
 
 _LARGEST_GATHERED_TRACE = 128
-_PATH_COLUMNS = ("span_id", "trace_id", "root_span_id", "depth", "span_path")
 
 
 def summarize_traces(spans: DataFrame) -> DataFrame:
@@ -97,7 +94,6 @@ def _climb_by_doubling(links: DataFrame) -> DataFrame:
     Stretches double with every pass, so a depth of n takes log2(n) passes. The depths in a tree have
     no gaps: once a pass brings no span to a root, all that remain are in or below a cycle.
     """
-    arrived = []
     known = links.selectExpr(
         "trace_id",
         "span_id",
@@ -106,12 +102,10 @@ def _climb_by_doubling(links: DataFrame) -> DataFrame:
         "0 AS depth",
         "span_name AS path",
     )
-    while True:
-        arrived.append(known.where("above IS NULL"))
+    rooted = known.where("above IS NULL")
+    while all(known.selectExpr("count_if(above IS NULL)", "count(above)").first()):
         climbing = known.where("above IS NOT NULL")
-        if arrived[-1].isEmpty() or climbing.isEmpty():
-            break
-        uppers = reduce(DataFrame.unionByName, arrived, climbing).selectExpr(
+        uppers = climbing.union(rooted).selectExpr(
             "trace_id", "span_id AS above", "struct(top, above, depth, path) AS upper"
         )
         extended = lookup(climbing, uppers, ["trace_id", "above"], ["span_id"], "inner").selectExpr(
@@ -122,10 +116,10 @@ def _climb_by_doubling(links: DataFrame) -> DataFrame:
             "depth + 1 + upper.depth AS depth",
             "concat(upper.path, '/', path) AS path",
         )
-        known = materialize(extended, "ancestors")
-    rooted = _paths(reduce(DataFrame.unionByName, arrived))
+        known = materialize(extended.hint("rebalance"), "ancestors")
+        rooted = rooted.union(known.where("above IS NULL"))
     everyone = links.select("span_id", "trace_id")
-    return everyone.join(rooted, ["span_id", "trace_id"], "left").select(*_PATH_COLUMNS)
+    return everyone.join(_paths(rooted), everyone.columns, "left")
 
 
 def _paths(climbed: DataFrame) -> DataFrame:

@@ -93,7 +93,7 @@ def _bradley_terry(wins: np.ndarray) -> np.ndarray:
     log_strength = np.zeros(len(wins))
     for _ in range(_MOST_NEWTON_STEPS if len(wins) > 1 else 0):
         chance = 1 / (1 + np.exp(log_strength[None, :] - log_strength[:, None]))
-        surplus = (wins - games * chance).sum(axis=1)
+        surplus = (wins * chance.T - wins.T * chance).sum(axis=1)
         variance = games * chance * chance.T
         curvature = np.diag(variance.sum(axis=1)) - variance
         step = np.linalg.solve(curvature[1:, 1:], surplus[1:])

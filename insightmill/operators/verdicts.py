@@ -43,7 +43,7 @@ def with_pass_rate(counts: DataFrame) -> DataFrame:
     return counts.withColumn("pass_rate", rate("n_passed", "n_scored"))
 
 
-def run_pass_rates(verdicts: DataFrame, outputs: DataFrame) -> DataFrame:
+def rates_by_run(verdicts: DataFrame, outputs: DataFrame) -> DataFrame:
     """`pass_rate` of the standing verdicts per run and judge."""
     runs = outputs.select("output_id", "run_id")
     return pass_rate(standing_verdicts(verdicts).join(runs, "output_id"), ["run_id", "judge"])

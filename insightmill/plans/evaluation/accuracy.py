@@ -1,10 +1,9 @@
 """Where predictions go wrong, measured against the golden labels without any judge."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from insightmill.functions.text import text_digest
-from insightmill.operators.joins import broadcast_if_small
+from insightmill.operators.joins import join_dimension
 from insightmill.operators.relational import aggregate, count_by, for_each, latest_per_key
 from insightmill.operators.replies import insight_fields, with_strict_insight
 from insightmill.plans.evaluation.judging import read_predictions
@@ -66,7 +65,7 @@ def production_accuracy(spark: SparkSession, source: Source) -> DataFrame:
 
     runs = read_table(spark, source, "eval_runs", "run_id", "prompt_version")
     outputs = read_table(spark, source, "eval_outputs").where("reply IS NOT NULL")
-    versioned = outputs.join(broadcast_if_small(runs), "run_id")
+    versioned = join_dimension(outputs, runs, ["run_id"], spread_by=["output_id"])
     tried = latest_per_key(versioned, ["example_id", "prompt_version"], ["output_id"])
     labels = golden.selectExpr("example_id", "expected_sentiment", "1 AS cnt")
     evaluated = tried.join(labels, "example_id")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insightmill.operators import comparison, statistics
-from insightmill.operators.joins import broadcast_if_small
+from insightmill.operators.joins import fan_out, join_dimension
 from insightmill.operators.relational import aggregate
-from insightmill.operators.verdicts import run_pass_rates, standing_verdicts
+from insightmill.operators.verdicts import rates_by_run, standing_verdicts
 from insightmill.sources import Source, Warehouse, read_table
 from insightmill.vocabulary import INSIGHT_PROMPT, PRODUCTION, SENTIMENT_JUDGE
 
@@ -20,6 +20,18 @@ class _History(NamedTuple):
     judges: DataFrame
 
 
+def run_pass_rates(spark: SparkSession, source: Source) -> DataFrame:
+    """List every run's pass rate under every judge: the history of a prompt's measured quality.
+
+    A judge that scored nothing in a run shows a rate of 0, which `n_scored` tells from a real 0.
+    """
+    history = _read_history(spark, source)
+    runs = history.runs.select("run_id", "run_name", "prompt_version")
+    rates = rates_by_run(history.verdicts, history.outputs)
+    wanted = fan_out(runs, history.judges.select("judge"))
+    return wanted.join(rates, ["run_id", "judge"], "left").fillna(0)
+
+
 def compare_pass_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Put each candidate run's pass rates beside its baseline's, judge by judge."""
     return _side_by_side(_read_history(spark, source))
@@ -84,7 +96,7 @@ def prompt_strength_ranking(
     outputs = read_table(spark, source, "eval_outputs", "output_id", "run_id", "example_id")
     verdicts = read_table(spark, source, "verdicts").where(F.col("judge") == judge)
     last_outputs = aggregate(
-        outputs.join(broadcast_if_small(runs), "run_id"),
+        join_dimension(outputs, runs, ["run_id"], spread_by=["output_id"]),
         ["prompt_version", "example_id"],
         "max(output_id) AS output_id",
     )
@@ -98,5 +110,5 @@ def _read_history(spark: SparkSession, source: Source) -> _History:
 
 
 def _side_by_side(history: _History) -> DataFrame:
-    rates = run_pass_rates(history.verdicts, history.outputs)
+    rates = rates_by_run(history.verdicts, history.outputs)
     return comparison.compare_pass_rates(rates, history.runs, history.judges)

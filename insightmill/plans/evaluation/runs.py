@@ -11,12 +11,13 @@ from insightmill.functions.templates import fill_template, prepare_template
 from insightmill.functions.times import utc_now
 from insightmill.models import Model, dry_run
 from insightmill.operators.evaluation import PREDICTION_KEY, eval_records, evaluate
-from insightmill.operators.extraction import inference_traces, read_replies
+from insightmill.operators.extraction import ask_each, inference_traces, read_replies
 from insightmill.operators.inference import complete
 from insightmill.operators.joins import fan_out
 from insightmill.operators.judges import STANDARD_JUDGES, Judge
 from insightmill.operators.prompts import Prompt
 from insightmill.operators.relational import aggregate
+from insightmill.operators.span_trees import summarize_traces
 from insightmill.registry import PromptRegistry
 from insightmill.sources import Source, Warehouse, materialize, read_table
 from insightmill.vocabulary import INSIGHT_PROMPT, PRODUCTION, STAGING
@@ -42,6 +43,33 @@ def evaluate_prompt_versions(
     return verdicts.select("run_name", "example_id", "judge", "prompt_version", "verdict")
 
 
+def evaluation_traces(
+    spark: SparkSession,
+    source: Source,
+    *,
+    model: Model = dry_run.EXTRACTOR,
+    prompt_name: str = INSIGHT_PROMPT,
+    output: Warehouse | None = None,
+) -> DataFrame:
+    """Trace both aliases on the golden set, and list every attempt under its prediction's input.
+
+    Rows with one `request_hash` show what a change of prompt does to that input's reply and tokens.
+    The spans, with their latencies, are appended to `trace_spans`.
+    """
+    output = output or Warehouse.scratch(spark)
+    runs = alias_runs(PromptRegistry(spark, source, output), prompt_name)
+    golden = read_table(spark, source, "golden_reviews", "example_id", "review")
+    calls = materialize(ask_each(golden, runs, model, label="run_name"), "calls")
+    spans = output.table("trace_spans").append(inference_traces(calls, model, PREDICTION_KEY))
+    roots = summarize_traces(spans).selectExpr("trace_id", "request_hash", "request AS inputs")
+    measured = ("response", "input_tokens", "output_tokens", "error_code")
+    return (
+        spans.where("span_type = 'llm'")
+        .join(roots, "trace_id")
+        .select("request_hash", "inputs", "alias_name", "prompt_version", *measured)
+    )
+
+
 def prompt_version_sweep(
     spark: SparkSession,
     source: Source,

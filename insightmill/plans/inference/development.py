@@ -3,26 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from insightmill.functions.insights import INSIGHT_FIELDS
 from insightmill.functions.json_text import is_json
+from insightmill.functions.templates import concat_prompt
 from insightmill.functions.text import text_preview
 from insightmill.models import Model, dry_run
-from insightmill.operators.extraction import ask, inference_traces, read_replies, review_prompt
+from insightmill.operators.calls import model_calls
+from insightmill.operators.extraction import ask, extract_insights, inference_traces, read_replies
 from insightmill.operators.inference import complete, register_models, spread_calls
 from insightmill.operators.relational import limit_rows
 from insightmill.operators.reviews import current_reviews, project_reviews
-from insightmill.operators.calls import model_calls
 from insightmill.registry import PromptRegistry
 from insightmill.sources import Source, Warehouse, materialize, read_table
 from insightmill.vocabulary import INSIGHT_PROMPT, PRODUCTION
 
 BASELINE_URI = f"prompts:/{INSIGHT_PROMPT}/1"
 
-NEGATIVE_REVIEWS = """
-    SELECT review_id, franchiseid, insight
-    FROM (SELECT *, query_model(:model, prompt) AS insight FROM {reviews})
-    WHERE from_json(insight, 'sentiment STRING').sentiment = 'negative'
-"""
-
 
 def review_preview(spark: SparkSession, source: Source, *, count: int = 50) -> DataFrame:
     """Show the first reviews with shortened text; the same ones on every run."""
@@ -47,11 +43,29 @@ def extract_insights_traced(
     """
     output = output or Warehouse.scratch(spark)
     prompt = PromptRegistry(spark, source, output).load(prompt_uri)
-    deliveries = read_table(spark, source, "reviews", "new_id", "review", "ingested_at")
-    calls = output.table("extractions").replace(ask(current_reviews(deliveries), prompt, model))
+    calls = output.table("extractions").replace(ask(_current_texts(spark, source), prompt, model))
     output.table("trace_spans").append(inference_traces(calls, model, ["review_id"]))
-    fields = ("sentiment", "topics", "has_feedback", "summary")
-    return read_replies(calls).select("review_id", "prompt", "reply", *fields, "error_code")
+    return read_replies(calls).select("review_id", "prompt", "reply", *INSIGHT_FIELDS, "error_code")
+
+
+def extract_with_alias(
+    spark: SparkSession,
+    source: Source,
+    *,
+    model: Model = dry_run.EXTRACTOR,
+    prompt_name: str = INSIGHT_PROMPT,
+    alias: str = PRODUCTION,
+    output: Warehouse | None = None,
+) -> DataFrame:
+    """Extract typed insights from every current review with whichever version an alias names.
+
+    Moving the alias changes the result with no change to the job. Replaces `typed_insights`.
+    """
+    output = output or Warehouse.scratch(spark)
+    prompt = PromptRegistry(spark, source, output).load_alias(prompt_name, alias)
+    insights = extract_insights(_current_texts(spark, source), prompt, model)
+    typed = insights.select("review_id", "prompt_version", *INSIGHT_FIELDS, "error_code")
+    return output.table("typed_insights").replace(typed)
 
 
 def complete_prompts(
@@ -94,7 +108,19 @@ def sql_model_query(
     """
     prompt = PromptRegistry(spark, source, output).load_alias(prompt_name, PRODUCTION)
     register_models(spark, model)
-    reviews = spread_calls(current_reviews(read_table(spark, source, "reviews")), model)
-    prompted = reviews.withColumn("prompt", review_prompt(prompt))
-    negative = spark.sql(NEGATIVE_REVIEWS, {"model": model.name}, reviews=prompted)
+    reviews = current_reviews(read_table(spark, source, "reviews")).where("review IS NOT NULL")
+    filled, arguments = concat_prompt(prompt.template, review="review")
+    negative = spark.sql(
+        f"""
+        SELECT review_id, franchiseid, insight
+        FROM (SELECT *, query_model(:model, {filled}) AS insight FROM {{reviews}})
+        WHERE from_json(insight, 'sentiment STRING').sentiment = 'negative'
+        """,
+        {"model": model.name, **arguments},
+        reviews=spread_calls(reviews, model),
+    )
     return materialize(negative, "negative").where(is_json("insight"))
+
+
+def _current_texts(spark: SparkSession, source: Source) -> DataFrame:
+    return current_reviews(read_table(spark, source, "reviews", "new_id", "review", "ingested_at"))

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 
 from insightmill.models import Model, dry_run
 from insightmill.operators.comparison import compare_pass_rates, decide_promotion
-from insightmill.operators.judges import STANDARD_JUDGES, Judge
+from insightmill.operators.judges import STANDARD_JUDGES, Judge, ModelJudge
 from insightmill.operators.prompts import Prompt
-from insightmill.operators.relational import literal_rows
+from insightmill.operators.relational import collect_bounded, literal_rows
 from insightmill.operators.verdicts import pass_rate, with_passed
 from insightmill.plans.evaluation.runs import BASELINE_RUN, CANDIDATE_RUN, alias_runs, record_runs
 from insightmill.registry import PromptRegistry
 from insightmill.sources import Source, Warehouse, read_table
 from insightmill.vocabulary import INSIGHT_PROMPT, PRODUCTION
 
+_MOST_JUDGES = 1000
+
 
 class Trial(NamedTuple):
     """A candidate's pass rates beside its baseline's, a row per judge, and what follows from them."""
@@ -56,6 +58,36 @@ def release_gate(
     )
 
 
+def model_judged_comparison(
+    spark: SparkSession,
+    source: Source,
+    *,
+    model: Model = dry_run.EXTRACTOR,
+    judge_model: Model = dry_run.JUDGE,
+    prompt_name: str = INSIGHT_PROMPT,
+    output: Warehouse | None = None,
+) -> DataFrame:
+    """Evaluate production and staging with a model as every judge, and compare their pass rates.
+
+    The judges are the instructions in the judges table. `advice` is what the release gate would
+    decide on these rates; no alias is moved.
+    """
+    output = output or Warehouse.scratch(spark)
+    runs = alias_runs(PromptRegistry(spark, source, output), prompt_name)
+    listed = collect_bounded(read_table(spark, source, "judges"), _MOST_JUDGES, "judges")
+    judges = [ModelJudge(name, instructions, judge_model) for name, instructions in listed]
+    golden = read_table(spark, source, "golden_reviews")
+    trial = try_candidate(golden, *runs.values(), model, judges, output)
+    return trial.rates.withColumn("advice", F.lit(trial.decision)).selectExpr(
+        "judge",
+        "base_scored AS production_scored",
+        "candidate_scored AS staging_scored",
+        "base_rate AS production_rate",
+        "candidate_rate AS staging_rate",
+        "advice",
+    )
+
+
 def try_candidate(
     golden: DataFrame,
     baseline: Prompt,

@@ -3,13 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insightmill.functions.insights import (
-    nested_insight,
-    parse_insight,
-    schema_defect,
-    to_json_with_nulls,
-)
-from insightmill.functions.json_text import is_json
+from insightmill.functions.insights import nested_insight, parse_insight, schema_defect
+from insightmill.functions.json_text import is_json, to_json_with_nulls
 from insightmill.operators.relational import count_by
 from insightmill.operators.replies import insight_fields, with_once, with_strict_insight
 from insightmill.operators.reviews import current_insights

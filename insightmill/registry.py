@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from insightmill.functions.times import utc_now
-from insightmill.operators.prompts import URI_SCHEME, Prompt, prompt_versions, resolve_prompts
+from insightmill.operators.prompts import URI_SCHEME, Prompt, prompt_versions, resolve_aliases
 from insightmill.operators.relational import literal_rows
 from insightmill.sources import Source, Warehouse, read_table
 from insightmill.sources.schemas import conform, ddl
@@ -51,7 +51,7 @@ class PromptRegistry:
 
     def aliases(self) -> DataFrame:
         """Every alias with the version and template that it points at now."""
-        return resolve_prompts(self.prompt_log, self.alias_log)
+        return resolve_aliases(self.prompt_log, self.alias_log)
 
     def behind_alias(self, alias: str) -> DataFrame:
         """The name, version and template of every prompt for which `alias` resolves."""

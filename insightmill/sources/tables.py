@@ -157,7 +157,7 @@ class MergedTable(Table):
             rows = rows.join(keys, self.key, "left_semi")
         if len(folders) > 1:
             rows = rows.groupBy(*self.key).agg(*map(F.expr, self._merged_columns(rows)))
-        return rows.drop(_WRITE_NO)
+        return rows.where(self._is_present(rows)).drop(_WRITE_NO)
 
     def _write(self, rows: DataFrame, kind: str, batch: str | None) -> DataFrame:
         written = super()._write(rows, kind, batch).drop(_WRITE_NO)
@@ -170,13 +170,19 @@ class MergedTable(Table):
         return rows.select(*self.key, *values, F.lit(write_no).alias(_WRITE_NO))
 
     def _view_query(self, stored: str) -> str:
-        key = ", ".join(map(_quoted, self.key))
-        values = ", ".join(self._merged_columns(self._load(self.folders())))
-        return f"SELECT {key}, {values} FROM {stored} GROUP BY {key}"
+        rows, key = self._load(self.folders()), ", ".join(map(_quoted, self.key))
+        merged = f"SELECT {key}, {', '.join(self._merged_columns(rows))} FROM {stored} GROUP BY {key}"
+        return f"SELECT * FROM ({merged}) WHERE {self._is_present(rows)}"
+
+    def _value_columns(self, rows: DataFrame) -> list[str]:
+        return [_quoted(name) for name in rows.columns if name not in (*self.key, _WRITE_NO)]
 
     def _merged_columns(self, rows: DataFrame) -> list[str]:
-        names = (_quoted(name) for name in rows.columns if name not in (*self.key, _WRITE_NO))
-        return [f"{self._merge(name)} AS {name}" for name in names]
+        return [f"{self._merge(name)} AS {name}" for name in self._value_columns(rows)]
+
+    def _is_present(self, rows: DataFrame) -> str:
+        """The SQL condition under which a merged row is part of the table."""
+        return "true"
 
     def _merge(self, column: str) -> str:
         """The SQL aggregate that combines the values that several writes hold for one key."""
@@ -206,7 +212,7 @@ class KeyedTable(MergedTable):
 
 
 class CounterTable(MergedTable):
-    """Keeps, per key, the sum of everything added to each other column."""
+    """Keeps, per key, the sum of what was added to each column. A key with only zeros is gone."""
 
     def add(self, changes: DataFrame, batch: str) -> DataFrame:
         """Apply signed `changes` once, however often `batch` is offered."""
@@ -215,6 +221,9 @@ class CounterTable(MergedTable):
     def _merge(self, column: str) -> str:
         return f"sum({column})"
 
+    def _is_present(self, rows: DataFrame) -> str:
+        return " OR ".join(f"{name} != 0" for name in self._value_columns(rows))
+
 
 def _name(path: str) -> str:
     return path.rsplit("/", 1)[-1]

@@ -88,7 +88,7 @@ def _first_answers(events: DataFrame, deadline: int) -> DataFrame:
     followed = running(
         instants,
         key=["review_id"],
-        slice_no=-F.floor(epoch_micros("at") / MINUTE),
+        slices=[-F.floor(epoch_micros("at") / MINUTE)],
         order=[F.desc("at")],
         outputs={"next_answer": "answer"},
         combine=F.min,

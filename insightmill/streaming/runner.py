@@ -38,12 +38,20 @@ def run_stream(
     A replayed micro-batch has the same name. A stream that has never had a file gets one empty
     batch, so that its tables exist.
     """
-    spark = rows.sparkSession
+    spark, checkpoint = rows.sparkSession, output.checkpoint(name)
+    interrupted = _logged(spark, checkpoint, "offsets") - _logged(spark, checkpoint, "commits")
+
+    def write_batch(micro_batch: DataFrame, number: int) -> None:
+        if number in interrupted:
+            # `write` may find its work done and read nothing, but the stream's state must advance.
+            micro_batch.write.format("noop").mode("append").save()
+        write(micro_batch, f"batch-{number}")
+
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = (
-        rows.writeStream.foreachBatch(lambda batch, number: write(batch, f"batch-{number}"))
+        rows.writeStream.foreachBatch(write_batch)
         .outputMode("update")
-        .option("checkpointLocation", output.checkpoint(name))
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
     )
     # State without a watermark only grows, so it belongs on disk and not on the executors' heaps.
@@ -58,10 +66,16 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
-    if not files.glob(spark, f"{output.checkpoint(name)}/commits/[0-9]*"):
+    if not _logged(spark, checkpoint, "commits"):
         write(spark.createDataFrame([], rows.schema), "empty")
 
 
+def _logged(spark: SparkSession, checkpoint: str, log: str) -> set[int]:
+    """The micro-batches that a checkpoint lists as begun ("offsets") or finished ("commits")."""
+    entries = files.glob(spark, f"{checkpoint}/{log}/[0-9]*")
+    return {int(entry.rsplit("/", 1)[-1]) for entry in entries}
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open, for as long as a stream takes to copy them."""
