@@ -45,7 +45,8 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     arguments = job_arguments(options)
     if options.output:
         arguments["output"] = Warehouse(spark, options.output, options.schema)
-    return getattr(jobs, options.job)(spark, Inputs(options.source, dict(options.table)), **arguments)
+    source = Inputs(options.source, dict(options.table))
+    return getattr(jobs, options.job)(spark, source, **arguments)
 
 
 def job_arguments(options: argparse.Namespace) -> dict[str, Any]:

@@ -18,7 +18,7 @@ from insightmill.functions.json_text import (
     to_json_with_nulls,
 )
 from insightmill.functions.text import ascii_lower
-from insightmill.vocabulary import SENTIMENTS
+from insightmill.vocabulary import SENTIMENTS, UNUSABLE
 
 # The shape of the reply that prompts ask for.
 INSIGHT_SCHEMA = (
@@ -93,6 +93,11 @@ def is_known_sentiment(sentiment: Column | str) -> Column:
     return F.coalesce(sentiment, F.lit("")).isin(*SENTIMENTS)
 
 
+def usable_sentiment(sentiment: str) -> Column:
+    """The named column's sentiment if it is an allowed one, and "unusable" otherwise."""
+    return F.when(is_known_sentiment(sentiment), F.col(sentiment)).otherwise(UNUSABLE)
+
+
 def improvement_hint(has_feedback: Column, summary: Column) -> Column:
     """The summary in a form that can be counted, or null if the insight carries no hint."""
     trimmed = F.trim(summary)

@@ -53,8 +53,8 @@ def load_at_starts(
 def bursts(calls: DataFrame, gap: int) -> DataFrame:
     """Group each model's calls into runs with no pause longer than `gap` microseconds.
 
-    Returns model_name, first_at, last_at, calls and traces. Calls in the same `gap`-wide slot always
-    share a burst, so only one summary per slot is ordered, however many calls a burst holds.
+    Returns model_name, first_at, last_at, calls and traces. Calls in the same `gap`-wide slot
+    always share a burst, so only one summary per slot is ordered, however many calls a burst holds.
     """
     micros = epoch_micros("started_at")
     visits = aggregate(

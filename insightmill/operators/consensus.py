@@ -1,6 +1,5 @@
 """One verdict from several judging models, each weighted by how often it agrees with the rest."""
 
-import json
 import math
 from collections.abc import Mapping
 
@@ -8,7 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insightmill.operators.joins import is_small
-from insightmill.operators.relational import aggregate, collect_bounded, count_by, latest_per_key
+from insightmill.operators.relational import (
+    aggregate,
+    collect_bounded,
+    count_by,
+    latest_per_key,
+    literal_map,
+)
 from insightmill.operators.verdicts import with_passed
 from insightmill.sources.scratch import materialize
 from insightmill.vocabulary import FAIL, PASS
@@ -54,7 +59,7 @@ def estimate_accuracies(
 def chance_of_pass(accuracies: Mapping[str, float]) -> Column:
     """The probability that the item with this `ballot` deserves to pass, summed in log-odds."""
     log_odds = {name: math.log(right / (1 - right)) for name, right in accuracies.items()}
-    weights = F.from_json(F.lit(json.dumps(log_odds)), "map<string, double>")
+    weights = literal_map(log_odds)
 
     def add_vote(total: Column, vote: Column) -> Column:
         return total + weights[vote["model_name"]] * F.when(vote["passed"], 1).otherwise(-1)

@@ -43,7 +43,7 @@ def ask_each(
 
 
 def answer_reviews(rows: DataFrame, prompt: Prompt, model: Model) -> DataFrame:
-    """Add what an insights table keeps of a call: insight (raw), prompt_version and processed_at."""
+    """Add what an insights table keeps of a call: insight, prompt_version and processed_at."""
     return ask(rows, prompt, model).select(
         *rows.columns,
         F.col("reply").alias("insight"),
@@ -53,7 +53,7 @@ def answer_reviews(rows: DataFrame, prompt: Prompt, model: Model) -> DataFrame:
 
 
 def read_replies(calls: DataFrame) -> DataFrame:
-    """Add the insight's four fields and an `error_code`: no_input, call_failed, bad_json or null."""
+    """Add the insight's fields and an `error_code`: no_input, call_failed, bad_json or null."""
     error_code = """
         CASE WHEN prompt IS NULL THEN 'no_input'
              WHEN reply IS NULL THEN 'call_failed'

@@ -14,6 +14,10 @@ _MOST_INLINED_ROWS = 256
 _MOST_INLINED_ROW_BYTES = 32 * 1024
 _MOST_BROADCAST_ROWS = 200_000
 _MOST_BROADCAST_BYTES = 32 * 1024 * 1024
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 
 def fan_out(
@@ -24,11 +28,12 @@ def fan_out(
     A table that proves small becomes a constant of the plan and costs no shuffle. A larger one is
     copied into hash buckets of `rows` and joined there, with the same result.
     """
-    encoded = F.to_json(F.struct("*"))
+    encoded = F.to_json(F.struct("*"), _EXACT_TIMES)
     fitting = F.when(F.octet_length(encoded) <= _MOST_INLINED_ROW_BYTES, encoded)
     texts = [row[0] for row in variants.select(fitting).limit(most_inlined + 1).collect()]
     if len(texts) <= most_inlined and None not in texts:
-        constant = F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(variants.schema))
+        listed = F.lit(f"[{','.join(texts)}]")
+        constant = F.from_json(listed, ArrayType(variants.schema), _EXACT_TIMES)
         return rows.select("*", F.inline(constant))
     buckets = shuffle_partitions(rows.sparkSession)
     copies = variants.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
@@ -36,7 +41,7 @@ def fan_out(
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether a table is safe to broadcast. A large one is recognised without being read in full."""
+    """Whether a table is safe to broadcast. A large one is not read in full to find out."""
     if not rows.offset(_MOST_BROADCAST_ROWS).isEmpty():
         return False
     fixed_width = (BooleanType, DatetimeType, NumericType)

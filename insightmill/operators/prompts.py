@@ -103,9 +103,9 @@ def few_shot_prompt(
     Adds `examples`, their count, `few_shot_text` and `problem`. The text is null, and the problem
     is no_anchor or no_examples, where there is nothing to build.
     """
-    ordering = F.struct(F.isnull("ordinal"), "ordinal", "shot_id", "example_input", "example_output")
+    order = (F.isnull("ordinal"), "ordinal", "shot_id")
     written_out = F.transform(
-        F.array_sort(F.collect_list(ordering)),
+        F.array_sort(F.collect_list(F.struct(*order, "example_input", "example_output"))),
         lambda shot, index: F.format_string(
             _EXAMPLE_LAYOUT, index + 1, shot["example_input"], shot["example_output"]
         ),

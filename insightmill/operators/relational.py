@@ -1,5 +1,6 @@
 """Small relational steps that many jobs share."""
 
+import json
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -32,7 +33,7 @@ def top_per_group(
 
 
 def share_of_total(counts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Add `pct`: each row's `cnt` as a percentage of all rows', or of those in its `within` group."""
+    """Add `pct`: each row's `cnt` as a percentage of the total, overall or `within` its group."""
     if within:
         total = F.sum("cnt").over(Window.partitionBy(*within))
     else:
@@ -62,6 +63,14 @@ def limit_rows(rows: DataFrame, count: int | None, order: Sequence[Column | str]
     return (rows.orderBy(*order) if order else rows).limit(count)
 
 
+def not_before(rows: DataFrame, column: str, others: DataFrame) -> DataFrame:
+    """The rows from the least `column` in `others` on; none if `others` is empty.
+
+    The bound reaches the scan, so a long history costs only its recent files.
+    """
+    return rows.where(F.col(column) >= others.agg(F.min(column)).scalar())
+
+
 def for_each(rows: DataFrame, variants: Sequence[Mapping[str, Any]]) -> DataFrame:
     """Repeat every row once per variant, adding the variant's values or columns under its keys."""
     structs = [
@@ -76,6 +85,11 @@ def literal_rows(spark: SparkSession, records: Sequence[Mapping[str, Any]]) -> D
     return for_each(spark.range(1, numPartitions=1).select(), records)
 
 
+def literal_map(numbers: Mapping[str, float]) -> Column:
+    """A constant map from names to numbers, handed to the JVM in one piece."""
+    return F.from_json(F.lit(json.dumps(numbers)), "map<string, double>")
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a result that is small by nature, and fail rather than fetch an unbounded one."""
     fetched = rows.limit(limit + 1).collect()

@@ -28,7 +28,9 @@ def nearest_examples(reviews: DataFrame, examples: DataFrame, count: int) -> Dat
     # A review costs far more here than its bytes suggest, so the task count is not left to Spark.
     spread = reviews.repartition(shuffle_partitions(reviews.sparkSession), "review_id")
     probes = _with_trigrams(spread, "review").selectExpr(
-        "review_id", "size(trigrams) AS review_size", "explode(array_append(trigrams, '')) AS trigram"
+        "review_id",
+        "size(trigrams) AS review_size",
+        "explode(array_append(trigrams, '')) AS trigram",
     )
     overlaps = aggregate(
         join_dimension(probes, index, ["trigram"], spread_by=["review_id"]),

@@ -1,7 +1,6 @@
 """The tree structure of traces."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from insightmill.operators.joins import lookup
 from insightmill.operators.relational import aggregate
@@ -54,8 +53,8 @@ def span_paths(spans: DataFrame, largest_gathered: int = _LARGEST_GATHERED_TRACE
     A trace with more than `largest_gathered` spans is never gathered; it is solved by joins.
     """
     links = spans.select("trace_id", "span_id", "parent_span_id", "span_name").distinct()
-    sizes = spans.groupBy("trace_id").count()
-    large = sizes.where(F.col("count") > largest_gathered).selectExpr("trace_id", "true AS is_large")
+    sizes = aggregate(spans, ["trace_id"], f"count(*) > {largest_gathered} AS is_large")
+    large = sizes.where("is_large")
     if large.isEmpty():
         return _walk_gathered(links)
     marked = materialize(lookup(links, large, ["trace_id"], ["span_id"]), "spans")
@@ -91,8 +90,8 @@ def _walk_gathered(links: DataFrame) -> DataFrame:
 def _climb_by_doubling(links: DataFrame) -> DataFrame:
     """Extend each span's known stretch of ancestors by the stretch of the span above it.
 
-    Stretches double with every pass, so a depth of n takes log2(n) passes. The depths in a tree have
-    no gaps: once a pass brings no span to a root, all that remain are in or below a cycle.
+    Stretches double with every pass, so a depth of n takes log2(n) passes. The depths in a tree
+    have no gaps: once a pass brings no span to a root, the rest hang on a cycle or a lost span.
     """
     known = links.selectExpr(
         "trace_id",
@@ -102,24 +101,23 @@ def _climb_by_doubling(links: DataFrame) -> DataFrame:
         "0 AS depth",
         "span_name AS path",
     )
-    rooted = known.where("above IS NULL")
-    while all(known.selectExpr("count_if(above IS NULL)", "count(above)").first()):
-        climbing = known.where("above IS NOT NULL")
-        uppers = climbing.union(rooted).selectExpr(
+    rooted_before = 0
+    while True:
+        rooted, climbing = known.selectExpr("count_if(above IS NULL)", "count(above)").first()
+        if not climbing or rooted == rooted_before:
+            return _paths(known)
+        uppers = known.selectExpr(
             "trace_id", "span_id AS above", "struct(top, above, depth, path) AS upper"
         )
-        extended = lookup(climbing, uppers, ["trace_id", "above"], ["span_id"], "inner").selectExpr(
+        extended = lookup(known, uppers, ["trace_id", "above"], spread_by=["span_id"]).selectExpr(
             "trace_id",
             "span_id",
-            "upper.top",
-            "upper.above",
-            "depth + 1 + upper.depth AS depth",
-            "concat(upper.path, '/', path) AS path",
+            "coalesce(upper.top, top) AS top",
+            "if(upper IS NULL, above, upper.above) AS above",
+            "coalesce(depth + 1 + upper.depth, depth) AS depth",
+            "concat_ws('/', upper.path, path) AS path",
         )
-        known = materialize(extended.hint("rebalance"), "ancestors")
-        rooted = rooted.union(known.where("above IS NULL"))
-    everyone = links.select("span_id", "trace_id")
-    return everyone.join(_paths(rooted), everyone.columns, "left")
+        known, rooted_before = materialize(extended, "ancestors"), rooted
 
 
 def _paths(climbed: DataFrame) -> DataFrame:

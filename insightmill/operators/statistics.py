@@ -25,8 +25,8 @@ def mcnemar_test(counts: DataFrame, critical_value: float = CHI2_AT_95_PERCENT)
 def bootstrap_gain(counts: DataFrame, resamples: int = 10_000, level: float = 0.95) -> DataFrame:
     """Add `ci_low` and `ci_high`, a percentile bootstrap interval of the gain, to paired counts.
 
-    A pair's difference is 1, -1 or 0, so resampling the pairs is a multinomial draw from their three
-    counts: no row is copied, however many pairs there are. The counts seed the draw.
+    A pair's difference is 1, -1 or 0, so resampling the pairs is a multinomial draw from their
+    three counts: no row is copied, however many pairs there are. The counts seed the draw.
     """
     tails = [(1 - level) / 2, (1 + level) / 2]
 

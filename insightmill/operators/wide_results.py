@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
 from insightmill.functions.json_text import is_json, parse_json_strict
-from insightmill.operators.joins import lookup
+from insightmill.operators.joins import join_dimension, lookup
 from insightmill.operators.relational import aggregate, for_each
 from insightmill.operators.replies import with_once
 from insightmill.operators.verdicts import verdict_filter, with_pass_rate
+from insightmill.sources.scratch import materialize
 from insightmill.vocabulary import PASS
 
 logger = logging.getLogger(__name__)
@@ -46,7 +47,7 @@ def verdict_columns(wide: DataFrame, judges: Sequence[str], key: Sequence[str] =
 
 def exported_verdicts(exports: DataFrame, judges: Sequence[str]) -> DataFrame:
     """The scored verdicts of many runs whose wide rows are JSON objects in `cells`."""
-    cells = _judge_cells(exports, judges).where("form IS NOT NULL")
+    cells = materialize(_judge_cells(exports, judges).where("form IS NOT NULL"), "cells")
     chosen = aggregate(cells, ["run_name", "judge"], "min(form) AS form")
     key = ["run_name", "judge", "form"]
     counted = lookup(verdict_filter(cells), chosen, key, ["export_row_id"], how="left_semi")
@@ -75,14 +76,17 @@ def exported_pass_rates(exports: DataFrame, judges: Sequence[str]) -> DataFrame:
 
 def missing_judge_columns(exports: DataFrame, rates: DataFrame) -> DataFrame:
     """The runs and judges in `rates` that have no column, with the columns that the run has."""
+    missing = rates.where("source_column IS NULL")
+    runs = missing.select("run_name").distinct()
+    affected = join_dimension(exports, runs, ["run_name"], spread_by=["export_row_id"])
     names = F.explode(F.when(is_json("cells"), F.json_object_keys("cells")))
     headers = aggregate(
-        exports.select("run_name", names.alias("name")).distinct(),
+        affected.select("run_name", names.alias("name")).distinct(),
         ["run_name"],
         "array_sort(collect_list(name)) AS columns",
     )
-    missing = rates.where("source_column IS NULL").join(headers, "run_name", "left")
-    return missing.selectExpr("run_name", "judge", "coalesce(columns, array()) AS columns")
+    listed = missing.join(headers, "run_name", "left")
+    return listed.selectExpr("run_name", "judge", "coalesce(columns, array()) AS columns")
 
 
 def _judge_cells(exports: DataFrame, judges: Sequence[str]) -> DataFrame:

@@ -70,9 +70,11 @@ def production_accuracy(spark: SparkSession, source: Source) -> DataFrame:
     labels = golden.selectExpr("example_id", "expected_sentiment", "1 AS cnt")
     evaluated = tried.join(labels, "example_id")
 
-    return _accuracy(shipped, "insight", "shipped").join(
-        _accuracy(evaluated, "reply", "evaluated"), "prompt_version", "full"
-    ).fillna(0, ["shipped", "evaluated"])
+    return (
+        _accuracy(shipped, "insight", "shipped")
+        .join(_accuracy(evaluated, "reply", "evaluated"), "prompt_version", "full")
+        .fillna(0, ["shipped", "evaluated"])
+    )
 
 
 def _answered(spark: SparkSession, source: Source) -> DataFrame:
@@ -80,7 +82,7 @@ def _answered(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _accuracy(rows: DataFrame, reply: str, side: str) -> DataFrame:
-    """Per version, the examples (`cnt` to a row) that have a reply, and the fraction it got right."""
+    """Per version, the answered examples, `cnt` to a row, and the fraction that it got right."""
     return aggregate(
         insight_fields(rows, reply),
         ["prompt_version"],

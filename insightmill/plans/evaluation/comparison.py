@@ -76,7 +76,7 @@ def promote_prompt(
 
 
 def paired_significance(spark: SparkSession, source: Source) -> DataFrame:
-    """Test whether a candidate's gain over its baseline on the same examples is more than chance."""
+    """Test whether a candidate's gain over its baseline on shared examples is more than chance."""
     return statistics.mcnemar_test(comparison.paired_counts(*_read_history(spark, source)))
 
 
@@ -91,7 +91,7 @@ def bootstrap_pass_rate_gain(
 def prompt_strength_ranking(
     spark: SparkSession, source: Source, *, judge: str = SENTIMENT_JUDGE
 ) -> DataFrame:
-    """Rank all prompt versions by head-to-head results, as their runs covered different examples."""
+    """Rank all prompt versions by head-to-head results, as runs cover different examples."""
     runs = read_table(spark, source, "eval_runs", "run_id", "prompt_version")
     outputs = read_table(spark, source, "eval_outputs", "output_id", "run_id", "example_id")
     verdicts = read_table(spark, source, "verdicts").where(F.col("judge") == judge)

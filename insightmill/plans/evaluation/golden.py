@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insightmill.functions.insights import is_known_sentiment
+from insightmill.functions.insights import is_known_sentiment, usable_sentiment
 from insightmill.functions.text import text_digest, text_preview
 from insightmill.operators.evaluation import eval_records, with_record_count
 from insightmill.operators.joins import lookup
@@ -59,7 +59,7 @@ def golden_candidate_sample(
     live = read_table(spark, source, "review_insights", *columns).where("review != ''")
     labelled = read_table(spark, source, "golden_reviews", "review").distinct()
     texts = latest_per_key(live, ["review"], ["processed_at", "review_id"])
-    stratum = F.when(is_known_sentiment("sentiment"), F.col("sentiment")).otherwise("unusable")
+    stratum = usable_sentiment("sentiment")
     candidates = insight_fields(texts.join(labelled, "review", "left_anti")).select(
         stratum.alias("stratum"), text_digest("review").alias("digest"), "review_id", "review"
     )

@@ -8,7 +8,7 @@ from insightmill.models import Model, dry_run
 from insightmill.operators import judges
 from insightmill.operators.consensus import ballots, chance_of_pass, estimate_accuracies
 from insightmill.operators.evaluation import stored_predictions
-from insightmill.operators.relational import aggregate
+from insightmill.operators.relational import aggregate, literal_map
 from insightmill.operators.replies import with_strict_insight
 from insightmill.sources import Source, Warehouse, materialize, read_table
 from insightmill.vocabulary import FAIL, PASS, SENTIMENT_JUDGE, TOPICS_JUDGE
@@ -145,9 +145,8 @@ def judge_consensus(
     output = output or Warehouse.scratch(spark)
     items = materialize(ballots(read_table(spark, source, "verdicts")), "items")
     accuracies = estimate_accuracies(items, iterations)
-    output.table("judge_accuracies").replace(
-        spark.createDataFrame(list(accuracies.items()), "model_name string, accuracy double").coalesce(1)
-    )
+    listed = F.explode(literal_map(accuracies)).alias("model_name", "accuracy")
+    output.table("judge_accuracies").replace(spark.range(1, numPartitions=1).select(listed))
     return items.select(
         "output_id",
         "judge",

@@ -78,11 +78,12 @@ def prompt_version_sweep(
     prompt_name: str = INSIGHT_PROMPT,
     output: Warehouse | None = None,
 ) -> DataFrame:
-    """Try every registered version on the golden set in one stage of calls, and rank by accuracy."""
+    """Try every registered version on the golden set in one job, and rank them by accuracy."""
     versions = PromptRegistry(spark, source, output).versions(prompt_name)
     template = prepare_template("template_text", ["review"]).alias("template")
     golden = read_table(spark, source, "golden_reviews", "review", "expected_sentiment")
-    trials = fan_out(golden.where("review IS NOT NULL"), versions.select("prompt_version", template))
+    templates = versions.select("prompt_version", template)
+    trials = fan_out(golden.where("review IS NOT NULL"), templates)
     calls = complete(trials, fill_template(F.col("template"), review="review"), model)
     results = read_replies(calls).selectExpr(
         "prompt_version", "reply IS NULL AS failed", "sentiment = expected_sentiment AS correct"
@@ -118,8 +119,8 @@ def record_runs(
 ) -> DataFrame:
     """Evaluate named runs, keep everything about them, and return their stored verdicts.
 
-    Appends to `evaluation_replies`, `trace_spans` and `evaluation_verdicts`. Run names recur, so the
-    rows of one evaluation share a new `evaluation_id`.
+    Appends to `evaluation_replies`, `trace_spans` and `evaluation_verdicts`. Run names recur, so
+    the rows of one evaluation share a new `evaluation_id`.
     """
     stamp = {"evaluation_id": F.lit(uuid.uuid4().hex), "recorded_at": utc_now()}
 

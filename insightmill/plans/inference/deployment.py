@@ -11,8 +11,8 @@ from insightmill.operators.extraction import answer_reviews
 from insightmill.operators.inference import in_waves, register_models
 from insightmill.operators.joins import lookup
 from insightmill.operators.prompts import Prompt
-from insightmill.operators.relational import aggregate, latest_per_key, limit_rows
-from insightmill.operators.reviews import REVIEW_COLUMNS, current_reviews, project_reviews
+from insightmill.operators.relational import aggregate, latest_per_key, limit_rows, not_before
+from insightmill.operators.reviews import current_reviews, project_reviews
 from insightmill.registry import PromptRegistry
 from insightmill.sources import Source, Warehouse, materialize, read_table
 from insightmill.vocabulary import INSIGHT_PROMPT, PRODUCTION
@@ -97,7 +97,8 @@ def cached_insights(
     usable = replies.where(f"prompt_version = {prompt.version} AND insight IS NOT NULL")
     known = latest_per_key(usable, ["digest"], ["processed_at", "review_id"])
 
-    deliveries = _with_digest(read_table(spark, source, "reviews", "new_id", "review", "ingested_at"))
+    feed = read_table(spark, source, "reviews", "new_id", "review", "ingested_at")
+    deliveries = _with_digest(feed)
     reviews = materialize(current_reviews(deliveries.drop("review")), "digests")
     unseen = reviews.select("digest").distinct().join(known, "digest", "left_anti")
     texts = deliveries.select("digest", "review").dropDuplicates(["digest"]).join(unseen, "digest")
@@ -142,8 +143,8 @@ def _unanswered(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     latest = aggregate(deliveries, ["review_id"], "max(ingested_at) AS ingested_at")
     done = stored.select("review_id").distinct()
     new = materialize(latest.join(done, "review_id", "left_anti"), "new")
-    recent = deliveries.where(F.col("ingested_at") >= new.agg(F.min("ingested_at")).scalar())
-    return recent.join(new, ["review_id", "ingested_at"], "left_semi").select(*REVIEW_COLUMNS).distinct()
+    recent = current_reviews(not_before(deliveries, "ingested_at", new))
+    return recent.join(new, "review_id", "left_semi")
 
 
 def _with_digest(rows: DataFrame) -> DataFrame:

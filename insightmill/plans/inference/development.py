@@ -38,8 +38,8 @@ def extract_insights_traced(
 ) -> DataFrame:
     """Extract an insight from every current review, and trace each call.
 
-    `prompt_uri` may name a version or an alias. Replaces `extractions` and appends to `trace_spans`.
-    A missing text, a failed call or a bad reply becomes that row's `error_code`.
+    `prompt_uri` may name a version or an alias. Replaces `extractions` and appends to
+    `trace_spans`. A missing text, a failed call or a bad reply becomes that row's `error_code`.
     """
     output = output or Warehouse.scratch(spark)
     prompt = PromptRegistry(spark, source, output).load(prompt_uri)
@@ -80,17 +80,14 @@ def complete_prompts(
     Replaces `completions`, which also holds the tokens, latency and error of every attempt.
     """
     output = output or Warehouse.scratch(spark)
-    logged = model_calls(read_table(spark, source, "trace_spans", "span_id", "span_type", "request"))
-    calls = complete(logged, F.col("request"), model).select("span_id", "reply", "attempts")
-    return (
-        output.table("completions")
-        .replace(calls)
-        .selectExpr(
-            "span_id",
-            "reply",
-            "size(attempts) AS attempts",
-            "reply IS NULL AND size(attempts) > 0 AS failed",
-        )
+    spans = read_table(spark, source, "trace_spans", "span_id", "span_type", "request")
+    calls = complete(model_calls(spans), F.col("request"), model)
+    stored = output.table("completions").replace(calls.select("span_id", "reply", "attempts"))
+    return stored.selectExpr(
+        "span_id",
+        "reply",
+        "size(attempts) AS attempts",
+        "reply IS NULL AND size(attempts) > 0 AS failed",
     )
 
 

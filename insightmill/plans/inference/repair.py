@@ -126,7 +126,8 @@ def insight_backlog(
     reviews = current_reviews(read_table(spark, source, "reviews").withColumns(digest))
     stored = read_table(spark, source, "review_insights")
     insights = current_insights(stored.withColumns({**digest, "failed": F.isnull("insight")}))
-    matched = reviews.alias("r").join(insights.alias("i"), F.expr("r.review_id = i.review_id"), "full")
+    same_review = F.expr("r.review_id = i.review_id")
+    matched = reviews.alias("r").join(insights.alias("i"), same_review, "full")
     statuses = matched.withColumn("production_version", production_version).selectExpr(
         "if(r.review_id IS NULL, i.franchiseid, r.franchiseid) AS franchiseid",
         "if(r.review_id IS NULL, i.review_date, r.review_date) AS review_date",
@@ -146,8 +147,8 @@ def _caught_up(target: KeyedTable, source: Source) -> KeyedTable:
     """Bring in the input's insights that are newer than what the table holds."""
     incoming = current_insights(read_table(target.spark, source, "review_insights"))
     if target.exists():
-        is_covered = F.expr("new.review_id = old.review_id AND new.processed_at <= old.processed_at")
-        incoming = incoming.alias("new").join(target.read().alias("old"), is_covered, "left_anti")
+        covered = F.expr("new.review_id = old.review_id AND new.processed_at <= old.processed_at")
+        incoming = incoming.alias("new").join(target.read().alias("old"), covered, "left_anti")
     target.upsert(incoming)
     return target
 

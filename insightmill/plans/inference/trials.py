@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insightmill.functions.insights import is_known_sentiment
+from insightmill.functions.insights import usable_sentiment
 from insightmill.functions.ratios import rate
 from insightmill.functions.templates import placeholder_pattern
 from insightmill.models import Model, dry_run
 from insightmill.operators.calls import model_calls
 from insightmill.operators.extraction import ask_each, extract_insights, read_replies
+from insightmill.operators.joins import join_dimension
 from insightmill.operators.relational import (
     aggregate,
     count_by,
@@ -19,9 +20,7 @@ from insightmill.operators.relational import (
 from insightmill.operators.reviews import current_reviews
 from insightmill.registry import PromptRegistry
 from insightmill.sources import Source, Warehouse, materialize, read_table
-from insightmill.vocabulary import INSIGHT_PROMPT, PRODUCTION, SENTIMENTS, STAGING
-
-_UNUSABLE = "unusable"
+from insightmill.vocabulary import INSIGHT_PROMPT, PRODUCTION, SENTIMENTS, STAGING, UNUSABLE
 
 
 def shadow_compare_aliases(
@@ -70,30 +69,25 @@ def sampled_sentiment_estimate(
 ) -> DataFrame:
     """Estimate a prompt's sentiment mix over all reviews from at most `budget` calls.
 
-    The sample is the reviews whose ids have the smallest seeded hashes: uniform, without replacement
-    and the same on every run. It is drawn on ids, and only its own texts are fetched.
+    The sample is the reviews whose ids have the smallest seeded hashes: uniform, without
+    replacement and the same on every run. It is drawn on ids, and only its own texts are fetched.
     """
     prompt = PromptRegistry(spark, source, output).load_alias(prompt_name, alias)
     deliveries = read_table(spark, source, "reviews", "new_id", "review", "ingested_at")
-    population = aggregate(
-        deliveries,
-        ["new_id"],
-        "max(ingested_at) AS ingested_at",
-        "max_by(review IS NOT NULL, ingested_at) AS has_text",
-    ).where("has_text")
+    has_text = "max_by(review IS NOT NULL, ingested_at) AS has_text"
+    population = aggregate(deliveries, ["new_id"], has_text).where("has_text").select("new_id")
     drawn = limit_rows(population, budget, [F.xxhash64("new_id", F.lit(seed)), "new_id"])
-    sample = deliveries.join(drawn, ["new_id", "ingested_at"], "left_semi").distinct()
-    label = F.when(is_known_sentiment("sentiment"), F.col("sentiment")).otherwise(_UNUSABLE)
-    results = materialize(extract_insights(sample, prompt, model).select(label.alias("label")), "sample")
-    labels = literal_rows(spark, [{"label": name} for name in (*SENTIMENTS, _UNUSABLE)])
-    totals = {
-        "population": population.agg(F.count("*")).scalar(),
-        "sampled": results.agg(F.count("*")).scalar(),
-    }
+    sized = materialize(drawn.withColumn("size", population.agg(F.count("*")).scalar()), "drawn")
+    sample = current_reviews(join_dimension(deliveries, sized, ["new_id"], ["ingested_at"]))
+
+    answers = extract_insights(sample, prompt, model)
+    results = materialize(answers.select(usable_sentiment("sentiment").alias("label")), "sample")
+    labels = literal_rows(spark, [{"label": name} for name in (*SENTIMENTS, UNUSABLE)])
+    totals = sized.selectExpr("struct(zeroifnull(max(size)) AS population, count(*) AS sampled)")
     return (
         labels.join(count_by(results, "label"), "label", "left")
-        .withColumns(totals)
-        .select("label", *totals, rate("cnt", "sampled").alias("share"))
+        .withColumn("totals", totals.scalar())
+        .select("label", "totals.*", rate("cnt", "totals.sampled").alias("share"))
     )
 
 
@@ -106,8 +100,8 @@ def batch_token_forecast(
 ) -> DataFrame:
     """Estimate from past traces the tokens that a full batch would use under each prompt version.
 
-    No prompt is built: its length follows from the template's fixed text, its number of placeholders
-    and the reviews' total length, so one pass over the reviews serves all versions.
+    No prompt is built: its length follows from the template's fixed text, its number of
+    placeholders and the reviews' total length, so one pass over the reviews serves all versions.
     """
     texts = read_table(spark, source, "reviews", "review").selectExpr(
         "named_struct('count', count(review), 'chars', coalesce(sum(length(review)), 0))"

@@ -1,4 +1,4 @@
-"""Cheap predictors distilled from stored replies: a baseline that the language model should beat."""
+"""Cheap predictors distilled from stored replies: a baseline for the language model."""
 
 from collections.abc import Mapping
 
@@ -62,8 +62,9 @@ def predict_sentiment(reviews: DataFrame, model: DataFrame, key: list[str]) -> D
         )
         for name in SENTIMENTS
     ]
-    scored = naive_bayes.score(reviews, "review", model, key).withColumn("best", F.greatest(*chances))
-    return scored.select(*key, "best.predicted", "best.confidence")
+    scored = naive_bayes.score(reviews, "review", model, key)
+    chosen = scored.withColumn("best", F.greatest(*chances))
+    return chosen.select(*key, "best.predicted", "best.confidence")
 
 
 def predict_topics(reviews: DataFrame, model: DataFrame, key: list[str]) -> DataFrame:
@@ -86,7 +87,7 @@ def _read_replies(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _train(replies: DataFrame, classes: Mapping[str, Column], held_out: DataFrame) -> DataFrame:
-    """Fit on the texts that are not held out. Each counts once, so stock phrases cannot dominate."""
+    """Fit on the texts not held out. Each counts once, so stock phrases cannot dominate."""
     texts = replies.groupBy("review").agg(
         *(F.avg(member.cast("int")).alias(name) for name, member in classes.items())
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insightmill.functions.times import DAY, epoch_micros
+from insightmill.operators.joins import join_dimension
 from insightmill.plans.traces.usage import read_calls
 from insightmill.sources import Source, Warehouse, materialize
 
@@ -21,12 +22,14 @@ def latency_regression(
     Calls of the last `test_days` are held out of training. Replaces `latency_model`.
     """
     output = output or Warehouse.scratch(spark)
-    calls = read_calls(spark, source, "model_name", "started_at", "error_code", *_VARIABLES.values())
+    columns = ("model_name", "started_at", "error_code", *_VARIABLES.values())
+    calls = read_calls(spark, source, *columns)
     usable = materialize(calls.where("error_code IS NULL").drop("error_code").dropna(), "calls")
     started = epoch_micros("started_at")
     is_test = usable.agg(F.max(started)).scalar() - started < test_days * DAY
     model = output.table("latency_model").replace(fit_latency(usable.where(~is_test)))
-    return predict_latency(usable.where(is_test), model).select("span_id", "latency_ms", "predicted_ms")
+    predicted = predict_latency(usable.where(is_test), model)
+    return predicted.select("span_id", "latency_ms", "predicted_ms")
 
 
 def fit_latency(calls: DataFrame) -> DataFrame:
@@ -36,8 +39,8 @@ def fit_latency(calls: DataFrame) -> DataFrame:
     top half percent of each variable is clipped, so that a few freak calls cannot tilt them, and a
     slight ridge keeps them defined when a token count never varies.
     """
-    quantiles = (F.percentile_approx(name, _CLIP_QUANTILE).alias(name) for name in _VARIABLES.values())
-    clipped = calls.withColumn("cap", calls.agg(F.struct(*quantiles)).scalar()).selectExpr(
+    caps = (F.percentile_approx(name, _CLIP_QUANTILE).alias(name) for name in _VARIABLES.values())
+    clipped = calls.withColumn("cap", calls.agg(F.struct(*caps)).scalar()).selectExpr(
         "model_name",
         *(f"double(least({name}, cap.{name})) AS {short}" for short, name in _VARIABLES.items()),
     )
@@ -65,7 +68,7 @@ def predict_latency(calls: DataFrame, model: DataFrame) -> DataFrame:
         greatest(0, line.fixed_ms + line.ms_per_input_token * input_tokens
                                   + line.ms_per_output_token * output_tokens) AS predicted_ms"""
     return (
-        calls.join(model.select("model_name", line), "model_name", "left")
+        join_dimension(calls, model.select("model_name", line), ["model_name"], ["span_id"], "left")
         .withColumn("line", F.coalesce("line", pooled))
         .selectExpr(*calls.columns, prediction)
     )

@@ -97,7 +97,7 @@ def _degraded_days(insights: DataFrame, min_daily_rows: int) -> DataFrame:
 def _revisions(
     registry: PromptRegistry, base: Prompt, examples: DataFrame
 ) -> Iterator[tuple[str, Prompt]]:
-    """Describe and yield candidates. A new one is registered and staged only when it is asked for."""
+    """Describe and yield candidates. A new one is registered and staged only when asked for."""
     try:
         staged = registry.load_alias(base.name, STAGING)
     except UnresolvedPromptError:

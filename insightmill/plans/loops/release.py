@@ -21,7 +21,7 @@ _MOST_JUDGES = 1000
 
 
 class Trial(NamedTuple):
-    """A candidate's pass rates beside its baseline's, a row per judge, and what follows from them."""
+    """A candidate's pass rates beside its baseline's, a row per judge, and the decision on it."""
 
     rates: DataFrame
     decision: str

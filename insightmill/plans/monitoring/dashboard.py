@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from insightmill.functions.times import DAY, epoch_micros, from_epoch_micros
 from insightmill.operators import metrics
+from insightmill.operators.joins import join_dimension
 from insightmill.operators.relational import aggregate, count_by
 from insightmill.operators.replies import insight_fields
 from insightmill.operators.reviews import current_insights
-from insightmill.sources import Source, Warehouse, read_table
+from insightmill.sources import Source, Warehouse, materialize, read_table
 from insightmill.sources.tables import CounterTable
 from insightmill.vocabulary import TOPICS
 
@@ -31,8 +32,8 @@ def daily_metrics(
 ) -> DataFrame:
     """Refresh the sentiment shares and topic counts of every day.
 
-    Replaces `daily_metrics`. It has a few rows a day, too few for a folder per date, so it is sorted
-    by date instead and a date filter skips by Parquet statistics.
+    Replaces `daily_metrics`. It has a few rows a day, too few for a folder per date, so it is
+    sorted by date instead and a date filter skips by Parquet statistics.
     """
     output = output or Warehouse.scratch(spark)
     insights = read_table(spark, source, "review_insights", "review_date", "insight")
@@ -63,15 +64,12 @@ def merge_late_metrics(
     marks = [int(batch.removeprefix(_MERGED_THROUGH)) for batch in table.batches()]
     merged_through = max(marks, default=newest - newest % DAY - 1)
     is_merged = F.col("processed_at") <= from_epoch_micros(str(merged_through))
-    merged, load = current_insights(insights.where(is_merged)), insights.where(~is_merged)
+    history, load = insights.where(is_merged), insights.where(~is_merged)
     if not marks:
-        counts = count_by(insight_fields(merged), *_COUNT_KEY)
+        counts = count_by(insight_fields(current_insights(history)), *_COUNT_KEY)
         table.add(counts, f"{_MERGED_THROUGH}{merged_through}")
 
-    arriving = current_insights(load)
-    leaving = merged.join(arriving, "review_id", "left_semi")
-    moves = arriving.withColumn("cnt", F.lit(1)).union(leaving.withColumn("cnt", F.lit(-1)))
-    changes = aggregate(insight_fields(moves), _COUNT_KEY, "sum(cnt) AS cnt").where("cnt != 0")
+    changes = _count_changes(history, load)
     applied = table.add(changes, f"{_MERGED_THROUGH}{newest}").withColumnRenamed("cnt", "change")
     groups = aggregate(
         table.read().unionByName(applied, allowMissingColumns=True),
@@ -90,7 +88,8 @@ def merge_late_metrics(
 def topic_sentiment_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise sentiment and feedback per topic for the chain, each shop and each shop's month."""
     fields = insight_fields(current_insights(read_table(spark, source, "review_insights")))
-    mentions = fields.withColumn("topic", F.explode(F.array_intersect("topics", F.lit(list(TOPICS)))))
+    known_topics = F.array_intersect("topics", F.lit(list(TOPICS)))
+    mentions = fields.withColumn("topic", F.explode(known_topics))
     # Rolling up triples its input, so it runs on the finest counts and not on the mentions.
     monthly = aggregate(
         mentions,
@@ -109,3 +108,17 @@ def topic_sentiment_rollup(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.expr(grain), *(F.sum(name).alias(name) for name in measures))
         .select("grain", *levels, *measures)
     )
+
+
+def _count_changes(history: DataFrame, load: DataFrame) -> DataFrame:
+    """What `load` adds to each group's count. A reprocessed review also leaves its old group.
+
+    The history is compared on ids alone; only the replies of reprocessed reviews are read again.
+    """
+    new_ids, old_ids = (rows.select("review_id").distinct() for rows in (load, history))
+    again = materialize(new_ids.join(old_ids, "review_id"), "reprocessed")
+    earlier = join_dimension(history, again, ["review_id"], spread_by=["processed_at"])
+    arriving = current_insights(load).withColumn("cnt", F.lit(1))
+    leaving = current_insights(earlier).withColumn("cnt", F.lit(-1))
+    moves = insight_fields(arriving.unionByName(leaving))
+    return aggregate(moves, _COUNT_KEY, "sum(cnt) AS cnt").where("cnt != 0")

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from insightmill.functions.insights import is_known_sentiment
@@ -77,10 +77,10 @@ def weekly_topic_drift(spark: SparkSession, source: Source) -> DataFrame:
     dated = insight_fields(insights.where("review_date IS NOT NULL"))
     weeks = _topic_mix(dated, week_start("review_date").alias("week_start"))
     golden = read_table(spark, source, "golden_reviews", "expected_topics").toDF("topics")
-    previous_mix = """
-        first(mix) OVER (ORDER BY unix_date(week_start) RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING)"""
+    # This window has no partition, and needs none: it sees one row per week.
+    week_before = Window.orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
     mixes = {
-        "previous_mix": F.expr(previous_mix),
+        "previous_mix": F.first("mix").over(week_before),
         "golden_mix": _topic_mix(golden).select("mix").scalar(),
     }
     return weeks.withColumns(mixes).select(
@@ -102,8 +102,8 @@ def production_period_quality(
     in_production = (F.col("prompt_name") == prompt_name) & (F.col("alias_name") == PRODUCTION)
     assignments = PromptRegistry(spark, source, output).alias_log.where(in_production)
     periods = alias_periods(assignments, changes_only=True)
-    stored = read_table(spark, source, "review_insights", "processed_at", "prompt_version", "insight")
-    replies = insight_fields(stored).select(
+    columns = ("processed_at", "prompt_version", "insight")
+    replies = insight_fields(read_table(spark, source, "review_insights", *columns)).select(
         "processed_at",
         F.col("prompt_version").alias("used_version"),
         is_known_sentiment("sentiment").alias("is_valid"),

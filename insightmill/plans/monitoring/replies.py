@@ -88,7 +88,8 @@ def reply_defect_report(spark: SparkSession, source: Source) -> DataFrame:
         F.when((F.size("parsed.topics") == 0) | (F.size(unknown_topics) > 0), "off_list_topics"),
         F.lit("none"),
     )
-    counts = count_by(with_strict_insight(stored, "insight"), "prompt_version", defect.alias("defect"))
+    checked = with_strict_insight(stored, "insight")
+    counts = count_by(checked, "prompt_version", defect.alias("defect"))
     return counts.selectExpr("*", "cnt / sum(cnt) OVER (PARTITION BY prompt_version) AS share")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from insightmill.functions.insights import is_known_sentiment
 from insightmill.functions.times import week_start
-from insightmill.operators.joins import join_null_safe
+from insightmill.operators.joins import lookup
 from insightmill.operators.relational import aggregate, count_by, share_of_total, top_per_group
 from insightmill.operators.replies import insight_fields, with_hint
 from insightmill.operators.reviews import current_insights
@@ -15,18 +15,22 @@ from insightmill.sources import Source, materialize, read_table
 
 # Counters that the sketch keeps for each hint that could reach the wanted share.
 _COUNTERS_PER_FREQUENT_HINT = 50
+# The tasks' sketches are merged in this many groups first, so that no one task merges them all.
+_MERGE_LANES = 512
 
 
 def franchise_sentiment_shares(spark: SparkSession, source: Source) -> DataFrame:
     """Give each shop's sentiment mix in percent, beside the whole chain's."""
-    fields = insight_fields(_current(spark, source))
-    shops = materialize(count_by(fields, "franchiseid", "sentiment"), "shops")
-    chain = share_of_total(aggregate(shops, ["sentiment"], "sum(cnt) AS cnt"))
-    return join_null_safe(
+    counts = count_by(insight_fields(_current(spark, source)), "franchiseid", "sentiment")
+    # Inside a struct, the null sentiment joins like any other.
+    shops = materialize(counts, "shops").withColumn("label", F.struct("sentiment"))
+    chain = share_of_total(aggregate(shops, ["label"], "sum(cnt) AS cnt"))
+    return lookup(
         share_of_total(shops, within=["franchiseid"]),
-        chain.selectExpr("sentiment", "pct AS chain_pct"),
-        ["sentiment"],
-    )
+        chain.selectExpr("label", "pct AS chain_pct"),
+        key=["label"],
+        spread_by=["franchiseid"],
+    ).drop("label")
 
 
 def franchise_negative_alerts(
@@ -40,8 +44,10 @@ def franchise_negative_alerts(
         "count(*) AS cnt",
         "count_if(sentiment = 'negative') AS negatives",
     )
-    chain = aggregate(shops, ["week_start"], "sum(cnt) AS all_cnt", "sum(negatives) AS all_negatives")
-    scored = shops.join(chain, "week_start").selectExpr(
+    shops = materialize(shops, "shops")
+    totals = ("sum(cnt) AS all_cnt", "sum(negatives) AS all_negatives")
+    chain = aggregate(shops, ["week_start"], *totals)
+    scored = lookup(shops, chain, ["week_start"], spread_by=["franchiseid"]).selectExpr(
         *shops.columns,
         "try_divide(all_negatives - negatives, all_cnt - cnt) AS others_share",
         """round(try_divide(negatives - cnt * others_share,
@@ -73,15 +79,20 @@ def approx_frequent_hints(
     of it therefore misses no frequent hint and admits none below half of it.
     """
     stored = read_table(spark, source, "review_insights", "insight")
-    reported = math.ceil(2 / min_share)
     tracked = math.ceil(_COUNTERS_PER_FREQUENT_HINT / min_share)
-    sketch = (
-        with_hint(stored)
-        .where("hint IS NOT NULL")
-        .selectExpr(f"approx_top_k(hint, {reported}, {tracked}) AS top", "count(*) AS total")
+    sketches = aggregate(
+        with_hint(stored).where("hint IS NOT NULL"),
+        [(F.spark_partition_id() % _MERGE_LANES).alias("lane")],
+        f"approx_top_k(hint, {tracked}, {tracked}) AS top",
+        "count(*) AS total",
+    )
+    lanes = materialize(sketches, "lanes")
+    listed = lanes.selectExpr("inline(top) AS (hint, est_count)")
+    return (
+        aggregate(listed, ["hint"], "sum(est_count) AS est_count")
+        .withColumn("total", lanes.agg(F.sum("total")).scalar())
+        .where(F.col("est_count") >= 0.75 * min_share * F.col("total"))
     )
-    hints = sketch.selectExpr("inline(top) AS (hint, est_count)", "total")
-    return hints.where(F.col("est_count") >= 0.75 * min_share * F.col("total"))
 
 
 def _current(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,8 +1,9 @@
 """Keeping prompt versions and the aliases that point at them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from insightmill.operators.prompts import few_shot_prompt
+from insightmill.operators.prompts import FEW_SHOT_ANCHOR, few_shot_prompt
 from insightmill.registry import PromptRegistry
 from insightmill.sources import Source, Warehouse, materialize, read_table
 from insightmill.vocabulary import PRODUCTION, STAGING
@@ -30,18 +31,22 @@ def resolve_prompt_aliases(
 
 
 def register_few_shot_version(
-    spark: SparkSession, source: Source, *, output: Warehouse | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    anchor: str = FEW_SHOT_ANCHOR,
+    output: Warehouse | None = None,
 ) -> DataFrame:
     """Register a few-shot variant of each production prompt and point staging at it.
 
-    Appends to the warehouse's `prompt_log` and `alias_log`. A prompt that has no place for examples,
-    or no examples, is reported with that status and left alone.
+    Examples go in front of `anchor`. A prompt without that text, or without examples, is reported
+    with that status and left alone. Appends to the warehouse's `prompt_log` and `alias_log`.
     """
     registry = PromptRegistry(spark, source, output or Warehouse.scratch(spark))
     examples = read_table(spark, source, "few_shot_examples")
     latest = registry.versions().where("is_latest")
     variants = (
-        few_shot_prompt(registry.behind_alias(PRODUCTION), examples)
+        few_shot_prompt(registry.behind_alias(PRODUCTION), examples, anchor)
         .join(latest.selectExpr("prompt_name", "prompt_version + 1 AS next_version"), "prompt_name")
         .selectExpr(
             "prompt_name",
@@ -58,9 +63,8 @@ def register_few_shot_version(
     registry.register_all(
         built.selectExpr("prompt_name", "template_text", f"{message} AS commit_message")
     )
-    registry.set_aliases(
-        built.selectExpr("prompt_name", f"'{STAGING}' AS alias_name", "new_version AS prompt_version")
-    )
+    staged = built.selectExpr("prompt_name", "new_version AS prompt_version")
+    registry.set_aliases(staged.withColumn("alias_name", F.lit(STAGING)))
     return variants
 
 

@@ -11,8 +11,8 @@ from insightmill.sources import Source, read_table
 _CALL_DATE = "to_date(started_at) AS call_date"
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 10_000
-# Distinct-count sketches have 2^15 buckets, for a standard error near 0.6 percent.
-_SKETCH_BITS = 15
+# Distinct-count sketches have 2^14 buckets, for a standard error near 0.8 percent.
+_SKETCH_BITS = 14
 
 
 def read_calls(spark: SparkSession, source: Source, *columns: str) -> DataFrame:
@@ -111,10 +111,10 @@ def approx_distinct_prompts(spark: SparkSession, source: Source) -> DataFrame:
 
     One sketch per week is all that is shuffled; the running figure is the union of those so far.
     """
-    texts = read_table(spark, source, "reviews", "review", "ingested_at").where("review IS NOT NULL")
+    texts = read_table(spark, source, "reviews", "review", "ingested_at")
     # Sketches skip the empty string, so they are fed a hash of each text.
     weeks = aggregate(
-        texts,
+        texts.where("review IS NOT NULL"),
         [week_start("ingested_at").alias("week_start")],
         "count(*) AS deliveries",
         f"hll_sketch_agg(xxhash64(review), {_SKETCH_BITS}) AS sketch",

@@ -126,7 +126,8 @@ class PromptRegistry:
         is_copied = table.exists()
         before = table.read() if is_copied else self._log(log)
         last_seq = before.agg(F.zeroifnull(F.max("seq"))).scalar()
+        # Only the few new entries are ordered in one task, never the log.
         position = F.row_number().over(Window.orderBy(*entries.columns))
         numbered = conform(entries.withColumn("seq", last_seq + position), log)
-        table.append((numbered if is_copied else before.unionByName(numbered)).coalesce(1))
+        table.append(numbered if is_copied else before.unionByName(numbered))
         self._logs[log] = table.read()

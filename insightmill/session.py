@@ -30,6 +30,14 @@ def task_slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of shuffle partitions that the session was sized with, else one per task slot."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or task_slots(spark))
+    """How many ways to split work. Spark's default is too many for a single machine."""
+    setting = "spark.sql.shuffle.partitions"
+    if is_single_machine(spark) and spark.conf.get(setting, None) is None:
+        return task_slots(spark)
+    return int(spark.conf.get(setting))

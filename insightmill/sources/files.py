@@ -3,19 +3,18 @@
 from pyspark.sql import SparkSession
 
 
-def file_system(spark: SparkSession, path: str) -> tuple:
-    """The Hadoop file system that holds `path`, and the path as it names it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match `pattern`, sorted."""
-    files, location = file_system(spark, pattern)
-    return sorted(status.getPath().toString() for status in files.globStatus(location) or ())
+    store, location = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in store.globStatus(location) or ())
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a single file rather than a folder, a pattern or nothing."""
-    files, location = file_system(spark, path)
-    return files.isFile(location)
+    store, location = _locate(spark, path)
+    return store.isFile(location)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

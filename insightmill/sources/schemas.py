@@ -2,7 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from insightmill.functions.times import from_epoch_micros
 
 COLUMNS = {
     "reviews": {
@@ -122,10 +125,16 @@ def conform(rows: DataFrame, table: str, columns: Sequence[str] = ()) -> DataFra
     for name in columns or COLUMNS[table]:
         wanted, actual = COLUMNS[table][name], found.get(name)
         if actual == wanted or actual in _ALSO_ACCEPTED.get(wanted, ()):
-            value = f"convert_timezone('UTC', {name})" if actual == "timestamp" else name
-            selection.append(f"CAST({value} AS {wanted}) AS {name}")
+            selection.append(_converted(name, actual, wanted))
         else:
             problems.append(f"{name} must be {wanted} but is {actual or 'missing'}")
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
-    return rows.selectExpr(*selection)
+    return rows.select(*selection)
+
+
+def _converted(name: str, actual: str, wanted: str) -> Column | str:
+    if actual == wanted:
+        return name
+    value = from_epoch_micros(f"unix_micros({name})") if actual == "timestamp" else F.col(name)
+    return value.cast(wanted).alias(name)

@@ -7,6 +7,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from insightmill.session import is_single_machine
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -14,10 +16,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, inside the folder that the session names for checkpoints."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor reaches")
         root = f"file://{_single_machine_folder().name}"
-    return f"{root.rstrip('/')}/insightmill/{label}-{uuid.uuid4().hex}"
+    application = spark.sparkContext.applicationId
+    return f"{root.rstrip('/')}/insightmill-{application}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -21,6 +21,10 @@ from pyspark.sql.types import StructType
 from insightmill.sources import files
 
 _FOLDER_NAME = re.compile(r"(\d{8})-(all|more)(?:-([\w.-]+))?")
+_WRITE_OPTIONS = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    "ignoreNullFields": "false",
+}
 _WRITE_NO = "_write_no"
 _MOST_UNMERGED_WRITES = 50
 
@@ -81,25 +85,29 @@ class Table:
         start = max((write.number for write in writes if write.replaces), default=0)
         return [write.folder for write in writes if write.number >= start]
 
+    def superseded(self) -> list[str]:
+        """The finished subfolders that a retention policy may remove once nothing reads them.
+
+        The last named batch is never among them, as it guards against being applied again.
+        """
+        writes = self._finished()
+        needed = {*self.folders(), *[write.folder for write in writes if write.batch][-1:]}
+        return [write.folder for write in writes if write.folder not in needed]
+
     def _write(self, rows: DataFrame, kind: str, batch: str | None) -> DataFrame:
-        if batch is not None:
-            for write in self._finished():
-                if write.batch == batch:
-                    self._publish()
-                    return self._load([write.folder])
-        number = 1 + max((write.number for write in self._list("")), default=0)
-        name = f"{number:08d}-{kind}" + (f"-{batch}" if batch is not None else "")
-        if not _FOLDER_NAME.fullmatch(name):
+        number = 1 + max((write.number for write in self._list("*")), default=0)
+        suffix = kind if batch is None else f"{kind}-{batch}"
+        if not _FOLDER_NAME.fullmatch(f"{number:08d}-{suffix}"):
             raise ValueError(f"{batch!r} cannot be part of a folder name")
-        rows = self._as_stored(rows, number)
-        options = {
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-            "ignoreNullFields": "false",
-        }
-        rows.write.save(f"{self.path}/{name}", self._format, "errorifexists", **options)
-        self._schema = rows.schema
+        if batch is not None and (earlier := self._finished(f"????????-{suffix}")):
+            folder = earlier[0].folder
+        else:
+            folder = f"{self.path}/{number:08d}-{suffix}"
+            rows = self._as_stored(rows, number)
+            rows.write.save(folder, self._format, "errorifexists", **_WRITE_OPTIONS)
+            self._schema = rows.schema
         self._publish()
-        return self._load([f"{self.path}/{name}"])
+        return self._load([folder])
 
     def _as_stored(self, rows: DataFrame, write_no: int) -> DataFrame:
         return rows
@@ -109,11 +117,11 @@ class Table:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         return self.spark.read.load(list(folders), self._format, self._schema)
 
-    def _finished(self) -> list[Write]:
-        return self._list("/_SUCCESS")
+    def _finished(self, pattern: str = "*") -> list[Write]:
+        return self._list(pattern, "/_SUCCESS")
 
-    def _list(self, marker: str) -> list[Write]:
-        found = files.glob(self.spark, f"{self.path}/*{marker}")
+    def _list(self, pattern: str, marker: str = "") -> list[Write]:
+        found = files.glob(self.spark, f"{self.path}/{pattern}{marker}")
         names = (_FOLDER_NAME.fullmatch(_name(path.removesuffix(marker))) for path in found)
         return [
             Write(f"{self.path}/{name[0]}", int(name[1]), name[2] == "all", name[3])
@@ -150,11 +158,15 @@ class MergedTable(Table):
         self.key = list(key)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose key occurs in `keys`."""
+        """The current rows, or only those whose non-null key occurs in `keys`.
+
+        Files that lie wholly below the least wanted key are skipped.
+        """
         folders = self.folders()
         rows = self._load(folders)
         if keys is not None:
-            rows = rows.join(keys, self.key, "left_semi")
+            least = keys.agg(F.min(self.key[0])).scalar()
+            rows = rows.where(F.col(self.key[0]) >= least).join(keys, self.key, "left_semi")
         if len(folders) > 1:
             rows = rows.groupBy(*self.key).agg(*map(F.expr, self._merged_columns(rows)))
         return rows.where(self._is_present(rows)).drop(_WRITE_NO)
@@ -171,7 +183,8 @@ class MergedTable(Table):
 
     def _view_query(self, stored: str) -> str:
         rows, key = self._load(self.folders()), ", ".join(map(_quoted, self.key))
-        merged = f"SELECT {key}, {', '.join(self._merged_columns(rows))} FROM {stored} GROUP BY {key}"
+        values = ", ".join(self._merged_columns(rows))
+        merged = f"SELECT {key}, {values} FROM {stored} GROUP BY {key}"
         return f"SELECT * FROM ({merged}) WHERE {self._is_present(rows)}"
 
     def _value_columns(self, rows: DataFrame) -> list[str]:

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from insightmill.functions.times import SECOND, epoch_micros
 from insightmill.operators.calls import bursts
 from insightmill.operators.joins import join_null_safe
-from insightmill.operators.relational import aggregate
+from insightmill.operators.relational import aggregate, not_before
 from insightmill.sources import Source, Warehouse, read_stream
-from insightmill.streaming.runner import Pace, run_stream
+from insightmill.streaming.runner import Pace, run_stream, unseen
 
 
 def stream_call_health(
@@ -20,7 +20,7 @@ def stream_call_health(
     output: Warehouse | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep each model's traffic, error rate and worst latency per sliding window in `call_health`."""
+    """Keep each model's traffic, error rate and latency per sliding window in `call_health`."""
     output = output or Warehouse.scratch(spark)
     table = output.keyed_table("call_health", ["window_start", "model_name"])
     health = aggregate(
@@ -45,8 +45,9 @@ def stream_rate_limit_bursts(
 ) -> DataFrame:
     """Group rate-limit errors into incidents, kept in `rate_limit_bursts`.
 
-    A late call can join two incidents, and their distinct traces do not add up. So refused calls are
-    logged in `rate_limited_calls`, and each batch regroups those from the first incident it reaches.
+    A late call can join two incidents, and their distinct traces do not add up. So refused calls
+    are logged in `rate_limited_calls`, and each batch regroups those from the first incident it
+    reaches.
     """
     output = output or Warehouse.scratch(spark)
     log, table = output.table("rate_limited_calls"), output.table("rate_limit_bursts")
@@ -55,11 +56,10 @@ def stream_rate_limit_bursts(
         _arriving_calls(spark, source, pace)
         .where("error_code = 'rate_limited'")
         .select("span_id", "trace_id", "model_name", "started_at")
-        .dropDuplicates(["span_id"])
     )
 
     def write(arrived: DataFrame, batch: str) -> None:
-        new = log.append(arrived, batch)
+        new = log.append(unseen(arrived, log, ["span_id"], at="started_at"), batch)
         if table.exists():
             table.replace(_regroup(table.read(), log.read(), new, gap), batch)
         else:
@@ -75,13 +75,13 @@ def _arriving_calls(spark: SparkSession, source: Source, pace: Pace) -> DataFram
 
 
 def _regroup(stored: DataFrame, calls: DataFrame, new: DataFrame, gap: int) -> DataFrame:
-    """Keep each model's bursts that ended well before its `new` calls, and group the rest afresh."""
+    """Keep each model's bursts that ended well before its `new` calls, and regroup the rest."""
     key = ["model_name"]
     earliest = aggregate(new, key, "min(started_at) AS since")
     is_reached = F.coalesce(epoch_micros("since") - epoch_micros("last_at") <= gap, F.lit(False))
     compared = join_null_safe(stored, earliest, key, "left")
     openings = earliest.union(compared.where(is_reached).select(*key, "first_at"))
     restart = aggregate(openings, key, "min(since) AS since")
-    recent = calls.where(F.col("started_at") >= restart.agg(F.min("since")).scalar())
+    recent = not_before(calls, "started_at", restart.selectExpr("since AS started_at"))
     redone = join_null_safe(recent, restart, key).where("started_at >= since")
     return compared.where(~is_reached).drop("since").unionByName(bursts(redone, gap))

@@ -8,11 +8,11 @@ from insightmill.models import Model, dry_run
 from insightmill.operators.extraction import answer_reviews
 from insightmill.operators.joins import lookup
 from insightmill.operators.ordered import running
-from insightmill.operators.relational import aggregate
+from insightmill.operators.relational import aggregate, not_before
 from insightmill.operators.reviews import project_reviews
 from insightmill.registry import PromptRegistry
 from insightmill.sources import Source, Warehouse, read_stream
-from insightmill.streaming.runner import Pace, run_stream
+from insightmill.streaming.runner import Pace, run_stream, unseen
 from insightmill.vocabulary import INSIGHT_PROMPT, PRODUCTION
 
 
@@ -25,9 +25,9 @@ def stream_insights(
     output: Warehouse | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Answer each delivery of a review once, as its file arrives, and append to `streamed_insights`.
+    """Answer each delivery of a review once, as its file arrives.
 
-    Repeats are dropped before they can cost a call. The state holds only each delivery's key.
+    Appends to `streamed_insights`. Repeats are dropped before they can cost a call.
     """
     output = output or Warehouse.scratch(spark)
     prompt = PromptRegistry(spark, source, output).load_alias(prompt_name, PRODUCTION)
@@ -35,9 +35,10 @@ def stream_insights(
     arriving = project_reviews(read_stream(spark, source, "reviews", pace.files_per_batch))
 
     def write(deliveries: DataFrame, batch: str) -> None:
-        table.append(answer_reviews(deliveries, prompt, model), batch)
+        new = unseen(deliveries, table, ["review_id", "ingested_at"], at="ingested_at")
+        table.append(answer_reviews(new, prompt, model), batch)
 
-    run_stream(arriving.dropDuplicates(["review_id", "ingested_at"]), "insights", write, output, pace)
+    run_stream(arriving, "insights", write, output, pace)
     return table.read().select(
         "review_id", "ingested_at", "franchiseid", "review_date", "insight", "prompt_version"
     )
@@ -54,23 +55,26 @@ def stream_insight_delay(
     """Keep, in `insight_delays`, how long each delivered review waited for its first answer.
 
     Either side may come first and arbitrarily late, which a stream-to-stream outer join cannot
-    allow. Both are logged in `delay_events`, and the reviews that a batch touches are redone.
+    allow. Both are logged in `delay_events`, and a batch redoes the reviews that it touches, going
+    back one deadline from its earliest row.
     """
     output = output or Warehouse.scratch(spark)
     log = output.table("delay_events")
     delays = output.keyed_table("insight_delays", ["review_id", "ingested_at"])
     deliveries = read_stream(spark, source, "reviews", pace.files_per_batch)
     replies = read_stream(spark, source, "review_insights", pace.files_per_batch)
-    events = deliveries.selectExpr("new_id AS review_id", "ingested_at AS at", "false AS is_answer").union(
-        replies.where("insight IS NOT NULL").selectExpr("review_id", "processed_at", "true")
-    )
+    asked = deliveries.selectExpr("new_id AS review_id", "ingested_at AS at", "false AS is_answer")
+    answered = replies.where("insight IS NOT NULL").selectExpr("review_id", "processed_at", "true")
 
     def write(arrived: DataFrame, batch: str) -> None:
-        touched = log.append(arrived, batch).select("review_id").distinct()
-        history = lookup(log.read(), touched, ["review_id"], spread_by=["at"], how="left_semi")
+        new = log.append(arrived.distinct(), batch)
+        reach = new.selectExpr(f"at - INTERVAL {deadline_hours} HOURS AS at")
+        touched = new.select("review_id").distinct()
+        recent = not_before(log.read(), "at", reach)
+        history = lookup(recent, touched, ["review_id"], spread_by=["at"], how="left_semi")
         delays.upsert(_first_answers(history, deadline_hours * HOUR), batch)
 
-    run_stream(events, "insight_delay", write, output, pace)
+    run_stream(asked.union(answered), "insight_delay", write, output, pace)
     return delays.read()
 
 

@@ -62,8 +62,9 @@ def stream_reply_validation(
     output: Warehouse | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Sort arriving replies into `accepted_replies` and `quarantined_replies`, and count both by day.
+    """Check replies against the insight schema as they arrive, and count the bad ones by day.
 
+    Each lands in `accepted_replies`, typed, or in `quarantined_replies`, raw and with a reason.
     `validation_alerts` holds the days on which the quarantined share is over `alert_above`.
     """
     output = output or Warehouse.scratch(spark)

@@ -1,13 +1,15 @@
 """Starting a stream and seeing it through."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from insightmill.operators.relational import not_before
 from insightmill.session import shuffle_partitions
 from insightmill.sources import Warehouse, files
+from insightmill.sources.tables import Table
 
 _STATE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -70,6 +72,20 @@ def run_stream(
         write(spark.createDataFrame([], rows.schema), "empty")
 
 
+def unseen(arrived: DataFrame, table: Table, key: Sequence[str], at: str) -> DataFrame:
+    """One row for each `key` in a micro-batch that `table` does not hold yet.
+
+    Copies share the time `at`, so only the table's files from the batch's earliest time on are
+    searched. Unlike a stream's own deduplication this keeps no state, and it thins out a flood of
+    copies before shuffling it.
+    """
+    fresh = arrived.dropDuplicates(list(key))
+    if not table.exists():
+        return fresh
+    stored = not_before(table.read(), at, arrived)
+    return fresh.join(stored, list(key), "left_anti").select(*arrived.columns)
+
+
 def _logged(spark: SparkSession, checkpoint: str, log: str) -> set[int]:
     """The micro-batches that a checkpoint lists as begun ("offsets") or finished ("commits")."""
     entries = files.glob(spark, f"{checkpoint}/{log}/[0-9]*")
@@ -78,7 +94,7 @@ def _logged(spark: SparkSession, checkpoint: str, log: str) -> set[int]:
 
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, for as long as a stream takes to copy them."""
+    """Apply the settings that the session leaves open, just while a new stream copies them."""
     missing = [key for key in defaults if spark.conf.get(key, None) is None]
     try:
         for key in missing:

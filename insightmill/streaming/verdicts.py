@@ -27,7 +27,8 @@ def stream_pass_rates(
         newest = standing_verdicts(arrived).drop("verdict")
         stored = standing.read(keys=newest) if standing.exists() else newest.limit(0)
         before = stored.selectExpr(*_ITEM, "verdict_id AS old_id", "passed AS old_passed")
-        effective = newest.join(before, _ITEM, "left").where("old_id IS NULL OR old_id < verdict_id")
+        compared = newest.join(before, _ITEM, "left")
+        effective = compared.where("old_id IS NULL OR old_id < verdict_id")
         changes = aggregate(
             standing.upsert(effective.join(runs, "output_id"), batch),
             counts.key,

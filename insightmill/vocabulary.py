@@ -4,6 +4,9 @@
 SENTIMENTS = ("positive", "negative", "neutral")
 TOPICS = ("product_quality", "service", "price", "atmosphere")
 
+# What reports call a reply that has none of those sentiments.
+UNUSABLE = "unusable"
+
 # The three standard judges and the verdicts they may give.
 SENTIMENT_JUDGE = "sentiment_correctness"
 SCHEMA_JUDGE = "schema_compliance"

@@ -11,6 +11,7 @@ SETTINGS_TABLES = ("prompt_log", "alias_log", "few_shot_examples", "judges", "ev
 
 # Two minutes before midnight, on the eve of a clock change in the test session's time zone.
 START = datetime(2025, 3, 8, 23, 58)
+DAY = 86_400
 
 
 def reply(sentiment="positive", topics=("service",), has_feedback=True, summary="Open earlier"):
@@ -73,7 +74,7 @@ REPLIES = [
     "",
     None,
 ]
-DATES = [None, date(1969, 12, 31), date(2026, 3, 1), *(date(2025, 3, day) for day in (2, 3, 9, 10, 24))]
+DATES = [None, date(1969, 12, 31), date(2026, 3, 1), *(date(2025, 3, d) for d in (2, 3, 9, 10, 24))]
 SHOPS = [None, 1, 1, 1, 2, -3]
 VERSIONS = [None, 1, 2, 2, 3, 9]
 VERDICTS = ["pass", "pass", "pass", "fail", "fail", "PASS", "", None]
@@ -82,7 +83,7 @@ JUDGES = ["sentiment_correctness", "schema_compliance", "topics_relevance"]
 # Offsets that land on, and just beside, the edges of minutes, days and the two-day deadline.
 OFFSETS = [
     timedelta(seconds=seconds, microseconds=micros)
-    for seconds in (-9 * 86400, 0, 1, 60, 120, 180, 420, 9000, 2 * 86400, 2 * 86400 + 60, 20 * 86400)
+    for seconds in (-9 * DAY, 0, 1, 60, 120, 180, 420, 9000, 2 * DAY, 2 * DAY + 60, 20 * DAY)
     for micros in (0, 1, 999_999)
 ]
 
@@ -272,10 +273,13 @@ def _exports(draw):
     for run in range(12):
         columns = [*draw.sample(names, run % 6), "Schema_Compliance"]
         for _ in range(8):
-            cells = json.dumps({name: draw.choice(values) for name in columns if draw.random() < 0.7})
+            filled = {name: draw.choice(values) for name in columns if draw.random() < 0.7}
+            cells = json.dumps(filled)
             damaged = [None, cells[:-1], cells + "!", f"[{cells}]", cells.replace('"', "'")]
             rows.append((len(rows), f"run {run}", draw.choice([cells] * 12 + damaged)))
-    rows.append((len(rows), "only nulls", '{"topics_relevance": null, "topics_relevance/value": true}'))
+    rows.append(
+        (len(rows), "only nulls", '{"topics_relevance": null, "topics_relevance/value": true}')
+    )
     rows.append((len(rows), "repeated", '{"topics_relevance": "fail", "topics_relevance": "pass"}'))
     rows.append((len(rows), "unreadable", None))
     return rows

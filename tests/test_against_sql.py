@@ -10,8 +10,8 @@ EXACT = [name for name in jobs.__all__ if has_sql(getattr(jobs, name))]
 INEXACT = [name for name in jobs.__all__ if name not in EXACT]
 
 
-@pytest.mark.parametrize("name", EXACT)
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("name", EXACT)
 def test_job_matches_its_sql(spark, request, tables, name):
     folder, job = request.getfixturevalue(tables), getattr(jobs, name)
     assert_matches_sql(job(spark, folder), job, folder)
@@ -19,5 +19,9 @@ def test_job_matches_its_sql(spark, request, tables, name):
 
 @pytest.mark.parametrize("name", INEXACT)
 def test_job_copes_without_traffic(spark, empty_dir, name):
-    listed = {"sampled_sentiment_estimate": 4, "prompt_strength_ranking": 4, "prompt_improvement_loop": 1}
+    listed = {
+        "sampled_sentiment_estimate": 4,
+        "prompt_strength_ranking": 4,
+        "prompt_improvement_loop": 1,
+    }
     assert len(getattr(jobs, name)(spark, empty_dir).collect()) == listed.get(name, 0)

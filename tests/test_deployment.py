@@ -17,12 +17,15 @@ def test_batch_reads_a_catalog_table_and_publishes_one(spark, odd_dir, tmp_path,
     assert [(len(recorder.take()),)] == fetch(odd_dir, "SELECT count(review) FROM reviews")
     published = spark.table("bakery.review_insights").drop("processed_at")
     assert_matches_sql(published, jobs.batch_insights, odd_dir)
-    jobs.topic_distribution(spark, Inputs(tables={"review_insights": "bakery.review_insights"})).collect()
+    deployed = Inputs(tables={"review_insights": "bakery.review_insights"})
+    jobs.topic_distribution(spark, deployed).collect()
     assert not recorder.take()
     assert "negative" in spark.sql("SELECT query_model('recorded', 'stale')").first()[0]
 
 
-def test_failed_batch_keeps_the_old_table_and_a_moved_alias_changes_the_next(spark, odd_dir, output):
+def test_failed_batch_keeps_the_old_table_and_a_moved_alias_changes_the_next(
+    spark, odd_dir, output
+):
     def refuse():
         raise OSError("no credentials")
 
@@ -48,12 +51,15 @@ def test_daily_run_resumes_after_a_stop_and_then_has_nothing_to_do(
 ):
     def run():
         model = recorder.model()
-        return jobs.incremental_insights(spark, odd_dir, model=model, output=output, rows_per_wave=10)
+        return jobs.incremental_insights(
+            spark, odd_dir, model=model, output=output, rows_per_wave=10
+        )
 
     with pytest.raises(Stopped), stop_after_write(monkeypatch, "review_insights", count=2):
         run()
     resumed = run().count()
-    stored, original = output.table("review_insights").read(), read_table(spark, odd_dir, "review_insights")
+    stored = output.table("review_insights").read()
+    original = read_table(spark, odd_dir, "review_insights")
     added = stored.exceptAll(original).drop("processed_at")
     assert original.exceptAll(stored).isEmpty()
     assert_matches_sql(added, jobs.incremental_insights, odd_dir)
@@ -74,7 +80,9 @@ def test_cache_sends_each_unseen_text_once_and_remembers_it(spark, odd_dir, outp
     assert len(recorder.take()) == list(unseen.values()).count(None)
 
 
-def test_backfill_resumes_without_redoing_updated_rows(spark, odd_dir, output, recorder, monkeypatch):
+def test_backfill_resumes_without_redoing_updated_rows(
+    spark, odd_dir, output, recorder, monkeypatch
+):
     def run():
         model = recorder.model()
         return jobs.redeploy_backfill(spark, odd_dir, model=model, output=output, rows_per_wave=25)
@@ -105,5 +113,5 @@ def test_retry_picks_up_rows_stored_since_its_last_run(spark, odd_tables, tmp_pa
     assert jobs.retry_failed_insights(spark, folder, output=output).isEmpty()
     later = START.replace(month=4)
     write_tables(folder, review_insights=[(key, 1, None, "ok", None, 1, later) for key in (1, 2)])
-    outcomes = jobs.retry_failed_insights(spark, folder, output=output).select("review_id", "outcome")
-    assert bag(outcomes) == bag([(1, "repaired"), (2, "repaired")])
+    outcomes = jobs.retry_failed_insights(spark, folder, output=output)
+    assert bag(outcomes.select("review_id", "outcome")) == bag([(1, "repaired"), (2, "repaired")])

@@ -61,7 +61,8 @@ def test_frequent_hints_miss_no_common_one_and_admit_no_rare_one(spark, folder,
 
 
 def test_bootstrap_interval_is_repeatable_and_near_the_normal_one(spark, folder):
-    exact = {row[:2]: row[2:6] for row in duck(folder).sql(sql_for(jobs.paired_significance)).fetchall()}
+    counted = duck(folder).sql(sql_for(jobs.paired_significance)).fetchall()
+    exact = {row[:2]: row[2:6] for row in counted}
     result = jobs.bootstrap_pass_rate_gain(spark, folder).collect()
     assert bag(result) == bag(jobs.bootstrap_pass_rate_gain(spark, folder))
     assert {row[:2] for row in result} == {key for key, counts in exact.items() if counts[0]}
@@ -78,7 +79,8 @@ def test_sample_keeps_to_its_budget_and_reflects_the_population(spark, folder, r
         fetch(
             folder,
             """SELECT coalesce(answered_sentiment, 'unusable'), count(*) FROM newest_reviews
-               JOIN dry_runs ON sent_review = review JOIN extractor_aliases ON sent_version = staging
+               JOIN dry_runs ON sent_review = review
+               JOIN extractor_aliases ON sent_version = staging
                GROUP BY 1""",
         )
     )
@@ -104,11 +106,15 @@ def test_strengths_solve_the_likelihood_equations(spark, folder):
            WHERE judge = 'sentiment_correctness' AND verdict IS NOT NULL GROUP BY example_id""",
     )
     wins = Counter(
-        (a, b) for (scores,) in results for (a, won), (b, held) in permutations(scores, 2) if won > held
+        (a, b)
+        for (scores,) in results
+        for (a, a_passed), (b, b_passed) in permutations(scores, 2)
+        if a_passed and not b_passed
     )
     ranking = jobs.prompt_strength_ranking(spark, folder).collect()
     strength = {row.prompt_version: row.strength for row in ranking}
-    assert bag((v,) for v in strength) == bag(fetch(folder, "SELECT DISTINCT prompt_version FROM eval_runs"))
+    versions = fetch(folder, "SELECT DISTINCT prompt_version FROM eval_runs")
+    assert bag(row[:1] for row in ranking) == bag(versions)
     assert sum(strength.values()) == pytest.approx(1)
     for a, won, lost, _ in ranking:
         others = [b for b in strength if b != a]
@@ -133,7 +139,9 @@ def test_consensus_equals_item_by_item_iteration(spark, folder, output):
 
     def chance(ballot, outcome=True):
         right, wrong = (
-            math.prod(accuracy[m] if vote == truth else 1 - accuracy[m] for m, vote in ballot.items())
+            math.prod(
+                accuracy[m] if vote == truth else 1 - accuracy[m] for m, vote in ballot.items()
+            )
             for truth in (outcome, not outcome)
         )
         return right / (right + wrong)

@@ -13,7 +13,9 @@ from insightmill.operators.wide_results import verdict_columns
 from tests.support import bag, fetch, peak_overlap
 
 
-def test_runs_are_stored_with_replies_verdicts_and_pairable_traces(spark, odd_dir, output, recorder):
+def test_runs_are_stored_with_replies_verdicts_and_pairable_traces(
+    spark, odd_dir, output, recorder
+):
     verdicts = jobs.evaluate_prompt_versions(spark, odd_dir, model=recorder.model(), output=output)
     [(examples, texts)] = fetch(odd_dir, "SELECT count(*), count(review) FROM golden_reviews")
     assert verdicts.count() == output.table("evaluation_verdicts").read().count() == 6 * examples
@@ -27,7 +29,12 @@ def test_runs_are_stored_with_replies_verdicts_and_pairable_traces(spark, odd_di
 def test_rule_and_model_judges_score_the_same_predictions(spark, recorder):
     # These examples are made up for the test.
     labelled = spark.createDataFrame(
-        [(1, "fresh", "positive", []), (2, "stale", "neutral", []), (3, "odd", None, []), (4, None, None, [])],
+        [
+            (1, "fresh", "positive", []),
+            (2, "stale", "neutral", []),
+            (3, "odd", None, []),
+            (4, None, None, []),
+        ],
         "example_id int, review string, expected_sentiment string, expected_topics array<string>",
     )
 
@@ -41,7 +48,8 @@ def test_rule_and_model_judges_score_the_same_predictions(spark, recorder):
         ModelJudge("graded", "Grade {{inputs}}", recorder.model(grade), verdicts=("high", "low")),
     ]
     runs = {"trial": Prompt("p", 1, "{{review}}")}
-    verdicts = evaluate(eval_records(golden_dataset(labelled)), runs, dry_run.EXTRACTOR, judges).verdicts
+    records = eval_records(golden_dataset(labelled))
+    verdicts = evaluate(records, runs, dry_run.EXTRACTOR, judges).verdicts
     assert bag(verdicts.drop("run_name", "prompt_version")) == bag(
         [
             (1, "upbeat", "pass", None),
@@ -71,7 +79,9 @@ def test_model_judge_calls_once_per_output_and_judge_within_its_limit(spark, odd
 
 
 def test_topic_judge_reads_the_review_and_may_overrule_the_rule(spark, odd_dir, recorder):
-    model = recorder.model(lambda request: ChatReply(["pass" if "fresh" in request.prompt else "fail"]))
+    model = recorder.model(
+        lambda request: ChatReply(["pass" if "fresh" in request.prompt else "fail"])
+    )
     result = jobs.topics_relevance_by_model(spark, odd_dir, judge_model=model)
     expected = """SELECT output_id, CASE WHEN reply IS NOT NULL
                                          THEN if(contains(review, 'fresh'), 'pass', 'fail') END
@@ -95,7 +105,9 @@ def test_wide_frame_uses_the_first_column_that_a_judge_has(spark, caplog):
                                 (NULL, false, NULL, 'pass', NULL)
            AS t(text, `flag/value`, `hollow/value`, `feedback/hollow`, `feedback/lo.ud`)"""
     )
-    rates = pass_rate(verdict_columns(wide, ["text", "flag", "hollow", "lo.ud", "absent"]), ["judge"])
+    rates = pass_rate(
+        verdict_columns(wide, ["text", "flag", "hollow", "lo.ud", "absent"]), ["judge"]
+    )
     assert bag(rates.select("judge", "n_scored", "pass_rate")) == bag(
         [("text", 2, 0.5), ("flag", 3, 1 / 3), ("hollow", 0, 0), ("lo.ud", 2, 0), ("absent", 0, 0)]
     )
@@ -137,6 +149,8 @@ def test_promotion_rule(spark, candidate_version, rates, margins, decision):
 
 def test_promotion_is_proposed_and_not_made(spark, sample_dir, output):
     decisions = jobs.promote_prompt(spark, sample_dir, output=output).where("decision = 'promote'")
-    expected = decisions.selectExpr("run_id", "'insight_extractor'", "'production'", "candidate_version")
+    expected = decisions.selectExpr(
+        "run_id", "'insight_extractor'", "'production'", "candidate_version"
+    )
     assert bag(output.table("proposed_assignments").read()) == bag(expected) != bag([])
     assert not output.table("alias_log").exists()

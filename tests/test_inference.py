@@ -26,7 +26,9 @@ def test_each_review_costs_one_call_however_often_the_result_is_read(spark, odd_
         assert (request["temperature"], request["response_format"]) == (0, "json_object")
 
 
-def test_traces_are_rooted_at_the_review_and_feed_the_trace_reports(spark, odd_dir, output, recorder):
+def test_traces_are_rooted_at_the_review_and_feed_the_trace_reports(
+    spark, odd_dir, output, recorder
+):
     model = recorder.model(dry_run.extract_under_load, max_attempts=2, retry_wait=0)
     jobs.extract_insights_traced(spark, odd_dir, model=model, output=output)
     requests = recorder.take()
@@ -37,7 +39,8 @@ def test_traces_are_rooted_at_the_review_and_feed_the_trace_reports(spark, odd_d
     assert sum(trace.calls for trace in traces) == len(requests) > len(traces)
     for trace in traces:
         assert trace.pairable and trace.latency_ms >= 0
-        assert (trace.error_code is None) == (trace.response is not None) == (trace.input_tokens > 0)
+        succeeded = trace.error_code is None
+        assert succeeded == (trace.response is not None) == (trace.input_tokens > 0)
     sent = spans.where("span_type = 'llm'").select("request")
     assert bag(sent) == bag((request["prompt"],) for request in requests)
 
@@ -67,7 +70,8 @@ def test_a_retried_task_neither_loses_nor_doubles_rows(spark, odd_dir):
 
 
 def test_a_prompt_that_is_not_valid_utf8_does_not_stop_the_job(spark, recorder):
-    complete(spark.range(1), F.expr("string(X'6F6BFF')"), recorder.model()).select("reply").collect()
+    calls = complete(spark.range(1), F.expr("string(X'6F6BFF')"), recorder.model())
+    calls.select("reply").collect()
     assert [request["prompt"] for request in recorder.take()] == ["ok�"]
 
 

@@ -50,7 +50,8 @@ def test_classifiers_answer_every_odd_text_and_equal_texts_alike(spark, odd_dir)
     assert len({(row.review, row.topic, row.score) for row in topics}) == 4 * texts
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in topics)
     expected = """SELECT example_id, topic,
-                         CASE WHEN len(expected_topics) > 0 THEN list_contains(expected_topics, topic) END
+                         CASE WHEN len(expected_topics) > 0
+                              THEN list_contains(expected_topics, topic) END
                   FROM golden_reviews, known_topics WHERE review IS NOT NULL"""
     assert bag(row[:3] for row in topics) == bag(fetch(odd_dir, expected))
 
@@ -59,7 +60,9 @@ def test_golden_texts_are_kept_out_of_training(spark, tmp_path):
     stored = [("leak", "negative"), ("nice", "positive"), ("good", "positive")]
     folder = write_tables(
         tmp_path,
-        review_insights=[(i, 1, None, text, reply(s), 1, START) for i, (text, s) in enumerate(stored)],
+        review_insights=[
+            (i, 1, None, text, reply(s), 1, START) for i, (text, s) in enumerate(stored)
+        ],
         golden_reviews=[(1, "leak", "negative", [])],
     )
     assert jobs.sentiment_classifier(spark, folder).first().predicted == "positive"
@@ -74,7 +77,8 @@ def test_themes_group_similar_hints(spark, request, tables):
     assert set(sizes) <= set(range(8))
     for cluster in sizes:
         members = [row for row in rows if row.cluster_id == cluster]
-        assert {row.theme for row in members} == {min(members, key=lambda r: (-r.mentions, r.hint)).hint}
+        commonest = min(members, key=lambda row: (-row.mentions, row.hint))
+        assert {row.theme for row in members} == {commonest.hint}
     if tables == "sample_dir":
         assert len(sizes) >= 4 and max(sizes.values()) <= 0.7 * len(rows)
         grams = [({r.hint[i : i + 3] for i in range(len(r.hint) - 2)}, r.cluster_id) for r in rows]
@@ -105,7 +109,8 @@ def test_latency_is_predicted_for_the_held_out_calls(spark, request, tables):
 def test_latency_line_ignores_test_calls_and_serves_an_unseen_model(spark, tmp_path):
     def call(span_id, model, day, tokens, latency):
         at = START + timedelta(days=day)
-        return (span_id, 1, None, "chat", "llm", model, None, 1, at, latency, "", "", 50, tokens, None)
+        identity = (span_id, 1, None, "chat", "llm", model, None, 1)
+        return (*identity, at, latency, "", "", 50, tokens, None)
 
     training = [call(i, "known", 0, i % 10, 100 + 20 * (i % 10)) for i in range(40)]
     held_out = [call(100, "known", 30, 5, 99_999), call(101, "new", 30, 7, 99_999)]

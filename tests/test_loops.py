@@ -58,7 +58,10 @@ def test_gate_leaves_production_alone_for_a_worse_version(spark, shop, output):
 
 
 def test_model_judged_comparison_calls_each_model_once_per_case(spark, odd_dir, recorder):
-    models = {"model": recorder.model(name="a"), "judge_model": recorder.model(dry_run.judge, name="b")}
+    models = {
+        "model": recorder.model(name="a"),
+        "judge_model": recorder.model(dry_run.judge, name="b"),
+    }
     rows = jobs.model_judged_comparison(spark, odd_dir, **models).collect()
     called = [request["model"] for request in recorder.take()]
     assert [(called.count("a"),)] == fetch(odd_dir, "SELECT 2 * count(review) FROM golden_reviews")
@@ -71,7 +74,8 @@ def test_whole_loop_fills_a_new_schema_and_repeats_its_report(spark, odd_dir, tm
     calls = "SELECT count(review) + (SELECT 2 * count(review) FROM golden_reviews) FROM reviews"
     assert [(len(recorder.take()),)] == fetch(odd_dir, calls)
     assert bag(jobs.review_loop_end_to_end(spark, odd_dir, output=output)) == report
-    assert {table.name for table in spark.catalog.listTables("whole_loop") if not table.isTemporary} == {
+    tables = spark.catalog.listTables("whole_loop")
+    assert {table.name for table in tables if not table.isTemporary} == {
         "prompt_versions",
         "prompt_aliases",
         "evaluation_replies",
@@ -96,7 +100,12 @@ def test_improvement_loop_revises_until_quality_recovers(spark, shop, output, re
         return [tuple(row) for row in steps.orderBy("step").select(*columns).collect()]
 
     folder = shop("Please.\nReview:\n{{review}}")
-    assert run() == [(None, "degraded", 1, 1), (2, "keep", 1, 1), (3, "keep", 1, 1), (4, "promote", 4, 0)]
+    assert run() == [
+        (None, "degraded", 1, 1),
+        (2, "keep", 1, 1),
+        (3, "keep", 1, 1),
+        (4, "promote", 4, 0),
+    ]
     assert PromptRegistry(spark, folder, output).load_alias(NAME, "production").version == 4
     assert bag(output.table("review_insights").read().select("prompt_version")) == bag([(4,)] * 30)
     assert run() == [(None, "healthy", 4, 0)]

@@ -22,7 +22,10 @@ def test_distributions_come_largest_first(spark, odd_dir, job):
 
 @pytest.mark.parametrize(
     ("job", "table", "kept"),
-    [(jobs.daily_metrics, "daily_metrics", "true"), (jobs.detect_degradation, "degradation_alerts", "degraded")],
+    [
+        (jobs.daily_metrics, "daily_metrics", "true"),
+        (jobs.detect_degradation, "degradation_alerts", "degraded"),
+    ],
 )
 def test_a_rerun_replaces_rows_instead_of_adding_them(spark, odd_dir, output, job, table, kept):
     job(spark, odd_dir, output=output)
@@ -42,7 +45,8 @@ def test_a_rerun_replaces_rows_instead_of_adding_them(spark, odd_dir, output, jo
 )
 def test_degradation_follows_its_parameters(spark, options, flagged_days):
     shares = spark.sql(
-        """SELECT make_date(2025, 1, day) AS review_date, 'valid_share' AS metric, double(s) AS share
+        """SELECT make_date(2025, 1, day) AS review_date, 'valid_share' AS metric,
+                  double(s) AS share
            FROM VALUES (1, 0.8), (2, 0.7), (3, 0.5), (4, 0.9), (20, 0.1) AS t(day, s)"""
     )
     flagged = detect_degradation(shares, **options).where("degraded").collect()
@@ -68,13 +72,16 @@ def test_merge_catches_up_on_skipped_nights_and_writes_only_changes(spark, tmp_p
         tmp_path, review_insights=[row(1, monday, "neutral", 0), row(2, tuesday, "positive", 1)]
     )
     jobs.merge_late_metrics(spark, folder, output=output)
-    write_tables(folder, review_insights=[row(2, tuesday, "negative", 2), row(3, tuesday, "negative", 3)])
+    write_tables(
+        folder, review_insights=[row(2, tuesday, "negative", 2), row(3, tuesday, "negative", 3)]
+    )
     assert bag(jobs.merge_late_metrics(spark, folder, output=output)) == bag(
         [(tuesday, "positive", 1, 0, "delete"), (tuesday, "negative", 0, 2, "insert")]
     )
     table = sentiment_counts_table(output)
     assert bag(table.read()) == bag(fetch(folder, RECOUNT))
-    assert {row.review_date for row in spark.read.parquet(table.folders()[-1]).collect()} == {tuesday}
+    last_write = spark.read.parquet(table.folders()[-1])
+    assert {row.review_date for row in last_write.collect()} == {tuesday}
 
 
 def test_invalid_replies_are_quarantined_and_can_fail_the_job(spark, odd_dir, output):
@@ -91,5 +98,9 @@ def test_export_is_readable_json_lines_and_a_rerun_replaces_it(spark, odd_dir, o
     (folder,) = output.json_lines("insights_json").folders()
     text = "".join(file.read_text(encoding="utf-8") for file in Path(folder).glob("*.json"))
     assert "日本語" in text
-    lines = sorted((json.loads(line) for line in text.splitlines()), key=lambda line: line["review_id"])
-    assert lines == [{"review_id": key, "insight": json.loads(insight)} for key, insight in sorted(result)]
+    lines = sorted(
+        (json.loads(line) for line in text.splitlines()), key=lambda line: line["review_id"]
+    )
+    assert lines == [
+        {"review_id": key, "insight": json.loads(insight)} for key, insight in sorted(result)
+    ]

@@ -10,7 +10,9 @@ from insightmill.operators.replies import insight_fields
 from insightmill.sources import read_table
 
 READ_ONLY = [
-    name for name in jobs.__all__ if "output" not in inspect.signature(getattr(jobs, name)).parameters
+    name for name in jobs.__all__ if "output" not in inspect.signature(
+        getattr(jobs, name)
+    ).parameters
 ]
 
 

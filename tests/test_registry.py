@@ -57,7 +57,9 @@ def test_rows_can_name_their_own_prompts(spark, odd_dir):
 
 
 @pytest.mark.parametrize("name", ALIAS_JOBS)
-def test_job_stops_before_any_call_or_write_without_its_alias(spark, odd_dir, output, recorder, name):
+def test_job_stops_before_any_call_or_write_without_its_alias(
+    spark, odd_dir, output, recorder, name
+):
     job = getattr(jobs, name)
     with pytest.raises(UnresolvedPromptError):
         job(spark, odd_dir, model=recorder.model(), prompt_name="unregistered", output=output)

@@ -36,11 +36,13 @@ def python_accepts(text):
 
 def test_is_json_agrees_with_the_standard_library_on_damaged_texts(spark):
     draw = random.Random(1)
-    texts = [*REPLIES, "NaN", "[Infinity]", "01", "1.", "+1", "1,2", "1]", '"a\nb"', '"\\x"', "/**/1"]
+    texts = [*REPLIES, "NaN", "[Infinity]", "01", "1.", "+1", "1,2", "1]"]
+    texts += ['"a\nb"', '"\\x"', "/**/1"]
     for _ in range(5000):
         text = draw.choice([reply(), reply(1.5e3, [None, {}], False, "\\é\n")])
         at = draw.randrange(len(text) + 1)
-        texts.append(text[:at] + draw.choice(["", *"{}[],:'\"\\ \n0e-x"]) + text[at + draw.randrange(3) :])
+        inserted = draw.choice(["", *"{}[],:'\"\\ \n0e-x"])
+        texts.append(text[:at] + inserted + text[at + draw.randrange(3) :])
     verdicts = apply(spark, is_json, texts)
     assert [text for text, valid in zip(texts, verdicts) if valid != python_accepts(text)] == []
 

@@ -88,7 +88,12 @@ def test_bounded_collect_refuses_a_large_result(spark):
 
 @pytest.mark.parametrize(
     "job",
-    [jobs.nearest_few_shot_examples, jobs.pair_runs, jobs.sentiment_correctness, jobs.stale_prompt_calls],
+    [
+        jobs.nearest_few_shot_examples,
+        jobs.pair_runs,
+        jobs.sentiment_correctness,
+        jobs.stale_prompt_calls,
+    ],
 )
 def test_jobs_give_the_same_rows_when_nothing_may_be_broadcast(spark, odd_dir, monkeypatch, job):
     monkeypatch.setattr(joins, "_MOST_BROADCAST_ROWS", 1)

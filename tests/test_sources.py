@@ -81,6 +81,7 @@ def test_counters_survive_folding_and_still_refuse_a_replay(spark, output, monke
         table.add(pairs(spark, (1, change)), batch)
     assert bag(table.read()) == bag([(1, 14)])
     assert len(table.folders()) == 2
+    assert [folder[-1] for folder in table.superseded()] == ["a", "b", "c"]
 
 
 def test_reading_an_unwritten_table_says_so(output):
@@ -89,7 +90,9 @@ def test_reading_an_unwritten_table_says_so(output):
 
 
 def test_materialized_rows_live_in_the_checkpoint_folder(spark):
-    stored = materialize(spark.sql("SELECT rand() AS r, TIMESTAMP_NTZ'2025-03-09 02:30' AS at"), "t")
+    stored = materialize(
+        spark.sql("SELECT rand() AS r, TIMESTAMP_NTZ'2025-03-09 02:30' AS at"), "t"
+    )
     assert stored.collect() == stored.collect()
     assert stored.first().at == datetime(2025, 3, 9, 2, 30)
     assert Path(spark.conf.get("spark.checkpoint.dir")).as_uri() in stored.inputFiles()[0]

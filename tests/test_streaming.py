@@ -50,7 +50,9 @@ def test_shuffled_files_and_a_stop_in_mid_batch_change_nothing(
     assert_matches_sql(run(), job, folder)
 
 
-def test_a_restart_calls_the_model_only_for_new_deliveries(spark, odd_tables, tmp_path, output, recorder):
+def test_a_restart_calls_the_model_only_for_new_deliveries(
+    spark, odd_tables, tmp_path, output, recorder
+):
     def run():
         return jobs.stream_insights(spark, folder, model=recorder.model(), output=output).count()
 
@@ -61,7 +63,8 @@ def test_a_restart_calls_the_model_only_for_new_deliveries(spark, odd_tables, tm
     assert (run(), recorder.take()) == (stored, [])
     write_tables(folder, reviews=[*odd_tables["reviews"], (1000, 1, None, "new", START)])
     assert (run(), len(recorder.take())) == (stored + 1, 1)
-    assert output.table("streamed_insights").read().where("review_id = 1000").first().review == "new"
+    added = output.table("streamed_insights").read().where("review_id = 1000")
+    assert added.first().review == "new"
 
 
 def test_a_late_call_joins_two_bursts(spark, tmp_path, output):
@@ -86,7 +89,8 @@ def test_each_reply_is_either_accepted_or_quarantined(spark, odd_dir, output):
     checked = """SELECT {} FROM review_insights LEFT JOIN strict_replies ON raw = insight
                  WHERE (readable AND defect IS NULL) IS {} TRUE"""
     typed = "review_id, sentiment, topics, has_feedback, summary"
-    assert bag(accepted.select(*typed.split(", "))) == bag(fetch(odd_dir, checked.format(typed, "")))
+    expected = fetch(odd_dir, checked.format(typed, ""))
+    assert bag(accepted.select(*typed.split(", "))) == bag(expected)
     reasons = checked.format("review_id, insight, coalesce(defect, 'no_reply')", "NOT")
     assert bag(quarantined.select("review_id", "insight", "reason")) == bag(fetch(odd_dir, reasons))
     assert bag(output.table("validation_alerts").read()) == bag(days.where("alert").drop("alert"))

@@ -31,7 +31,9 @@ def test_template_column_is_filled_in_one_pass(spark, cases):
 @given(template=texts, a=values, b=values)
 @example(template="it's \\n ${env:HOME} :x {{a}} -- {{ b }}{{a}}", a="{{b}}", b="$1")
 def test_literal_template_and_its_sql_form_agree_with_substitution(spark, template, a, b):
-    row = spark.range(1).select(F.lit(a).cast("string").alias("a"), F.lit(b).cast("string").alias("b"))
+    row = spark.range(1).select(
+        F.lit(a).cast("string").alias("a"), F.lit(b).cast("string").alias("b")
+    )
     expression, arguments = concat_prompt(template, a="a", b="b")
     expected = substitute(template, a=a, b=b)
     assert row.select(render_prompt(template, a="a", b="b")).first()[0] == expected
