@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from insightmill import jobs
 from insightmill.models import Model, hosted_model
+from insightmill.registry import UnresolvedPromptError
 from insightmill.session import build_session
-from insightmill.sources import Inputs, Warehouse
+from insightmill.sources import Inputs, SchemaError, Warehouse
 from insightmill.streaming import Pace
 
 
@@ -36,6 +37,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.write.parquet(options.save, mode="errorifexists")
         else:
             result.show(options.show, truncate=60)
+    except (SchemaError, UnresolvedPromptError) as error:
+        parser.exit(1, f"{parser.prog}: error: {error}\n")
     finally:
         spark.stop()
 

@@ -6,7 +6,10 @@ from concurrent.futures import ThreadPoolExecutor
 from itertools import repeat
 from typing import NamedTuple
 
-from insightmill.models.chat import ChatRequest, Model
+from insightmill.models.chat import TOO_LONG, ChatRequest, Model, OutageError
+
+# Prompts that each thread sends before the failures among them are retried.
+_PROMPTS_PER_PASS = 256
 
 
 class Attempt(NamedTuple):
@@ -34,13 +37,19 @@ class Caller:
         self._model = model
         self._threads = threads
         self._client = model.connect()
+        self._failed_in_a_row = 0
 
     def call_all(self, prompts: Sequence[str | None]) -> list[Call]:
-        """Answer every prompt that is not None.
+        """Answer every prompt that is not None."""
+        calls, size = [], _PROMPTS_PER_PASS * self._threads
+        for start in range(0, len(prompts), size):
+            calls += self._call_with_retries(prompts[start : start + size])
+            if self._model.give_up_after:
+                self._watch_for_outage(calls[start:])
+        return calls
 
-        Failures are retried together after one shared wait, so that a struggling endpoint gets a
-        real pause and no thread sleeps while other prompts are still unsent.
-        """
+    def _call_with_retries(self, prompts: Sequence[str | None]) -> list[Call]:
+        """Retry failures together, after one shared wait that gives the endpoint a real pause."""
         calls = [Call(None, ())] * len(prompts)
         pending = [index for index, prompt in enumerate(prompts) if prompt is not None]
         for attempt_no in range(1, self._model.max_attempts + 1):
@@ -54,6 +63,18 @@ class Caller:
             pending = [index for index in pending if calls[index].reply is None]
         return calls
 
+    def _watch_for_outage(self, calls: Sequence[Call]) -> None:
+        for reply, attempts in calls:
+            if reply is not None:
+                self._failed_in_a_row = 0
+            elif attempts and attempts[-1].error_code != TOO_LONG:
+                self._failed_in_a_row += 1
+                if self._failed_in_a_row >= self._model.give_up_after:
+                    raise OutageError(
+                        f"{self._model.name} failed on {self._failed_in_a_row} prompts in a row,"
+                        f" the last with {attempts[-1].error_message}"
+                    )
+
     def _send_all(
         self, prompts: list[str], attempt_no: int
     ) -> Iterable[tuple[str | None, Attempt]]:

@@ -4,6 +4,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
+# The error code for a prompt that the model cannot take. It says nothing about the model's health.
+TOO_LONG = "too_long"
+
 
 class ChatRequest(NamedTuple):
     """One attempt to get a chat completion; `attempt` counts from 1."""
@@ -35,6 +38,10 @@ class ModelError(Exception):
         self.code = code
 
 
+class OutageError(RuntimeError):
+    """So many prompts failed in a row that the model itself must be at fault."""
+
+
 ChatClient = Callable[[ChatRequest], ChatReply]
 
 
@@ -52,6 +59,8 @@ class Model:
         max_in_flight: Most calls under way at once over all tasks. None is one per task slot.
         max_attempts: Attempts per prompt, the first one included.
         retry_wait: Seconds before the first retry; it doubles for each later one.
+        give_up_after: Fail the job once a task has had this many prompts in a row fail, so that an
+            outage is not stored as a table of null replies. None never gives up.
     """
 
     name: str
@@ -61,11 +70,11 @@ class Model:
     max_in_flight: int | None = None
     max_attempts: int = 1
     retry_wait: float = 1.0
+    give_up_after: int | None = None
 
     def __post_init__(self) -> None:
-        if self.max_in_flight is not None and self.max_in_flight < 1:
-            raise ValueError("max_in_flight must be at least 1")
-        if self.max_attempts < 1:
-            raise ValueError("max_attempts must be at least 1")
+        for setting in ("max_in_flight", "max_attempts", "give_up_after"):
+            if getattr(self, setting) is not None and getattr(self, setting) < 1:
+                raise ValueError(f"{setting} must be at least 1")
         if self.retry_wait < 0:
             raise ValueError("retry_wait must not be negative")

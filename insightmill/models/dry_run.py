@@ -6,7 +6,7 @@ the data flow. Their answers come from a few keywords and say nothing about real
 
 import re
 
-from insightmill.models.chat import ChatReply, ChatRequest, Model, ModelError
+from insightmill.models.chat import TOO_LONG, ChatReply, ChatRequest, Model, ModelError
 from insightmill.vocabulary import FAIL, PASS, TOPICS
 
 # Prompt lengths, in code points, beyond which the extractor fails or cuts its reply short.
@@ -32,7 +32,7 @@ def extract(request: ChatRequest) -> ChatReply:
     """Guess the sentiment from keywords; the hint is the prompt's length, to show what arrived."""
     prompt = request.prompt
     if len(prompt) > _FAILS_ABOVE:
-        raise ModelError("too_long")
+        raise ModelError(TOO_LONG)
     if "stale" in prompt or ("# Example" in prompt and "rude" in prompt):
         sentiment = "negative"
     else:

@@ -7,10 +7,11 @@ from typing import Any
 from urllib import request as http
 from urllib.error import HTTPError, URLError
 
-from insightmill.models.chat import ChatReply, ChatRequest, Model, ModelError
+from insightmill.models.chat import TOO_LONG, ChatReply, ChatRequest, Model, ModelError
 
 # Error codes for the HTTP statuses that have a meaning of their own in traces.
-_STATUS_CODES = {408: "timeout", 413: "too_long", 429: "rate_limited", 504: "timeout"}
+_STATUS_CODES = {408: "timeout", 413: TOO_LONG, 429: "rate_limited", 504: "timeout"}
+_NETWORK_DEFAULTS = {"max_attempts": 3, "give_up_after": 50}
 
 
 def hosted_model(
@@ -21,7 +22,8 @@ def hosted_model(
     `token_variable` names an environment variable that holds the bearer token on the executors.
     It is read there, so the token never becomes part of a plan or a serialised task.
     """
-    return Model(name, partial(EndpointClient, url, token_variable, timeout), **settings)
+    connect = partial(EndpointClient, url, token_variable, timeout)
+    return Model(name, connect, **{**_NETWORK_DEFAULTS, **settings})
 
 
 class EndpointClient:

@@ -15,6 +15,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.isFile(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and all its folders, so that it means the same to every session."""
+    store, location = _locate(spark, path)
+    return store.makeQualified(location).toString()
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -135,10 +135,14 @@ class Table:
             return
         schema = self.catalog_name.rpartition(".")[0]
         self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema)", {"schema": schema})
-        pattern = f"{self.path}/{{{','.join(map(_name, self.folders()))}}}"
+        names = [_name(folder) for folder in self.folders()]
+        any_name = names[0] if len(names) == 1 else "{" + ",".join(names) + "}"
+        pattern = f"{files.absolute(self.spark, self.path)}/{any_name}"
         view = ".".join(map(_quoted, self.catalog_name.split(".")))
         query = self._view_query(f"{self._format}.{_quoted(pattern)}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+        # Replacing a view drops it for a moment; altering it does not.
+        verb = "ALTER VIEW" if self.spark.catalog.tableExists(view) else "CREATE VIEW IF NOT EXISTS"
+        self.spark.sql(f"{verb} {view} AS {query}")
 
     def _view_query(self, stored: str) -> str:
         return f"SELECT * FROM {stored}"

@@ -1,5 +1,6 @@
 """Starting a stream and seeing it through."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,6 +14,7 @@ from insightmill.sources.tables import Table
 
 _STATE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,7 @@ def run_stream(
         f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),
     }
-    with _unless_set(spark, defaults):
+    with _STARTING, _unless_set(spark, defaults):
         query = writer.start()
     try:
         query.awaitTermination()

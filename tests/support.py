@@ -72,7 +72,8 @@ def assert_matches_sql(result, job, folder):
     assert result.columns == expected.columns
     actual_rows, expected_rows = bag(result), bag(expected.fetchall())
     surplus, missing = actual_rows - expected_rows, expected_rows - actual_rows
-    assert not surplus and not missing, f"surplus {list(surplus)[:3]}, missing {list(missing)[:3]}"
+    report = f"in {folder}: surplus {list(surplus)[:3]}, missing {list(missing)[:3]}"
+    assert not surplus and not missing, report
 
 
 @contextmanager

@@ -1,5 +1,7 @@
 """Every job with an exact result must agree with its SQL, row for row."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from insightmill import jobs
@@ -10,11 +12,16 @@ EXACT = [name for name in jobs.__all__ if has_sql(getattr(jobs, name))]
 INEXACT = [name for name in jobs.__all__ if name not in EXACT]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", EXACT)
-def test_job_matches_its_sql(spark, request, tables, name):
-    folder, job = request.getfixturevalue(tables), getattr(jobs, name)
-    assert_matches_sql(job(spark, folder), job, folder)
+def test_job_matches_its_sql(spark, sample_dir, odd_dir, empty_dir, name):
+    """The three sets of tables run at once, as jobs must also be able to share a session."""
+    job = getattr(jobs, name)
+
+    def check(folder):
+        assert_matches_sql(job(spark, folder), job, folder)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [sample_dir, odd_dir, empty_dir]))
 
 
 @pytest.mark.parametrize("name", INEXACT)
