@@ -49,6 +49,8 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.output:
         arguments["output"] = Warehouse(spark, options.output, options.schema)
     source = Inputs(options.source, dict(options.table))
+    if options.from_warehouse:
+        source = Warehouse(spark, options.from_warehouse).over(source)
     return getattr(jobs, options.job)(spark, source, **arguments)
 
 
@@ -91,6 +93,7 @@ def build_parser() -> argparse.ArgumentParser:
     data = parser.add_argument_group("data")
     data.add_argument("--source", help="folder that holds <table>.parquet")
     data.add_argument("--table", **repeated_pair, help="path or catalog name of one input table")
+    data.add_argument("--from-warehouse", help="warehouse whose tables take the place of inputs")
     data.add_argument("--output", help="warehouse folder; without it, writes go to scratch space")
     data.add_argument("--schema", help="catalog schema in which to publish the output tables")
     data.add_argument("--save", help="new folder for the job's result, as Parquet")

@@ -50,18 +50,28 @@ def stored_predictions(outputs: DataFrame, golden: DataFrame, how: str = "left")
     return eval_records(join_dimension(outputs, labels, ["example_id"], ["output_id"], how))
 
 
+def predict(records: DataFrame, runs: Mapping[str, Prompt], model: Model) -> DataFrame:
+    """Send every record's input once per named run. The model never sees the expectations."""
+    texts = records.withColumn("review", F.col("inputs.review"))
+    return ask_each(texts, runs, model, label="run_name")
+
+
 def evaluate(
     records: DataFrame,
-    runs: Mapping[str, Prompt],
-    model: Model,
+    predictor: Callable[[DataFrame], DataFrame],
     judges: Sequence[Judge] = STANDARD_JUDGES,
+    key: Sequence[str] = PREDICTION_KEY,
     store: Callable[[DataFrame], DataFrame] = partial(materialize, label="predictions"),
 ) -> Evaluation:
-    """Predict every record once per named run, and score each prediction with every judge.
+    """Run a predictor over the records and score each of its predictions with every judge.
 
-    `store` writes the predictions and returns them as stored, so that all judges see the same reply
-    and none causes a second call.
+    Args:
+        predictor: Any step that adds a raw `reply` column, such as `predict` with its runs bound.
+        key: The columns of a stored prediction that its verdicts carry.
+        store: Writes the predictions and returns them as stored, so that all judges see the same
+            reply and none causes a second call.
     """
-    texts = records.withColumn("review", F.col("inputs.review"))
-    predictions = store(ask_each(texts, runs, model, label="run_name"))
-    return Evaluation(predictions, apply_judges(predictions, judges, PREDICTION_KEY))
+    if not judges or len({judge.name for judge in judges}) < len(judges):
+        raise ValueError("give at least one judge, each with a name of its own")
+    predictions = store(predictor(records))
+    return Evaluation(predictions, apply_judges(predictions, judges, key))

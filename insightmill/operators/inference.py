@@ -58,7 +58,7 @@ def register_models(spark: SparkSession, *models: Model, function: str = SQL_FUN
     def query_model(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         callers: dict[str, Caller] = {}
         for name_batch, prompt_batch in batches:
-            names, prompts = name_batch.to_pylist(), _texts(prompt_batch)
+            names, prompts = _texts(name_batch), _texts(prompt_batch)
             replies = [None] * len(prompts)
             for name in set(names):
                 if name not in known:
@@ -122,5 +122,5 @@ def _call_function(model: Model, threads: int) -> Callable[[str], Column]:
 
 def _texts(strings: pa.Array) -> list[str | None]:
     """Decode a batch of Spark strings, which are not guaranteed to be valid UTF-8."""
-    encoded = strings.cast(pa.large_binary()).to_pylist()
+    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
     return [None if text is None else text.decode(errors="replace") for text in encoded]

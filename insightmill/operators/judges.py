@@ -117,13 +117,11 @@ def judge_with_model(
 
 
 def apply_judges(predictions: DataFrame, judges: Sequence[Judge], key: Sequence[str]) -> DataFrame:
-    """One row of `key`, judge, verdict and error_code per stored prediction and judge.
+    """One row of `key`, judge, verdict, error_code and model_name per prediction and judge.
 
     All rule judges share one parse of the reply. Judges that use the same model share one stage of
     calls, and so that model's concurrency limit.
     """
-    if not judges or len({judge.name for judge in judges}) < len(judges):
-        raise ValueError("give at least one judge, each with a name of its own")
     rules, by_model = [], defaultdict(list)
     for judge in judges:
         if isinstance(judge, RuleJudge):
@@ -132,12 +130,13 @@ def apply_judges(predictions: DataFrame, judges: Sequence[Judge], key: Sequence[
             spec = {"judge": judge.name, "instructions": judge.instructions}
             by_model[judge.model, judge.verdicts].append(spec)
     spark = predictions.sparkSession
-    parts = [
-        judge_with_model(predictions, literal_rows(spark, specs), model, key, verdicts)
-        for (model, verdicts), specs in by_model.items()
-    ]
+    parts = []
+    for (model, verdicts), specs in by_model.items():
+        asked = judge_with_model(predictions, literal_rows(spark, specs), model, key, verdicts)
+        parts.append(asked.withColumn("model_name", F.lit(model.name)))
     if rules:
         error_code = F.expr("if(reply IS NULL, 'no_output', NULL) AS error_code")
         ruled = for_each(with_strict_insight(predictions), rules)
-        parts.append(ruled.select(*key, "judge", "verdict", error_code))
+        by_rule = F.lit("rule").alias("model_name")
+        parts.append(ruled.select(*key, "judge", "verdict", error_code, by_rule))
     return reduce(DataFrame.unionByName, parts)

@@ -65,10 +65,14 @@ def probability(name: str, among: Sequence[str]) -> Column:
 
 
 def _with_features(rows: DataFrame, text: str) -> DataFrame:
-    """One row per distinct hashed word and pair of neighbouring words, and one for the prior."""
+    """One row per hashed word and pair of neighbouring words, and one for the prior.
+
+    Exploding before hashing keeps the work in generated code, which array lambdas would leave.
+    """
+    listed = with_once(rows, "_words", F.array_append(words(text), F.lit(None).cast("string")))
     features = f"""
-        array_distinct(concat(
-            array({_PRIOR}),
-            transform(words, word -> pmod(hash(word), {FEATURES})),
-            transform(words, (word, at) -> pmod(hash(word, get(words, at + 1)), {FEATURES}))))"""
-    return with_once(rows, "words", words(text)).withColumn("feature", F.explode(F.expr(features)))
+        if(_word IS NULL,
+           array({_PRIOR}),
+           array(pmod(hash(_word), {FEATURES}), pmod(hash(_word, _words[_at + 1]), {FEATURES})))"""
+    each_word = listed.selectExpr("*", "posexplode(_words) AS (_at, _word)")
+    return each_word.select(*rows.columns, F.explode(F.expr(features)).alias("feature"))

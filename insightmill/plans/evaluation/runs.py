@@ -1,25 +1,27 @@
 """New evaluation runs of prompt versions over the golden set."""
 
-import uuid
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from insightmill.functions.ratios import rate
 from insightmill.functions.templates import fill_template, prepare_template
 from insightmill.functions.times import utc_now
 from insightmill.models import Model, dry_run
-from insightmill.operators.evaluation import PREDICTION_KEY, eval_records, evaluate
+from insightmill.operators.evaluation import PREDICTION_KEY, eval_records, evaluate, predict
 from insightmill.operators.extraction import ask_each, inference_traces, read_replies
 from insightmill.operators.inference import complete
 from insightmill.operators.joins import fan_out
 from insightmill.operators.judges import STANDARD_JUDGES, Judge
 from insightmill.operators.prompts import Prompt
-from insightmill.operators.relational import aggregate
+from insightmill.operators.relational import aggregate, literal_rows
 from insightmill.operators.span_trees import summarize_traces
 from insightmill.registry import PromptRegistry
 from insightmill.sources import Source, Warehouse, materialize, read_table
+from insightmill.sources.schemas import conform
+from insightmill.sources.tables import Table
 from insightmill.vocabulary import INSIGHT_PROMPT, PRODUCTION, STAGING
 
 # The names under which the two sides of a comparison are stored.
@@ -36,7 +38,10 @@ def evaluate_prompt_versions(
     prompt_name: str = INSIGHT_PROMPT,
     output: Warehouse | None = None,
 ) -> DataFrame:
-    """Run the production and staging prompts over the golden set and judge every reply."""
+    """Run the production and staging prompts over the golden set and judge every reply.
+
+    Both runs are stored with their replies, traces and verdicts; see `record_runs`.
+    """
     output = output or Warehouse.scratch(spark)
     runs = alias_runs(PromptRegistry(spark, source, output), prompt_name)
     verdicts = record_runs(read_table(spark, source, "golden_reviews"), runs, model, judges, output)
@@ -119,14 +124,47 @@ def record_runs(
 ) -> DataFrame:
     """Evaluate named runs, keep everything about them, and return their stored verdicts.
 
-    Appends to `evaluation_replies`, `trace_spans` and `evaluation_verdicts`. Run names recur, so
-    the rows of one evaluation share a new `evaluation_id`.
+    The first run is the baseline of the others. Appends to `eval_runs`, `eval_outputs`, `verdicts`
+    and `trace_spans`, in the shapes of the input tables of those names, so that every comparison
+    and trace report also works on the warehouse.
     """
-    stamp = {"evaluation_id": F.lit(uuid.uuid4().hex), "recorded_at": utc_now()}
+    run_ids = _start_runs(output.table("eval_runs"), runs)
+    outputs, verdict_log = output.table("eval_outputs"), output.table("verdicts")
 
     def store(predictions: DataFrame) -> DataFrame:
-        return output.table("evaluation_replies").append(predictions.withColumns(stamp))
+        run_id = (F.when(F.col("run_name") == name, number) for name, number in run_ids.items())
+        identity = {
+            "output_id": _new_ids(outputs, "output_id"),
+            "run_id": F.coalesce(*run_id).cast("bigint"),
+            "error_code": F.expr("try_element_at(attempts, -1).error_code"),
+        }
+        return outputs.append(predictions.withColumns(identity))
+
+    predictor = partial(predict, runs=runs, model=model)
+    key = ["output_id", "run_id", *PREDICTION_KEY]
+    predictions, verdicts = evaluate(eval_records(golden), predictor, judges, key, store)
+    output.table("trace_spans").append(inference_traces(predictions, model, ["output_id"]))
+    stamp = {"verdict_id": _new_ids(verdict_log, "verdict_id"), "judged_at": utc_now()}
+    return verdict_log.append(verdicts.withColumns(stamp))
+
+
+def _start_runs(table: Table, runs: Mapping[str, Prompt]) -> dict[str, int]:
+    """Record that the runs have begun and return their ids, which no later run will reuse."""
+    first_id = 1 + (table.read().agg(F.max("run_id")).first()[0] if table.exists() else 0)
+    run_ids = {name: first_id + position for position, name in enumerate(runs)}
+    entries = [
+        {"run_id": run_ids[name], "run_name": name, "prompt_version": prompt.version}
+        for name, prompt in runs.items()
+    ]
+    context = {
+        "baseline_run_id": F.when(F.col("run_id") != first_id, first_id),
+        "started_at": utc_now(),
+    }
+    table.append(conform(literal_rows(table.spark, entries).withColumns(context), "eval_runs"))
+    return run_ids
+
 
-    predictions, verdicts = evaluate(eval_records(golden), runs, model, judges, store)
-    output.table("trace_spans").append(inference_traces(predictions, model, PREDICTION_KEY))
-    return output.table("evaluation_verdicts").append(verdicts.withColumns(stamp))
+def _new_ids(table: Table, column: str) -> Column:
+    """Unique ids above all that the table holds. They have gaps, so tasks need not coordinate."""
+    highest = table.read().agg(F.zeroifnull(F.max(column))).scalar() if table.exists() else 0
+    return F.monotonically_increasing_id() + highest + 1

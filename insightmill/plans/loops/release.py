@@ -102,10 +102,10 @@ def try_candidate(
     runs = {BASELINE_RUN: baseline, CANDIDATE_RUN: candidate}
     verdicts = with_passed(record_runs(golden, runs, model, judges, output))
     rates = output.table("evaluation_pass_rates").append(
-        pass_rate(verdicts, ["evaluation_id", "run_name", "prompt_version", "judge"])
+        pass_rate(verdicts, ["run_id", "run_name", "prompt_version", "judge"])
     )
     compared = compare_pass_rates(
-        rates.withColumnRenamed("run_name", "run_id"),
+        rates.withColumn("run_id", F.col("run_name")),
         literal_rows(spark, [{"run_id": CANDIDATE_RUN, "baseline_run_id": BASELINE_RUN}]),
         literal_rows(spark, [{"judge": judge.name} for judge in judges]),
     ).withColumns(

@@ -61,6 +61,8 @@ def read_stream(
         # A file stream takes a folder or a pattern, so a lone file is given as a pattern.
         folder, name = path.rsplit("/", 1)
         path = f"{folder}/{{{name}}}"
+    elif Table(spark, path).exists():
+        raise ValueError(f"{path} is a warehouse table; a stream needs a plain folder of files")
     return reader.schema(ddl(table)).parquet(path)
 
 

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from insightmill.sources.readers import Inputs, Source
+from insightmill.sources.schemas import COLUMNS
 from insightmill.sources.scratch import scratch_path
 from insightmill.sources.tables import CounterTable, KeyedTable, Table
 
@@ -43,9 +45,11 @@ class Warehouse:
         """A table kept as UTF-8 JSON lines, for readers outside Spark."""
         return Table(self.spark, self._path(name), file_format="json")
 
-    def checkpoint(self, stream: str) -> str:
-        """Where a stream records its progress: beside the tables that the progress describes."""
-        return self._path(f"_checkpoints/{stream}")
+    def over(self, source: Source | None = None) -> Inputs:
+        """Inputs that come from this warehouse where it has the table, and else from `source`."""
+        below = source if isinstance(source, Inputs) else Inputs(source)
+        own = {name: self._path(name) for name in COLUMNS if self.table(name).exists()}
+        return Inputs(below.folder, {**below.tables, **own})
 
     def _path(self, name: str) -> str:
         return f"{str(self.root).rstrip('/')}/{name}"

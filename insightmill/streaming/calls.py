@@ -31,7 +31,7 @@ def stream_call_health(
         "sum(zeroifnull(input_tokens) + zeroifnull(output_tokens)) AS tokens",
         "max(latency_ms) AS max_latency_ms",
     ).selectExpr("window.start AS window_start", "* EXCEPT (window)")
-    run_stream(health, "call_health", table.upsert, output, pace)
+    run_stream(health, table.upsert, table, pace)
     return table.read()
 
 
@@ -65,7 +65,7 @@ def stream_rate_limit_bursts(
         else:
             table.replace(bursts(new, gap), batch)
 
-    run_stream(refused, "rate_limit_bursts", write, output, pace)
+    run_stream(refused, write, table, pace)
     return table.read()
 
 

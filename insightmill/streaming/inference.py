@@ -38,7 +38,7 @@ def stream_insights(
         new = unseen(deliveries, table, ["review_id", "ingested_at"], at="ingested_at")
         table.append(answer_reviews(new, prompt, model), batch)
 
-    run_stream(arriving, "insights", write, output, pace)
+    run_stream(arriving, write, table, pace)
     return table.read().select(
         "review_id", "ingested_at", "franchiseid", "review_date", "insight", "prompt_version"
     )
@@ -74,7 +74,7 @@ def stream_insight_delay(
         history = lookup(recent, touched, ["review_id"], spread_by=["at"], how="left_semi")
         delays.upsert(_first_answers(history, deadline_hours * HOUR), batch)
 
-    run_stream(asked.union(answered), "insight_delay", write, output, pace)
+    run_stream(asked.union(answered), write, delays, pace)
     return delays.read()
 
 

@@ -28,7 +28,7 @@ def stream_daily_sentiment(
         )
         .withColumn("negative_pct", percent("negative", "cnt"))
     )
-    run_stream(days, "daily_sentiment", table.upsert, output, pace)
+    run_stream(days, table.upsert, table, pace)
     return table.read()
 
 
@@ -50,7 +50,7 @@ def stream_latest_insights(
     def write(arrived: DataFrame, batch: str) -> None:
         table.upsert(latest_per_key(arrived, ["review_id"], precedence), batch)
 
-    run_stream(replies, "latest_insights", write, output, pace)
+    run_stream(replies, write, table, pace)
     return table.read()
 
 
@@ -92,5 +92,5 @@ def stream_reply_validation(
         output.table("validation_alerts").replace(counts.read().where(is_bad_day), batch)
 
     checks = with_strict_insight(replies, "insight").withColumn("reason", reason)
-    run_stream(checks, "reply_validation", write, output, pace)
+    run_stream(checks, write, counts, pace)
     return counts.read().withColumn("alert", is_bad_day)

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from insightmill.operators.relational import not_before
 from insightmill.session import shuffle_partitions
-from insightmill.sources import Warehouse, files
+from insightmill.sources import files
 from insightmill.sources.tables import Table
 
 _STATE = "spark.sql.streaming.stateStore"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_EMPTY_BATCH = "empty"
 _STARTING = threading.Lock()
 
 
@@ -31,19 +32,19 @@ class Pace:
 
 
 def run_stream(
-    rows: DataFrame,
-    name: str,
-    write: Callable[[DataFrame, str], object],
-    output: Warehouse,
-    pace: Pace,
+    rows: DataFrame, write: Callable[[DataFrame, str], object], table: Table, pace: Pace
 ) -> None:
     """Call `write(micro_batch, batch_name)` for each micro-batch until the stream ends.
 
-    A replayed micro-batch has the same name. A stream that has never had a file gets one empty
-    batch, so that its tables exist.
+    Progress is kept inside `table`, the stream's main output. A replayed micro-batch has the same
+    name. A stream that has never had a file gets one empty batch, so that its tables exist.
     """
-    spark, checkpoint = rows.sparkSession, output.checkpoint(name)
-    interrupted = _logged(spark, checkpoint, "offsets") - _logged(spark, checkpoint, "commits")
+    spark, checkpoint = rows.sparkSession, f"{table.path}/_checkpoint"
+    begun = _logged(spark, checkpoint, "offsets")
+    if not begun and set(table.batches()) - {_EMPTY_BATCH}:
+        # Batch numbers would start again, and new rows would be skipped as already written.
+        raise RuntimeError(f"{checkpoint} is gone; restore it or write to a new warehouse")
+    interrupted = begun - _logged(spark, checkpoint, "commits")
 
     def write_batch(micro_batch: DataFrame, number: int) -> None:
         if number in interrupted:
@@ -71,7 +72,7 @@ def run_stream(
     finally:
         query.stop()
     if not _logged(spark, checkpoint, "commits"):
-        write(spark.createDataFrame([], rows.schema), "empty")
+        write(spark.createDataFrame([], rows.schema), _EMPTY_BATCH)
 
 
 def unseen(arrived: DataFrame, table: Table, key: Sequence[str], at: str) -> DataFrame:

@@ -39,5 +39,5 @@ def stream_pass_rates(
         counts.add(changes, batch)
 
     verdicts = read_stream(spark, source, "verdicts", pace.files_per_batch)
-    run_stream(verdicts.select(*_ITEM, "verdict_id", "verdict"), "pass_rates", write, output, pace)
+    run_stream(verdicts.select(*_ITEM, "verdict_id", "verdict"), write, counts, pace)
     return with_pass_rate(counts.read())

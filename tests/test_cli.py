@@ -44,5 +44,5 @@ def test_options_that_do_not_fit_the_job_are_refused(line, complaint):
 def test_one_jobs_output_is_the_next_ones_input(spark, odd_dir, tmp_path):
     deploy = f"batch_insights --source {odd_dir} --output {tmp_path} --dry-run --set max_rows=9"
     run_job(spark, parse(deploy))
-    report = f"sentiment_distribution --table review_insights={tmp_path}/review_insights"
+    report = f"sentiment_distribution --from-warehouse {tmp_path}"
     assert sum(row.cnt for row in run_job(spark, parse(report)).collect()) == 9

@@ -1,11 +1,12 @@
 import json
+from functools import partial
 
 import pytest
 
-from insightmill import jobs
+from insightmill import jobs, starter
 from insightmill.models import ChatReply, ModelError, dry_run
 from insightmill.operators.comparison import decide_promotion
-from insightmill.operators.evaluation import eval_records, evaluate, golden_dataset
+from insightmill.operators.evaluation import eval_records, evaluate, golden_dataset, predict
 from insightmill.operators.judges import ModelJudge, RuleJudge, schema_compliance
 from insightmill.operators.prompts import Prompt
 from insightmill.operators.verdicts import pass_rate
@@ -18,14 +19,31 @@ def test_runs_are_stored_with_replies_verdicts_and_pairable_traces(
 ):
     verdicts = jobs.evaluate_prompt_versions(spark, odd_dir, model=recorder.model(), output=output)
     [(examples, texts)] = fetch(odd_dir, "SELECT count(*), count(review) FROM golden_reviews")
-    assert verdicts.count() == output.table("evaluation_verdicts").read().count() == 6 * examples
-    assert output.table("evaluation_replies").read().count() == 2 * examples
+    assert verdicts.count() == output.table("verdicts").read().count() == 6 * examples
+    assert output.table("eval_outputs").read().count() == 2 * examples
     assert [request["temperature"] for request in recorder.take()] == [0] * (2 * texts)
     roots = output.table("trace_spans").read().where("parent_span_id IS NULL").collect()
     golden = fetch(odd_dir, "SELECT review FROM golden_reviews WHERE review IS NOT NULL")
     assert bag((json.loads(root.request)["review"],) for root in roots) == bag(golden * 2)
 
 
+def test_new_runs_can_be_compared_like_stored_ones(spark, odd_dir, output):
+    gate = jobs.release_gate(spark, odd_dir, output=output)
+    judges = starter.model_judges(dry_run.JUDGE)
+    jobs.evaluate_prompt_versions(spark, odd_dir, judges=judges, output=output)
+    history = output.over(odd_dir)
+    rates = jobs.compare_pass_rates(spark, history).where("base_scored > 0")
+    assert bag(rates.select("baseline_run_id", "run_id")) == bag([(1, 2), (3, 4)] * 3)
+    first = rates.where("run_id = 2").select("judge", "base_rate", "candidate_rate")
+    assert bag(first) == bag(gate.select("judge", "production_rate", "staging_rate"))
+    pairs = jobs.pair_runs(spark, history).where("outcome != 'unpaired'")
+    assert [(pairs.count(),)] == fetch(odd_dir, "SELECT 2 * count(*) FROM golden_reviews, judges")
+    for table, column in (("eval_outputs", "output_id"), ("verdicts", "verdict_id")):
+        ids = output.table(table).read().orderBy(column).selectExpr(column, "run_id > 2").collect()
+        assert len({row[0] for row in ids}) == len(ids)
+        assert [row[1] for row in ids] == sorted(row[1] for row in ids)
+
+
 def test_rule_and_model_judges_score_the_same_predictions(spark, recorder):
     # These examples are made up for the test.
     labelled = spark.createDataFrame(
@@ -47,10 +65,12 @@ def test_rule_and_model_judges_score_the_same_predictions(spark, recorder):
         RuleJudge("upbeat", lambda insight, expected: insight["sentiment"] == "positive"),
         ModelJudge("graded", "Grade {{inputs}}", recorder.model(grade), verdicts=("high", "low")),
     ]
-    runs = {"trial": Prompt("p", 1, "{{review}}")}
+    predictor = partial(
+        predict, runs={"run": Prompt("p", 1, "{{review}}")}, model=dry_run.EXTRACTOR
+    )
     records = eval_records(golden_dataset(labelled))
-    verdicts = evaluate(records, runs, dry_run.EXTRACTOR, judges).verdicts
-    assert bag(verdicts.drop("run_name", "prompt_version")) == bag(
+    verdicts = evaluate(records, predictor, judges, key=["example_id"]).verdicts
+    assert bag(verdicts.drop("model_name")) == bag(
         [
             (1, "upbeat", "pass", None),
             (2, "upbeat", "fail", None),
@@ -64,9 +84,11 @@ def test_rule_and_model_judges_score_the_same_predictions(spark, recorder):
     )
 
 
-def test_judges_need_distinct_names(spark, odd_dir):
+def test_clashing_judge_names_are_refused_before_any_call(spark, odd_dir, recorder):
+    judges = [schema_compliance()] * 2
     with pytest.raises(ValueError, match="name of its own"):
-        jobs.evaluate_prompt_versions(spark, odd_dir, judges=[schema_compliance()] * 2)
+        jobs.evaluate_prompt_versions(spark, odd_dir, model=recorder.model(), judges=judges)
+    assert not recorder.take()
 
 
 def test_model_judge_calls_once_per_output_and_judge_within_its_limit(spark, odd_dir, recorder):

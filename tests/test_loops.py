@@ -78,8 +78,9 @@ def test_whole_loop_fills_a_new_schema_and_repeats_its_report(spark, odd_dir, tm
     assert {table.name for table in tables if not table.isTemporary} == {
         "prompt_versions",
         "prompt_aliases",
-        "evaluation_replies",
-        "evaluation_verdicts",
+        "eval_runs",
+        "eval_outputs",
+        "verdicts",
         "trace_spans",
         "review_insights",
         "sentiment_shares",

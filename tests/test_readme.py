@@ -2,13 +2,21 @@ import re
 from pathlib import Path
 
 from insightmill import jobs
+from tests.odd_tables import START
+from tests.support import write_tables
 
 README = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
 
 
-def test_the_first_example_promotes_and_deploys(spark, sample_dir, tmp_path):
+def test_the_first_example_promotes_and_deploys(spark, tmp_path):
+    # The example's two tables, with a made-up review that only version 2 gets right.
+    source = write_tables(
+        tmp_path / "tables",
+        reviews=[(1, 1, None, "rude", START)],
+        golden_reviews=[(1, "rude", "negative", ["service"])],
+    )
     example = re.search("```python\n(.*?)```", README, re.DOTALL)[1]
-    exec(example, {"spark": spark, "source": sample_dir, "root": str(tmp_path)})
+    exec(example, {"spark": spark, "source": source, "root": str(tmp_path / "warehouse")})
     versions = spark.sql("SELECT DISTINCT prompt_version FROM reviews_demo.review_insights")
     assert [tuple(row) for row in versions.collect()] == [(2,)]
 

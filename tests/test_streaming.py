@@ -96,6 +96,12 @@ def test_each_reply_is_either_accepted_or_quarantined(spark, odd_dir, output):
     assert bag(output.table("validation_alerts").read()) == bag(days.where("alert").drop("alert"))
 
 
+def test_a_table_without_its_checkpoint_is_not_continued(spark, odd_dir, output):
+    output.table("latest_insights").append(spark.range(1), "batch-0")
+    with pytest.raises(RuntimeError, match="_checkpoint is gone"):
+        jobs.stream_latest_insights(spark, odd_dir, output=output)
+
+
 def test_a_stream_leaves_the_session_as_it_found_it(spark, odd_dir):
     before = spark.conf.getAll
     jobs.stream_daily_sentiment(spark, odd_dir)
