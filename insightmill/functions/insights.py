@@ -32,7 +32,7 @@ _UNCONVERTED_SCHEMA = (
     "actionable_feedback struct<has_feedback: variant, summary: variant>"
 )
 _FLAW = "_flaw"
-_REPORT_FLAWS = {"columnNameOfCorruptRecord": _FLAW}
+_REPORT_FLAWS = {"columnNameOfCorruptRecord": _FLAW, "allowNonNumericNumbers": "false"}
 
 
 def parse_insight(reply: Column | str) -> Column:

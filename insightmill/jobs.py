@@ -88,7 +88,11 @@ from insightmill.plans.monitoring.shops import (
     franchise_sentiment_shares,
     top_improvement_hints,
 )
-from insightmill.plans.prompts.rendering import nearest_few_shot_examples, render_prompts
+from insightmill.plans.prompts.rendering import (
+    nearest_few_shot_examples,
+    nearest_few_shot_prompts,
+    render_prompts,
+)
 from insightmill.plans.prompts.versions import (
     prompt_versions,
     register_few_shot_version,
@@ -122,6 +126,7 @@ __all__ = [
     "register_few_shot_version",
     "render_prompts",
     "nearest_few_shot_examples",
+    "nearest_few_shot_prompts",
     "golden_eval_records",
     "golden_set_audit",
     "golden_candidate_sample",

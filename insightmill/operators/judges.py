@@ -83,26 +83,26 @@ def topic_overlap(insight: Column, expected: Column) -> tuple[Column, Column]:
 
 
 def judge_with_model(
-    predictions: DataFrame,
-    judges: DataFrame,
-    model: Model,
-    key: Sequence[str],
-    verdicts: Sequence[str] = (PASS, FAIL),
+    predictions: DataFrame, judges: DataFrame, model: Model, key: Sequence[str]
 ) -> DataFrame:
     """Ask `model` once per prediction and row of `judges` (judge, instructions).
 
     Returns `key`, judge, verdict and error_code. The verdict is null, with the code no_output,
-    call_failed or bad_verdict, unless the model answered exactly one of `verdicts`.
+    call_failed or bad_verdict, unless the model answered exactly pass or fail, or one of the
+    judge's own `verdicts` if the table has that column.
     """
     values = {
         "inputs": to_json_with_nulls("inputs"),
         "outputs": F.col("outputs"),
         "expectations": to_json_with_nulls("expectations"),
     }
-    prepared = judges.select("judge", prepare_template("instructions", values).alias("template"))
+    if "verdicts" not in judges.columns:
+        judges = judges.withColumn("verdicts", F.lit([PASS, FAIL]))
+    template = prepare_template("instructions", values).alias("template")
+    prepared = judges.select("judge", "verdicts", template)
     cases = predictions.select(*key, "inputs", "expectations", F.col("reply").alias("outputs"))
     question = F.when(F.isnotnull("outputs"), fill_template(F.col("template"), **values))
-    is_verdict = F.col("reply").isin(*verdicts)
+    is_verdict = F.array_contains("verdicts", F.col("reply"))
     error_code = (
         F.when(F.isnull("outputs"), "no_output")
         .when(F.isnull("reply"), "call_failed")
@@ -128,11 +128,11 @@ def apply_judges(predictions: DataFrame, judges: Sequence[Judge], key: Sequence[
             rules.append({"judge": judge.name, "verdict": judge.verdict()})
         else:
             spec = {"judge": judge.name, "instructions": judge.instructions}
-            by_model[judge.model, judge.verdicts].append(spec)
+            by_model[judge.model].append({**spec, "verdicts": list(judge.verdicts)})
     spark = predictions.sparkSession
     parts = []
-    for (model, verdicts), specs in by_model.items():
-        asked = judge_with_model(predictions, literal_rows(spark, specs), model, key, verdicts)
+    for model, specs in by_model.items():
+        asked = judge_with_model(predictions, literal_rows(spark, specs), model, key)
         parts.append(asked.withColumn("model_name", F.lit(model.name)))
     if rules:
         error_code = F.expr("if(reply IS NULL, 'no_output', NULL) AS error_code")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from insightmill.operators.joins import join_dimension
 from insightmill.operators.relational import latest_per_key
 
+# How the address of a prompt begins, as in prompts:/name@alias.
 URI_SCHEME = "prompts:/"
 
 # Worked examples go in front of the real input, so that the model cannot take it for one of them.
@@ -95,6 +96,22 @@ def usable_examples(examples: DataFrame) -> DataFrame:
     return examples.where("example_input IS NOT NULL AND example_output IS NOT NULL")
 
 
+def example_blocks(examples: DataFrame, by: str, ordinal: str = "ordinal") -> DataFrame:
+    """Per `by`, the count of its worked `examples` and the `block` of text that presents them.
+
+    A group is what goes into one prompt, so it always fits in a row.
+    """
+    shots = F.struct(F.isnull(ordinal), ordinal, "shot_id", "example_input", "example_output")
+    numbered = F.transform(
+        F.array_sort(F.collect_list(shots)),
+        lambda shot, index: F.format_string(
+            _EXAMPLE_LAYOUT, index + 1, shot["example_input"], shot["example_output"]
+        ),
+    )
+    block = F.concat(F.array_join(numbered, ""), F.lit(_TARGET_HEADING))
+    return examples.groupBy(by).agg(F.count("*").alias("examples"), block.alias("block"))
+
+
 def few_shot_prompt(
     prompts: DataFrame, examples: DataFrame, anchor: str = FEW_SHOT_ANCHOR
 ) -> DataFrame:
@@ -103,26 +120,13 @@ def few_shot_prompt(
     Adds `examples`, their count, `few_shot_text` and `problem`. The text is null, and the problem
     is no_anchor or no_examples, where there is nothing to build.
     """
-    order = (F.isnull("ordinal"), "ordinal", "shot_id")
-    written_out = F.transform(
-        F.array_sort(F.collect_list(F.struct(*order, "example_input", "example_output"))),
-        lambda shot, index: F.format_string(
-            _EXAMPLE_LAYOUT, index + 1, shot["example_input"], shot["example_output"]
-        ),
-    )
-    blocks = (
-        usable_examples(examples)
-        .groupBy("prompt_name")
-        .agg(F.count("*").alias("examples"), F.array_join(written_out, "").alias("block"))
-    )
+    blocks = example_blocks(usable_examples(examples), by="prompt_name")
     has_anchor = F.contains("template_text", F.lit(anchor))
     problem = F.when(~has_anchor, "no_anchor").when(F.isnull("block"), "no_examples")
-    inserted = F.concat("block", F.lit(_TARGET_HEADING + anchor))
+    extended = F.replace("template_text", F.lit(anchor), F.concat("block", F.lit(anchor)))
     return prompts.join(blocks, "prompt_name", "left").select(
         *prompts.columns,
         F.zeroifnull("examples").alias("examples"),
         problem.alias("problem"),
-        F.when(has_anchor, F.replace("template_text", F.lit(anchor), inserted)).alias(
-            "few_shot_text"
-        ),
+        F.when(has_anchor, extended).alias("few_shot_text"),
     )

@@ -15,7 +15,7 @@ from insightmill.vocabulary import JUDGE_NAMES
 
 logger = logging.getLogger(__name__)
 
-_MOST_LOGGED_WARNINGS = 10
+_MOST_LOGGED_WARNINGS = 100
 
 
 def verdict_columns(
@@ -35,7 +35,7 @@ def export_pass_rates(
     """Compute each judge's pass rate for every exported run.
 
     Replaces `export_pass_rates`. A judge without a column reads as a rate of 0, so every such case
-    also goes into `missing_judge_columns`, with the run's columns, and the first few are logged.
+    also goes into `missing_judge_columns`, with the run's columns, and up to 100 are logged.
     """
     output = output or Warehouse.scratch(spark)
     exports = read_table(spark, source, "result_exports")

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insightmill.functions.templates import fill_template, prepare_template
-from insightmill.operators.joins import fan_out
-from insightmill.operators.prompts import usable_examples
+from insightmill.functions.templates import fill_template, prepare_template, render_prompt
+from insightmill.operators.joins import fan_out, join_dimension
+from insightmill.operators.prompts import FEW_SHOT_ANCHOR, example_blocks, usable_examples
 from insightmill.operators.reviews import current_reviews
 from insightmill.operators.similarity import nearest_examples
 from insightmill.registry import PromptRegistry
@@ -32,10 +32,45 @@ def nearest_few_shot_examples(
     spark: SparkSession, source: Source, *, prompt_name: str = INSIGHT_PROMPT, count: int = 2
 ) -> DataFrame:
     """Pick the worked examples most like each review, for a few-shot prompt of its own."""
+    return nearest_examples(*_texts_and_examples(spark, source, prompt_name), count)
+
+
+def nearest_few_shot_prompts(
+    spark: SparkSession,
+    source: Source,
+    *,
+    prompt_name: str = INSIGHT_PROMPT,
+    count: int = 2,
+    anchor: str = FEW_SHOT_ANCHOR,
+    output: Warehouse | None = None,
+) -> DataFrame:
+    """Build each review's own few-shot prompt: production's, with the examples most like it.
+
+    The prompts are ready for `complete`. A template without `anchor` is an error.
+    """
+    prompt = PromptRegistry(spark, source, output).load_alias(prompt_name, PRODUCTION)
+    if anchor not in prompt.template:
+        raise ValueError(f"version {prompt.version} of {prompt_name} does not contain {anchor!r}")
+    reviews, examples = _texts_and_examples(spark, source, prompt_name)
+    picks = nearest_examples(reviews, examples, count)
+    picked = join_dimension(picks, examples, ["shot_id"], spread_by=["review_id"])
+    blocks = example_blocks(picked, by="review_id", ordinal="slot")
+    filled = render_prompt(
+        prompt.template.replace(anchor, "{{_block}}" + anchor),
+        _block=F.coalesce("block", F.lit("")),
+        review="review",
+    )
+    return reviews.join(blocks, "review_id", "left").select(
+        "review_id", F.lit(prompt.version).alias("prompt_version"), filled.alias("prompt")
+    )
+
+
+def _texts_and_examples(
+    spark: SparkSession, source: Source, prompt_name: str
+) -> tuple[DataFrame, DataFrame]:
     deliveries = read_table(spark, source, "reviews", "new_id", "review", "ingested_at")
     examples = usable_examples(read_table(spark, source, "few_shot_examples"))
-    return nearest_examples(
+    return (
         current_reviews(deliveries).where("review IS NOT NULL"),
         examples.where(F.col("prompt_name") == prompt_name),
-        count,
     )

@@ -1,6 +1,7 @@
 """Jobs that estimate or iterate, held against exact or brute-force answers."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from itertools import permutations
 
@@ -9,7 +10,8 @@ import pytest
 from insightmill import jobs
 from insightmill.crosscheck import sql_for
 from insightmill.operators.statistics import rank_strengths
-from tests.support import HINT_COUNTS, bag, duck, fetch
+from tests.odd_tables import START, reply
+from tests.support import HINT_COUNTS, bag, duck, fetch, write_tables
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
@@ -60,6 +62,15 @@ def test_frequent_hints_miss_no_common_one_and_admit_no_rare_one(spark, folder,
         assert abs(row.est_count - counts[row.hint]) <= min_share / 10 * total
 
 
+def test_frequent_hints_stand_out_from_a_tail_that_overflows_the_sketch(spark, tmp_path):
+    hints = [*["common"] * 300, *["rare"] * 140, *(f"one-off {n}" for n in range(29_560))]
+    random.Random(0).shuffle(hints)
+    rows = [(n, 1, None, "", reply(summary=hint), 1, START) for n, hint in enumerate(hints)]
+    folder = write_tables(tmp_path, review_insights=rows)
+    (row,) = jobs.approx_frequent_hints(spark, folder).collect()
+    assert tuple(row) == ("common", pytest.approx(300, abs=30), 30_000)
+
+
 def test_bootstrap_interval_is_repeatable_and_near_the_normal_one(spark, folder):
     counted = duck(folder).sql(sql_for(jobs.paired_significance)).fetchall()
     exact = {row[:2]: row[2:6] for row in counted}

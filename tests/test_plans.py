@@ -54,6 +54,13 @@ def test_a_reply_is_parsed_once_and_other_filters_reach_the_scan(spark, sample_d
     assert "EqualTo(franchiseid,1)" in plan
 
 
+def test_daily_metrics_can_be_read_by_date(spark, sample_dir, output, explain):
+    jobs.daily_metrics(spark, sample_dir, output=output)
+    day = output.table("daily_metrics").read().where("review_date = DATE'2025-02-03'")
+    assert "EqualTo(review_date,2025-02-03)" in explain(day)
+    assert {row.metric for row in day.collect()} == {"sentiment", "topic"}
+
+
 @pytest.mark.parametrize("job", [jobs.top_improvement_hints, jobs.golden_candidate_sample])
 def test_top_rows_are_cut_before_the_shuffle(spark, sample_dir, explain, job):
     assert re.search(r"row_number\(\), \d+, Partial", explain(job(spark, sample_dir)))

@@ -67,6 +67,11 @@ def test_job_stops_before_any_call_or_write_without_its_alias(
     assert not Path(output.root).exists()
 
 
+def test_prompts_per_review_need_a_place_for_the_examples(spark, odd_dir):
+    with pytest.raises(ValueError, match="version 1 of digest does not contain"):
+        jobs.nearest_few_shot_prompts(spark, odd_dir, prompt_name="digest")
+
+
 def test_few_shot_versions_are_staged_and_nothing_else_moves(spark, odd_dir, output):
     built = jobs.register_few_shot_version(spark, odd_dir, output=output)
     built = built.where("status = 'registered'").collect()
