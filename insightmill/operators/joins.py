@@ -42,7 +42,7 @@ def fan_out(
 
 def is_small(rows: DataFrame) -> bool:
     """Whether a table is safe to broadcast. A large one is not read in full to find out."""
-    if not rows.offset(_MOST_BROADCAST_ROWS).isEmpty():
+    if rows.select().offset(_MOST_BROADCAST_ROWS).take(1):
         return False
     fixed_width = (BooleanType, DatetimeType, NumericType)
     if all(isinstance(field.dataType, fixed_width) for field in rows.schema):

@@ -66,7 +66,8 @@ def limit_rows(rows: DataFrame, count: int | None, order: Sequence[Column | str]
 def not_before(rows: DataFrame, column: str, others: DataFrame) -> DataFrame:
     """The rows from the least `column` in `others` on; none if `others` is empty.
 
-    The bound reaches the scan, so a long history costs only its recent files.
+    On a date or integer column the bound skips Parquet row groups, so a long history costs only its
+    recent part. Spark cannot skip by a TIMESTAMP_NTZ column; keep the date beside it for that.
     """
     return rows.where(F.col(column) >= others.agg(F.min(column)).scalar())
 

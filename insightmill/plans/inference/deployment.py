@@ -137,14 +137,14 @@ def deploy(
 def _unanswered(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """The latest delivery of each review that has no stored row.
 
-    The whole history is compared on ids alone. Texts are read only from the oldest such delivery
-    on, which on an ordinary day skips nearly all of the feed.
+    The whole history is compared on ids alone. Texts are read only from the least new id on, and
+    shuffled only from the oldest new delivery on, which on an ordinary day is a sliver of the feed.
     """
     latest = aggregate(deliveries, ["review_id"], "max(ingested_at) AS ingested_at")
     done = stored.select("review_id").distinct()
     new = materialize(latest.join(done, "review_id", "left_anti"), "new")
-    recent = current_reviews(not_before(deliveries, "ingested_at", new))
-    return recent.join(new, "review_id", "left_semi")
+    recent = not_before(not_before(deliveries, "review_id", new), "ingested_at", new)
+    return current_reviews(recent).join(new, "review_id", "left_semi")
 
 
 def _with_digest(rows: DataFrame) -> DataFrame:

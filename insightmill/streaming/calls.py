@@ -56,10 +56,11 @@ def stream_rate_limit_bursts(
         _arriving_calls(spark, source, pace)
         .where("error_code = 'rate_limited'")
         .select("span_id", "trace_id", "model_name", "started_at")
+        .withColumn("call_date", F.to_date("started_at"))
     )
 
     def write(arrived: DataFrame, batch: str) -> None:
-        new = log.append(unseen(arrived, log, ["span_id"], at="started_at"), batch)
+        new = log.append(unseen(arrived, log, ["span_id"], day="call_date"), batch)
         if table.exists():
             table.replace(_regroup(table.read(), log.read(), new, gap), batch)
         else:
@@ -82,6 +83,6 @@ def _regroup(stored: DataFrame, calls: DataFrame, new: DataFrame, gap: int) -> D
     compared = join_null_safe(stored, earliest, key, "left")
     openings = earliest.union(compared.where(is_reached).select(*key, "first_at"))
     restart = aggregate(openings, key, "min(since) AS since")
-    recent = not_before(calls, "started_at", restart.selectExpr("since AS started_at"))
+    recent = not_before(calls, "call_date", restart.selectExpr("to_date(since) AS call_date"))
     redone = join_null_safe(recent, restart, key).where("started_at >= since")
     return compared.where(~is_reached).drop("since").unionByName(bursts(redone, gap))

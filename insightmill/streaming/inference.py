@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from insightmill.functions.times import HOUR, MINUTE, SECOND, epoch_micros
 from insightmill.models import Model, dry_run
 from insightmill.operators.extraction import answer_reviews
-from insightmill.operators.joins import lookup
+from insightmill.operators.joins import join_dimension
 from insightmill.operators.ordered import running
 from insightmill.operators.relational import aggregate, not_before
 from insightmill.operators.reviews import project_reviews
@@ -35,7 +35,8 @@ def stream_insights(
     arriving = project_reviews(read_stream(spark, source, "reviews", pace.files_per_batch))
 
     def write(deliveries: DataFrame, batch: str) -> None:
-        new = unseen(deliveries, table, ["review_id", "ingested_at"], at="ingested_at")
+        dated = deliveries.withColumn("ingested_on", F.to_date("ingested_at"))
+        new = unseen(dated, table, ["review_id", "ingested_at"], day="ingested_on")
         table.append(answer_reviews(new, prompt, model), batch)
 
     run_stream(arriving, write, table, pace)
@@ -67,17 +68,21 @@ def stream_insight_delay(
     answered = replies.where("insight IS NOT NULL").selectExpr("review_id", "processed_at", "true")
 
     def write(arrived: DataFrame, batch: str) -> None:
-        new = log.append(arrived.distinct(), batch)
-        reach = new.selectExpr(f"at - INTERVAL {deadline_hours} HOURS AS at")
-        touched = new.select("review_id").distinct()
-        recent = not_before(log.read(), "at", reach)
-        history = lookup(recent, touched, ["review_id"], spread_by=["at"], how="left_semi")
+        new = log.append(arrived.distinct().withColumn("day", F.to_date("at")), batch)
+        history = new if len(log.folders()) == 1 else _reached_by(new, log.read(), deadline_hours)
         delays.upsert(_first_answers(history, deadline_hours * HOUR), batch)
 
     run_stream(asked.union(answered), write, delays, pace)
     return delays.read()
 
 
+def _reached_by(new: DataFrame, events: DataFrame, deadline_hours: int) -> DataFrame:
+    """The events of the reviews in `new`, from one deadline before its earliest event."""
+    reach = new.selectExpr(f"to_date(at - INTERVAL {deadline_hours} HOURS) AS day")
+    touched = new.select("review_id").distinct()
+    return join_dimension(not_before(events, "day", reach), touched, ["review_id"], ["at"])
+
+
 def _first_answers(events: DataFrame, deadline: int) -> DataFrame:
     """For each delivery, the first answer at or after it, if that came within `deadline` µs.
 

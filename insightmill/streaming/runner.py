@@ -75,17 +75,17 @@ def run_stream(
         write(spark.createDataFrame([], rows.schema), _EMPTY_BATCH)
 
 
-def unseen(arrived: DataFrame, table: Table, key: Sequence[str], at: str) -> DataFrame:
+def unseen(arrived: DataFrame, table: Table, key: Sequence[str], day: str) -> DataFrame:
     """One row for each `key` in a micro-batch that `table` does not hold yet.
 
-    Copies share the time `at`, so only the table's files from the batch's earliest time on are
+    Copies share the date `day`, so only the table's files from the batch's earliest date on are
     searched. Unlike a stream's own deduplication this keeps no state, and it thins out a flood of
     copies before shuffling it.
     """
     fresh = arrived.dropDuplicates(list(key))
     if not table.exists():
         return fresh
-    stored = not_before(table.read(), at, arrived)
+    stored = not_before(table.read(), day, arrived)
     return fresh.join(stored, list(key), "left_anti").select(*arrived.columns)
 
 

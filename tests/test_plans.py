@@ -6,8 +6,10 @@ import re
 import pytest
 
 from insightmill import jobs
+from insightmill.operators.relational import not_before
 from insightmill.operators.replies import insight_fields
 from insightmill.sources import read_table
+from tests.support import settings
 
 READ_ONLY = [
     name for name in jobs.__all__ if "output" not in inspect.signature(
@@ -54,6 +56,16 @@ def test_a_reply_is_parsed_once_and_other_filters_reach_the_scan(spark, sample_d
     assert "EqualTo(franchiseid,1)" in plan
 
 
+def test_a_lower_bound_on_a_date_skips_the_older_files(spark, output):
+    days = spark.range(1000, numPartitions=10).selectExpr("date_from_unix_date(int(id)) AS day")
+    history = output.table("history").append(days)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        recent = not_before(history, "day", days.where("unix_date(day) >= 950"))
+        assert len(recent.collect()) == 50
+    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 100
+
+
 def test_daily_metrics_can_be_read_by_date(spark, sample_dir, output, explain):
     jobs.daily_metrics(spark, sample_dir, output=output)
     day = output.table("daily_metrics").read().where("review_date = DATE'2025-02-03'")

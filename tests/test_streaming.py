@@ -82,6 +82,28 @@ def test_a_late_call_joins_two_bursts(spark, tmp_path, output):
     assert deliver((590, 2)) == [(0, 1, 1), (500, 4, 2)]
 
 
+def test_a_later_batch_answers_reviews_up_to_one_deadline_back(spark, tmp_path, output):
+    def answer(review_id, wait):
+        return (review_id, 1, None, "text", "{}", 1, START + wait)
+
+    deadline = timedelta(hours=48)
+    reviews = [(review_id, 1, None, "text", START) for review_id in (1, 2, 3)]
+    folder = write_tables(tmp_path / "tables", reviews=reviews, review_insights=[])
+    assert jobs.stream_insight_delay(spark, folder, output=output).where("on_time").isEmpty()
+    too_late = deadline + timedelta(microseconds=1)
+    write_tables(folder, review_insights=[answer(1, deadline), answer(2, too_late)])
+    delays = jobs.stream_insight_delay(spark, folder, output=output)
+    expected = [(1, deadline.total_seconds()), (2, None), (3, None)]
+    assert bag(delays.select("review_id", "delay_seconds")) == bag(expected)
+
+
+def test_a_stream_that_has_had_no_file_yet_returns_an_empty_table(spark, tmp_path, output):
+    (tmp_path / "review_insights.parquet").mkdir()
+    assert jobs.stream_daily_sentiment(spark, tmp_path, output=output).isEmpty()
+    write_tables(tmp_path, review_insights=[(1, 1, None, "text", None, 1, START)])
+    assert jobs.stream_daily_sentiment(spark, tmp_path, output=output).first().unusable == 1
+
+
 def test_each_reply_is_either_accepted_or_quarantined(spark, odd_dir, output):
     days = jobs.stream_reply_validation(spark, odd_dir, output=output)
     accepted = output.table("accepted_replies").read()
