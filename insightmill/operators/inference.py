@@ -31,7 +31,7 @@ _ATTEMPT = pa.struct(
     }
 )
 _CALL = pa.struct({"reply": pa.string(), "attempts": pa.list_(_ATTEMPT)})
-_WAVE_ROWS_PER_SLOT = 250_000
+_WAVE_ROWS_PER_TASK = 250_000
 
 
 def complete(rows: DataFrame, prompt: Column, model: Model) -> DataFrame:
@@ -80,10 +80,9 @@ def split_concurrency(spark: SparkSession, model: Model) -> tuple[int, int]:
     Tasks cannot coordinate, so the limit is divided among a fixed number of them. It then holds
     even if the cluster grows during the job.
     """
-    slots = task_slots(spark)
     if model.max_in_flight is None:
-        return max(slots, shuffle_partitions(spark)), 1
-    threads = math.ceil(model.max_in_flight / slots)
+        return _unlimited_tasks(spark), 1
+    threads = math.ceil(model.max_in_flight / task_slots(spark))
     return model.max_in_flight // threads, threads
 
 
@@ -98,7 +97,7 @@ def in_waves(rows: DataFrame, rows_per_wave: int | None = None) -> Iterator[Data
     A stop or a lost executor then costs at most one wave of paid calls. By default a wave grows
     with the cluster. Rows that fit in one wave are passed through untouched.
     """
-    rows_per_wave = rows_per_wave or _WAVE_ROWS_PER_SLOT * task_slots(rows.sparkSession)
+    rows_per_wave = rows_per_wave or _WAVE_ROWS_PER_TASK * _unlimited_tasks(rows.sparkSession)
     waves = math.ceil(rows.count() / rows_per_wave)
     if waves <= 1:
         yield rows
@@ -109,6 +108,11 @@ def in_waves(rows: DataFrame, rows_per_wave: int | None = None) -> Iterator[Data
         yield staged.where(F.col("wave_no") == wave_no).drop("wave_no")
 
 
+def _unlimited_tasks(spark: SparkSession) -> int:
+    """Enough tasks for the cluster, also for one that only grows once there is work for it."""
+    return max(task_slots(spark), shuffle_partitions(spark))
+
+
 def _call_function(model: Model, threads: int) -> Callable[[str], Column]:
     @F.arrow_udf(from_arrow_type(_CALL))
     def call_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from insightmill.functions.insights import is_known_sentiment
@@ -14,6 +14,8 @@ Direction = Literal["lower", "higher"]
 
 # The way in which each watched metric gets worse.
 WORSE_WHEN: Mapping[str, Direction] = {"valid_share": "lower", "negative_share": "higher"}
+LOOKBACK_DAYS = 7
+TOLERANCE = 0.1
 
 _SIGN = {"lower": -1, "higher": 1}
 
@@ -58,8 +60,8 @@ def daily_quality(insights: DataFrame) -> DataFrame:
 
 def detect_degradation(
     shares: DataFrame,
-    lookback_days: int = 7,
-    tolerance: float = 0.1,
+    lookback_days: int = LOOKBACK_DAYS,
+    tolerance: float = TOLERANCE,
     worse_when: Mapping[str, Direction] = WORSE_WHEN,
 ) -> DataFrame:
     """Add `baseline`, a metric's mean share over the days before, and whether it is `degraded`.
@@ -74,8 +76,15 @@ def detect_degradation(
         .orderBy(F.unix_date("review_date"))
         .rangeBetween(-lookback_days, -1)
     )
+    compared = shares.withColumn("baseline", F.avg("share").over(days_before))
+    return compared.withColumn("degraded", is_degraded(tolerance, worse_when))
+
+
+def is_degraded(
+    tolerance: float = TOLERANCE, worse_when: Mapping[str, Direction] = WORSE_WHEN
+) -> Column:
+    """Whether a row's `share` of its `metric` is worse than its `baseline` by over `tolerance`."""
     signs = [F.when(F.col("metric") == name, _SIGN[way]) for name, way in worse_when.items()]
     # Nine decimals keep floating-point noise from tipping a gap that equals the tolerance.
     gap = F.round(F.coalesce(*signs, F.lit(None)) * F.expr("share - baseline"), 9)
-    compared = shares.withColumn("baseline", F.avg("share").over(days_before))
-    return compared.withColumn("degraded", F.coalesce(gap > tolerance, F.lit(False)))
+    return F.coalesce(gap > tolerance, F.lit(False))

@@ -1,6 +1,7 @@
 """Closing the loop: from a degraded metric back to a better prompt."""
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from insightmill.models import Model, dry_run
 from insightmill.operators.judges import STANDARD_JUDGES, Judge
-from insightmill.operators.metrics import daily_quality, detect_degradation
+from insightmill.operators.metrics import daily_quality, detect_degradation, is_degraded
 from insightmill.operators.prompts import Prompt, few_shot_prompt, usable_examples
 from insightmill.operators.relational import limit_rows, literal_rows
 from insightmill.plans.inference.deployment import INSIGHTS_TABLE, deploy, read_review_rows
@@ -44,8 +45,8 @@ def prompt_improvement_loop(
     """While monitored days are degraded, try revisions of the prompt and deploy those that win.
 
     The first revision is whatever staging holds; later ones add more and more worked examples. One
-    that raises a judge's pass rate, and costs none more than `max_loss`, becomes production and is
-    deployed, after which the degraded days are measured again. The loop ends when none is left or
+    that raises a judge's pass rate, and costs none more than `max_loss`, is deployed and becomes
+    production. The loop ends when every degraded day is back at the level that it fell from, or
     after `max_revisions`. Days with under `min_daily_rows` are too noisy to count.
 
     Returns a row per step, also appended to `improvement_steps`; rates are means over the judges.
@@ -59,7 +60,8 @@ def prompt_improvement_loop(
 
     deployed = output.table(INSIGHTS_TABLE)
     insights = deployed.read() if deployed.exists() else read_table(spark, source, INSIGHTS_TABLE)
-    alerts = materialize(_degraded_days(insights, min_daily_rows), "alerts")
+    shares = daily_quality(insights).where(F.col("cnt") >= min_daily_rows)
+    alerts = materialize(detect_degradation(shares).where("degraded"), "alerts")
     state = {"production_version": production.version, "open_alerts": alerts.count()}
     finding = "degraded" if state["open_alerts"] else "healthy"
     steps = [{"step": 0, "action": "monitor", "decision": finding, **state}]
@@ -69,13 +71,12 @@ def prompt_improvement_loop(
         action, candidate = revision
         trial = try_candidate(golden, production, candidate, model, judges, output, max_loss)
         if trial.decision == "promote":
+            # The alias moves last, so a deployment that fails leaves everything as it was.
+            redeployed = deploy(reviews, candidate, model, output)
             registry.set_alias(prompt_name, PRODUCTION, candidate.version)
-            production = registry.load_alias(prompt_name, PRODUCTION)
-            remeasured = _degraded_days(deploy(reviews, production, model, output), min_daily_rows)
-            state = {
-                "production_version": production.version,
-                "open_alerts": alerts.intersect(remeasured).count(),
-            }
+            production = replace(candidate, alias=PRODUCTION)
+            still_open = _still_open(alerts, redeployed).count()
+            state = {"production_version": production.version, "open_alerts": still_open}
         means = trial.rates.selectExpr(
             "avg(base_rate) AS production_rate", "avg(candidate_rate) AS candidate_rate"
         )
@@ -89,9 +90,13 @@ def prompt_improvement_loop(
     return output.table("improvement_steps").append(literal_rows(spark, rows))
 
 
-def _degraded_days(insights: DataFrame, min_daily_rows: int) -> DataFrame:
-    shares = daily_quality(insights).where(F.col("cnt") >= min_daily_rows)
-    return detect_degradation(shares).where("degraded").select("review_date", "metric")
+def _still_open(alerts: DataFrame, insights: DataFrame) -> DataFrame:
+    """The alerts that `insights` would still raise against their old baselines.
+
+    New baselines would hide a prompt that is equally bad on every day.
+    """
+    baselines = alerts.select("review_date", "metric", "baseline")
+    return daily_quality(insights).join(baselines, ["review_date", "metric"]).where(is_degraded())
 
 
 def _revisions(

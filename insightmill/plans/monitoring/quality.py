@@ -23,8 +23,8 @@ def detect_degradation(
     spark: SparkSession,
     source: Source,
     *,
-    lookback_days: int = 7,
-    tolerance: float = 0.1,
+    lookback_days: int = metrics.LOOKBACK_DAYS,
+    tolerance: float = metrics.TOLERANCE,
     worse_when: Mapping[str, metrics.Direction] = metrics.WORSE_WHEN,
     output: Warehouse | None = None,
 ) -> DataFrame:

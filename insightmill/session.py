@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -37,7 +39,6 @@ def is_single_machine(spark: SparkSession) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many ways to split work. Spark's default is too many for a single machine."""
-    setting = "spark.sql.shuffle.partitions"
-    if is_single_machine(spark) and spark.conf.get(setting, None) is None:
+    if is_single_machine(spark) and spark.conf.get(SHUFFLE_SETTING, None) is None:
         return task_slots(spark)
-    return int(spark.conf.get(setting))
+    return int(spark.conf.get(SHUFFLE_SETTING))

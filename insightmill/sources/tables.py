@@ -229,17 +229,32 @@ class KeyedTable(MergedTable):
 
 
 class CounterTable(MergedTable):
-    """Keeps, per key, the sum of what was added to each column. A key with only zeros is gone."""
+    """Keeps, per key, the sum of what was added to each column, or the greatest for `maxima`.
+
+    A key whose sums are all back at zero is gone.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        maxima: Sequence[str] = (),
+        catalog_name: str | None = None,
+    ):
+        super().__init__(spark, path, key, catalog_name)
+        self._maxima = set(map(_quoted, maxima))
 
     def add(self, changes: DataFrame, batch: str) -> DataFrame:
         """Apply signed `changes` once, however often `batch` is offered."""
         return self.append(changes, batch)
 
     def _merge(self, column: str) -> str:
-        return f"sum({column})"
+        return f"max({column})" if column in self._maxima else f"sum({column})"
 
     def _is_present(self, rows: DataFrame) -> str:
-        return " OR ".join(f"{name} != 0" for name in self._value_columns(rows))
+        sums = (name for name in self._value_columns(rows) if name not in self._maxima)
+        return " OR ".join(f"{name} != 0" for name in sums)
 
 
 def _name(path: str) -> str:

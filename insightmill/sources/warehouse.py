@@ -38,8 +38,10 @@ class Warehouse:
     ) -> KeyedTable:
         return KeyedTable(self.spark, self._path(name), key, precedence, self._catalog_name(name))
 
-    def counter_table(self, name: str, key: Sequence[str]) -> CounterTable:
-        return CounterTable(self.spark, self._path(name), key, self._catalog_name(name))
+    def counter_table(
+        self, name: str, key: Sequence[str], maxima: Sequence[str] = ()
+    ) -> CounterTable:
+        return CounterTable(self.spark, self._path(name), key, maxima, self._catalog_name(name))
 
     def json_lines(self, name: str) -> Table:
         """A table kept as UTF-8 JSON lines, for readers outside Spark."""

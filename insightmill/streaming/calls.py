@@ -8,6 +8,7 @@ from insightmill.operators.calls import bursts
 from insightmill.operators.joins import join_null_safe
 from insightmill.operators.relational import aggregate, not_before
 from insightmill.sources import Source, Warehouse, read_stream
+from insightmill.sources.tables import Table
 from insightmill.streaming.runner import Pace, run_stream, unseen
 
 
@@ -20,19 +21,32 @@ def stream_call_health(
     output: Warehouse | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
-    """Keep each model's traffic, error rate and latency per sliding window in `call_health`."""
+    """Keep each model's traffic, error rate and latency per sliding window in `call_health`.
+
+    Calls are logged in `seen_calls`, so that a repeat counts once however late it comes. A batch
+    adds only its own totals to the windows that it touches.
+    """
     output = output or Warehouse.scratch(spark)
-    table = output.keyed_table("call_health", ["window_start", "model_name"])
-    health = aggregate(
-        _arriving_calls(spark, source, pace).dropDuplicates(["span_id"]),
-        [F.window("started_at", window, slide), "model_name"],
-        "count(*) AS calls",
-        "count(error_code) / count(*) AS error_rate",
-        "sum(zeroifnull(input_tokens) + zeroifnull(output_tokens)) AS tokens",
-        "max(latency_ms) AS max_latency_ms",
-    ).selectExpr("window.start AS window_start", "* EXCEPT (window)")
-    run_stream(health, table.upsert, table, pace)
-    return table.read()
+    log = output.table("seen_calls")
+    table = output.counter_table("call_health", ["window_start", "model_name"], ["max_latency_ms"])
+    window_start = F.window("started_at", window, slide)["start"].alias("window_start")
+
+    def write(arrived: DataFrame, batch: str) -> None:
+        totals = aggregate(
+            _log_new_calls(arrived, log, batch),
+            [window_start, "model_name"],
+            "count(*) AS calls",
+            "count(error_code) AS errors",
+            "sum(zeroifnull(input_tokens) + zeroifnull(output_tokens)) AS tokens",
+            "max(latency_ms) AS max_latency_ms",
+        )
+        table.add(totals, batch)
+
+    measured = ("latency_ms", "input_tokens", "output_tokens")
+    run_stream(_arriving_calls(spark, source, pace, *measured), write, table, pace)
+    return table.read().selectExpr(
+        *table.key, "calls", "errors / calls AS error_rate", "tokens", "max_latency_ms"
+    )
 
 
 def stream_rate_limit_bursts(
@@ -52,15 +66,10 @@ def stream_rate_limit_bursts(
     output = output or Warehouse.scratch(spark)
     log, table = output.table("rate_limited_calls"), output.table("rate_limit_bursts")
     gap = gap_seconds * SECOND
-    refused = (
-        _arriving_calls(spark, source, pace)
-        .where("error_code = 'rate_limited'")
-        .select("span_id", "trace_id", "model_name", "started_at")
-        .withColumn("call_date", F.to_date("started_at"))
-    )
+    refused = _arriving_calls(spark, source, pace, "trace_id").where("error_code = 'rate_limited'")
 
     def write(arrived: DataFrame, batch: str) -> None:
-        new = log.append(unseen(arrived, log, ["span_id"], day="call_date"), batch)
+        new = _log_new_calls(arrived, log, batch)
         if table.exists():
             table.replace(_regroup(table.read(), log.read(), new, gap), batch)
         else:
@@ -70,9 +79,15 @@ def stream_rate_limit_bursts(
     return table.read()
 
 
-def _arriving_calls(spark: SparkSession, source: Source, pace: Pace) -> DataFrame:
+def _arriving_calls(spark: SparkSession, source: Source, pace: Pace, *columns: str) -> DataFrame:
     spans = read_stream(spark, source, "trace_spans", pace.files_per_batch)
-    return spans.where("span_type = 'llm'").drop("request", "response")
+    common = ("span_id", "model_name", "started_at", "error_code")
+    call_date = F.to_date("started_at").alias("call_date")
+    return spans.where("span_type = 'llm'").select(*common, call_date, *columns)
+
+
+def _log_new_calls(arrived: DataFrame, log: Table, batch: str) -> DataFrame:
+    return log.append(unseen(arrived, log, ["span_id"], day="call_date"), batch)
 
 
 def _regroup(stored: DataFrame, calls: DataFrame, new: DataFrame, gap: int) -> DataFrame:

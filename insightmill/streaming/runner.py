@@ -1,19 +1,17 @@
 """Starting a stream and seeing it through."""
 
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from insightmill.operators.relational import not_before
-from insightmill.session import shuffle_partitions
+from insightmill.session import SHUFFLE_SETTING, shuffle_partitions
 from insightmill.sources import files
 from insightmill.sources.tables import Table
 
-_STATE = "spark.sql.streaming.stateStore"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _EMPTY_BATCH = "empty"
 _STARTING = threading.Lock()
 
@@ -59,13 +57,7 @@ def run_stream(
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
     )
-    # State without a watermark only grows, so it belongs on disk and not on the executors' heaps.
-    defaults = {
-        f"{_STATE}.providerClass": _ROCKSDB,
-        f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(shuffle_partitions(spark)),
-    }
-    with _STARTING, _unless_set(spark, defaults):
+    with _sized_shuffles(spark):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -96,13 +88,16 @@ def _logged(spark: SparkSession, checkpoint: str, log: str) -> set[int]:
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just while a new stream copies them."""
-    missing = [key for key in defaults if spark.conf.get(key, None) is None]
-    try:
-        for key in missing:
-            spark.conf.set(key, defaults[key])
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
+def _sized_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Size shuffles, if the session has not, just while a new stream copies its settings.
+
+    Streams with state cannot adapt their partition count as batch jobs do.
+    """
+    with _STARTING:
+        is_unset = spark.conf.get(SHUFFLE_SETTING, None) is None
+        spark.conf.set(SHUFFLE_SETTING, shuffle_partitions(spark))
+        try:
+            yield
+        finally:
+            if is_unset:
+                spark.conf.unset(SHUFFLE_SETTING)

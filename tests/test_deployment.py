@@ -40,6 +40,12 @@ def test_failed_batch_keeps_the_old_table_and_a_moved_alias_changes_the_next(
     assert bag(table.read().select("prompt_version")) == bag(expected)
 
 
+def test_a_batch_in_waves_equals_one_in_a_single_pass(spark, odd_dir, recorder):
+    result = jobs.batch_insights(spark, odd_dir, model=recorder.model(), rows_per_wave=70)
+    assert_matches_sql(result, jobs.batch_insights, odd_dir)
+    assert [(len(recorder.take()),)] == fetch(odd_dir, "SELECT count(review) FROM reviews")
+
+
 def test_row_cap_applies_before_any_call(spark, odd_dir, recorder):
     rows = jobs.batch_insights(spark, odd_dir, model=recorder.model(), max_rows=7).collect()
     assert len(rows) == 7

@@ -112,6 +112,16 @@ def test_improvement_loop_revises_until_quality_recovers(spark, shop, output, re
     assert run() == [(None, "healthy", 4, 0)]
 
 
+def test_a_prompt_that_is_bad_on_every_live_day_does_not_count_as_recovery(spark, shop, recorder):
+    def good_only_on_one_golden_text(request):
+        return dry_run.extract(request) if "rude" in request.prompt else ChatReply(["Hmm."])
+
+    model = recorder.model(good_only_on_one_golden_text)
+    folder = shop("# Example\n{{review}}")
+    steps = jobs.prompt_improvement_loop(spark, folder, model=model, max_revisions=1)
+    assert bag(steps.select("decision", "open_alerts")) == bag([("degraded", 1), ("promote", 1)])
+
+
 def test_improvement_loop_costs_nothing_while_all_is_well(spark, shop, recorder):
     steps = jobs.prompt_improvement_loop(spark, shop("{{review}}", reply()), model=recorder.model())
     assert [row.decision for row in steps.collect()] == ["healthy"]

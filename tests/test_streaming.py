@@ -7,9 +7,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from insightmill import jobs
+from insightmill.session import SHUFFLE_SETTING
 from insightmill.streaming import Pace
 from tests.odd_tables import START
-from tests.support import assert_matches_sql, bag, fetch, stop_after_write, write_tables
+from tests.support import assert_matches_sql, bag, fetch, settings, stop_after_write, write_tables
 
 STREAMED = ("reviews", "review_insights", "trace_spans", "verdicts")
 
@@ -125,7 +126,9 @@ def test_a_table_without_its_checkpoint_is_not_continued(spark, odd_dir, output)
 
 
 def test_a_stream_leaves_the_session_as_it_found_it(spark, odd_dir):
-    before = spark.conf.getAll
-    jobs.stream_daily_sentiment(spark, odd_dir)
-    assert spark.conf.getAll == before
+    with settings(spark, {SHUFFLE_SETTING: "8"}):
+        spark.conf.unset(SHUFFLE_SETTING)
+        before = spark.conf.getAll
+        jobs.stream_daily_sentiment(spark, odd_dir)
+        assert spark.conf.getAll == before
     assert not spark.streams.active
