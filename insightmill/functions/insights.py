@@ -32,7 +32,14 @@ _UNCONVERTED_SCHEMA = (
     "actionable_feedback struct<has_feedback: variant, summary: variant>"
 )
 _FLAW = "_flaw"
-_REPORT_FLAWS = {"columnNameOfCorruptRecord": _FLAW, "allowNonNumericNumbers": "false"}
+_TOLERANT = {"columnNameOfCorruptRecord": _FLAW, "allowNonNumericNumbers": "false"}
+
+# A reply in exactly the requested shape, without escapes. A space stands for optional white space.
+_PLAIN_REPLY = (
+    r'\A \{ "sentiment" : "\w*+" , "topics" : \[ (?:"\w++" (?:, "\w++" ){0,15}+)?+\] ,'
+    r' "actionable_feedback" : \{ "has_feedback" : (?:true|false) ,'
+    r' "summary" : "[^"\\\x00-\x1f]*+" \} \} \z'
+).replace(" ", r"[ \n]*+")
 
 
 def parse_insight(reply: Column | str) -> Column:
@@ -42,8 +49,8 @@ def parse_insight(reply: Column | str) -> Column:
     is due, and any other mistyped field is null. Spark flags a mistyped field and broken syntax
     alike and may keep the fields before either, so flagged replies get a second, syntax-only look.
     """
-    parsed = F.from_json(reply, f"{INSIGHT_SCHEMA}, {_FLAW} string", _REPORT_FLAWS)
-    well_formed = F.from_json(reply, f"{_FLAW} string", _REPORT_FLAWS)[_FLAW].isNull()
+    parsed = F.from_json(reply, f"{INSIGHT_SCHEMA}, {_FLAW} string", _TOLERANT)
+    well_formed = F.from_json(reply, f"{_FLAW} string", _TOLERANT)[_FLAW].isNull()
 
     def fields(insight: Column) -> Column:
         feedback = insight["actionable_feedback"]
@@ -55,10 +62,21 @@ def parse_insight(reply: Column | str) -> Column:
     return F.when(opens_object(reply), let(parsed, fields))
 
 
+def parse_sentiment(reply: Column | str) -> Column:
+    """The sentiment that `parse_insight` gives, at half the cost."""
+    return _parse_one_field(reply, "sentiment", "string")
+
+
+def parse_topics(reply: Column | str) -> Column:
+    """The topics that `parse_insight` gives, at half the cost."""
+    return _parse_one_field(reply, "topics", "array<string>")
+
+
 def parse_insight_strict(reply: Column | str) -> Column:
     """Read a reply that is exactly one standard JSON object, converting nothing.
 
-    A field of the wrong JSON type is null, and so is each topic that is not a string.
+    A field of the wrong JSON type is null, and so is each topic that is not a string. Finding that
+    out takes two parses. Most replies are plainly as requested, and are just cut at their quotes.
     """
 
     def fields(insight: Column) -> Column:
@@ -71,7 +89,9 @@ def parse_insight_strict(reply: Column | str) -> Column:
         )
         return F.when(insight.isNotNull(), values)
 
-    return let(parse_json_strict(reply, _UNCONVERTED_SCHEMA), fields)
+    checked = let(parse_json_strict(reply, _UNCONVERTED_SCHEMA), fields)
+    is_plain = F.regexp_like(reply, F.lit(_PLAIN_REPLY))
+    return F.when(is_plain, _cut_plain_reply(reply)).otherwise(checked)
 
 
 def schema_defect(insight: Column) -> Column:
@@ -119,5 +139,26 @@ def insight_to_json(insight: Column, pretty: bool = False) -> Column:
     return to_json_with_nulls(nested_insight(insight), pretty)
 
 
+def _parse_one_field(reply: Column | str, name: str, kind: str) -> Column:
+    """With a single field there is nothing to keep from a malformed object, so one look will do."""
+    return F.when(opens_object(reply), F.from_json(reply, f"{name} {kind}", _TOLERANT)[name])
+
+
+def _cut_plain_reply(reply: Column | str) -> Column:
+    """The fields of a reply that matches `_PLAIN_REPLY`, found by counting quotes from its ends."""
+
+    def between_quotes(position: int) -> Column:
+        from_that_end = F.substring_index(reply, '"', position)
+        return F.substring_index(from_that_end, '"', -1 if position > 0 else 1)
+
+    topic_list = F.substring_index(F.substring_index(reply, "]", 1), "[", -1)
+    return _insight(
+        between_quotes(4),
+        F.regexp_extract_all(topic_list, F.lit(r"\w+"), 0),
+        between_quotes(-5).contains("true"),
+        between_quotes(-2),
+    )
+
+
 def _insight(*values: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in zip(INSIGHT_FIELDS, values)))

@@ -1 +1 @@
-"""DataFrame-to-DataFrame building blocks. None of them knows where its rows are stored."""
+"""DataFrame-to-DataFrame building blocks. They name no input or output table."""

@@ -47,7 +47,7 @@ def is_small(rows: DataFrame) -> bool:
     fixed_width = (BooleanType, DatetimeType, NumericType)
     if all(isinstance(field.dataType, fixed_width) for field in rows.schema):
         return True
-    size = rows.coalesce(1).agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return (size or 0) <= _MOST_BROADCAST_BYTES
 
 

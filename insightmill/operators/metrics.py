@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from insightmill.functions.insights import is_known_sentiment
 from insightmill.operators.relational import count_by, share_of_total, sort_by_count
-from insightmill.operators.replies import explode_topics, insight_fields
+from insightmill.operators.replies import (
+    explode_topics,
+    insight_fields,
+    with_sentiment,
+    with_topics,
+)
 
 Direction = Literal["lower", "higher"]
 
@@ -22,13 +27,13 @@ _SIGN = {"lower": -1, "higher": 1}
 
 def sentiment_distribution(insights: DataFrame) -> DataFrame:
     """Count and percentage per sentiment, largest first. Null and unknown values are groups too."""
-    counts = count_by(insight_fields(insights), "sentiment")
+    counts = count_by(with_sentiment(insights), "sentiment")
     return sort_by_count(share_of_total(counts), "sentiment")
 
 
 def topic_distribution(insights: DataFrame) -> DataFrame:
     """Mentions per topic, largest first. Repeats count again and unknown topics are kept."""
-    return sort_by_count(count_by(explode_topics(insight_fields(insights)), "topic"), "topic")
+    return sort_by_count(count_by(explode_topics(with_topics(insights)), "topic"), "topic")
 
 
 def daily_metrics(insights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -46,7 +51,7 @@ def daily_metrics(insights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def daily_quality(insights: DataFrame) -> DataFrame:
     """Per review_date, the shares of replies with a known sentiment and with a negative one."""
     days = (
-        insight_fields(insights.where("review_date IS NOT NULL"))
+        with_sentiment(insights.where("review_date IS NOT NULL"))
         .groupBy("review_date")
         .agg(
             F.count("*").alias("cnt"),

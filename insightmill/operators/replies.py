@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from insightmill.functions.insights import improvement_hint, parse_insight, parse_insight_strict
+from insightmill.functions.insights import (
+    improvement_hint,
+    parse_insight,
+    parse_insight_strict,
+    parse_sentiment,
+    parse_topics,
+)
 
 
 def insight_fields(rows: DataFrame, reply: str = "insight") -> DataFrame:
@@ -11,6 +17,16 @@ def insight_fields(rows: DataFrame, reply: str = "insight") -> DataFrame:
     return with_once(rows, "_parsed", parse_insight(reply)).select(*rows.columns, "_parsed.*")
 
 
+def with_sentiment(rows: DataFrame, reply: str = "insight") -> DataFrame:
+    """Like `insight_fields` for the sentiment alone."""
+    return with_once(rows, "sentiment", parse_sentiment(reply))
+
+
+def with_topics(rows: DataFrame, reply: str = "insight") -> DataFrame:
+    """Like `insight_fields` for the topics alone."""
+    return with_once(rows, "topics", parse_topics(reply))
+
+
 def with_strict_insight(rows: DataFrame, reply: str = "reply") -> DataFrame:
     """Add `parsed`, the strict reading of the `reply` column; null if that is unreadable."""
     return with_once(rows, "parsed", parse_insight_strict(reply))

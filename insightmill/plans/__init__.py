@@ -1,9 +1,9 @@
 """The batch jobs. Each takes `(spark, source)` and returns its result as a DataFrame.
 
-`source` is a folder of Parquet tables or an `Inputs`. Jobs that write take an `output` warehouse
-and use a new scratch one without it. Jobs that call a model take a `model` and rehearse with a
-dry-run stand-in without it.
+- `source` is a folder of Parquet tables or an `Inputs`.
+- `output` is the warehouse that a job writes to, and whose prompt logs it prefers to the source's.
+  Without one, a job writes to a new scratch warehouse.
+- `model` is the model that a job calls. Without one, it rehearses with a dry-run stand-in.
 
-The `.sql` file beside a job states the same result independently, in DuckDB's dialect, for the
-tests.
+The `.sql` file beside a job states the same result independently, in DuckDB's dialect.
 """

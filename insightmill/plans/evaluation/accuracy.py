@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from insightmill.functions.text import text_digest
 from insightmill.operators.joins import join_dimension
 from insightmill.operators.relational import aggregate, count_by, for_each, latest_per_key
-from insightmill.operators.replies import insight_fields, with_strict_insight
+from insightmill.operators.replies import with_sentiment, with_strict_insight
 from insightmill.plans.evaluation.judging import read_predictions
 from insightmill.sources import Source, read_table
 from insightmill.vocabulary import TOPICS
@@ -84,7 +84,7 @@ def _answered(spark: SparkSession, source: Source) -> DataFrame:
 def _accuracy(rows: DataFrame, reply: str, side: str) -> DataFrame:
     """Per version, the answered examples, `cnt` to a row, and the fraction that it got right."""
     return aggregate(
-        insight_fields(rows, reply),
+        with_sentiment(rows, reply),
         ["prompt_version"],
         f"sum(cnt) AS {side}",
         f"sum(if(sentiment = expected_sentiment, cnt, 0)) / sum(cnt) AS {side}_accuracy",

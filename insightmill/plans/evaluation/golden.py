@@ -8,7 +8,7 @@ from insightmill.functions.text import text_digest, text_preview
 from insightmill.operators.evaluation import eval_records, with_record_count
 from insightmill.operators.joins import lookup
 from insightmill.operators.relational import aggregate, latest_per_key, top_per_group
-from insightmill.operators.replies import insight_fields
+from insightmill.operators.replies import with_sentiment
 from insightmill.operators.verdicts import standing_verdicts, verdict_filter
 from insightmill.sources import Source, Warehouse, read_table
 from insightmill.vocabulary import SENTIMENT_JUDGE, TOPICS
@@ -60,7 +60,7 @@ def golden_candidate_sample(
     labelled = read_table(spark, source, "golden_reviews", "review").distinct()
     texts = latest_per_key(live, ["review"], ["processed_at", "review_id"])
     stratum = usable_sentiment("sentiment")
-    candidates = insight_fields(texts.join(labelled, "review", "left_anti")).select(
+    candidates = with_sentiment(texts.join(labelled, "review", "left_anti")).select(
         stratum.alias("stratum"), text_digest("review").alias("digest"), "review_id", "review"
     )
     picks = top_per_group(candidates, ["stratum"], ["digest"], per_stratum, "pick_no")

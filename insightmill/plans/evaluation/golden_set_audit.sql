@@ -6,7 +6,8 @@ WHERE expected_sentiment IS NULL OR expected_sentiment NOT IN ('positive', 'nega
 UNION ALL
 SELECT example_id, 'bad_topics' FROM golden_reviews
 WHERE coalesce(len(expected_topics), 0) = 0
-   OR len(expected_topics) > (SELECT count(*) FROM known_topics WHERE list_contains(expected_topics, topic))
+   OR len(expected_topics) > (SELECT count(*) FROM known_topics
+       WHERE list_contains(expected_topics, topic))
 UNION ALL
 SELECT example_id, 'repeated_text' FROM golden_reviews WHERE review IS NOT NULL
 QUALIFY count(*) OVER (PARTITION BY review) > 1

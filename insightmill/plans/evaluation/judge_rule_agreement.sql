@@ -15,4 +15,5 @@ WITH opinions AS (
                + (1 - avg(by_judge::INT)) * (1 - avg(by_rule::INT)) AS chance
     FROM opinions GROUP BY model_name
 )
-SELECT * EXCLUDE (chance), round((agreement - chance) / nullif(1 - chance, 0), 9) AS kappa FROM tallies
+SELECT * EXCLUDE (chance), round((agreement - chance) / nullif(1 - chance, 0), 9) AS kappa
+FROM tallies

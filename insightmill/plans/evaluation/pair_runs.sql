@@ -3,7 +3,8 @@ WITH requests AS (
            row_number() OVER (PARTITION BY run_id, review ORDER BY example_id, output_id) AS k
     FROM eval_outputs
 ), base_side AS (
-    SELECT r.run_id, output_id, review, k FROM eval_runs r JOIN requests q ON q.run_id = baseline_run_id
+    SELECT r.run_id, output_id, review, k FROM eval_runs r
+    JOIN requests q ON q.run_id = baseline_run_id
 ), candidate_side AS (
     SELECT requests.* FROM eval_runs JOIN requests USING (run_id) WHERE baseline_run_id IS NOT NULL
 ), pairs AS (

@@ -11,5 +11,6 @@ SELECT w.run_id, w.judge, count(b.passed) AS pairs,
        coalesce(chi2 > 3.841459, false) AS significant
 FROM wanted w
 LEFT JOIN scored c ON c.run_id = w.run_id AND c.judge = w.judge
-LEFT JOIN scored b ON b.run_id = baseline_run_id AND b.judge = w.judge AND b.example_id = c.example_id
+LEFT JOIN scored b ON b.run_id = baseline_run_id AND b.judge = w.judge
+    AND b.example_id = c.example_id
 GROUP BY 1, 2

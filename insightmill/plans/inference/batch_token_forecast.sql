@@ -1,6 +1,7 @@
 WITH sizes AS (
     SELECT prompt_version, count(review) AS prompts,
-           coalesce(sum(length(replace(template_text, '{{review}}', review))), 0)::BIGINT AS prompt_chars
+           coalesce(sum(length(replace(template_text, '{{review}}', review))), 0)::BIGINT
+               AS prompt_chars
     FROM numbered_prompts LEFT JOIN reviews ON true
     WHERE prompt_name = 'insight_extractor' GROUP BY prompt_version
 )

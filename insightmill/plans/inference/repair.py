@@ -13,7 +13,7 @@ from insightmill.operators.extraction import ask
 from insightmill.operators.inference import in_waves
 from insightmill.operators.prompts import prompt_aliases
 from insightmill.operators.relational import aggregate
-from insightmill.operators.replies import insight_fields
+from insightmill.operators.replies import with_sentiment
 from insightmill.operators.reviews import REVIEW_COLUMNS, current_insights, current_reviews
 from insightmill.registry import PromptRegistry
 from insightmill.sources import Source, Warehouse, materialize, read_table
@@ -80,7 +80,7 @@ def retry_failed_insights(
     target = _caught_up(current_insights_table(output), source)
     is_usable = is_known_sentiment("sentiment")
     unusable = (
-        insight_fields(target.read())
+        with_sentiment(target.read())
         .where(~is_usable)
         .selectExpr(*REVIEW_COLUMNS, "insight", "prompt_version AS old_version", "processed_at")
     )
@@ -92,7 +92,7 @@ def retry_failed_insights(
     )
     retries = []
     for wave in in_waves(materialize(unusable, "unusable"), rows_per_wave):
-        calls = insight_fields(ask(wave, prompt, model), "reply")
+        calls = with_sentiment(ask(wave, prompt, model), "reply")
         kept = calls.select(*wave.columns, "reply", "prompt_version", outcome.alias("outcome"))
         retries.append(materialize(kept, "retries"))
         target.upsert(_as_insights(retries[-1].where("outcome = 'repaired'")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from insightmill.functions.insights import is_known_sentiment
 from insightmill.operators import naive_bayes
 from insightmill.operators.relational import for_each
-from insightmill.operators.replies import insight_fields
+from insightmill.operators.replies import with_sentiment, with_topics
 from insightmill.sources import Source, Warehouse, read_table
 from insightmill.vocabulary import SENTIMENTS, TOPICS
 
@@ -21,7 +21,7 @@ def sentiment_classifier(
     Replaces `sentiment_model`, which `predict_sentiment` can apply to any other reviews.
     """
     output = output or Warehouse.scratch(spark)
-    golden, replies = _read_golden(spark, source), _read_replies(spark, source)
+    golden, replies = _read_golden(spark, source), with_sentiment(_read_replies(spark, source))
     classes = {name: F.col("sentiment") == name for name in SENTIMENTS}
     trained = _train(replies.where(is_known_sentiment("sentiment")), classes, held_out=golden)
     model = output.table("sentiment_model").replace(trained)
@@ -36,7 +36,7 @@ def topic_classifier(
     Replaces `topic_model`, which `predict_topics` can apply to any other reviews.
     """
     output = output or Warehouse.scratch(spark)
-    golden, replies = _read_golden(spark, source), _read_replies(spark, source)
+    golden, replies = _read_golden(spark, source), with_topics(_read_replies(spark, source))
     classes = {}
     for topic in TOPICS:
         classes[topic] = F.array_contains("topics", topic).eqNullSafe(True)
@@ -83,7 +83,7 @@ def _read_golden(spark: SparkSession, source: Source) -> DataFrame:
 
 def _read_replies(spark: SparkSession, source: Source) -> DataFrame:
     stored = read_table(spark, source, "review_insights", "review", "insight")
-    return insight_fields(stored.where("review IS NOT NULL"))
+    return stored.where("review IS NOT NULL")
 
 
 def _train(replies: DataFrame, classes: Mapping[str, Column], held_out: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ WITH stages AS (
 )
 SELECT stage, 'sentiment_correctness' AS label, used AS prompt_version,
        count(*) FILTER (verdict = 'pass') AS cnt, count(verdict) AS total
-FROM stages s LEFT JOIN dry_run_verdicts v ON v.run_name = s.run_name AND judge = 'sentiment_correctness'
+FROM stages s LEFT JOIN dry_run_verdicts v ON v.run_name = s.run_name
+    AND judge = 'sentiment_correctness'
 GROUP BY stage, used
 UNION ALL
 SELECT 'report', answered_sentiment, production, count(*), (SELECT count(*) FROM reviews)

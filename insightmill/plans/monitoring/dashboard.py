@@ -7,7 +7,7 @@ from insightmill.functions.times import DAY, epoch_micros, from_epoch_micros
 from insightmill.operators import metrics
 from insightmill.operators.joins import join_dimension
 from insightmill.operators.relational import aggregate, count_by
-from insightmill.operators.replies import insight_fields
+from insightmill.operators.replies import insight_fields, with_sentiment
 from insightmill.operators.reviews import current_insights
 from insightmill.sources import Source, Warehouse, materialize, read_table
 from insightmill.sources.tables import CounterTable
@@ -66,7 +66,7 @@ def merge_late_metrics(
     is_merged = F.col("processed_at") <= from_epoch_micros(str(merged_through))
     history, load = insights.where(is_merged), insights.where(~is_merged)
     if not marks:
-        counts = count_by(insight_fields(current_insights(history)), *_COUNT_KEY)
+        counts = count_by(with_sentiment(current_insights(history)), *_COUNT_KEY)
         table.add(counts, f"{_MERGED_THROUGH}{merged_through}")
 
     changes = _count_changes(history, load)
@@ -120,5 +120,5 @@ def _count_changes(history: DataFrame, load: DataFrame) -> DataFrame:
     earlier = join_dimension(history, again, ["review_id"], spread_by=["processed_at"])
     arriving = current_insights(load).withColumn("cnt", F.lit(1))
     leaving = current_insights(earlier).withColumn("cnt", F.lit(-1))
-    moves = insight_fields(arriving.unionByName(leaving))
+    moves = with_sentiment(arriving.unionByName(leaving))
     return aggregate(moves, _COUNT_KEY, "sum(cnt) AS cnt").where("cnt != 0")

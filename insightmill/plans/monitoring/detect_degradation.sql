@@ -6,7 +6,8 @@ WITH marks AS (
     FROM marks WHERE review_date IS NOT NULL GROUP BY review_date, metric
 ), compared AS (
     SELECT *, (SELECT avg(share) FROM days e
-               WHERE e.metric = d.metric AND d.review_date - e.review_date BETWEEN 1 AND 7) AS baseline
+               WHERE e.metric = d.metric AND d.review_date - e.review_date BETWEEN 1 AND 7)
+                   AS baseline
     FROM days d
 )
 SELECT *, coalesce(round(if(metric = 'valid_share', baseline - share, share - baseline), 9) > 0.1, false)

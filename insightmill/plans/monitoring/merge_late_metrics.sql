@@ -5,7 +5,8 @@ WITH counted AS (
     UNION ALL SELECT review_date, sentiment, 'after' FROM newest_insights
 )
 SELECT review_date, sentiment,
-       count(*) FILTER (moment = 'before') AS cnt_before, count(*) FILTER (moment = 'after') AS cnt_after,
+       count(*) FILTER (moment = 'before') AS cnt_before,
+       count(*) FILTER (moment = 'after') AS cnt_after,
        CASE WHEN cnt_before = 0 THEN 'insert' WHEN cnt_after = 0 THEN 'delete'
             ELSE 'update' END AS change_kind
 FROM counted GROUP BY review_date, sentiment HAVING cnt_before <> cnt_after

@@ -13,7 +13,7 @@ from insightmill.operators.joins import join_in_force
 from insightmill.operators.ordered import with_previous
 from insightmill.operators.prompts import alias_periods
 from insightmill.operators.relational import aggregate
-from insightmill.operators.replies import explode_topics, insight_fields
+from insightmill.operators.replies import explode_topics, with_sentiment, with_topics
 from insightmill.registry import PromptRegistry
 from insightmill.sources import Source, Warehouse, read_table
 from insightmill.vocabulary import INSIGHT_PROMPT, PRODUCTION, TOPICS
@@ -46,7 +46,7 @@ def version_flip_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how often an unchanged review's sentiment flips when it is processed again."""
     columns = ("review_id", "processed_at", "prompt_version", "review", "insight")
     answers = (
-        insight_fields(read_table(spark, source, "review_insights", *columns))
+        with_sentiment(read_table(spark, source, "review_insights", *columns))
         .withColumn("answered_text", F.when(F.isnotnull("insight"), text_digest("review")))
         .select("review_id", "processed_at", "prompt_version", "answered_text", "sentiment")
         .distinct()
@@ -74,7 +74,7 @@ def weekly_topic_drift(spark: SparkSession, source: Source) -> DataFrame:
     The distance is total variation: 0 for the same mix, 1 for mixes with no topic in common.
     """
     insights = read_table(spark, source, "review_insights", "review_date", "insight")
-    dated = insight_fields(insights.where("review_date IS NOT NULL"))
+    dated = with_topics(insights.where("review_date IS NOT NULL"))
     weeks = _topic_mix(dated, week_start("review_date").alias("week_start"))
     golden = read_table(spark, source, "golden_reviews", "expected_topics").toDF("topics")
     # This window has no partition, and needs none: it sees one row per week.
@@ -103,7 +103,7 @@ def production_period_quality(
     assignments = PromptRegistry(spark, source, output).alias_log.where(in_production)
     periods = alias_periods(assignments, changes_only=True)
     columns = ("processed_at", "prompt_version", "insight")
-    replies = insight_fields(read_table(spark, source, "review_insights", *columns)).select(
+    replies = with_sentiment(read_table(spark, source, "review_insights", *columns)).select(
         "processed_at",
         F.col("prompt_version").alias("used_version"),
         is_known_sentiment("sentiment").alias("is_valid"),

@@ -9,7 +9,7 @@ from insightmill.functions.insights import is_known_sentiment
 from insightmill.functions.times import week_start
 from insightmill.operators.joins import lookup
 from insightmill.operators.relational import aggregate, count_by, share_of_total, top_per_group
-from insightmill.operators.replies import insight_fields, with_hint
+from insightmill.operators.replies import with_hint, with_sentiment
 from insightmill.operators.reviews import current_insights
 from insightmill.sources import Source, materialize, read_table
 
@@ -21,7 +21,7 @@ _MERGE_LANES = 512
 
 def franchise_sentiment_shares(spark: SparkSession, source: Source) -> DataFrame:
     """Give each shop's sentiment mix in percent, beside the whole chain's."""
-    counts = count_by(insight_fields(_current(spark, source)), "franchiseid", "sentiment")
+    counts = count_by(with_sentiment(_current(spark, source)), "franchiseid", "sentiment")
     # Inside a struct, the null sentiment joins like any other.
     shops = materialize(counts, "shops").withColumn("label", F.struct("sentiment"))
     chain = share_of_total(aggregate(shops, ["label"], "sum(cnt) AS cnt"))
@@ -39,7 +39,7 @@ def franchise_negative_alerts(
     """Flag the weeks in which a shop's share of negative reviews stands out from all others'."""
     dated = _current(spark, source).dropna(subset=["franchiseid", "review_date"])
     shops = aggregate(
-        insight_fields(dated).where(is_known_sentiment("sentiment")),
+        with_sentiment(dated).where(is_known_sentiment("sentiment")),
         ["franchiseid", week_start("review_date").alias("week_start")],
         "count(*) AS cnt",
         "count_if(sentiment = 'negative') AS negatives",

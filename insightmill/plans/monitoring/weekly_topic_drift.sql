@@ -1,5 +1,6 @@
 WITH live AS (
-    SELECT * FROM (SELECT date_trunc('week', review_date)::DATE AS week_start, unnest(topics) AS item
+    SELECT * FROM (SELECT date_trunc('week', review_date)::DATE AS week_start, unnest(topics)
+               AS item
                    FROM parsed_insights WHERE review_date IS NOT NULL)
     WHERE item IN (SELECT topic FROM known_topics)
 ), labelled AS (

@@ -7,7 +7,8 @@ WITH shots AS (
                       || E'\nOutput: ' || example_output || E'\n', '' ORDER BY k) AS block
     FROM shots GROUP BY prompt_name
 ), highest AS (
-    SELECT prompt_name, max(prompt_version) AS last_version FROM numbered_prompts GROUP BY prompt_name
+    SELECT prompt_name, max(prompt_version) AS last_version FROM numbered_prompts
+    GROUP BY prompt_name
 )
 SELECT prompt_name, prompt_version AS base_version, coalesce(shot_count, 0) AS examples,
        CASE WHEN NOT contains(p.template_text, E'Review:\n{{review}}') THEN 'no_anchor'

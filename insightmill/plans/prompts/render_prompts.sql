@@ -1,7 +1,9 @@
 WITH templates AS (
     SELECT prompt_name, prompt_version,
-           string_split_regex(template_text, '\{\{ *(review|franchiseid|review_date) *\}\}') AS fixed,
-           regexp_extract_all(template_text, '\{\{ *(review|franchiseid|review_date) *\}\}', 1) AS names
+           string_split_regex(template_text, '\{\{ *(review|franchiseid|review_date) *\}\}')
+               AS fixed,
+           regexp_extract_all(template_text, '\{\{ *(review|franchiseid|review_date) *\}\}', 1)
+               AS names
     FROM assigned_aliases JOIN numbered_prompts USING (prompt_name, prompt_version)
     WHERE alias_name = 'production'
 ), pieces AS (

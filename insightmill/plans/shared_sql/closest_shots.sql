@@ -9,7 +9,8 @@ WITH texts AS (
         translate(body, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS c
     FROM texts WHERE body IS NOT NULL
 ), gram_sets AS (
-    SELECT kind, id, list_distinct([t[1] || t[2] || t[3] FOR t IN list_zip(c, c[2:], c[3:])]) AS grams
+    SELECT kind, id, list_distinct([t[1] || t[2] || t[3] FOR t IN list_zip(c, c[2:], c[3:])])
+               AS grams
     FROM lowered
 ), scored AS (
     SELECT r.id AS review_id, s.id AS shot_id, len(list_intersect(r.grams, s.grams)) AS shared,

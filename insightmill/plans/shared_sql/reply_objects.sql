@@ -9,7 +9,8 @@ WITH texts AS (
 ), leading_object AS (
     SELECT raw,
            [CASE t WHEN '{' THEN 1 WHEN '}' THEN -1 END FOR t IN tokens] AS steps,
-           tokens[:list_position([list_sum(steps[:i]) FOR i IN range(1, len(steps) + 1)], 0)] AS kept
+           tokens[:list_position([list_sum(steps[:i]) FOR i IN range(1, len(steps) + 1)], 0)]
+               AS kept
     FROM tokenized
 ), requoted AS (
     SELECT raw, array_to_string([
@@ -19,7 +20,8 @@ WITH texts AS (
 ), documents AS (
     SELECT raw,
            json_valid(raw) AND NOT regexp_matches(
-               regexp_replace(raw, '"(?:[^"\\]|\\.)*"', '0', 'g'), '(?i),\s*[}\]]|nan|inf') AS is_json,
+               regexp_replace(raw, '"(?:[^"\\]|\\.)*"', '0', 'g'),
+               '(?i),\s*[}\]]|nan|inf') AS is_json,
            CASE WHEN regexp_matches(raw, '^[ \t\r\n]*\{') AND json_valid(candidate)
                  AND NOT regexp_matches(
                      regexp_replace(candidate, '"(?:[^"\\]|\\.)*"', '0', 'g'), ',\s*[}\]]')
@@ -29,7 +31,8 @@ WITH texts AS (
     SELECT raw, is_json, doc IS NOT NULL AS has_object,
            list_reverse(json_keys(doc)) AS ks, list_reverse(json_extract(doc, '$.*')) AS vs,
            vs[list_position(ks, 'actionable_feedback')] AS feedback,
-           list_reverse(json_keys(feedback)) AS fks, list_reverse(json_extract(feedback, '$.*')) AS fvs
+           list_reverse(json_keys(feedback)) AS fks,
+           list_reverse(json_extract(feedback, '$.*')) AS fvs
     FROM documents
 )
 SELECT raw, is_json, has_object,

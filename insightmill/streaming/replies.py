@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from insightmill.functions.insights import is_known_sentiment, schema_defect
 from insightmill.functions.ratios import percent
 from insightmill.operators.relational import aggregate, latest_per_key
-from insightmill.operators.replies import insight_fields, with_strict_insight
+from insightmill.operators.replies import with_sentiment, with_strict_insight
 from insightmill.sources import Source, Warehouse, read_stream
 from insightmill.streaming.runner import Pace, run_stream
 from insightmill.vocabulary import SENTIMENTS
@@ -19,7 +19,7 @@ def stream_daily_sentiment(
     output = output or Warehouse.scratch(spark)
     table = output.keyed_table("daily_sentiment", ["review_date"])
     days = (
-        insight_fields(read_stream(spark, source, "review_insights", pace.files_per_batch))
+        with_sentiment(read_stream(spark, source, "review_insights", pace.files_per_batch))
         .groupBy("review_date")
         .agg(
             F.count("*").alias("cnt"),

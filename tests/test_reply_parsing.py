@@ -10,6 +10,8 @@ from insightmill.functions.insights import (
     insight_to_json,
     parse_insight,
     parse_insight_strict,
+    parse_sentiment,
+    parse_topics,
     schema_defect,
 )
 from insightmill.functions.json_text import is_json, parse_json_strict
@@ -34,17 +36,58 @@ def python_accepts(text):
     return True
 
 
-def test_is_json_agrees_with_the_standard_library_on_damaged_texts(spark):
+def python_reads(text):
+    def typed(holder, key, kind):
+        value = holder.get(key) if isinstance(holder, dict) else None
+        return value if isinstance(value, kind) else None
+
+    insight = json.loads(text) if python_accepts(text) else None
+    if not isinstance(insight, dict):
+        return None
+    topics, feedback = typed(insight, "topics", list), insight.get("actionable_feedback")
+    return (
+        typed(insight, "sentiment", str),
+        topics and [topic if isinstance(topic, str) else None for topic in topics],
+        typed(feedback, "has_feedback", bool),
+        typed(feedback, "summary", str),
+    )
+
+
+@pytest.fixture(scope="module")
+def damaged():
+    """Replies with one random slip each; about half are still JSON."""
     draw = random.Random(1)
-    texts = [*REPLIES, "NaN", "[Infinity]", "01", "1.", "+1", "1,2", "1]"]
-    texts += ['"a\nb"', '"\\x"', "/**/1"]
-    for _ in range(5000):
-        text = draw.choice([reply(), reply(1.5e3, [None, {}], False, "\\é\n")])
+    sound = [
+        reply(),
+        reply("", [], False, "[true] {x}, y: z"),
+        reply(topics=["price", "service"] * 4),
+        reply(1.5e3, [None, {}], False, "\\é\n"),
+    ]
+    texts = [*REPLIES, "NaN", "[Infinity]", "01", "1.", "+1", "1,2", "1]", '"a\nb"', "/**/1"]
+    texts += ['"\\x"', reply(topics=["price"] * 5000, summary="long " * 20_000)]
+    for text in draw.choices(sound, k=8000):
         at = draw.randrange(len(text) + 1)
-        inserted = draw.choice(["", *"{}[],:'\"\\ \n0e-x"])
+        inserted = draw.choice(["", *"{}[],:'\"\\ \n\t0e-x😀"])
         texts.append(text[:at] + inserted + text[at + draw.randrange(3) :])
-    verdicts = apply(spark, is_json, texts)
-    assert [text for text, valid in zip(texts, verdicts) if valid != python_accepts(text)] == []
+    return texts
+
+
+@pytest.mark.parametrize(
+    ("in_spark", "in_python"), [(is_json, python_accepts), (parse_insight_strict, python_reads)]
+)
+def test_strict_reading_agrees_with_the_standard_library(spark, damaged, in_spark, in_python):
+    results = apply(spark, in_spark, damaged)
+    assert [text for text, result in zip(damaged, results) if result != in_python(text)] == []
+
+
+@pytest.mark.parametrize(
+    ("parse_field", "name"), [(parse_sentiment, "sentiment"), (parse_topics, "topics")]
+)
+def test_one_field_reads_as_it_does_among_all(spark, damaged, parse_field, name):
+    def agrees(text):
+        return parse_field(text).eqNullSafe(parse_insight(text)[name])
+
+    assert [text for text, same in zip(damaged, apply(spark, agrees, damaged)) if not same] == []
 
 
 def test_tolerant_reading_salvages_what_it_can(spark):

@@ -69,7 +69,11 @@ def test_lookup_equals_a_join_and_spreads_the_hot_key(spark, skewed, how):
 
 @pytest.mark.parametrize("count", [0, 3, 6])
 def test_fan_out_is_the_same_below_and_above_its_size_check(spark, skewed, count):
-    variants = spark.range(count).selectExpr("nullif(id, 1) AS variant", "array('é\"') AS texts")
+    variants = spark.range(count).selectExpr(
+        "nullif(id, 1) AS variant",
+        "array('é\"') AS texts",
+        "TIMESTAMP_NTZ'2025-03-09 02:30:00.000001' AS at",
+    )
     expected = [(*row, *variant) for row, variant in product(skewed.collect(), variants.collect())]
     assert bag(fan_out(skewed, variants, most_inlined=4)) == bag(expected)
 
