@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from insightmill.functions.json_text import to_json_with_nulls
+from insightmill.functions.text import text_digest
 from insightmill.operators.joins import fan_out, join_dimension
 from insightmill.operators.ordered import number_within
 from insightmill.operators.relational import aggregate
@@ -63,10 +64,10 @@ def pair_runs(
     Outputs pair by a hash of their input, never of the prompt, which differs between versions.
     Repeats of an input pair in order, so that they do not multiply.
     """
-    request_hash = F.sha2(to_json_with_nulls(F.struct("review")), 256).alias("request_hash")
+    request = text_digest(to_json_with_nulls(F.struct("review"))).alias("request")
     requests = number_within(
-        outputs.select("run_id", "example_id", "output_id", request_hash),
-        key=["run_id", "request_hash"],
+        outputs.select("run_id", "example_id", "output_id", request),
+        key=["run_id", "request"],
         order=["example_id", "output_id"],
         output="occurrence",
     )
@@ -78,7 +79,7 @@ def pair_runs(
     )
     pairs = aggregate(
         _on_each_side(requests.join(by_output, "output_id", "left"), runs),
-        ["candidate_run_id", "request_hash", "occurrence"],
+        ["candidate_run_id", "request", "occurrence"],
         "max(output_id) FILTER (WHERE is_base) AS base_output_id",
         "max(output_id) FILTER (WHERE NOT is_base) AS candidate_output_id",
         "any_value(verdicts, true) FILTER (WHERE is_base) AS base_verdicts",
@@ -89,7 +90,7 @@ def pair_runs(
         "judge",
         "base_output_id",
         "candidate_output_id",
-        "request_hash",
+        "lower(hex(request)) AS request_hash",
         "base_verdicts[judge] AS base_verdict",
         "candidate_verdicts[judge] AS candidate_verdict",
         f"""CASE WHEN base_output_id IS NULL OR candidate_output_id IS NULL THEN 'unpaired'

@@ -40,6 +40,8 @@ def running(
         if within:
             totals = parts.groupBy(*key, *within).agg(*(combine(c).alias(c) for c in outputs))
             carried_in = accumulate(totals, within[:-1], within[-1:], last_row=-1)
+            # Most keys have a single slice, into which nothing is carried.
+            carried_in = carried_in.dropna(how="all", subset=list(outputs))
             parts = parts.unionByName(carried_in, allowMissingColumns=True)
         so_far = (
             Window.partitionBy(*key, *within)
