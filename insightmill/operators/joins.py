@@ -37,7 +37,7 @@ def fan_out(
         return rows.select("*", F.inline(constant))
     buckets = shuffle_partitions(rows.sparkSession)
     copies = variants.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return _salted(rows, rows.columns).join(copies.hint("merge"), _SALT).drop(_SALT)
+    return _salted(rows, spread_by=()).join(copies.hint("merge"), _SALT).drop(_SALT)
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -123,5 +123,7 @@ def join_in_force(
 
 
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    """Add a salt from `spread_by` or else the whole row, as JSON because maps cannot be hashed."""
+    spread = F.xxhash64(*spread_by) if spread_by else F.xxhash64(F.to_json(F.struct("*")))
     buckets = shuffle_partitions(rows.sparkSession)
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(*spread_by), F.lit(buckets)).cast("int"))
+    return rows.withColumn(_SALT, F.pmod(spread, F.lit(buckets)).cast("int"))

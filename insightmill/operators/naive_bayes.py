@@ -69,10 +69,12 @@ def _with_features(rows: DataFrame, text: str) -> DataFrame:
 
     Exploding before hashing keeps the work in generated code, which array lambdas would leave.
     """
+    # The null after the last word stands for the prior.
     listed = with_once(rows, "_words", F.array_append(words(text), F.lit(None).cast("string")))
+    neighbours = "inline(arrays_zip(_words, slice(_words, 2, size(_words)))) AS (_word, _next)"
     features = f"""
         if(_word IS NULL,
            array({_PRIOR}),
-           array(pmod(hash(_word), {FEATURES}), pmod(hash(_word, _words[_at + 1]), {FEATURES})))"""
-    each_word = listed.selectExpr("*", "posexplode(_words) AS (_at, _word)")
-    return each_word.select(*rows.columns, F.explode(F.expr(features)).alias("feature"))
+           array(pmod(hash(_word), {FEATURES}), pmod(hash(_word, _next), {FEATURES})))"""
+    each_word = listed.selectExpr(*rows.columns, neighbours)
+    return each_word.selectExpr(*rows.columns, f"explode({features}) AS feature")

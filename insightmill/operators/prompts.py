@@ -68,7 +68,7 @@ def resolve_prompt(rows: DataFrame, aliases: DataFrame) -> DataFrame:
     found = ("prompt_version", "template_text")
     templates = aliases.where("resolved").select("uri", *found)
     failure = F.raise_error(F.format_string("%s does not resolve to a prompt", "uri"))
-    joined = join_dimension(rows, templates, ["uri"], spread_by=rows.columns, how="left")
+    joined = join_dimension(rows, templates, ["uri"], spread_by=(), how="left")
     return joined.withColumns({name: F.coalesce(name, failure) for name in found})
 
 

@@ -95,12 +95,14 @@ def test_bounded_collect_refuses_a_large_result(spark):
     [
         jobs.nearest_few_shot_examples,
         jobs.pair_runs,
+        jobs.render_prompts,
         jobs.sentiment_correctness,
         jobs.stale_prompt_calls,
     ],
 )
 def test_jobs_give_the_same_rows_when_nothing_may_be_broadcast(spark, odd_dir, monkeypatch, job):
     monkeypatch.setattr(joins, "_MOST_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(joins, "_MOST_INLINED_ROW_BYTES", 1)
     with settings(spark, NO_BROADCAST):
         assert_matches_sql(job(spark, odd_dir), job, odd_dir)
 
