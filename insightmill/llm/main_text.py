@@ -6,6 +6,7 @@ on its path to the body is the threshold that other nodes must reach to be taken
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ from insightmill.llm.page_tree import HEADINGS, Node, parse_page
 # An unlike neighbour of the heart is a further part of the article only with this share of the
 # heart's density and of its density sum.
 _PEER_SHARE = 0.35
+_WRAPPED_SHARE = 0.8
 _BOXES = frozenset({"div", "section", "ul", "ol"})
 _PROSE = HEADINGS | {"p", "blockquote", "pre"}
 
@@ -56,15 +58,24 @@ def _extract(html: str) -> str:
 
 
 def _settle_furniture(nodes: list[Node]) -> None:
-    """Clear the mark of wrappers around the declared content, and pass the others' marks down."""
+    """Clear the mark of mere wrappers, and pass the other marks down.
+
+    A wrapper holds `<main>`, or an article with a headline, or a headline and nearly all the prose.
+    """
+    prose, headed = Counter(), set()
+    for node in reversed(nodes[1:]):
+        prose[node.parent] += prose[node] + node.chars - node.link_chars
+        if node.tag == "h1" or node in headed:
+            headed.add(node.parent)
+    articles = (node for node in nodes if node.is_article and node in headed)
     main = next((node for node in nodes if node.tag == "main"), None)
-    headlines = (node for node in nodes if node.tag == "h1")
-    headed = next((up for h1 in headlines for up in _ancestors(h1) if up.is_article), None)
-    for content in filter(None, (main, headed)):
+    for content in filter(None, (main, max(articles, key=prose.__getitem__, default=None))):
         for wrapper in (content, *_ancestors(content)):
-            wrapper.furniture &= content is headed and wrapper.tag == "aside"
+            wrapper.furniture = False
     for node in nodes[1:]:
-        node.furniture |= node.parent.furniture
+        wraps_all = node in headed and prose[node] > _WRAPPED_SHARE * prose[nodes[0]]
+        is_own = node.furniture and (node.tag == "header" or not wraps_all)
+        node.furniture = is_own or node.parent.furniture
 
 
 def _measure(nodes: list[Node]) -> None:
