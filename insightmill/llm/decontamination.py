@@ -138,7 +138,7 @@ def _seeds(texts: DataFrame, identity: Column, scheme: SeedScheme) -> DataFrame:
     Inside one generated stage the rows only point at `words`. The explodes are outer ones because
     Spark would guard an inner one with a filter that splits each text into words a second time.
     """
-    spelled = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
+    spelled = F.regexp_extract_all(F.upper("text"), F.lit(_WORD), 0)
     hashed = texts.select(identity, F.transform(spelled, lambda w: F.xxhash64(w)).alias("words"))
     seeds = [
         F.when(

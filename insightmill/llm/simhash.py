@@ -159,15 +159,13 @@ def _compare_tiles(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[p
 def _spanning_forest(
     left: np.ndarray, right: np.ndarray, radius: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    nodes = np.concatenate([left, right])
+    nodes, places = np.unique(np.concatenate([left, right]), return_inverse=True)
     roots = np.arange(len(nodes))
     step = max(1, _STRIP_CELLS // len(right))
     for start in range(0, len(left), step):
         differing = (left[start : start + step, None] ^ right).view(np.uint64)
-        near = np.flatnonzero(np.bitwise_count(differing) <= radius)
-        near = near[differing.ravel()[near] != 0]
-        if len(near):
-            unite(roots, start + near // len(right), len(left) + near % len(right))
+        rows, columns = np.divmod(np.flatnonzero(np.bitwise_count(differing) <= radius), len(right))
+        unite(roots, places[start + rows], places[len(left) + columns])
     linked = nodes != nodes[roots]
     return nodes[linked], nodes[roots[linked]]
 
