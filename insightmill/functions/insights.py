@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from insightmill.functions.binding import let
 from insightmill.functions.json_text import (
     json_boolean,
+    json_members,
     json_string,
     json_strings,
     opens_object,
-    parse_json_strict,
+    parse_json_members,
     to_json_with_nulls,
 )
 from insightmill.functions.text import ascii_lower
@@ -27,10 +28,6 @@ INSIGHT_SCHEMA = (
 )
 INSIGHT_FIELDS = ("sentiment", "topics", "has_feedback", "summary")
 
-_UNCONVERTED_SCHEMA = (
-    "sentiment variant, topics variant, "
-    "actionable_feedback struct<has_feedback: variant, summary: variant>"
-)
 _FLAW = "_flaw"
 _TOLERANT = {"columnNameOfCorruptRecord": _FLAW, "allowNonNumericNumbers": "false"}
 
@@ -46,8 +43,9 @@ def parse_insight(reply: Column | str) -> Column:
     """Read the JSON object that a reply starts with, tolerantly.
 
     Single quotes and trailing prose are accepted, a non-string becomes its JSON text where a string
-    is due, and any other mistyped field is null. Spark flags a mistyped field and broken syntax
-    alike and may keep the fields before either, so flagged replies get a second, syntax-only look.
+    is due, and any other mistyped value is skipped, as if its key were not there. Spark flags a
+    mistyped field and broken syntax alike and may keep the fields before either, so flagged replies
+    get a second, syntax-only look.
     """
     parsed = F.from_json(reply, f"{INSIGHT_SCHEMA}, {_FLAW} string", _TOLERANT)
     well_formed = F.from_json(reply, f"{_FLAW} string", _TOLERANT)[_FLAW].isNull()
@@ -75,21 +73,24 @@ def parse_topics(reply: Column | str) -> Column:
 def parse_insight_strict(reply: Column | str) -> Column:
     """Read a reply that is exactly one standard JSON object, converting nothing.
 
-    A field of the wrong JSON type is null, and so is each topic that is not a string. Finding that
-    out takes two parses. Most replies are plainly as requested, and are just cut at their quotes.
+    The last of a repeated key wins. A field of the wrong JSON type is null, and so is each topic
+    that is not a string. Finding that out takes several parses. Most replies are plainly as
+    requested, and are just cut at their quotes.
     """
 
     def fields(insight: Column) -> Column:
-        feedback = insight["actionable_feedback"]
-        values = _insight(
-            json_string(insight["sentiment"]),
-            json_strings(insight["topics"]),
-            json_boolean(feedback["has_feedback"]),
-            json_string(feedback["summary"]),
+        values = let(
+            json_members(insight["actionable_feedback"], ["has_feedback", "summary"]),
+            lambda feedback: _insight(
+                json_string(insight["sentiment"]),
+                json_strings(insight["topics"]),
+                json_boolean(feedback["has_feedback"]),
+                json_string(feedback["summary"]),
+            ),
         )
         return F.when(insight.isNotNull(), values)
 
-    checked = let(parse_json_strict(reply, _UNCONVERTED_SCHEMA), fields)
+    checked = let(parse_json_members(reply, ["sentiment", "topics", "actionable_feedback"]), fields)
     is_plain = F.regexp_like(reply, F.lit(_PLAIN_REPLY))
     return F.when(is_plain, _cut_plain_reply(reply)).otherwise(checked)
 

@@ -1,10 +1,14 @@
 """Standard JSON, read without the liberties that Spark's parser takes by default."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_MARK = "s"
 
 
 def is_json(text: Column | str) -> Column:
@@ -30,8 +34,7 @@ def parse_json_strict(
 ) -> Column:
     """Parse a text that is exactly one standard JSON object.
 
-    Any other text gives null or, with `fail_on_error`, fails the query. Declare a field as VARIANT
-    to see which JSON type it really had.
+    Any other text gives null or, with `fail_on_error`, fails the query.
     """
     parsed = F.when(opens_object(text) & is_json(text), F.from_json(text, schema, _STANDARD))
     if fail_on_error:
@@ -45,16 +48,36 @@ def to_json_with_nulls(value: Column | str, pretty: bool = False) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false", "pretty": str(pretty).lower()})
 
 
+def parse_json_members(text: Column | str, keys: Sequence[str]) -> Column:
+    """The last value of each of `keys` in a standard JSON object, with its JSON type still known.
+
+    Spark skips a value that does not fit its declared type, so an earlier value of a repeated key
+    would win. Every value fits a string, but as one, 3 cannot be told from "3". So each JSON string
+    first gets a mark. Read the values with `json_string`, `json_boolean`, `json_strings` and
+    `json_members`.
+    """
+    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
+    return F.when(is_json(text), json_members(marked, keys))
+
+
+def json_members(value: Column, keys: Sequence[str]) -> Column:
+    """A struct of the values under `keys` in a value that is an object; null for any other."""
+    members = F.from_json(value, ", ".join(f"`{_STRING_MARK}{key}` string" for key in keys))
+    named = members.cast(f"struct<{', '.join(f'`{key}`: string' for key in keys)}>")
+    return F.when(opens_object(value), named)
+
+
 def json_string(value: Column) -> Column:
-    """The text of a VARIANT that is a JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    """The text of a value that is a string; null for any other."""
+    return F.when(value.startswith(_STRING_MARK), F.substr(value, F.lit(2)))
 
 
 def json_boolean(value: Column) -> Column:
-    """The truth of a VARIANT that is a JSON boolean; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", value.try_cast("boolean"))
+    """The truth of a value that is a boolean; null for any other."""
+    return F.when(value.isin("true", "false"), value == "true")
 
 
 def json_strings(value: Column) -> Column:
-    """The items of a VARIANT that is a JSON list, with null for each one that is no string."""
-    return F.transform(value.try_cast("array<variant>"), json_string)
+    """The items of a value that is a list, with null for each one that is no string."""
+    items = F.transform(F.from_json(value, "array<string>"), json_string)
+    return F.when(value.startswith("["), items)

@@ -1,7 +1,10 @@
 -- Every distinct reply text with the JSON values of the insight's fields, taken from the object it
 -- starts with. DuckDB's own parser takes trailing commas and prefers the first of a repeated key.
+-- `ks` and `vs` are the object's keys and values, the last one first.
 WITH texts AS (
     SELECT insight AS raw FROM review_insights UNION SELECT reply FROM eval_outputs
+    UNION SELECT response FROM trace_spans
+    UNION SELECT request FROM trace_spans WHERE span_type = 'chain'
 ), tokenized AS (
     SELECT raw, regexp_extract_all(
         raw, '(?s)"(?:[^"\\]|\\.)*"|''(?:[^''\\]|\\.)*''|[^{}"'']+|.') AS tokens
@@ -35,7 +38,7 @@ WITH texts AS (
            list_reverse(json_extract(feedback, '$.*')) AS fvs
     FROM documents
 )
-SELECT raw, is_json, has_object,
+SELECT raw, is_json, has_object, ks, vs,
        vs[list_position(ks, 'sentiment')] AS sentiment_json,
        vs[list_position(ks, 'topics')] AS topics_json,
        fvs[list_position(fks, 'has_feedback')] AS has_feedback_json,

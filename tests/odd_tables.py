@@ -56,6 +56,10 @@ REPLIES = [
     reply().replace('"', "'"),
     reply().replace("{", '{"sentiment": "negative", ', 1),
     reply().replace('"summary"', '"has_feedback": false, "summary"'),
+    reply()[:-1] + ', "topics": "x"}',
+    reply()[:-2] + ', "has_feedback": "no"}}',
+    reply()[:-1] + ', "actionable_feedback": 3}',
+    reply().replace('"service"', '"service", {"a":1,"a":2}'),
     reply()[:-1],
     reply()[:45],
     reply()[:-1] + ",}",

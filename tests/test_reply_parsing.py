@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.errors import PySparkException
 
+from insightmill import jobs
 from insightmill.functions.insights import (
     insight_to_json,
     parse_insight,
@@ -15,9 +16,27 @@ from insightmill.functions.insights import (
     schema_defect,
 )
 from insightmill.functions.json_text import is_json, parse_json_strict
-from tests.odd_tables import REPLIES, reply
+from tests.odd_tables import REPLIES, START, reply
+from tests.support import assert_matches_sql, write_tables
 
 GOOD = ("positive", ["service"], True, "Open earlier")
+EVERY_TYPE = ['"x"', '"true"', '"[]"', '"{}"', "3", "1e999", "false", "null", "[]", '["y", [1]]']
+EVERY_TYPE += ["{}", '{"a": 1, "a": 2}', '{"summary": "z"}', '[{"summary": "z"}]']
+REPEATED_KEYS = [
+    text
+    for key, depth in [
+        ("sentiment", 1),
+        ("topics", 1),
+        ("actionable_feedback", 1),
+        ("has_feedback", 2),
+        ("summary", 2),
+    ]
+    for value in EVERY_TYPE
+    for text in (
+        f'{reply()[:-depth]}, "{key}": {value}' + "}" * depth,
+        reply().replace(f'"{key}"', f'"{key}": {value}, "{key}"'),
+    )
+]
 
 
 def apply(spark, function, texts):
@@ -65,6 +84,7 @@ def damaged():
     ]
     texts = [*REPLIES, "NaN", "[Infinity]", "01", "1.", "+1", "1,2", "1]", '"a\nb"', "/**/1"]
     texts += ['"\\x"', reply(topics=["price"] * 5000, summary="long " * 20_000)]
+    texts += REPEATED_KEYS
     for text in draw.choices(sound, k=8000):
         at = draw.randrange(len(text) + 1)
         inserted = draw.choice(["", *"{}[],:'\"\\ \n\t0e-x😀"])
@@ -102,6 +122,25 @@ def test_tolerant_reading_salvages_what_it_can(spark):
     assert [tuple(row) for row in apply(spark, parse_insight, cases)] == list(cases.values())
 
 
+def test_a_mistyped_last_value_wins_in_strict_reading_and_is_skipped_in_tolerant(spark):
+    cases = {
+        reply()[:-1] + ', "topics": "x"}': ("positive", None, True, "Open earlier"),
+        reply()[:-2] + ', "has_feedback": "no"}}': ("positive", ["service"], None, "Open earlier"),
+        reply()[:-1] + ', "actionable_feedback": 3}': ("positive", ["service"], None, None),
+    }
+    assert apply(spark, parse_insight_strict, cases) == list(cases.values())
+    assert apply(spark, parse_insight, cases) == [GOOD] * 3
+    nested = reply().replace('"service"', '"service", {"a":1,"a":2}')
+    assert apply(spark, parse_insight_strict, [nested])[0].topics == ["service", None]
+
+
+def test_tolerant_reading_of_repeated_keys_agrees_with_sql(spark, tmp_path):
+    texts = [text for text in REPEATED_KEYS if "1e999" not in text]
+    rows = [(number, 1, None, "", text, 1, START) for number, text in enumerate(texts)]
+    folder = write_tables(tmp_path, review_insights=rows)
+    assert_matches_sql(jobs.parse_insights(spark, folder), jobs.parse_insights, folder)
+
+
 def test_tolerant_reading_keeps_nothing_of_a_malformed_object(spark):
     broken = [reply()[:-2] + ",}}", reply()[:-1], f"[{reply()}]", f"Sure! {reply()}", "", None]
     assert apply(spark, parse_insight, broken) == [None] * len(broken)
