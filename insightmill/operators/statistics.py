@@ -1,17 +1,23 @@
 """How much to trust a difference between prompt versions."""
 
+import json
+from collections import deque
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from insightmill.operators.relational import aggregate, collect_bounded, count_by
+from insightmill.operators.relational import aggregate, count_by
+from insightmill.sources.scratch import materialize
 
 # The 95th percentile of the chi-squared distribution with one degree of freedom.
 CHI2_AT_95_PERCENT = 3.841459
 
-_MOST_RANKED_VERSIONS = 1000
-_MOST_NEWTON_STEPS = 200
+_MOST_SOLVER_STEPS = 500
+_REMEMBERED_STEPS = 16
+_TOLERANCE = 1e-12
 
 
 def mcnemar_test(counts: DataFrame, critical_value: float = CHI2_AT_95_PERCENT) -> DataFrame:
@@ -68,38 +74,56 @@ def rank_strengths(versions: DataFrame, meetings: DataFrame, prior_wins: float =
     """Bradley-Terry strengths, summing to 1, for `versions` from the result of `head_to_head`.
 
     Every version gets `prior_wins` over every other, so that one without wins or losses still has a
-    finite strength. Only the table of version against version leaves the cluster.
+    finite strength. The meetings stay on the cluster: each step of the solver sends out one number
+    per version and gets two back. Raises `ArithmeticError` rather than return an unsettled result.
     """
-    listed = collect_bounded(versions.distinct(), _MOST_RANKED_VERSIONS, "prompt versions")
-    position = {version: index for index, (version,) in enumerate(sorted(listed))}
-    wins = np.zeros((len(position), len(position)), dtype=np.int64)
-    for row in collect_bounded(meetings, len(position) ** 2, "pairs of versions"):
-        wins[position[row.winner], position[row.loser]] = row.wins
-    ranking = pd.DataFrame(
-        {
-            "prompt_version": list(position),
-            "wins": wins.sum(axis=1),
-            "losses": wins.sum(axis=0),
-            "strength": _bradley_terry(wins + prior_wins * (1 - np.eye(len(position)))),
-        }
+    spark = versions.sparkSession
+    listed = versions.distinct().toDF("prompt_version").orderBy("prompt_version").toPandas()
+    places = spark.createDataFrame(listed.reset_index(), "place int, prompt_version int")
+    sides = meetings.selectExpr(
+        "stack(2, winner, loser, wins, 0L, loser, winner, 0L, wins) AS (own, other, wins, losses)"
     )
+    numbered = sides.join(places.toDF("i", "own"), "own").join(places.toDF("j", "other"), "other")
+    sides = materialize(numbered, "meetings")
+
+    def totals(rows: DataFrame, *measures: str) -> np.ndarray:
+        sums = np.zeros((len(listed), len(measures)))
+        for place, *values in aggregate(rows, ["i"], *measures).collect():
+            sums[place] = values
+        return sums.T
+
+    def correction(logs: np.ndarray) -> np.ndarray:
+        """Half the log of each version's surprising wins over its surprising losses."""
+        rated = sides.withColumn("s", F.from_json(F.lit(json.dumps(logs.tolist())), "array<double>"))
+        won, lost = totals(
+            rated, "sum(wins / (1 + exp(s[i] - s[j])))", "sum(losses / (1 + exp(s[j] - s[i])))"
+        )
+        for place, own in enumerate(logs):
+            odds = np.exp(own - np.delete(logs, place))
+            won[place] += prior_wins * (1 / (1 + odds)).sum()
+            lost[place] += prior_wins * (odds / (1 + odds)).sum()
+        return np.log(won / lost) / 2
+
+    strength = np.exp(_settle(correction, len(listed)))
+    wins, losses = totals(sides, "sum(wins)", "sum(losses)").astype(np.int64)
+    ranking = listed.assign(wins=wins, losses=losses, strength=strength / strength.sum())
     schema = "prompt_version int, wins bigint, losses bigint, strength double"
-    return versions.sparkSession.createDataFrame(ranking, schema)
-
-
-def _bradley_terry(wins: np.ndarray) -> np.ndarray:
-    """Maximise the likelihood by Newton steps on the log strengths, the first one held at zero."""
-    games = wins + wins.T
-    log_strength = np.zeros(len(wins))
-    for _ in range(_MOST_NEWTON_STEPS if len(wins) > 1 else 0):
-        chance = 1 / (1 + np.exp(log_strength[None, :] - log_strength[:, None]))
-        surplus = (wins * chance.T - wins.T * chance).sum(axis=1)
-        variance = games * chance * chance.T
-        curvature = np.diag(variance.sum(axis=1)) - variance
-        step = np.linalg.solve(curvature[1:, 1:], surplus[1:])
-        longest = np.abs(step).max()
-        log_strength[1:] += step / max(1.0, longest)
-        if longest < 1e-12:
-            break
-    strength = np.exp(log_strength)
-    return strength / strength.sum()
+    return spark.createDataFrame(ranking, schema)
+
+
+def _settle(correction: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    """The vector of mean zero that needs no `correction`, in few steps by Anderson acceleration."""
+    point = np.zeros(size)
+    if size < 2:
+        return point
+    history = deque(maxlen=min(size, _REMEMBERED_STEPS))
+    for _ in range(_MOST_SOLVER_STEPS):
+        step = correction(point)
+        step -= step.mean()
+        if np.abs(step).max() < _TOLERANCE:
+            return point
+        history.append((point + step, step))
+        moves, changes = np.diff(history, axis=0).transpose(1, 2, 0)
+        jump = moves @ np.linalg.lstsq(changes, step, rcond=1e-10)[0]
+        point = point + step - jump / max(1.0, np.abs(jump).max())
+    raise ArithmeticError(f"the strengths did not settle in {_MOST_SOLVER_STEPS} steps")

@@ -15,8 +15,6 @@ from insightmill.vocabulary import JUDGE_NAMES
 
 logger = logging.getLogger(__name__)
 
-_MOST_LOGGED_WARNINGS = 100
-
 
 def verdict_columns(
     spark: SparkSession, source: Source, *, judges: Sequence[str] = JUDGE_NAMES
@@ -35,15 +33,12 @@ def export_pass_rates(
     """Compute each judge's pass rate for every exported run.
 
     Replaces `export_pass_rates`. A judge without a column reads as a rate of 0, so every such case
-    also goes into `missing_judge_columns`, with the run's columns, and up to 100 are logged.
+    also goes into `missing_judge_columns`, with the run's columns, and is logged.
     """
     output = output or Warehouse.scratch(spark)
     exports = read_table(spark, source, "result_exports")
     rates = output.table("export_pass_rates").replace(exported_pass_rates(exports, judges))
-    warnings = output.table("missing_judge_columns")
-    first = warnings.replace(missing_judge_columns(exports, rates)).take(_MOST_LOGGED_WARNINGS + 1)
-    for run_name, judge, columns in first[:_MOST_LOGGED_WARNINGS]:
+    warnings = output.table("missing_judge_columns").replace(missing_judge_columns(exports, rates))
+    for run_name, judge, columns in warnings.toLocalIterator():
         logger.warning("run %s has no column for judge %s; it has %s", run_name, judge, columns)
-    if len(first) > _MOST_LOGGED_WARNINGS:
-        logger.warning("more judges lack a column; all are listed in %s", warnings.path)
     return rates

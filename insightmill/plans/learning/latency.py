@@ -10,8 +10,8 @@ from insightmill.sources import Source, Warehouse, materialize
 
 # Short names for the regression's variables.
 _VARIABLES = {"x": "input_tokens", "z": "output_tokens", "y": "latency_ms"}
-_FEWEST_CALLS_FOR_OWN_LINE = 10
-_CLIP_QUANTILE = 0.995
+# Each model's calls are mixed with this many that behave like the calls of all models together.
+_POOLED_CALLS = 5
 
 
 def latency_regression(
@@ -36,22 +36,33 @@ def fit_latency(calls: DataFrame) -> DataFrame:
     """A least-squares line per model_name, and a pooled one with a null name.
 
     The lines are solved from covariances, which one aggregation gives for all models at once. The
-    top half percent of each variable is clipped, so that a few freak calls cannot tilt them, and a
-    slight ridge keeps them defined when a token count never varies.
+    fewer calls a model has, the closer its line lies to the pooled one, and a slight ridge keeps
+    the lines defined when a token count never varies.
     """
-    caps = (F.percentile_approx(name, _CLIP_QUANTILE).alias(name) for name in _VARIABLES.values())
-    clipped = calls.withColumn("cap", calls.agg(F.struct(*caps)).scalar()).selectExpr(
-        "model_name",
-        *(f"double(least({name}, cap.{name})) AS {short}" for short, name in _VARIABLES.items()),
+    values = calls.selectExpr(
+        "model_name", *(f"double({name}) AS {short}" for short, name in _VARIABLES.items())
     )
+    pairs = ("xx", "zz", "xz", "xy", "zy")
     measures = [
         "count(*) AS calls",
         *(f"avg({short}) AS {short}" for short in _VARIABLES),
-        *(f"covar_pop({a}, {b}) AS {a}{b}" for a, b in ("xz", "xy", "zy")),
-        *(f"1.000001 * var_pop({a}) + 0.000001 AS {a}{a}" for a in "xz"),
+        *(f"covar_pop({a}, {b}) AS {a}{b}" for a, b in pairs),
     ]
-    moments = clipped.rollup("model_name").agg(*map(F.expr, measures))
-    return moments.where(f"model_name IS NULL OR calls >= {_FEWEST_CALLS_FOR_OWN_LINE}").selectExpr(
+    moments = materialize(values.rollup("model_name").agg(*map(F.expr, measures)), "moments")
+    pooled = moments.where("model_name IS NULL").select(F.struct("*")).scalar()
+    weight = _POOLED_CALLS / (F.col("calls") + _POOLED_CALLS)
+    mixed = moments.withColumns({"pool": pooled, "w": weight}).selectExpr(
+        "model_name",
+        "calls",
+        *(f"(1 - w) * {a} + w * pool.{a} AS {a}" for a in _VARIABLES),
+        *(
+            f"(1 - w) * {a}{b} + w * pool.{a}{b}"
+            f" + w * (1 - w) * ({a} - pool.{a}) * ({b} - pool.{b}) AS {a}{b}"
+            for a, b in pairs
+        ),
+    )
+    ridge = {name: 1.000001 * F.col(name) + 0.000001 for name in ("xx", "zz")}
+    return mixed.withColumns(ridge).selectExpr(
         "model_name",
         "calls",
         "(xy * zz - zy * xz) / (xx * zz - xz * xz) AS ms_per_input_token",

@@ -141,6 +141,15 @@ def test_strengths_converge_when_one_version_always_wins(spark):
     assert ranking[0].strength / ranking[1].strength == pytest.approx(2e12 + 1, rel=1e-9)
 
 
+def test_any_number_of_versions_is_ranked_and_an_unsettled_result_is_refused(spark, monkeypatch):
+    meetings = spark.sql("SELECT 1 AS winner, 2 AS loser, 500L AS wins")
+    ranking = rank_strengths(spark.range(1200), meetings).orderBy("strength").collect()
+    assert (len(ranking), ranking[0].prompt_version, ranking[-1].prompt_version) == (1200, 2, 1)
+    monkeypatch.setattr("insightmill.operators.statistics._MOST_SOLVER_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        rank_strengths(spark.range(3), meetings)
+
+
 def test_consensus_equals_item_by_item_iteration(spark, folder, output):
     items = defaultdict(dict)
     votes = "SELECT * FROM verdicts WHERE verdict IN ('pass', 'fail') ORDER BY verdict_id"
