@@ -19,6 +19,7 @@ from insightmill.llm.page_tree import HEADINGS, Node, parse_page
 # heart's density and of its density sum.
 _PEER_SHARE = 0.35
 _WRAPPED_SHARE = 0.8
+_HEADED_WEIGHT = 4
 _BOXES = frozenset({"div", "section", "ul", "ol"})
 _PROSE = HEADINGS | {"p", "blockquote", "pre"}
 
@@ -44,9 +45,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def _extract(html: str) -> str:
     nodes = parse_page(html)
-    _settle_furniture(nodes)
+    declared = _settle_furniture(nodes)
     _measure(nodes)
-    heart = _heart(nodes)
+    heart = _heart(declared if declared.density_sum else nodes[0])
     path = [heart, *_ancestors(heart)]
     threshold = min(node.density for node in path)
     chosen, protected = _parts_of_article(path, threshold), set(path)
@@ -57,10 +58,11 @@ def _extract(html: str) -> str:
     return "\n".join(node.text for node in nodes if node.text and node in chosen)
 
 
-def _settle_furniture(nodes: list[Node]) -> None:
-    """Clear the mark of mere wrappers, and pass the other marks down.
+def _settle_furniture(nodes: list[Node]) -> Node:
+    """Clear the mark of mere wrappers, pass the other marks down, and return the declared content.
 
-    A wrapper holds `<main>`, or an article with a headline, or a headline and nearly all the prose.
+    That is the longest article with a headline, or else `<main>`, or else the body. A wrapper holds
+    the declared content, or a headline and nearly all the prose.
     """
     prose, headed = Counter(), set()
     for node in reversed(nodes[1:]):
@@ -68,14 +70,15 @@ def _settle_furniture(nodes: list[Node]) -> None:
         if node.tag == "h1" or node in headed:
             headed.add(node.parent)
     articles = (node for node in nodes if node.is_article and node in headed)
-    main = next((node for node in nodes if node.tag == "main"), None)
-    for content in filter(None, (main, max(articles, key=prose.__getitem__, default=None))):
-        for wrapper in (content, *_ancestors(content)):
-            wrapper.furniture = False
+    main = next((node for node in nodes if node.tag == "main"), nodes[0])
+    declared = max(articles, key=prose.__getitem__, default=main)
+    for wrapper in (declared, *_ancestors(declared)):
+        wrapper.furniture = False
     for node in nodes[1:]:
         wraps_all = node in headed and prose[node] > _WRAPPED_SHARE * prose[nodes[0]]
         is_own = node.furniture and (node.tag == "header" or not wraps_all)
         node.furniture = is_own or node.parent.furniture
+    return declared
 
 
 def _measure(nodes: list[Node]) -> None:
@@ -106,9 +109,17 @@ def _composite_density(node: Node, page_link_share: float) -> float:
     return chars / tags * math.log(unlinkedness, math.log(max(noise, 1) + math.e))
 
 
-def _heart(nodes: list[Node]) -> Node:
-    """The element with the greatest density sum; for a lone paragraph, the element around it."""
-    heart = max((node for node in nodes if node.tag), key=lambda node: node.density_sum)
+def _heart(scope: Node) -> Node:
+    """The element with the greatest density sum; for a lone paragraph, the element around it.
+
+    Paragraphs right under a headline weigh more, or long unmarked comments would outdo them.
+    """
+
+    def weighted_sum(node: Node) -> float:
+        tags = Counter(child.tag for child in node.children)
+        return node.density_sum * (_HEADED_WEIGHT if tags["h1"] and tags["p"] > 1 else 1)
+
+    heart = max((node for node in _content_under(scope) if node.tag), key=weighted_sum)
     return heart.parent if heart.tag in _PROSE else heart
 
 
@@ -142,6 +153,8 @@ def _parts_of_article(path: list[Node], threshold: float) -> set[Node]:
 def _resembles(other: Node, on_path: Node, heart: Node) -> bool:
     if other.classes or on_path.classes:
         return (other.tag, other.classes) == (on_path.tag, on_path.classes)
+    if {child.tag for child in other.children}.isdisjoint(c.tag for c in on_path.children):
+        return False
     shares = (other.density / (heart.density or 1), other.density_sum / (heart.density_sum or 1))
     return min(shares) >= _PEER_SHARE
 

@@ -23,6 +23,8 @@ LAYOUTS = {
     "meaningless classes": f"""<div class=a1>{LINKS}</div><div class=b2><h1>{{0}}</h1>{BODY}</div>
         <div class=c3>{CHAT}</div><div class=d4><p>{prose(4, 40)}</p></div>""",
     "longer comments": f"<div class=post><h1>{{0}}</h1>{BODY}</div><div id=comments>{ESSAYS}</div>",
+    "unmarked comments beside an article": f"<article><h1>{{0}}</h1>{BODY}</article><div>{ESSAYS}</div>",
+    "many unmarked comments": f"{LINKS}<div><h1>{{0}}</h1>{BODY}</div><div>{CHAT * 8}</div>",
     "furniture inside": f"""<article><h1>{{0}}</h1><p>{{1}}</p><div class=adSlot>Buy now</div>
         <script>var a = "<p>x</p>"</script><p>{{2}}</p>{LINKS}<form><p>Sign up<input></form>
         <p hidden>Secret<p>{{3}}<!-- note --></p><section class=comments>{CHAT}</section></article>""",
