@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from insightmill import jobs
-from insightmill.models import Model, hosted_model
+from insightmill.models import Model, dry_run, hosted_model
 from insightmill.registry import UnresolvedPromptError
 from insightmill.session import build_session
 from insightmill.sources import Inputs, SchemaError, Warehouse
@@ -56,7 +56,8 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
     """The job's keyword arguments other than `output`, checked before Spark is started."""
-    parameters = inspect.signature(getattr(jobs, options.job)).parameters
+    job = getattr(jobs, options.job)
+    parameters, stand_ins = inspect.signature(job).parameters, getattr(job, "stand_ins", {})
     accepted = [name for name, p in parameters.items() if p.kind is p.KEYWORD_ONLY]
     arguments = {}
     for name, text in options.set:
@@ -64,10 +65,13 @@ def job_arguments(options: argparse.Namespace) -> dict[str, Any]:
         arguments[name] = text if is_text else _json_value(name, text)
     if options.every:
         arguments["pace"] = Pace(every=options.every)
-    if "model" in accepted and not options.dry_run:
-        arguments["model"] = _hosted(options, options.model, "json_object")
-    if "judge_model" in accepted and not options.dry_run:
-        arguments["judge_model"] = _hosted(options, options.judge_model or options.model, None)
+    if options.dry_run:
+        arguments |= stand_ins | ({"judge_model": dry_run.JUDGE} if options.judge_model else {})
+    else:
+        if "model" in stand_ins:
+            arguments["model"] = _hosted(options, options.model, "json_object")
+        if "judge_model" in stand_ins or options.judge_model:
+            arguments["judge_model"] = _hosted(options, options.judge_model or options.model, None)
     if options.schema and not options.output:
         raise UsageError("--schema needs --output")
     for name in [*arguments, *(["output"] if options.output else [])]:
@@ -104,10 +108,12 @@ def build_parser() -> argparse.ArgumentParser:
     where.add_argument("--endpoint", help="URL of a chat-completions endpoint")
     where.add_argument("--dry-run", action="store_true", help="use the offline stand-in models")
     model.add_argument("--model", help="name of the model at the endpoint")
-    model.add_argument("--judge-model", help="name of the judging model, if it is another one")
+    model.add_argument("--judge-model", help="a model that judges, in place of any rule judges")
     model.add_argument("--token-variable", help="executor environment variable with the token")
     model.add_argument("--temperature", type=float, default=0.0)
     model.add_argument("--max-in-flight", type=int, help="most calls at once over the whole job")
+    model.add_argument("--rows-per-wave", type=int, help="most calls that a stop can waste")
+    model.add_argument("--give-up-after", type=int, help="fail after so many failed calls in a row")
     model.add_argument("--max-attempts", type=int, default=3)
     model.add_argument("--retry-wait", type=float, default=1.0, help="seconds before a first retry")
 
@@ -129,6 +135,8 @@ def _hosted(options: argparse.Namespace, name: str | None, response_format: str
         max_in_flight=options.max_in_flight,
         max_attempts=options.max_attempts,
         retry_wait=options.retry_wait,
+        give_up_after=options.give_up_after,
+        rows_per_wave=options.rows_per_wave,
     )
 
 

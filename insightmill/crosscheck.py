@@ -32,7 +32,7 @@ def with_shared_relations(statement: str) -> str:
 
 
 def _statement_file(job: Callable) -> Path:
-    return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    return Path(inspect.getfile(inspect.unwrap(job))).with_name(f"{job.__name__}.sql")
 
 
 def _relations_used(statement: str) -> dict[str, str]:

@@ -1,4 +1,6 @@
-"""Every job under one name space, in the order of a prompt's life."""
+"""Every job under one name space, for the command line and for callers."""
+
+import inspect
 
 from insightmill.plans.evaluation.accuracy import (
     production_accuracy,
@@ -30,6 +32,7 @@ from insightmill.plans.evaluation.judging import (
     topics_relevance,
     topics_relevance_by_model,
 )
+from insightmill.plans.evaluation.logged import evaluate_logged_traces
 from insightmill.plans.evaluation.runs import (
     evaluate_prompt_versions,
     evaluation_traces,
@@ -62,6 +65,7 @@ from insightmill.plans.learning.latency import latency_regression
 from insightmill.plans.learning.themes import cluster_improvement_hints
 from insightmill.plans.loops.end_to_end import review_loop_end_to_end
 from insightmill.plans.loops.improvement import prompt_improvement_loop
+from insightmill.plans.loops.lifecycle import insights_table_lifecycle
 from insightmill.plans.loops.release import model_judged_comparison, release_gate
 from insightmill.plans.monitoring.dashboard import (
     daily_metrics,
@@ -115,92 +119,4 @@ from insightmill.streaming.replies import (
 )
 from insightmill.streaming.verdicts import stream_pass_rates
 
-__all__ = [
-    "review_preview",
-    "extract_insights_traced",
-    "extract_with_alias",
-    "complete_prompts",
-    "sql_model_query",
-    "prompt_versions",
-    "resolve_prompt_aliases",
-    "register_few_shot_version",
-    "render_prompts",
-    "nearest_few_shot_examples",
-    "nearest_few_shot_prompts",
-    "golden_eval_records",
-    "golden_set_audit",
-    "golden_candidate_sample",
-    "hard_examples",
-    "evaluate_prompt_versions",
-    "evaluation_traces",
-    "prompt_version_sweep",
-    "sentiment_correctness",
-    "schema_compliance",
-    "topics_relevance",
-    "model_judge",
-    "topics_relevance_by_model",
-    "judge_rule_agreement",
-    "judge_consensus",
-    "verdict_columns",
-    "export_pass_rates",
-    "run_pass_rates",
-    "compare_pass_rates",
-    "pair_runs",
-    "promote_prompt",
-    "paired_significance",
-    "bootstrap_pass_rate_gain",
-    "prompt_strength_ranking",
-    "sentiment_confusion",
-    "topic_precision_recall",
-    "production_accuracy",
-    "shadow_compare_aliases",
-    "sampled_sentiment_estimate",
-    "batch_token_forecast",
-    "batch_insights",
-    "incremental_insights",
-    "cached_insights",
-    "redeploy_backfill",
-    "retry_failed_insights",
-    "insight_backlog",
-    "parse_insights",
-    "parse_json_strict",
-    "export_insights_json",
-    "reply_defect_report",
-    "sentiment_distribution",
-    "topic_distribution",
-    "daily_metrics",
-    "merge_late_metrics",
-    "topic_sentiment_rollup",
-    "franchise_sentiment_shares",
-    "franchise_negative_alerts",
-    "top_improvement_hints",
-    "approx_frequent_hints",
-    "detect_degradation",
-    "version_flip_matrix",
-    "weekly_topic_drift",
-    "production_period_quality",
-    "trace_summary",
-    "span_tree_paths",
-    "stale_prompt_calls",
-    "daily_token_usage",
-    "peak_call_concurrency",
-    "peak_token_rate",
-    "approx_latency_percentiles",
-    "approx_distinct_prompts",
-    "sentiment_classifier",
-    "topic_classifier",
-    "cluster_improvement_hints",
-    "latency_regression",
-    "release_gate",
-    "model_judged_comparison",
-    "review_loop_end_to_end",
-    "prompt_improvement_loop",
-    "stream_insights",
-    "stream_insight_delay",
-    "stream_daily_sentiment",
-    "stream_latest_insights",
-    "stream_reply_validation",
-    "stream_call_health",
-    "stream_rate_limit_bursts",
-    "stream_pass_rates",
-]
+__all__ = [name for name, value in list(globals().items()) if inspect.isfunction(value)]

@@ -1,6 +1,14 @@
 """How a language model is described, reached and called."""
 
-from insightmill.models.chat import ChatClient, ChatReply, ChatRequest, Model, ModelError
+from insightmill.models.chat import ChatClient, ChatReply, ChatRequest, Journal, Model, ModelError
 from insightmill.models.endpoint import hosted_model
 
-__all__ = ["ChatClient", "ChatReply", "ChatRequest", "Model", "ModelError", "hosted_model"]
+__all__ = [
+    "ChatClient",
+    "ChatReply",
+    "ChatRequest",
+    "Journal",
+    "Model",
+    "ModelError",
+    "hosted_model",
+]

@@ -3,7 +3,7 @@
 import time
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from itertools import repeat
+from itertools import repeat, zip_longest
 from typing import NamedTuple
 
 from insightmill.models.chat import TOO_LONG, ChatRequest, Model, OutageError
@@ -11,6 +11,9 @@ from insightmill.models.chat import TOO_LONG, ChatRequest, Model, OutageError
 # Prompts that each thread sends before the failures among them are retried.
 _PROMPTS_PER_PASS = 256
 
+# A prompt, and the answers that it allows.
+Question = tuple[str | None, Sequence[str] | None]
+
 
 class Attempt(NamedTuple):
     """The measurements of one request; `started_at` is in microseconds since the epoch."""
@@ -39,25 +42,28 @@ class Caller:
         self._client = model.connect()
         self._failed_in_a_row = 0
 
-    def call_all(self, prompts: Sequence[str | None]) -> list[Call]:
-        """Answer every prompt that is not None."""
+    def call_all(
+        self, prompts: Sequence[str | None], allowed: Sequence[Sequence[str] | None] = ()
+    ) -> list[Call]:
+        """Answer every prompt that is not None; `allowed` may restrict the answers to each."""
+        questions = list(zip_longest(prompts, allowed))
         calls, size = [], _PROMPTS_PER_PASS * self._threads
-        for start in range(0, len(prompts), size):
-            calls += self._call_with_retries(prompts[start : start + size])
+        for start in range(0, len(questions), size):
+            calls += self._call_with_retries(questions[start : start + size])
             if self._model.give_up_after:
                 self._watch_for_outage(calls[start:])
         return calls
 
-    def _call_with_retries(self, prompts: Sequence[str | None]) -> list[Call]:
+    def _call_with_retries(self, questions: Sequence[Question]) -> list[Call]:
         """Retry failures together, after one shared wait that gives the endpoint a real pause."""
-        calls = [Call(None, ())] * len(prompts)
-        pending = [index for index, prompt in enumerate(prompts) if prompt is not None]
+        calls = [Call(None, ())] * len(questions)
+        pending = [index for index, (prompt, _) in enumerate(questions) if prompt is not None]
         for attempt_no in range(1, self._model.max_attempts + 1):
             if not pending:
                 break
             if attempt_no > 1:
                 time.sleep(self._model.retry_wait * 2 ** (attempt_no - 2))
-            results = self._send_all([prompts[index] for index in pending], attempt_no)
+            results = self._send_all([questions[index] for index in pending], attempt_no)
             for index, (reply, attempt) in zip(pending, results):
                 calls[index] = Call(reply, (*calls[index].attempts, attempt))
             pending = [index for index in pending if calls[index].reply is None]
@@ -76,19 +82,19 @@ class Caller:
                     )
 
     def _send_all(
-        self, prompts: list[str], attempt_no: int
+        self, questions: list[Question], attempt_no: int
     ) -> Iterable[tuple[str | None, Attempt]]:
         if self._threads == 1:
-            return map(self._send, prompts, repeat(attempt_no))
+            return map(self._send, questions, repeat(attempt_no))
         with ThreadPoolExecutor(self._threads) as pool:
-            return list(pool.map(self._send, prompts, repeat(attempt_no)))
+            return list(pool.map(self._send, questions, repeat(attempt_no)))
 
-    def _send(self, prompt: str, attempt_no: int) -> tuple[str | None, Attempt]:
+    def _send(self, question: Question, attempt_no: int) -> tuple[str | None, Attempt]:
         """Make one attempt. Whatever goes wrong is recorded, so one row cannot stop the job."""
-        model = self._model
+        model, (prompt, allowed) = self._model, question
         messages = [{"role": "user", "content": prompt}]
         request = ChatRequest(
-            model.name, messages, model.temperature, model.response_format, attempt_no
+            model.name, messages, model.temperature, model.response_format, attempt_no, allowed
         )
         started_at, clock = time.time_ns() // 1000, time.perf_counter()
         try:

@@ -9,13 +9,17 @@ TOO_LONG = "too_long"
 
 
 class ChatRequest(NamedTuple):
-    """One attempt to get a chat completion; `attempt` counts from 1."""
+    """One attempt to get a chat completion; `attempt` counts from 1.
+
+    `allowed` lists the only answers that are wanted, or is None if any text will do.
+    """
 
     model: str
     messages: Sequence[dict[str, str]]
     temperature: float
     response_format: str | None
     attempt: int
+    allowed: Sequence[str] | None = None
 
     @property
     def prompt(self) -> str:
@@ -45,6 +49,13 @@ class OutageError(RuntimeError):
 ChatClient = Callable[[ChatRequest], ChatReply]
 
 
+class Journal(NamedTuple):
+    """Where a run stores its answered waves, and the waves that it stored before it was stopped."""
+
+    folder: str
+    earlier_waves: tuple[str, ...] = ()
+
+
 @dataclass(frozen=True)
 class Model:
     """A model together with the settings it is called under.
@@ -61,6 +72,9 @@ class Model:
         retry_wait: Seconds before the first retry; it doubles for each later one.
         give_up_after: Fail the job once a task has had this many prompts in a row fail, so that an
             outage is not stored as a table of null replies. None never gives up.
+        rows_per_wave: Prompts to answer before their replies are stored, which is the most that a
+            stop can waste. None suits it to `max_in_flight`.
+        journal: Set by a job, so that the job can be resumed.
     """
 
     name: str
@@ -71,9 +85,11 @@ class Model:
     max_attempts: int = 1
     retry_wait: float = 1.0
     give_up_after: int | None = None
+    rows_per_wave: int | None = None
+    journal: Journal | None = None
 
     def __post_init__(self) -> None:
-        for setting in ("max_in_flight", "max_attempts", "give_up_after"):
+        for setting in ("max_in_flight", "max_attempts", "give_up_after", "rows_per_wave"):
             if getattr(self, setting) is not None and getattr(self, setting) < 1:
                 raise ValueError(f"{setting} must be at least 1")
         if self.retry_wait < 0:

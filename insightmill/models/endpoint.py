@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections.abc import Sequence
 from functools import partial
 from typing import Any
 from urllib import request as http
@@ -11,7 +12,7 @@ from insightmill.models.chat import TOO_LONG, ChatReply, ChatRequest, Model, Mod
 
 # Error codes for the HTTP statuses that have a meaning of their own in traces.
 _STATUS_CODES = {408: "timeout", 413: TOO_LONG, 429: "rate_limited", 504: "timeout"}
-_NETWORK_DEFAULTS = {"max_attempts": 3, "give_up_after": 50}
+_NETWORK_DEFAULTS = {"max_attempts": 3}
 
 
 def hosted_model(
@@ -40,11 +41,15 @@ class EndpointClient:
             "messages": request.messages,
             "temperature": request.temperature,
         }
-        if request.response_format:
+        if request.allowed:
+            body["response_format"] = _one_of(request.allowed)
+        elif request.response_format:
             body["response_format"] = {"type": request.response_format}
         answer = self._post(body)
         usage = answer.get("usage") or {}
         choices = [choice["message"]["content"] for choice in answer["choices"]]
+        if request.allowed:
+            choices = list(map(_unwrapped, choices))
         return ChatReply(choices, usage.get("prompt_tokens"), usage.get("completion_tokens"))
 
     def _post(self, body: dict) -> dict:
@@ -61,3 +66,23 @@ class EndpointClient:
         except (URLError, TimeoutError) as error:
             timed_out = isinstance(getattr(error, "reason", error), TimeoutError)
             raise ModelError("timeout" if timed_out else "unreachable", str(error)) from error
+
+
+def _one_of(allowed: Sequence[str]) -> dict:
+    """The response format that admits only `allowed`. The protocol wants an object around them."""
+    schema = {
+        "type": "object",
+        "properties": {"answer": {"type": "string", "enum": list(allowed)}},
+        "required": ["answer"],
+        "additionalProperties": False,
+    }
+    described = {"name": "answer", "strict": True, "schema": schema}
+    return {"type": "json_schema", "json_schema": described}
+
+
+def _unwrapped(content: str) -> str:
+    """The answer inside that object, or all of the text if the endpoint ignored the format."""
+    try:
+        return str(json.loads(content)["answer"])
+    except (ValueError, KeyError, TypeError):
+        return content

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from insightmill.functions.times import HOUR, SECOND, epoch_micros, from_epoch_micros
-from insightmill.operators.joins import join_null_safe
+from insightmill.operators.joins import lookup
 from insightmill.operators.ordered import running
 from insightmill.operators.relational import aggregate
 
@@ -72,8 +72,10 @@ def bursts(calls: DataFrame, gap: int) -> DataFrame:
     numbered = slots.withColumn("opens", pause > gap).select(
         "model_name", "slot", F.count_if("opens").over(timeline).alias("burst_no")
     )
+    # As a struct, the key also matches where the model is null.
+    place = F.struct("model_name", "slot").alias("place")
     return aggregate(
-        join_null_safe(visits, numbered, ["model_name", "slot"]),
+        lookup(visits.select("*", place), numbered.select(place, "burst_no"), ["place"], ["trace_id"]),
         ["model_name", "burst_no"],
         "min(first_at) AS first_at",
         "max(last_at) AS last_at",

@@ -1,25 +1,14 @@
 """One verdict from several judging models, each weighted by how often it agrees with the rest."""
 
-import math
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from insightmill.operators.joins import is_small
-from insightmill.operators.relational import (
-    aggregate,
-    collect_bounded,
-    count_by,
-    latest_per_key,
-    literal_map,
-)
+from insightmill.operators.joins import lookup
+from insightmill.operators.relational import aggregate, latest_per_key
 from insightmill.operators.verdicts import with_passed
 from insightmill.sources.scratch import materialize
 from insightmill.vocabulary import FAIL, PASS
 
-_MOST_MODELS = 10_000
-
 
 def ballots(verdicts: DataFrame) -> DataFrame:
     """Per output and judge, the `ballot` of each judging model's last clear vote."""
@@ -30,38 +19,29 @@ def ballots(verdicts: DataFrame) -> DataFrame:
 
 
 def estimate_accuracies(
-    items: DataFrame, iterations: int = 10, initial_accuracy: float = 0.8
-) -> dict[str, float]:
-    """Each model's chance of being right, by expectation-maximisation over the items' ballots.
+    patterns: DataFrame, iterations: int = 10, initial_accuracy: float = 0.8
+) -> DataFrame:
+    """Each `model_name`'s `accuracy`, its chance of being right, by expectation-maximisation.
 
-    Items with the same ballot behave alike, so the iterations run on the counts of distinct ballots
-    and the items are read once. A model that never votes beside another keeps `initial_accuracy`.
+    Items with the same ballot behave alike, so the iterations run on `patterns`, the `cnt` of each
+    distinct `ballot`. A model that never votes beside another keeps `initial_accuracy`.
     """
-    patterns = materialize(count_by(items, "ballot"), "ballots")
-    names = patterns.selectExpr("explode(ballot.model_name)").distinct()
-    models = collect_bounded(names, _MOST_MODELS, "judging models")
-    accuracies = {name: initial_accuracy for (name,) in models}
-    contested = patterns.where("size(ballot) > 1")
-    if is_small(contested):
-        # A few models cast few distinct ballots, and then no iteration needs a shuffle.
-        contested = contested.coalesce(1)
+    models = patterns.selectExpr("explode(ballot.model_name) AS model_name").distinct()
+    accuracies = models.withColumn("accuracy", F.lit(initial_accuracy))
+    agreement = "(1 + sum(contested * if(passed, p_pass, 1 - p_pass))) / (2 + sum(contested))"
     for _ in range(iterations):
-        believed = contested.withColumn("p_pass", chance_of_pass(accuracies))
-        updates = aggregate(
-            believed.selectExpr("inline(ballot)", "p_pass", "cnt"),
-            ["model_name"],
-            "(1 + sum(cnt * if(passed, p_pass, 1 - p_pass))) / (2 + sum(cnt)) AS accuracy",
+        votes = with_chance_of_pass(patterns, accuracies).selectExpr(
+            "inline(ballot)", "p_pass", "if(size(ballot) > 1, cnt, NULL) AS contested"
         )
-        accuracies.update(map(tuple, updates.collect()))
+        measure = f"coalesce({agreement}, {initial_accuracy}D) AS accuracy"
+        accuracies = materialize(aggregate(votes, ["model_name"], measure), "accuracies")
     return accuracies
 
 
-def chance_of_pass(accuracies: Mapping[str, float]) -> Column:
-    """The probability that the item with this `ballot` deserves to pass, summed in log-odds."""
-    log_odds = {name: math.log(right / (1 - right)) for name, right in accuracies.items()}
-    weights = literal_map(log_odds)
-
-    def add_vote(total: Column, vote: Column) -> Column:
-        return total + weights[vote["model_name"]] * F.when(vote["passed"], 1).otherwise(-1)
-
-    return 1 / (1 + F.exp(-F.aggregate("ballot", F.lit(0.0), add_vote)))
+def with_chance_of_pass(patterns: DataFrame, accuracies: DataFrame) -> DataFrame:
+    """Add `p_pass`, the chance that an item with this `ballot` deserves to pass, from log-odds."""
+    votes = lookup(
+        patterns.selectExpr("*", "inline(ballot)"), accuracies, ["model_name"], ["ballot"], "inner"
+    )
+    log_odds = "sum(if(passed, 1, -1) * ln(accuracy / (1 - accuracy)))"
+    return aggregate(votes, ["ballot", "cnt"], f"1 / (1 + exp(-{log_odds})) AS p_pass")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from insightmill.models import Model
 from insightmill.operators.extraction import ask_each
 from insightmill.operators.joins import join_dimension
-from insightmill.operators.judges import STANDARD_JUDGES, Judge, apply_judges
+from insightmill.operators.judges import STANDARD_JUDGES, Judge, ModelPanel, apply_judges
 from insightmill.operators.prompts import Prompt
 from insightmill.sources.schemas import conform
 from insightmill.sources.scratch import materialize
@@ -71,7 +71,8 @@ def evaluate(
         store: Writes the predictions and returns them as stored, so that all judges see the same
             reply and none causes a second call.
     """
-    if not judges or len({judge.name for judge in judges}) < len(judges):
+    names = [judge.name for judge in judges if not isinstance(judge, ModelPanel)]
+    if not judges or len(set(names)) < len(names):
         raise ValueError("give at least one judge, each with a name of its own")
     predictions = store(predictor(records))
     return Evaluation(predictions, apply_judges(predictions, judges, key))

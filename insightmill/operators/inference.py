@@ -1,22 +1,23 @@
 """Calling a model for every row, from DataFrames and from SQL.
 
 Only the prompt travels to Python and only the reply and its measurements come back, both in Arrow
-batches; all other columns wait in the JVM. Spark runs a plan again for every action on it, so
-filter and limit first, and write or `materialize` the result before using it.
+batches; all other columns wait in the JVM. Replies are stored as they come, so filter and limit
+the rows first.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from insightmill.models.caller import Caller
 from insightmill.models.chat import Model
-from insightmill.session import shuffle_partitions, task_slots
-from insightmill.sources.scratch import materialize
+from insightmill.operators.waves import answer_in_waves, unlimited_tasks
+from insightmill.session import task_slots
 
 SQL_FUNCTION = "query_model"
 
@@ -31,28 +32,57 @@ _ATTEMPT = pa.struct(
     }
 )
 _CALL = pa.struct({"reply": pa.string(), "attempts": pa.list_(_ATTEMPT)})
-_WAVE_ROWS_PER_TASK = 250_000
 
 
-def complete(rows: DataFrame, prompt: Column, model: Model) -> DataFrame:
-    """Send `prompt` for every row and add `prompt`, `reply` and `attempts`.
+def complete(
+    rows: DataFrame, prompt: Column, model: Model, allowed: Column | None = None
+) -> DataFrame:
+    """Send `prompt` for every row, now and in stored waves, and add `prompt`, `reply`, `attempts`.
 
     `attempts` lists the start, latency, token counts and error of each request. A null prompt is
-    not sent. A call whose attempts all fail has a null reply and does not stop the job.
+    not sent. A call whose attempts all fail has a null reply and does not stop the job. `allowed`
+    is a list of the only replies that the model should give. The prompt is not stored, but filled
+    in again where it is read.
     """
     call = _call_function(model, split_concurrency(rows.sparkSession, model)[1])
-    prompted = spread_calls(rows, model).withColumn("prompt", prompt)
-    return prompted.withColumn("_call", call("prompt")).select(*prompted.columns, "_call.*")
+    request = [prompt, F.lit(None).cast("array<string>") if allowed is None else allowed]
 
+    def answer(wave: DataFrame) -> DataFrame:
+        return spread_calls(wave, model).withColumn("_call", call(*request))
 
-def register_models(spark: SparkSession, *models: Model, function: str = SQL_FUNCTION) -> None:
+    answered = answer_in_waves(rows, request, model, answer).withColumn("prompt", prompt)
+    return answered.select("*", "_call.*").drop("_call")
+
+
+def register_models(
+    spark: SparkSession,
+    *models: Model,
+    views: Mapping[str, DataFrame] | None = None,
+    function: str = SQL_FUNCTION,
+) -> None:
     """Let SQL call `query_model(model_name, prompt)` for the raw reply of one of `models`.
 
     The function is null for a null prompt or a failed call. It is declared nondeterministic, so a
-    statement that both tests and returns a reply pays for it once. A statement keeps to a model's
-    `max_in_flight` if its rows went through `spread_calls`.
+    statement that both tests and returns a reply pays for it once.
+
+    `views` become temporary views whose rows are dealt to as many tasks as every model's
+    `max_in_flight` admits. A statement that calls a limited model from more tasks than that fails
+    rather than exceed the limit.
     """
-    known = {model.name: (model, split_concurrency(spark, model)[1]) for model in models}
+    known = {model.name: (model, *split_concurrency(spark, model)) for model in models}
+    for view, rows in (views or {}).items():
+        rows.repartition(min(tasks for _, tasks, _ in known.values())).createOrReplaceTempView(view)
+
+    def connect(name: str) -> Caller:
+        if name not in known:
+            raise LookupError(f"unknown model {name!r}; registered: {sorted(known)}")
+        model, tasks, threads = known[name]
+        if model.max_in_flight and TaskContext.get().partitionId() >= tasks:
+            raise RuntimeError(
+                f"{name} may be called from {tasks} tasks: select from a view given to"
+                f" register_models, or from a subquery with the hint REPARTITION({tasks})"
+            )
+        return Caller(model, threads)
 
     @F.arrow_udf("string")
     def query_model(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -61,10 +91,8 @@ def register_models(spark: SparkSession, *models: Model, function: str = SQL_FUN
             names, prompts = _texts(name_batch), _texts(prompt_batch)
             replies = [None] * len(prompts)
             for name in set(names):
-                if name not in known:
-                    raise LookupError(f"unknown model {name!r}; registered: {sorted(known)}")
                 if name not in callers:
-                    callers[name] = Caller(*known[name])
+                    callers[name] = connect(name)
                 chosen = [index for index, wanted in enumerate(names) if wanted == name]
                 calls = callers[name].call_all([prompts[index] for index in chosen])
                 for index, call in zip(chosen, calls):
@@ -81,7 +109,7 @@ def split_concurrency(spark: SparkSession, model: Model) -> tuple[int, int]:
     even if the cluster grows during the job.
     """
     if model.max_in_flight is None:
-        return _unlimited_tasks(spark), 1
+        return unlimited_tasks(spark), 1
     threads = math.ceil(model.max_in_flight / task_slots(spark))
     return model.max_in_flight // threads, threads
 
@@ -91,35 +119,13 @@ def spread_calls(rows: DataFrame, model: Model) -> DataFrame:
     return rows.repartition(split_concurrency(rows.sparkSession, model)[0])
 
 
-def in_waves(rows: DataFrame, rows_per_wave: int | None = None) -> Iterator[DataFrame]:
-    """Split pending rows into parts that a job answers and stores one after another.
-
-    A stop or a lost executor then costs at most one wave of paid calls. By default a wave grows
-    with the cluster. Rows that fit in one wave are passed through untouched.
-    """
-    rows_per_wave = rows_per_wave or _WAVE_ROWS_PER_TASK * _unlimited_tasks(rows.sparkSession)
-    waves = math.ceil(rows.count() / rows_per_wave)
-    if waves <= 1:
-        yield rows
-        return
-    numbered = rows.withColumn("wave_no", F.pmod(F.xxhash64(*rows.columns), F.lit(waves)))
-    staged = materialize(numbered.hint("rebalance", "wave_no"), "waves", ["wave_no"])
-    for wave_no in range(waves):
-        yield staged.where(F.col("wave_no") == wave_no).drop("wave_no")
-
-
-def _unlimited_tasks(spark: SparkSession) -> int:
-    """Enough tasks for the cluster, also for one that only grows once there is work for it."""
-    return max(task_slots(spark), shuffle_partitions(spark))
-
-
-def _call_function(model: Model, threads: int) -> Callable[[str], Column]:
+def _call_function(model: Model, threads: int) -> Callable[[Column, Column], Column]:
     @F.arrow_udf(from_arrow_type(_CALL))
-    def call_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def call_model(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         caller = None
-        for prompts in batches:
+        for prompts, allowed in batches:
             caller = caller or Caller(model, threads)
-            yield pa.array(caller.call_all(_texts(prompts)), _CALL)
+            yield pa.array(caller.call_all(_texts(prompts), allowed.to_pylist()), _CALL)
 
     return call_model.asNondeterministic()
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DatetimeType, NumericType
 
 from insightmill.functions.times import week_start
+from insightmill.operators.relational import not_before
 from insightmill.session import shuffle_partitions
 
 _SALT = "_salt"
@@ -14,6 +15,7 @@ _MOST_INLINED_ROWS = 256
 _MOST_INLINED_ROW_BYTES = 32 * 1024
 _MOST_BROADCAST_ROWS = 200_000
 _MOST_BROADCAST_BYTES = 32 * 1024 * 1024
+_IDS_PER_BLOCK = 1024
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -81,14 +83,18 @@ def lookup(
     return salted.join(copies, [*key, _SALT], how).drop(_SALT)
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner or left join on `key` in which null matches null."""
-    renamed = {name: f"_right_{name}" for name in key}
-    matches = " AND ".join(f"{name} <=> {other}" for name, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(matches), how)
-    return joined.drop(*renamed.values())
+def near_ids(history: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Thin out a long history, without a shuffle, before it is joined to `wanted` on an integer id.
+
+    All rows with a wanted id stay, and others only if they share a block of ids with one. New ids
+    lie close together, so their blocks are few enough to broadcast even when the ids are not.
+    """
+    block = F.expr(f"{column} DIV {_IDS_PER_BLOCK}")
+    blocks = wanted.select(block.alias("_block")).distinct()
+    recent = not_before(history, column, wanted)
+    if not is_small(blocks):
+        return recent
+    return recent.join(F.broadcast(blocks), block == F.col("_block"), "left_semi")
 
 
 def join_in_force(
@@ -98,7 +104,8 @@ def join_in_force(
 
     A period runs from `valid_from` up to `valid_to`, which is null while it is open. Periods are
     cut into weeks, which turns the range join into an equi-join: an event meets only the periods
-    of its own week. Events after the last change all count as that change's week.
+    of its own week. Events after the last change all count as that change's week. If the pieces
+    are too many to broadcast, each week is salted as in `lookup`.
     """
     last_week = periods.agg(F.max(week_start("valid_from"))).scalar()
     renamed = {name: f"_period_{name}" for name in key}
@@ -114,12 +121,18 @@ def join_in_force(
         f"valid_from <= {at}",
         f"(valid_to IS NULL OR {at} < valid_to)",
     ]
-    condition = F.expr(" AND ".join(matches))
-    return (
-        events.withColumn("_week", F.least(week_start(at), last_week))
-        .join(F.broadcast(pieces) if is_small(pieces) else pieces, condition, "left")
-        .drop("_week", "_period_week", "_last_week", *renamed.values())
-    )
+    weekly = events.withColumn("_week", F.least(week_start(at), last_week))
+    if is_small(pieces):
+        pieces = F.broadcast(pieces)
+    else:
+        weekly = _salted(weekly, spread_by=())
+        meeting = [*renamed.values(), "_period_week"]
+        salts = weekly.select(*key, "_week", _SALT).distinct().toDF(*meeting, "_period_salt")
+        pieces = pieces.join(salts, meeting)
+        matches.append(f"{_SALT} = _period_salt")
+    joined = weekly.join(pieces, F.expr(" AND ".join(matches)), "left")
+    working = ("_week", "_period_week", "_last_week", _SALT, "_period_salt")
+    return joined.drop(*working, *renamed.values())
 
 
 def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:

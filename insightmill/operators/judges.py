@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insightmill.functions.insights import schema_defect
@@ -46,7 +46,15 @@ class ModelJudge:
     verdicts: tuple[str, ...] = (PASS, FAIL)
 
 
-Judge = RuleJudge | ModelJudge
+@dataclass(frozen=True)
+class ModelPanel:
+    """Any number of model judges: every row of a table of `judge` and `instructions`."""
+
+    judges: DataFrame
+    model: Model
+
+
+Judge = RuleJudge | ModelJudge | ModelPanel
 
 
 def sentiment_correctness() -> RuleJudge:
@@ -89,7 +97,7 @@ def judge_with_model(
 
     Returns `key`, judge, verdict and error_code. The verdict is null, with the code no_output,
     call_failed or bad_verdict, unless the model answered exactly pass or fail, or one of the
-    judge's own `verdicts` if the table has that column.
+    judge's own `verdicts` if the table has that column. The model is told to give no other answer.
     """
     values = {
         "inputs": to_json_with_nulls("inputs"),
@@ -108,7 +116,7 @@ def judge_with_model(
         .when(F.isnull("reply"), "call_failed")
         .when(~is_verdict, "bad_verdict")
     )
-    return complete(fan_out(cases, prepared), question, model).select(
+    return complete(fan_out(cases, prepared), question, model, F.col("verdicts")).select(
         *key,
         "judge",
         F.when(is_verdict, F.col("reply")).alias("verdict"),
@@ -116,6 +124,14 @@ def judge_with_model(
     )
 
 
+def judge_names(spark: SparkSession, judges: Sequence[Judge]) -> DataFrame:
+    """The name of each judge, as `judge`."""
+    parts = [judge.judges.select("judge") for judge in judges if isinstance(judge, ModelPanel)]
+    if single := [{"judge": judge.name} for judge in judges if not isinstance(judge, ModelPanel)]:
+        parts.append(literal_rows(spark, single))
+    return reduce(DataFrame.union, parts)
+
+
 def apply_judges(predictions: DataFrame, judges: Sequence[Judge], key: Sequence[str]) -> DataFrame:
     """One row of `key`, judge, verdict, error_code and model_name per prediction and judge.
 
@@ -126,14 +142,16 @@ def apply_judges(predictions: DataFrame, judges: Sequence[Judge], key: Sequence[
     for judge in judges:
         if isinstance(judge, RuleJudge):
             rules.append({"judge": judge.name, "verdict": judge.verdict()})
-        else:
+        elif isinstance(judge, ModelJudge):
             spec = {"judge": judge.name, "instructions": judge.instructions}
             by_model[judge.model].append({**spec, "verdicts": list(judge.verdicts)})
     spark = predictions.sparkSession
+    panels = [judge for judge in judges if isinstance(judge, ModelPanel)]
+    panels += [ModelPanel(literal_rows(spark, specs), model) for model, specs in by_model.items()]
     parts = []
-    for model, specs in by_model.items():
-        asked = judge_with_model(predictions, literal_rows(spark, specs), model, key)
-        parts.append(asked.withColumn("model_name", F.lit(model.name)))
+    for panel in panels:
+        asked = judge_with_model(predictions, panel.judges, panel.model, key)
+        parts.append(asked.withColumn("model_name", F.lit(panel.model.name)))
     if rules:
         error_code = F.expr("if(reply IS NULL, 'no_output', NULL) AS error_code")
         ruled = for_each(with_strict_insight(predictions), rules)

@@ -36,15 +36,18 @@ def topic_distribution(insights: DataFrame) -> DataFrame:
     return sort_by_count(count_by(explode_topics(with_topics(insights)), "topic"), "topic")
 
 
-def daily_metrics(insights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Both distributions per review_date and `by`, as rows of metric, label, cnt and pct."""
+def label_counts(insights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Both distributions from one parse of the replies, as rows of `by`, metric, label and cnt."""
     labelled = insight_fields(insights).selectExpr(
-        "review_date",
-        *by,
-        "posexplode(concat(array(sentiment), coalesce(topics, array()))) AS (position, label)",
+        *by, "posexplode(concat(array(sentiment), coalesce(topics, array()))) AS (position, label)"
     )
     metric = F.expr("if(position = 0, 'sentiment', 'topic') AS metric")
-    counts = count_by(labelled, "review_date", *by, metric, "label")
+    return count_by(labelled, *by, metric, "label")
+
+
+def daily_metrics(insights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Both distributions per review_date and `by`, as rows of metric, label, cnt and pct."""
+    counts = label_counts(insights, ["review_date", *by])
     return share_of_total(counts, within=["review_date", *by, "metric"])
 
 

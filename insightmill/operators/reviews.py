@@ -1,10 +1,10 @@
 """The current state of reviews and of their stored replies."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from insightmill.operators.relational import latest_per_key
-
-REVIEW_COLUMNS = ("review_id", "franchiseid", "review_date", "review")
+from insightmill.operators.joins import join_dimension
+from insightmill.operators.relational import aggregate, latest_per_key
 
 
 def project_reviews(deliveries: DataFrame) -> DataFrame:
@@ -21,3 +21,17 @@ def current_reviews(deliveries: DataFrame) -> DataFrame:
 def current_insights(insights: DataFrame) -> DataFrame:
     """One row per review: the result of the last time it was processed."""
     return latest_per_key(insights, ["review_id"], ["processed_at"])
+
+
+def in_delivery_order(insights: DataFrame) -> DataFrame:
+    """Make the latest edit of each review its current row, among rows processed at the same time.
+
+    Each earlier delivery's `processed_at` is set back by as much as it was delivered earlier.
+    """
+    spans = aggregate(
+        insights, ["review_id"], "min(ingested_at) AS earliest", "max(ingested_at) AS latest"
+    )
+    edited = spans.where("earliest < latest").drop("earliest")
+    dated = join_dimension(insights, edited, ["review_id"], ["ingested_at"], "left")
+    processed_at = F.expr("coalesce(processed_at - (latest - ingested_at), processed_at)")
+    return dated.withColumn("processed_at", processed_at).select(*insights.columns)

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from insightmill.functions.insights import schema_defect
 from insightmill.models import Model, dry_run
 from insightmill.operators import judges
-from insightmill.operators.consensus import ballots, chance_of_pass, estimate_accuracies
+from insightmill.operators.consensus import ballots, estimate_accuracies, with_chance_of_pass
 from insightmill.operators.evaluation import stored_predictions
-from insightmill.operators.relational import aggregate, literal_map
+from insightmill.operators.joins import join_dimension
+from insightmill.operators.relational import aggregate, count_by
 from insightmill.operators.replies import with_strict_insight
+from insightmill.plans.model_jobs import model_job
 from insightmill.sources import Source, Warehouse, materialize, read_table
 from insightmill.vocabulary import FAIL, PASS, SENTIMENT_JUDGE, TOPICS_JUDGE
 
@@ -55,37 +57,37 @@ def topics_relevance(spark: SparkSession, source: Source, *, max_extra: int = 0)
     )
 
 
+@model_job(judge_model=dry_run.JUDGE)
 def model_judge(
     spark: SparkSession,
     source: Source,
     *,
-    judge_model: Model = dry_run.JUDGE,
-    output: Warehouse | None = None,
+    judge_model: Model,
+    output: Warehouse,
 ) -> DataFrame:
     """Have a model score every stored output under every judge's instructions.
 
     Replaces `model_verdicts`. An answer other than pass or fail is stored as an error.
     """
-    output = output or Warehouse.scratch(spark)
     instructions = read_table(spark, source, "judges")
     predictions = read_predictions(spark, source)
     verdicts = judges.judge_with_model(predictions, instructions, judge_model, ["output_id"])
     return output.table("model_verdicts").replace(verdicts)
 
 
+@model_job(judge_model=dry_run.TOPICS_JUDGE)
 def topics_relevance_by_model(
     spark: SparkSession,
     source: Source,
     *,
-    judge_model: Model = dry_run.TOPICS_JUDGE,
-    output: Warehouse | None = None,
+    judge_model: Model,
+    output: Warehouse,
 ) -> DataFrame:
     """Have a model read each review and say whether the predicted topics are reasonable for it.
 
     Labels rarely list every fair topic, so the rule's verdict is given alongside: `overrules` marks
     the outputs on which the two differ. Replaces `topic_verdicts`.
     """
-    output = output or Warehouse.scratch(spark)
     instructions = read_table(spark, source, "judges").where(F.col("judge") == TOPICS_JUDGE)
     if instructions.isEmpty():
         raise LookupError(f"the judges table has no instructions for {TOPICS_JUDGE}")
@@ -144,12 +146,9 @@ def judge_consensus(
     """
     output = output or Warehouse.scratch(spark)
     items = materialize(ballots(read_table(spark, source, "verdicts")), "items")
-    accuracies = estimate_accuracies(items, iterations)
-    listed = F.explode(literal_map(accuracies)).alias("model_name", "accuracy")
-    output.table("judge_accuracies").replace(spark.range(1, numPartitions=1).select(listed))
-    return items.select(
-        "output_id",
-        "judge",
-        F.size("ballot").alias("votes"),
-        chance_of_pass(accuracies).alias("p_pass"),
+    patterns = materialize(count_by(items, "ballot"), "ballots")
+    accuracies = output.table("judge_accuracies").replace(estimate_accuracies(patterns, iterations))
+    chances = materialize(with_chance_of_pass(patterns, accuracies), "chances")
+    return join_dimension(items, chances, ["ballot"], spread_by=["output_id"]).select(
+        "output_id", "judge", F.size("ballot").alias("votes"), "p_pass"
     )

@@ -14,12 +14,13 @@ from insightmill.operators.evaluation import PREDICTION_KEY, eval_records, evalu
 from insightmill.operators.extraction import ask_each, inference_traces, read_replies
 from insightmill.operators.inference import complete
 from insightmill.operators.joins import fan_out
-from insightmill.operators.judges import STANDARD_JUDGES, Judge
+from insightmill.operators.judges import STANDARD_JUDGES, Judge, ModelPanel
 from insightmill.operators.prompts import Prompt
 from insightmill.operators.relational import aggregate, literal_rows
 from insightmill.operators.span_trees import summarize_traces
+from insightmill.plans.model_jobs import model_job
 from insightmill.registry import PromptRegistry
-from insightmill.sources import Source, Warehouse, materialize, read_table
+from insightmill.sources import Source, Warehouse, read_table
 from insightmill.sources.schemas import conform
 from insightmill.sources.tables import Table
 from insightmill.vocabulary import INSIGHT_PROMPT, PRODUCTION, STAGING
@@ -29,42 +30,45 @@ BASELINE_RUN = "eval_v1"
 CANDIDATE_RUN = "eval_v2"
 
 
+@model_job(model=dry_run.EXTRACTOR)
 def evaluate_prompt_versions(
     spark: SparkSession,
     source: Source,
     *,
-    model: Model = dry_run.EXTRACTOR,
+    model: Model,
+    output: Warehouse,
     judges: Sequence[Judge] = STANDARD_JUDGES,
+    judge_model: Model | None = None,
     prompt_name: str = INSIGHT_PROMPT,
-    output: Warehouse | None = None,
 ) -> DataFrame:
     """Run the production and staging prompts over the golden set and judge every reply.
 
-    Both runs are stored with their replies, traces and verdicts; see `record_runs`.
+    Both runs are stored with their replies, traces and verdicts; see `record_runs`. With a
+    `judge_model`, that model judges by the instructions in the judges table, in place of `judges`.
     """
-    output = output or Warehouse.scratch(spark)
     runs = alias_runs(PromptRegistry(spark, source, output), prompt_name)
+    judges = choose_judges(spark, source, judges, judge_model)
     verdicts = record_runs(read_table(spark, source, "golden_reviews"), runs, model, judges, output)
     return verdicts.select("run_name", "example_id", "judge", "prompt_version", "verdict")
 
 
+@model_job(model=dry_run.EXTRACTOR)
 def evaluation_traces(
     spark: SparkSession,
     source: Source,
     *,
-    model: Model = dry_run.EXTRACTOR,
+    model: Model,
+    output: Warehouse,
     prompt_name: str = INSIGHT_PROMPT,
-    output: Warehouse | None = None,
 ) -> DataFrame:
     """Trace both aliases on the golden set, and list every attempt under its prediction's input.
 
     Rows with one `request_hash` show what a change of prompt does to that input's reply and tokens.
     The spans, with their latencies, are appended to `trace_spans`.
     """
-    output = output or Warehouse.scratch(spark)
     runs = alias_runs(PromptRegistry(spark, source, output), prompt_name)
     golden = read_table(spark, source, "golden_reviews", "example_id", "review")
-    calls = materialize(ask_each(golden, runs, model, label="run_name"), "calls")
+    calls = ask_each(golden, runs, model, label="run_name")
     spans = output.table("trace_spans").append(inference_traces(calls, model, PREDICTION_KEY))
     roots = summarize_traces(spans).selectExpr("trace_id", "request_hash", "request AS inputs")
     measured = ("response", "input_tokens", "output_tokens", "error_code")
@@ -75,13 +79,14 @@ def evaluation_traces(
     )
 
 
+@model_job(model=dry_run.EXTRACTOR)
 def prompt_version_sweep(
     spark: SparkSession,
     source: Source,
     *,
-    model: Model = dry_run.EXTRACTOR,
+    model: Model,
+    output: Warehouse,
     prompt_name: str = INSIGHT_PROMPT,
-    output: Warehouse | None = None,
 ) -> DataFrame:
     """Try every registered version on the golden set in one job, and rank them by accuracy."""
     versions = PromptRegistry(spark, source, output).versions(prompt_name)
@@ -94,9 +99,7 @@ def prompt_version_sweep(
         "prompt_version", "reply IS NULL AS failed", "sentiment = expected_sentiment AS correct"
     )
     # The bare version rows count for nothing, and keep every version listed on an empty golden set.
-    listed = materialize(results, "sweep").unionByName(
-        versions.select("prompt_version"), allowMissingColumns=True
-    )
+    listed = results.unionByName(versions.select("prompt_version"), allowMissingColumns=True)
     scores = aggregate(
         listed,
         ["prompt_version"],
@@ -115,6 +118,13 @@ def alias_runs(registry: PromptRegistry, prompt_name: str) -> dict[str, Prompt]:
     }
 
 
+def choose_judges(
+    spark: SparkSession, source: Source, judges: Sequence[Judge], judge_model: Model | None
+) -> Sequence[Judge]:
+    """`judges` or, if there is a `judge_model`, that model under every row of the judges table."""
+    return [ModelPanel(read_table(spark, source, "judges"), judge_model)] if judge_model else judges
+
+
 def record_runs(
     golden: DataFrame,
     runs: Mapping[str, Prompt],

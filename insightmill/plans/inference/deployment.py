@@ -1,34 +1,36 @@
 """Running the production prompt over the reviews: all, only the new, or only unseen texts."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insightmill.functions.text import text_digest
 from insightmill.models import Model, dry_run
 from insightmill.operators.extraction import answer_reviews
-from insightmill.operators.inference import in_waves, register_models
-from insightmill.operators.joins import lookup
+from insightmill.operators.inference import register_models
+from insightmill.operators.joins import lookup, near_ids
 from insightmill.operators.prompts import Prompt
-from insightmill.operators.relational import aggregate, latest_per_key, limit_rows, not_before
-from insightmill.operators.reviews import current_reviews, project_reviews
+from insightmill.operators.relational import latest_per_key, limit_rows
+from insightmill.operators.reviews import current_reviews, in_delivery_order, project_reviews
+from insightmill.plans.inference.insights_table import INSIGHTS_TABLE, as_stored, seeded_insights
+from insightmill.plans.model_jobs import model_job
 from insightmill.registry import PromptRegistry
-from insightmill.sources import Source, Warehouse, materialize, read_table
+from insightmill.sources import Source, Warehouse, files, materialize, read_table
+from insightmill.sources.feeds import Feed
 from insightmill.vocabulary import INSIGHT_PROMPT, PRODUCTION
 
-INSIGHTS_TABLE = "review_insights"
+# Kept with the rows of a daily run, so that it lapses when they are replaced.
+_BOOKMARK = "_covered/reviews"
 
 
+@model_job(model=dry_run.EXTRACTOR, published=True)
 def batch_insights(
     spark: SparkSession,
     source: Source,
     *,
-    model: Model = dry_run.EXTRACTOR,
+    model: Model,
+    output: Warehouse,
     prompt_name: str = INSIGHT_PROMPT,
-    output: Warehouse | None = None,
     max_rows: int | None = None,
-    rows_per_wave: int | None = None,
 ) -> DataFrame:
     """Deploy the production prompt: answer every review row and replace `review_insights`.
 
@@ -36,48 +38,47 @@ def batch_insights(
     until the new one is complete. `max_rows` caps the cost of a trial before any call is made. The
     model is also registered for SQL statements, as `query_model`.
     """
-    output = output or Warehouse.scratch(spark, published=True)
-    reviews = limit_rows(read_review_rows(spark, source), max_rows)
+    deliveries = read_deliveries(spark, source)
     prompt = PromptRegistry(spark, source, output).load_alias(prompt_name, PRODUCTION)
     register_models(spark, model)
-    return deploy(reviews, prompt, model, output, rows_per_wave).drop("processed_at")
+    stored = deploy(limit_rows(deliveries, max_rows), prompt, model, output)
+    return stored.drop("processed_at", "ingested_at")
 
 
+@model_job(model=dry_run.EXTRACTOR)
 def incremental_insights(
     spark: SparkSession,
     source: Source,
     *,
-    model: Model = dry_run.EXTRACTOR,
+    model: Model,
+    output: Warehouse,
     prompt_name: str = INSIGHT_PROMPT,
-    output: Warehouse | None = None,
-    rows_per_wave: int | None = None,
 ) -> DataFrame:
     """The daily run: answer the reviews that have no stored row yet, and return the added rows.
 
     Appends to the warehouse's `review_insights`, which starts as a copy of the input table of that
-    name. What is stored is the only record of progress, so a stopped run simply goes on.
+    name. Only review files that have come since the last daily run are read, unless the insights
+    table or the feed has been rewritten in between.
     """
-    output = output or Warehouse.scratch(spark)
-    deliveries = project_reviews(read_table(spark, source, "reviews"))
+    feed = Feed(spark, source, "reviews")
     prompt = PromptRegistry(spark, source, output).load_alias(prompt_name, PRODUCTION)
-    target = output.table(INSIGHTS_TABLE)
-    if not target.exists():
-        target.replace(read_table(spark, source, INSIGHTS_TABLE))
-    added = [
-        target.append(answer_reviews(wave, prompt, model))
-        for wave in in_waves(_unanswered(deliveries, target.read()), rows_per_wave)
-    ]
-    return reduce(DataFrame.union, added).drop("processed_at")
+    target = seeded_insights(source, output)
+    bookmarks = (f"{folder}/{_BOOKMARK}" for folder in reversed(target.folders()))
+    arrivals = feed.since(next((one for one in bookmarks if files.is_finished(spark, one)), None))
+    pending = _unanswered(project_reviews(arrivals.new if arrivals else feed.rows), target.read())
+    added = target.append(as_stored(answer_reviews(pending, prompt, model)))
+    feed.save_bookmark(f"{target.folders()[-1]}/{_BOOKMARK}")
+    return added.drop("processed_at", "ingested_at")
 
 
+@model_job(model=dry_run.EXTRACTOR)
 def cached_insights(
     spark: SparkSession,
     source: Source,
     *,
-    model: Model = dry_run.EXTRACTOR,
+    model: Model,
+    output: Warehouse,
     prompt_name: str = INSIGHT_PROMPT,
-    output: Warehouse | None = None,
-    rows_per_wave: int | None = None,
 ) -> DataFrame:
     """Give every review an insight while sending each text only if it was never answered before.
 
@@ -85,7 +86,6 @@ def cached_insights(
     `review_insights` or in `reply_cache`, to which this job appends. `origin` is cache, model or,
     for a review without text, none. A failed call is tried again by the next run.
     """
-    output = output or Warehouse.scratch(spark)
     prompt = PromptRegistry(spark, source, output).load_alias(prompt_name, PRODUCTION)
     cache = output.table("reply_cache")
     scope = {"prompt_name": F.lit(prompt.name), "model_name": F.lit(model.name)}
@@ -102,49 +102,37 @@ def cached_insights(
     reviews = materialize(current_reviews(deliveries.drop("review")), "digests")
     unseen = reviews.select("digest").distinct().join(known, "digest", "left_anti")
     texts = deliveries.select("digest", "review").dropDuplicates(["digest"]).join(unseen, "digest")
-    fresh = [
-        cache.append(answer_reviews(wave, prompt, model).drop("review").withColumns(scope))
-        for wave in in_waves(materialize(texts, "texts"), rows_per_wave)
-    ]
+    asked = answer_reviews(materialize(texts, "texts"), prompt, model)
+    fresh = cache.append(asked.drop("review").withColumns(scope))
 
     answers = known.selectExpr("digest", "'cache' AS origin", "insight").union(
-        reduce(DataFrame.union, fresh).selectExpr("digest", "'model'", "insight")
+        fresh.selectExpr("digest", "'model'", "insight")
     )
     answered = lookup(reviews, answers, ["digest"], spread_by=["review_id"])
     return answered.selectExpr("review_id", "coalesce(origin, 'none') AS origin", "insight")
 
 
-def read_review_rows(spark: SparkSession, source: Source) -> DataFrame:
-    """The four columns of the review feed that are stored beside each reply."""
-    columns = ("new_id", "franchiseid", "review_date", "review")
-    return project_reviews(read_table(spark, source, "reviews", *columns))
+def read_deliveries(spark: SparkSession, source: Source) -> DataFrame:
+    """Every row of the review feed, under the names that the insights table uses."""
+    return project_reviews(read_table(spark, source, "reviews"))
 
 
-def deploy(
-    reviews: DataFrame,
-    prompt: Prompt,
-    model: Model,
-    output: Warehouse,
-    rows_per_wave: int | None = None,
-) -> DataFrame:
-    """Answer every row of `reviews`, make that the insights table, and return it as stored."""
-    parts = [answer_reviews(wave, prompt, model) for wave in in_waves(reviews, rows_per_wave)]
-    if len(parts) > 1:
-        parts = [materialize(part, "answers") for part in parts]
-    return output.table(INSIGHTS_TABLE).replace(reduce(DataFrame.union, parts))
+def deploy(deliveries: DataFrame, prompt: Prompt, model: Model, output: Warehouse) -> DataFrame:
+    """Answer every row of `deliveries`, make that the insights table, and return it as stored."""
+    answered = in_delivery_order(answer_reviews(deliveries, prompt, model))
+    return output.table(INSIGHTS_TABLE).replace(as_stored(answered))
 
 
 def _unanswered(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """The latest delivery of each review that has no stored row.
 
-    The whole history is compared on ids alone. Texts are read only from the least new id on, and
-    shuffled only from the oldest new delivery on, which on an ordinary day is a sliver of the feed.
+    Only the ids of the stored rows are scanned, and only those near a delivered id are shuffled.
     """
-    latest = aggregate(deliveries, ["review_id"], "max(ingested_at) AS ingested_at")
-    done = stored.select("review_id").distinct()
-    new = materialize(latest.join(done, "review_id", "left_anti"), "new")
-    recent = not_before(not_before(deliveries, "review_id", new), "ingested_at", new)
-    return current_reviews(recent).join(new, "review_id", "left_semi")
+    delivered = deliveries.select("review_id").distinct()
+    nearby = near_ids(stored, deliveries, "review_id")
+    new = delivered.join(nearby.select("review_id").distinct(), "review_id", "left_anti")
+    latest = latest_per_key(deliveries, ["review_id"], ["ingested_at"])
+    return materialize(latest.join(new, "review_id", "left_semi"), "new")
 
 
 def _with_digest(rows: DataFrame) -> DataFrame:

@@ -9,12 +9,20 @@ from insightmill.functions.templates import concat_prompt
 from insightmill.functions.text import text_preview
 from insightmill.models import Model, dry_run
 from insightmill.operators.calls import model_calls
-from insightmill.operators.extraction import ask, extract_insights, inference_traces, read_replies
+from insightmill.operators.extraction import (
+    ask,
+    extract_insights,
+    inference_traces,
+    read_replies,
+    review_prompt,
+)
 from insightmill.operators.inference import complete, register_models, spread_calls
 from insightmill.operators.relational import limit_rows
 from insightmill.operators.reviews import current_reviews, project_reviews
+from insightmill.operators.waves import answer_in_waves
+from insightmill.plans.model_jobs import model_job
 from insightmill.registry import PromptRegistry
-from insightmill.sources import Source, Warehouse, materialize, read_table
+from insightmill.sources import Source, Warehouse, read_table
 from insightmill.vocabulary import INSIGHT_PROMPT, PRODUCTION
 
 BASELINE_URI = f"prompts:/{INSIGHT_PROMPT}/1"
@@ -28,58 +36,60 @@ def review_preview(spark: SparkSession, source: Source, *, count: int = 50) -> D
     return first.select("review_id", "franchiseid", "review_date", preview)
 
 
+@model_job(model=dry_run.EXTRACTOR)
 def extract_insights_traced(
     spark: SparkSession,
     source: Source,
     *,
-    model: Model = dry_run.EXTRACTOR,
+    model: Model,
+    output: Warehouse,
     prompt_uri: str = BASELINE_URI,
-    output: Warehouse | None = None,
 ) -> DataFrame:
     """Extract an insight from every current review, and trace each call.
 
     `prompt_uri` may name a version or an alias. Replaces `extractions` and appends to
     `trace_spans`. A missing text, a failed call or a bad reply becomes that row's `error_code`.
     """
-    output = output or Warehouse.scratch(spark)
     prompt = PromptRegistry(spark, source, output).load(prompt_uri)
-    calls = output.table("extractions").replace(ask(_current_texts(spark, source), prompt, model))
+    asked = ask(_current_texts(spark, source), prompt, model)
+    stored = output.table("extractions").replace(asked.drop("prompt"))
+    calls = stored.withColumn("prompt", review_prompt(prompt))
     output.table("trace_spans").append(inference_traces(calls, model, ["review_id"]))
     return read_replies(calls).select("review_id", "prompt", "reply", *INSIGHT_FIELDS, "error_code")
 
 
+@model_job(model=dry_run.EXTRACTOR)
 def extract_with_alias(
     spark: SparkSession,
     source: Source,
     *,
-    model: Model = dry_run.EXTRACTOR,
+    model: Model,
+    output: Warehouse,
     prompt_name: str = INSIGHT_PROMPT,
     alias: str = PRODUCTION,
-    output: Warehouse | None = None,
 ) -> DataFrame:
     """Extract typed insights from every current review with whichever version an alias names.
 
     Moving the alias changes the result with no change to the job. Replaces `typed_insights`.
     """
-    output = output or Warehouse.scratch(spark)
     prompt = PromptRegistry(spark, source, output).load_alias(prompt_name, alias)
     insights = extract_insights(_current_texts(spark, source), prompt, model)
     typed = insights.select("review_id", "prompt_version", *INSIGHT_FIELDS, "error_code")
     return output.table("typed_insights").replace(typed)
 
 
+@model_job(model=dry_run.BUSY_EXTRACTOR)
 def complete_prompts(
     spark: SparkSession,
     source: Source,
     *,
-    model: Model = dry_run.BUSY_EXTRACTOR,
-    output: Warehouse | None = None,
+    model: Model,
+    output: Warehouse,
 ) -> DataFrame:
     """Replay every logged prompt against a model, with its retries and concurrency limit.
 
     Replaces `completions`, which also holds the tokens, latency and error of every attempt.
     """
-    output = output or Warehouse.scratch(spark)
     spans = read_table(spark, source, "trace_spans", "span_id", "span_type", "request")
     calls = complete(model_calls(spans), F.col("request"), model)
     stored = output.table("completions").replace(calls.select("span_id", "reply", "attempts"))
@@ -91,13 +101,14 @@ def complete_prompts(
     )
 
 
+@model_job(model=dry_run.EXTRACTOR)
 def sql_model_query(
     spark: SparkSession,
     source: Source,
     *,
-    model: Model = dry_run.EXTRACTOR,
+    model: Model,
+    output: Warehouse,
     prompt_name: str = INSIGHT_PROMPT,
-    output: Warehouse | None = None,
 ) -> DataFrame:
     """Find, in SQL, the reviews that the model reads as negative under the production prompt.
 
@@ -107,16 +118,20 @@ def sql_model_query(
     register_models(spark, model)
     reviews = current_reviews(read_table(spark, source, "reviews")).where("review IS NOT NULL")
     filled, arguments = concat_prompt(prompt.template, review="review")
+
+    def answer(wave: DataFrame) -> DataFrame:
+        statement = f"SELECT *, query_model(:model, {filled}) AS insight FROM {{reviews}}"
+        bound = {"model": model.name, **arguments}
+        return spark.sql(statement, bound, reviews=spread_calls(wave, model))
+
     negative = spark.sql(
-        f"""
-        SELECT review_id, franchiseid, insight
-        FROM (SELECT *, query_model(:model, {filled}) AS insight FROM {{reviews}})
+        """
+        SELECT review_id, franchiseid, insight FROM {answered}
         WHERE from_json(insight, 'sentiment STRING').sentiment = 'negative'
         """,
-        {"model": model.name, **arguments},
-        reviews=spread_calls(reviews, model),
+        answered=answer_in_waves(reviews, [review_prompt(prompt)], model, answer),
     )
-    return materialize(negative, "negative").where(is_json("insight"))
+    return negative.where(is_json("insight"))
 
 
 def _current_texts(spark: SparkSession, source: Source) -> DataFrame:

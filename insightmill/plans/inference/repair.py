@@ -1,7 +1,5 @@
 """Finding and redoing insights that are missing, unusable or made by an older prompt."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,47 +8,47 @@ from insightmill.functions.text import text_digest
 from insightmill.functions.times import utc_now
 from insightmill.models import Model, dry_run
 from insightmill.operators.extraction import ask
-from insightmill.operators.inference import in_waves
+from insightmill.operators.joins import lookup
 from insightmill.operators.prompts import prompt_aliases
 from insightmill.operators.relational import aggregate
 from insightmill.operators.replies import with_sentiment
-from insightmill.operators.reviews import REVIEW_COLUMNS, current_insights, current_reviews
+from insightmill.operators.reviews import current_insights, current_reviews
+from insightmill.plans.inference.insights_table import (
+    INSIGHTS_TABLE,
+    as_stored,
+    seeded_insights,
+    upsert_insights,
+)
+from insightmill.plans.model_jobs import model_job
 from insightmill.registry import PromptRegistry
 from insightmill.sources import Source, Warehouse, materialize, read_table
-from insightmill.sources.tables import KeyedTable
+from insightmill.sources.tables import Table
 from insightmill.vocabulary import INSIGHT_PROMPT, PRODUCTION
 
 
-def current_insights_table(output: Warehouse) -> KeyedTable:
-    """The table with one row per review that backfills and retries upsert into."""
-    return output.keyed_table("current_insights", ["review_id"], precedence=["processed_at"])
-
-
+@model_job(model=dry_run.EXTRACTOR)
 def redeploy_backfill(
     spark: SparkSession,
     source: Source,
     *,
-    model: Model = dry_run.EXTRACTOR,
+    model: Model,
+    output: Warehouse,
     prompt_name: str = INSIGHT_PROMPT,
-    output: Warehouse | None = None,
-    rows_per_wave: int | None = None,
 ) -> DataFrame:
     """After an alias switch, redo the insights that other prompt versions made.
 
-    Returns `current_insights` afterwards, each row marked updated, failed (left as it was) or kept.
-    Each wave is upserted as it finishes, so a stopped run never pays for a row twice.
+    The new replies are upserted into `review_insights`. Returns each review's current row
+    afterwards, marked updated, failed (left as it was) or kept.
     """
-    output = output or Warehouse.scratch(spark)
     prompt = PromptRegistry(spark, source, output).load_alias(prompt_name, PRODUCTION)
-    target = _caught_up(current_insights_table(output), source)
+    target = _caught_up(source, output)
     outdated = f"review IS NOT NULL AND prompt_version IS DISTINCT FROM {prompt.version}"
-    updates = [
-        target.upsert(_as_insights(ask(wave, prompt, model).where("reply IS NOT NULL")))
-        for wave in in_waves(target.read().where(outdated).drop("insight"), rows_per_wave)
-    ]
-    updated = reduce(DataFrame.union, updates).selectExpr("review_id", "'updated' AS outcome")
+    pending = materialize(current_insights(target.read()).where(outdated).drop("insight"), "outdated")
+    updates = _as_insights(ask(pending, prompt, model).where("reply IS NOT NULL"))
+    upsert_insights(target, updates)
+    updated = updates.selectExpr("review_id", "'updated' AS outcome")
     return (
-        target.read()
+        current_insights(target.read())
         .join(updated, "review_id", "left")
         .selectExpr(
             "review_id",
@@ -61,28 +59,28 @@ def redeploy_backfill(
     )
 
 
+@model_job(model=dry_run.EXTRACTOR)
 def retry_failed_insights(
     spark: SparkSession,
     source: Source,
     *,
-    model: Model = dry_run.EXTRACTOR,
+    model: Model,
+    output: Warehouse,
     prompt_name: str = INSIGHT_PROMPT,
-    output: Warehouse | None = None,
-    rows_per_wave: int | None = None,
 ) -> DataFrame:
     """Ask again for every review whose stored reply has no usable sentiment.
 
-    Repaired rows are upserted into `current_insights`. The rest replace `unusable_insights`, with
+    Repaired rows are upserted into `review_insights`. The rest replace `unusable_insights`, with
     the outcome no_input, call_failed or unreadable.
     """
-    output = output or Warehouse.scratch(spark)
     prompt = PromptRegistry(spark, source, output).load_alias(prompt_name, PRODUCTION)
-    target = _caught_up(current_insights_table(output), source)
+    target = _caught_up(source, output)
     is_usable = is_known_sentiment("sentiment")
     unusable = (
-        with_sentiment(target.read())
+        with_sentiment(current_insights(target.read()))
         .where(~is_usable)
-        .selectExpr(*REVIEW_COLUMNS, "insight", "prompt_version AS old_version", "processed_at")
+        .drop("sentiment")
+        .withColumnRenamed("prompt_version", "old_version")
     )
     outcome = (
         F.when(F.isnull("review"), "no_input")
@@ -90,13 +88,10 @@ def retry_failed_insights(
         .when(is_usable, "repaired")
         .otherwise("unreadable")
     )
-    retries = []
-    for wave in in_waves(materialize(unusable, "unusable"), rows_per_wave):
-        calls = with_sentiment(ask(wave, prompt, model), "reply")
-        kept = calls.select(*wave.columns, "reply", "prompt_version", outcome.alias("outcome"))
-        retries.append(materialize(kept, "retries"))
-        target.upsert(_as_insights(retries[-1].where("outcome = 'repaired'")))
-    results = reduce(DataFrame.union, retries).selectExpr(
+    calls = with_sentiment(ask(materialize(unusable, "unusable"), prompt, model), "reply")
+    retries = calls.withColumn("outcome", outcome)
+    upsert_insights(target, _as_insights(retries.where("outcome = 'repaired'")))
+    results = retries.selectExpr(
         "review_id",
         "review",
         "outcome",
@@ -143,21 +138,19 @@ def insight_backlog(
     )
 
 
-def _caught_up(target: KeyedTable, source: Source) -> KeyedTable:
-    """Bring in the input's insights that are newer than what the table holds."""
-    incoming = current_insights(read_table(target.spark, source, "review_insights"))
-    if target.exists():
-        covered = F.expr("new.review_id = old.review_id AND new.processed_at <= old.processed_at")
-        incoming = incoming.alias("new").join(target.read().alias("old"), covered, "left_anti")
-    target.upsert(incoming)
-    return target
+def _caught_up(source: Source, output: Warehouse) -> Table:
+    """The insights table, with any of the input's insights that are newer than what it holds."""
+    target = output.table(INSIGHTS_TABLE)
+    if target.exists() and not output.supplies(source, INSIGHTS_TABLE):
+        incoming = read_table(output.spark, source, INSIGHTS_TABLE)
+        held = aggregate(target.read(), ["review_id"], "max(processed_at) AS held")
+        compared = lookup(incoming, held, ["review_id"], spread_by=["processed_at"])
+        target.append(as_stored(compared.where("held IS NULL OR held < processed_at")))
+    return seeded_insights(source, output)
 
 
 def _as_insights(calls: DataFrame) -> DataFrame:
     """New replies as table rows, dated so that they supersede the rows they were asked for."""
-    return calls.select(
-        *REVIEW_COLUMNS,
-        F.col("reply").alias("insight"),
-        "prompt_version",
-        F.greatest("processed_at", utc_now()).alias("processed_at"),
+    return calls.withColumns(
+        {"insight": F.col("reply"), "processed_at": F.greatest("processed_at", utc_now())}
     )

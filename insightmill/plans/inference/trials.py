@@ -18,18 +18,20 @@ from insightmill.operators.relational import (
     share_of_total,
 )
 from insightmill.operators.reviews import current_reviews
+from insightmill.plans.model_jobs import model_job
 from insightmill.registry import PromptRegistry
 from insightmill.sources import Source, Warehouse, materialize, read_table
 from insightmill.vocabulary import INSIGHT_PROMPT, PRODUCTION, SENTIMENTS, STAGING, UNUSABLE
 
 
+@model_job(model=dry_run.EXTRACTOR)
 def shadow_compare_aliases(
     spark: SparkSession,
     source: Source,
     *,
-    model: Model = dry_run.EXTRACTOR,
+    model: Model,
+    output: Warehouse,
     prompt_name: str = INSIGHT_PROMPT,
-    output: Warehouse | None = None,
 ) -> DataFrame:
     """Answer every current review under production and staging, and count the pairs of results.
 
@@ -46,7 +48,7 @@ def shadow_compare_aliases(
         "if(reply IS NULL, 'failed', coalesce(sentiment, 'unreadable')) AS result",
     )
     pairs = aggregate(
-        materialize(results, "shadow"),
+        results,
         ["review_id"],
         *(
             f"max(result) FILTER (WHERE prompt_version = {prompt.version}) AS {prompt.alias}_result"
@@ -56,16 +58,17 @@ def shadow_compare_aliases(
     return share_of_total(count_by(pairs, "production_result", "staging_result"))
 
 
+@model_job(model=dry_run.EXTRACTOR)
 def sampled_sentiment_estimate(
     spark: SparkSession,
     source: Source,
     *,
-    model: Model = dry_run.EXTRACTOR,
+    model: Model,
+    output: Warehouse,
     prompt_name: str = INSIGHT_PROMPT,
     alias: str = STAGING,
     budget: int = 2000,
     seed: int = 0,
-    output: Warehouse | None = None,
 ) -> DataFrame:
     """Estimate a prompt's sentiment mix over all reviews from at most `budget` calls.
 
@@ -81,7 +84,7 @@ def sampled_sentiment_estimate(
     sample = current_reviews(join_dimension(deliveries, sized, ["new_id"], ["ingested_at"]))
 
     answers = extract_insights(sample, prompt, model)
-    results = materialize(answers.select(usable_sentiment("sentiment").alias("label")), "sample")
+    results = answers.select(usable_sentiment("sentiment").alias("label"))
     labels = literal_rows(spark, [{"label": name} for name in (*SENTIMENTS, UNUSABLE)])
     totals = sized.selectExpr("struct(zeroifnull(max(size)) AS population, count(*) AS sampled)")
     return (

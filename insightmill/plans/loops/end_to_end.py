@@ -7,44 +7,46 @@ from pyspark.sql import functions as F
 
 from insightmill.models import Model, dry_run
 from insightmill.operators.judges import STANDARD_JUDGES, Judge
-from insightmill.operators.metrics import sentiment_distribution, topic_distribution
 from insightmill.operators.relational import literal_rows
 from insightmill.operators.verdicts import pass_rate, with_passed
-from insightmill.plans.evaluation.runs import BASELINE_RUN, alias_runs, record_runs
-from insightmill.plans.inference.deployment import deploy, read_review_rows
+from insightmill.plans.evaluation.runs import BASELINE_RUN, alias_runs, choose_judges, record_runs
+from insightmill.plans.inference.deployment import deploy, read_deliveries
+from insightmill.plans.model_jobs import model_job
+from insightmill.plans.monitoring.dashboard import write_reports
 from insightmill.plans.prompts.versions import store_versions
 from insightmill.registry import PromptRegistry
 from insightmill.sources import Source, Warehouse, read_table
 from insightmill.vocabulary import INSIGHT_PROMPT, SENTIMENT_JUDGE
 
 
+@model_job(model=dry_run.EXTRACTOR, published=True)
 def review_loop_end_to_end(
     spark: SparkSession,
     source: Source,
     *,
-    model: Model = dry_run.EXTRACTOR,
+    model: Model,
+    output: Warehouse,
     judges: Sequence[Judge] = STANDARD_JUDGES,
+    judge_model: Model | None = None,
     prompt_name: str = INSIGHT_PROMPT,
-    output: Warehouse | None = None,
 ) -> DataFrame:
     """Store the prompts, evaluate both aliases, deploy production over all reviews, and report.
 
     Every table goes into `output`, and into its catalog schema, which is created if it is missing.
     The result has a row per alias with its right sentiments out of its answered golden examples,
-    and a "report" row per sentiment of the deployed table. No alias is moved.
+    and a "report" row per sentiment of the deployed table. No alias is moved. With a
+    `judge_model`, that model judges by the instructions in the judges table, in place of `judges`.
     """
-    output = output or Warehouse.scratch(spark, published=True)
     registry = PromptRegistry(spark, source, output)
     runs = alias_runs(registry, prompt_name)
     golden = read_table(spark, source, "golden_reviews")
-    reviews = read_review_rows(spark, source)
+    reviews = read_deliveries(spark, source)
+    judges = choose_judges(spark, source, judges, judge_model)
 
     store_versions(registry, output)
     output.table("prompt_aliases").replace(registry.aliases())
     verdicts = record_runs(golden, runs, model, judges, output)
-    insights = deploy(reviews, runs[BASELINE_RUN], model, output)
-    shares = output.table("sentiment_shares").replace(sentiment_distribution(insights))
-    output.table("topic_counts").replace(topic_distribution(insights))
+    shares = write_reports(deploy(reviews, runs[BASELINE_RUN], model, output), output)
 
     stages = literal_rows(
         spark,

@@ -2,18 +2,22 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import replace
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insightmill.models import Model, dry_run
+from insightmill.operators.extraction import answer_reviews
+from insightmill.operators.joins import join_dimension
 from insightmill.operators.judges import STANDARD_JUDGES, Judge
 from insightmill.operators.metrics import daily_quality, detect_degradation, is_degraded
 from insightmill.operators.prompts import Prompt, few_shot_prompt, usable_examples
 from insightmill.operators.relational import limit_rows, literal_rows
-from insightmill.plans.inference.deployment import INSIGHTS_TABLE, deploy, read_review_rows
+from insightmill.plans.evaluation.runs import choose_judges
+from insightmill.plans.inference.deployment import deploy, read_deliveries
+from insightmill.plans.inference.insights_table import INSIGHTS_TABLE
 from insightmill.plans.loops.release import try_candidate
+from insightmill.plans.model_jobs import model_job
 from insightmill.registry import PromptRegistry, UnresolvedPromptError
 from insightmill.sources import Source, Warehouse, materialize, read_table
 from insightmill.vocabulary import INSIGHT_PROMPT, PRODUCTION, STAGING
@@ -27,76 +31,99 @@ _STEP_COLUMNS = {
     "decision": "string",
     "production_version": "int",
     "open_alerts": "bigint",
+    "control_alerts": "bigint",
 }
 
 
+@model_job(model=dry_run.EXTRACTOR)
 def prompt_improvement_loop(
     spark: SparkSession,
     source: Source,
     *,
-    model: Model = dry_run.EXTRACTOR,
+    model: Model,
+    output: Warehouse,
     judges: Sequence[Judge] = STANDARD_JUDGES,
     prompt_name: str = INSIGHT_PROMPT,
-    max_revisions: int = 3,
-    max_loss: float = 0.01,
-    min_daily_rows: int = 5,
-    output: Warehouse | None = None,
+    judge_model: Model | None = None,
+    max_loss: float = 0.0,
 ) -> DataFrame:
     """While monitored days are degraded, try revisions of the prompt and deploy those that win.
 
+    As a control, the degraded days are first answered again with the unchanged prompt. The alerts
+    that this leaves are `control_alerts`; a revision deserves credit only for doing better.
+
     The first revision is whatever staging holds; later ones add more and more worked examples. One
     that raises a judge's pass rate, and costs none more than `max_loss`, is deployed and becomes
-    production. The loop ends when every degraded day is back at the level that it fell from, or
-    after `max_revisions`. Days with under `min_daily_rows` are too noisy to count.
+    production. If none does but the control helped, the unchanged prompt is deployed again. The
+    last step says "recovered" if every degraded day is back at the level that it fell from, and
+    "exhausted" if not.
 
     Returns a row per step, also appended to `improvement_steps`; rates are means over the judges.
     """
-    output = output or Warehouse.scratch(spark)
     registry = PromptRegistry(spark, source, output)
-    production = registry.load_alias(prompt_name, PRODUCTION)
+    production = original = registry.load_alias(prompt_name, PRODUCTION)
     golden = read_table(spark, source, "golden_reviews")
-    reviews = read_review_rows(spark, source)
+    reviews = read_deliveries(spark, source)
     examples = read_table(spark, source, "few_shot_examples")
+    judges = choose_judges(spark, source, judges, judge_model)
 
     deployed = output.table(INSIGHTS_TABLE)
     insights = deployed.read() if deployed.exists() else read_table(spark, source, INSIGHTS_TABLE)
-    shares = daily_quality(insights).where(F.col("cnt") >= min_daily_rows)
-    alerts = materialize(detect_degradation(shares).where("degraded"), "alerts")
+    alerts = materialize(detect_degradation(daily_quality(insights)).where("degraded"), "alerts")
     state = {"production_version": production.version, "open_alerts": alerts.count()}
-    finding = "degraded" if state["open_alerts"] else "healthy"
-    steps = [{"step": 0, "action": "monitor", "decision": finding, **state}]
+    steps = []
+
+    def note(action: str, decision: str, **details: object) -> None:
+        steps.append({"step": len(steps), "action": action, "decision": decision, **details, **state})
+
+    note("monitor", "degraded" if state["open_alerts"] else "healthy")
+    if not state["open_alerts"]:
+        return _store_steps(steps, output)
 
-    revisions = islice(_revisions(registry, production, examples), max_revisions)
+    days = alerts.select("review_date").distinct()
+    affected = join_dimension(reviews, days, ["review_date"], spread_by=["review_id"])
+    state["control_alerts"] = _count_open(alerts, answer_reviews(affected, production, model))
+    control_helps = state["control_alerts"] < state["open_alerts"]
+    note("answer the degraded days with the unchanged prompt", "control")
+
+    revisions = _revisions(registry, production, examples)
     while state["open_alerts"] and (revision := next(revisions, None)):
         action, candidate = revision
         trial = try_candidate(golden, production, candidate, model, judges, output, max_loss)
         if trial.decision == "promote":
             # The alias moves last, so a deployment that fails leaves everything as it was.
-            redeployed = deploy(reviews, candidate, model, output)
+            state["open_alerts"] = _count_open(alerts, deploy(reviews, candidate, model, output))
             registry.set_alias(prompt_name, PRODUCTION, candidate.version)
             production = replace(candidate, alias=PRODUCTION)
-            still_open = _still_open(alerts, redeployed).count()
-            state = {"production_version": production.version, "open_alerts": still_open}
+            state["production_version"] = production.version
         means = trial.rates.selectExpr(
             "avg(base_rate) AS production_rate", "avg(candidate_rate) AS candidate_rate"
         )
-        step = {"step": len(steps), "action": action, "candidate_version": candidate.version}
-        steps.append({**step, **means.first().asDict(), "decision": trial.decision, **state})
+        note(action, trial.decision, candidate_version=candidate.version, **means.first().asDict())
+
+    if production is original and control_helps:
+        state["open_alerts"] = _count_open(alerts, deploy(reviews, production, model, output))
+        note("deploy the unchanged prompt again", "redeploy")
+    note("stop", "exhausted" if state["open_alerts"] else "recovered")
+    return _store_steps(steps, output)
+
 
+def _store_steps(steps: Sequence[dict], output: Warehouse) -> DataFrame:
     rows = [
         {name: F.lit(step.get(name)).cast(kind) for name, kind in _STEP_COLUMNS.items()}
         for step in steps
     ]
-    return output.table("improvement_steps").append(literal_rows(spark, rows))
+    return output.table("improvement_steps").append(literal_rows(output.spark, rows))
 
 
-def _still_open(alerts: DataFrame, insights: DataFrame) -> DataFrame:
-    """The alerts that `insights` would still raise against their old baselines.
+def _count_open(alerts: DataFrame, insights: DataFrame) -> int:
+    """How many alerts `insights` does not close. A day for which it has no rows stays open.
 
-    New baselines would hide a prompt that is equally bad on every day.
+    The old baselines are used, as new ones would hide a prompt that is equally bad on every day.
     """
     baselines = alerts.select("review_date", "metric", "baseline")
-    return daily_quality(insights).join(baselines, ["review_date", "metric"]).where(is_degraded())
+    compared = baselines.join(daily_quality(insights), ["review_date", "metric"], "left")
+    return compared.where(F.isnull("share") | is_degraded()).count()
 
 
 def _revisions(

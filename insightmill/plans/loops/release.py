@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 
 from insightmill.models import Model, dry_run
 from insightmill.operators.comparison import compare_pass_rates, decide_promotion
-from insightmill.operators.judges import STANDARD_JUDGES, Judge, ModelJudge
+from insightmill.operators.judges import STANDARD_JUDGES, Judge, ModelPanel, judge_names
 from insightmill.operators.prompts import Prompt
-from insightmill.operators.relational import collect_bounded, literal_rows
+from insightmill.operators.relational import literal_rows
 from insightmill.operators.verdicts import pass_rate, with_passed
-from insightmill.plans.evaluation.runs import BASELINE_RUN, CANDIDATE_RUN, alias_runs, record_runs
+from insightmill.plans.evaluation.runs import (
+    BASELINE_RUN,
+    CANDIDATE_RUN,
+    alias_runs,
+    choose_judges,
+    record_runs,
+)
+from insightmill.plans.model_jobs import model_job
 from insightmill.registry import PromptRegistry
 from insightmill.sources import Source, Warehouse, read_table
 from insightmill.vocabulary import INSIGHT_PROMPT, PRODUCTION
 
-_MOST_JUDGES = 1000
-
 
 class Trial(NamedTuple):
     """A candidate's pass rates beside its baseline's, a row per judge, and the decision on it."""
@@ -27,24 +32,27 @@ class Trial(NamedTuple):
     decision: str
 
 
+@model_job(model=dry_run.EXTRACTOR)
 def release_gate(
     spark: SparkSession,
     source: Source,
     *,
-    model: Model = dry_run.EXTRACTOR,
+    model: Model,
+    output: Warehouse,
     judges: Sequence[Judge] = STANDARD_JUDGES,
+    judge_model: Model | None = None,
     prompt_name: str = INSIGHT_PROMPT,
-    output: Warehouse | None = None,
 ) -> DataFrame:
     """Evaluate staging against production, and promote it if no judge is worse and one is better.
 
     A promotion appends one assignment to the warehouse's `alias_log`. Both aliases then name the
-    same version, so running the gate again promotes nothing.
+    same version, so running the gate again promotes nothing. With a `judge_model`, that model
+    judges by the instructions in the judges table, in place of `judges`.
     """
-    output = output or Warehouse.scratch(spark)
     registry = PromptRegistry(spark, source, output)
     production, staging = alias_runs(registry, prompt_name).values()
     golden = read_table(spark, source, "golden_reviews")
+    judges = choose_judges(spark, source, judges, judge_model)
     trial = try_candidate(golden, production, staging, model, judges, output)
     promoted = trial.decision == "promote"
     if promoted:
@@ -58,24 +66,23 @@ def release_gate(
     )
 
 
+@model_job(model=dry_run.EXTRACTOR, judge_model=dry_run.JUDGE)
 def model_judged_comparison(
     spark: SparkSession,
     source: Source,
     *,
-    model: Model = dry_run.EXTRACTOR,
-    judge_model: Model = dry_run.JUDGE,
+    model: Model,
+    judge_model: Model,
+    output: Warehouse,
     prompt_name: str = INSIGHT_PROMPT,
-    output: Warehouse | None = None,
 ) -> DataFrame:
     """Evaluate production and staging with a model as every judge, and compare their pass rates.
 
     The judges are the instructions in the judges table. `advice` is what the release gate would
     decide on these rates; no alias is moved.
     """
-    output = output or Warehouse.scratch(spark)
     runs = alias_runs(PromptRegistry(spark, source, output), prompt_name)
-    listed = collect_bounded(read_table(spark, source, "judges"), _MOST_JUDGES, "judges")
-    judges = [ModelJudge(name, instructions, judge_model) for name, instructions in listed]
+    judges = [ModelPanel(read_table(spark, source, "judges"), judge_model)]
     golden = read_table(spark, source, "golden_reviews")
     trial = try_candidate(golden, *runs.values(), model, judges, output)
     return trial.rates.withColumn("advice", F.lit(trial.decision)).selectExpr(
@@ -107,8 +114,11 @@ def try_candidate(
     compared = compare_pass_rates(
         rates.withColumn("run_id", F.col("run_name")),
         literal_rows(spark, [{"run_id": CANDIDATE_RUN, "baseline_run_id": BASELINE_RUN}]),
-        literal_rows(spark, [{"judge": judge.name} for judge in judges]),
+        judge_names(spark, judges),
     ).withColumns(
         {"base_version": F.lit(baseline.version), "candidate_version": F.lit(candidate.version)}
     )
-    return Trial(compared, decide_promotion(compared, max_loss=max_loss).first().decision)
+    decided = decide_promotion(compared, max_loss=max_loss).first()
+    if decided is None:
+        raise ValueError("there is no judge to decide by")
+    return Trial(compared, decided.decision)

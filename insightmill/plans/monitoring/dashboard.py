@@ -1,20 +1,21 @@
 """The tables behind the dashboard of sentiments and topics."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insightmill.functions.times import DAY, epoch_micros, from_epoch_micros
 from insightmill.operators import metrics
-from insightmill.operators.joins import join_dimension
-from insightmill.operators.relational import aggregate, count_by
+from insightmill.operators.joins import join_dimension, near_ids
+from insightmill.operators.relational import aggregate, count_by, share_of_total, sort_by_count
 from insightmill.operators.replies import insight_fields, with_sentiment
 from insightmill.operators.reviews import current_insights
 from insightmill.sources import Source, Warehouse, materialize, read_table
-from insightmill.sources.tables import CounterTable
+from insightmill.sources.feeds import Arrivals, Feed
+from insightmill.sources.tables import MergedTable
 from insightmill.vocabulary import TOPICS
 
 _COUNT_KEY = ("review_date", "sentiment")
-_MERGED_THROUGH = "through_"
 
 
 def sentiment_distribution(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,9 +42,21 @@ def daily_metrics(
     return output.table("daily_metrics").replace(by_date)
 
 
-def sentiment_counts_table(output: Warehouse) -> CounterTable:
+def write_reports(insights: DataFrame, output: Warehouse) -> DataFrame:
+    """Replace `sentiment_shares` and `topic_counts` from one pass, and return the first."""
+    counts = materialize(metrics.label_counts(insights), "label-counts")
+    sentiments, topics = (
+        counts.where(F.col("metric") == name).select(F.col("label").alias(name), "cnt")
+        for name in ("sentiment", "topic")
+    )
+    output.table("topic_counts").replace(sort_by_count(topics, "topic"))
+    shares = sort_by_count(share_of_total(sentiments), "sentiment")
+    return output.table("sentiment_shares").replace(shares)
+
+
+def sentiment_counts_table(output: Warehouse) -> MergedTable:
     """Reviews per date and sentiment. A group that has lost all its reviews reads as absent."""
-    return output.counter_table("daily_sentiment_counts", _COUNT_KEY)
+    return output.counter_table("daily_sentiment_counts", _COUNT_KEY, ["cnt"])
 
 
 def merge_late_metrics(
@@ -51,26 +64,32 @@ def merge_late_metrics(
 ) -> DataFrame:
     """Merge the newest insights into `daily_sentiment_counts` and return the groups that changed.
 
-    Each merge is named after the last processing time it covers. The load is everything processed
-    since the merge before, so a skipped night is caught up and a repeated run changes nothing. The
-    first run counts all but the newest day and then merges that day.
+    The load is the rows of the files that have come since the last merge, whatever times they bear,
+    so a repeated run changes nothing. The first run counts all but the newest day and then merges
+    that day. If the input was rewritten or has no files, the change is found by a recount.
     """
     table = sentiment_counts_table(output or Warehouse.scratch(spark))
     columns = ("review_id", "review_date", "insight", "processed_at")
-    insights = read_table(spark, source, "review_insights", *columns)
-    latest = insights.agg(F.max("processed_at").alias("latest"))
-    newest = latest.select(epoch_micros("latest")).first()[0] or 0
-
-    marks = [int(batch.removeprefix(_MERGED_THROUGH)) for batch in table.batches()]
-    merged_through = max(marks, default=newest - newest % DAY - 1)
-    is_merged = F.col("processed_at") <= from_epoch_micros(str(merged_through))
-    history, load = insights.where(is_merged), insights.where(~is_merged)
-    if not marks:
-        counts = count_by(with_sentiment(current_insights(history)), *_COUNT_KEY)
-        table.add(counts, f"{_MERGED_THROUGH}{merged_through}")
-
-    changes = _count_changes(history, load)
-    applied = table.add(changes, f"{_MERGED_THROUGH}{newest}").withColumnRenamed("cnt", "change")
+    feed = Feed(spark, source, "review_insights", *columns)
+    if table.exists():
+        arrivals = feed.since(f"{table.path}/_covered/{table.last_batch()}")
+    else:
+        day = F.to_date("processed_at")
+        is_newest = day == feed.rows.agg(F.max(day)).first()[0]
+        arrivals = Arrivals(feed.rows.where(~is_newest), feed.rows.where(is_newest))
+        table.append(_current_counts(arrivals.earlier))
+    if arrivals:
+        redone = _earlier_rows_of_new_reviews(arrivals)
+        before, after = _current_counts(redone), _current_counts(redone.union(arrivals.new))
+    else:
+        before, after = table.read(), _current_counts(feed.rows)
+    moves = after.union(before.withColumn("cnt", -F.col("cnt")))
+    changes = aggregate(moves, _COUNT_KEY, "sum(cnt) AS cnt").where("cnt != 0")
+
+    # The bookmark takes effect only with the write that bears its name.
+    merge = uuid.uuid4().hex
+    feed.save_bookmark(f"{table.path}/_covered/{merge}")
+    applied = table.append(changes, merge).withColumnRenamed("cnt", "change")
     groups = aggregate(
         table.read().unionByName(applied, allowMissingColumns=True),
         _COUNT_KEY,
@@ -110,15 +129,13 @@ def topic_sentiment_rollup(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _count_changes(history: DataFrame, load: DataFrame) -> DataFrame:
-    """What `load` adds to each group's count. A reprocessed review also leaves its old group.
+def _current_counts(insights: DataFrame) -> DataFrame:
+    return count_by(with_sentiment(current_insights(insights)), *_COUNT_KEY)
 
-    The history is compared on ids alone; only the replies of reprocessed reviews are read again.
-    """
-    new_ids, old_ids = (rows.select("review_id").distinct() for rows in (load, history))
-    again = materialize(new_ids.join(old_ids, "review_id"), "reprocessed")
-    earlier = join_dimension(history, again, ["review_id"], spread_by=["processed_at"])
-    arriving = current_insights(load).withColumn("cnt", F.lit(1))
-    leaving = current_insights(earlier).withColumn("cnt", F.lit(-1))
-    moves = with_sentiment(arriving.unionByName(leaving))
-    return aggregate(moves, _COUNT_KEY, "sum(cnt) AS cnt").where("cnt != 0")
+
+def _earlier_rows_of_new_reviews(arrivals: Arrivals) -> DataFrame:
+    """What was current for the reviews in the load. The rest of the history is never shuffled."""
+    ids = arrivals.new.select("review_id").distinct()
+    nearby = near_ids(arrivals.earlier, arrivals.new, "review_id")
+    earlier = join_dimension(nearby, ids, ["review_id"], spread_by=["processed_at"])
+    return materialize(current_insights(earlier), "reprocessed")

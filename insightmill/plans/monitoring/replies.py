@@ -64,8 +64,8 @@ def export_insights_json(
 ) -> DataFrame:
     """Write each review's current insight as uniform, readable JSON.
 
-    Replaces `insights_json`, UTF-8 lines of review_id and insight, and returns what it holds.
-    Reviews whose reply has no sentiment are left out.
+    Replaces the plain folder `insights_json`, UTF-8 lines of review_id and insight that any tool
+    can read, and returns what it holds. Reviews whose reply has no sentiment are left out.
     """
     output = output or Warehouse.scratch(spark)
     current = current_insights(_read_replies(spark, source))
@@ -74,7 +74,7 @@ def export_insights_json(
         .where("parsed.sentiment IS NOT NULL")
         .select("review_id", nested_insight(F.col("parsed")).alias("insight"))
     )
-    written = output.json_lines("insights_json").replace(insights)
+    written = output.export_json("insights_json", insights)
     return written.select("review_id", to_json_with_nulls("insight").alias("insight_json"))
 
 

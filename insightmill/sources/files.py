@@ -1,12 +1,26 @@
-"""Folder listings through Hadoop's file API, which reaches every store that Spark can read."""
+"""Folders through Hadoop's file API, which reaches every store that Spark can read."""
 
 from pyspark.sql import SparkSession
 
+# The write option that `is_finished` relies on; some clusters turn it off by default.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match `pattern`, sorted."""
-    store, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in store.globStatus(location) or ())
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in `folder`, sorted; none if it does not exist."""
+    store, location = _locate(spark, folder)
+    listed = store.listStatus(location) if store.exists(location) else ()
+    return sorted(status.getPath().getName() for status in listed)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    store, location = _locate(spark, path)
+    return store.exists(location)
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark has completed a write to `folder`."""
+    return exists(spark, f"{folder}/_SUCCESS")
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -21,6 +35,18 @@ def absolute(spark: SparkSession, path: str) -> str:
     return store.makeQualified(location).toString()
 
 
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    store, location = _locate(spark, f"{folder}/_SUCCESS")
+    store.createNewFile(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder another name, which must be free."""
+    store, location = _locate(spark, path)
+    if exists(spark, new_path) or not store.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -7,7 +7,7 @@ from os import PathLike
 from pyspark.sql import DataFrame, SparkSession
 
 from insightmill.sources import files
-from insightmill.sources.schemas import conform, ddl
+from insightmill.sources.schemas import conform, ddl, with_defaults
 from insightmill.sources.tables import Table
 
 
@@ -63,7 +63,13 @@ def read_stream(
         path = f"{folder}/{{{name}}}"
     elif Table(spark, path).exists():
         raise ValueError(f"{path} is a warehouse table; a stream needs a plain folder of files")
-    return reader.schema(ddl(table)).parquet(path)
+    return with_defaults(reader.schema(ddl(table)).parquet(path), table)
+
+
+def is_read_by_path(source: Source, table: str) -> bool:
+    """Whether a table is files at a path, and not a frame or a name in the catalog."""
+    location = _inputs(source).locate(table)
+    return isinstance(location, str) and "/" in location
 
 
 def _inputs(source: Source) -> Inputs:

@@ -96,6 +96,10 @@ COLUMNS = {
     },
 }
 
+# Columns that a table may lack, and the value that all its rows then have. Without arrival times,
+# each review counts as delivered once, and rows with the same id as copies.
+_DEFAULTS = {"reviews": {"ingested_at": "TIMESTAMP_NTZ'1970-01-01 00:00:00'"}}
+
 # Other types that are accepted, and cast, where a column is declared with the type on the left.
 _ALSO_ACCEPTED = {
     "bigint": ("int", "smallint", "tinyint"),
@@ -126,6 +130,8 @@ def conform(rows: DataFrame, table: str, columns: Sequence[str] = ()) -> DataFra
         wanted, actual = COLUMNS[table][name], found.get(name)
         if actual == wanted or actual in _ALSO_ACCEPTED.get(wanted, ()):
             selection.append(_converted(name, actual, wanted))
+        elif actual is None and name in _DEFAULTS.get(table, {}):
+            selection.append(F.expr(_DEFAULTS[table][name]).alias(name))
         else:
             problems.append(f"{name} must be {wanted} but is {actual or 'missing'}")
     if problems:
@@ -133,6 +139,12 @@ def conform(rows: DataFrame, table: str, columns: Sequence[str] = ()) -> DataFra
     return rows.select(*selection)
 
 
+def with_defaults(rows: DataFrame, table: str) -> DataFrame:
+    """Fill the optional columns, which read as null from files that lack them."""
+    defaults = _DEFAULTS.get(table, {})
+    return rows.withColumns({name: F.coalesce(name, F.expr(sql)) for name, sql in defaults.items()})
+
+
 def _converted(name: str, actual: str, wanted: str) -> Column | str:
     if actual == wanted:
         return name

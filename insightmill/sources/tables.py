@@ -1,4 +1,4 @@
-"""Output tables that a failed or repeated run cannot damage.
+"""Replacing and appending to Parquet output so that a failed or repeated run cannot damage it.
 
 Overwriting a folder deletes the old files before the new ones exist, and appending twice doubles
 rows. So every write goes to a numbered subfolder of its own and counts only once Spark has marked
@@ -11,27 +11,19 @@ Nothing is ever deleted here. A table takes one writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from insightmill.sources import files
 
 _FOLDER_NAME = re.compile(r"(\d{8})-(all|more)(?:-([\w.-]+))?")
-_WRITE_OPTIONS = {
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-    "ignoreNullFields": "false",
-}
-_WRITE_NO = "_write_no"
 _MOST_UNMERGED_WRITES = 50
 
 
-class Write(NamedTuple):
-    """One subfolder of a table."""
-
+class _Write(NamedTuple):
     folder: str
     number: int
     replaces: bool
@@ -44,25 +36,22 @@ class Table:
     If `catalog_name` is given, as `schema.table`, SQL sees the current rows under that name.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        catalog_name: str | None = None,
-        file_format: str = "parquet",
-    ):
+    _query = "SELECT * FROM {stored}"
+
+    def __init__(self, spark: SparkSession, path: str, catalog_name: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.catalog_name = catalog_name
-        self._format = file_format
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
-        return bool(self._finished())
+        return any(self._finished())
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change the returned frame."""
-        return self._load(self.folders())
+        if not (folders := self.folders()):
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        return self.spark.read.load(folders, "parquet", self._schema)
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Make `rows` the whole table and return them as stored."""
@@ -75,191 +64,73 @@ class Table:
         """
         return self._write(rows, "more", batch)
 
-    def batches(self) -> list[str]:
-        """The names of the batches written so far, oldest first."""
-        return [write.batch for write in self._finished() if write.batch]
+    def last_batch(self) -> str | None:
+        return next((write.batch for write in self._finished() if write.batch), None)
 
     def folders(self) -> list[str]:
-        """The subfolders that hold the current rows."""
-        writes = self._finished()
-        start = max((write.number for write in writes if write.replaces), default=0)
-        return [write.folder for write in writes if write.number >= start]
-
-    def superseded(self) -> list[str]:
-        """The finished subfolders that a retention policy may remove once nothing reads them.
-
-        The last named batch is never among them, as it guards against being applied again.
-        """
-        writes = self._finished()
-        needed = {*self.folders(), *[write.folder for write in writes if write.batch][-1:]}
-        return [write.folder for write in writes if write.folder not in needed]
+        """The subfolders that hold the current rows, oldest first. All others are out of use."""
+        folders = []
+        for write in self._finished():
+            folders.append(write.folder)
+            if write.replaces:
+                break
+        return folders[::-1]
 
     def _write(self, rows: DataFrame, kind: str, batch: str | None) -> DataFrame:
-        number = 1 + max((write.number for write in self._list("*")), default=0)
-        suffix = kind if batch is None else f"{kind}-{batch}"
-        if not _FOLDER_NAME.fullmatch(f"{number:08d}-{suffix}"):
+        writes = self._writes()
+        name = f"{1 + (writes[0].number if writes else 0):08d}-{kind}{f'-{batch}' if batch else ''}"
+        if not _FOLDER_NAME.fullmatch(name):
             raise ValueError(f"{batch!r} cannot be part of a folder name")
-        if batch is not None and (earlier := self._finished(f"????????-{suffix}")):
-            folder = earlier[0].folder
-        else:
-            folder = f"{self.path}/{number:08d}-{suffix}"
-            rows = self._as_stored(rows, number)
-            rows.write.save(folder, self._format, "errorifexists", **_WRITE_OPTIONS)
-            self._schema = rows.schema
-        self._publish()
-        return self._load([folder])
-
-    def _as_stored(self, rows: DataFrame, write_no: int) -> DataFrame:
-        return rows
-
-    def _load(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return self.spark.read.load(list(folders), self._format, self._schema)
-
-    def _finished(self, pattern: str = "*") -> list[Write]:
-        return self._list(pattern, "/_SUCCESS")
-
-    def _list(self, pattern: str, marker: str = "") -> list[Write]:
-        found = files.glob(self.spark, f"{self.path}/{pattern}{marker}")
-        names = (_FOLDER_NAME.fullmatch(_name(path.removesuffix(marker))) for path in found)
-        return [
-            Write(f"{self.path}/{name[0]}", int(name[1]), name[2] == "all", name[3])
-            for name in names
-            if name
-        ]
+        attempts = (write.folder for write in writes if batch and write.batch == batch)
+        folder = next((one for one in attempts if files.is_finished(self.spark, one)), None)
+        if not folder:
+            folder, self._schema = f"{self.path}/{name}", rows.schema
+            rows.write.options(**files.MARK_SUCCESS).parquet(folder)
+        if self.catalog_name:
+            self._publish()
+        return self.spark.read.load(folder, "parquet", self._schema)
+
+    def _writes(self) -> list[_Write]:
+        """Every write that was begun, newest first, from one listing."""
+        names = filter(None, map(_FOLDER_NAME.fullmatch, files.names_in(self.spark, self.path)))
+        return [_Write(f"{self.path}/{n[0]}", int(n[1]), n[2] == "all", n[3]) for n in names][::-1]
+
+    def _finished(self) -> Iterator[_Write]:
+        return (write for write in self._writes() if files.is_finished(self.spark, write.folder))
 
     def _publish(self) -> None:
         """Point the catalog's view at the current folders, creating its schema if needed."""
-        if self.catalog_name is None:
-            return
         schema = self.catalog_name.rpartition(".")[0]
         self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:schema)", {"schema": schema})
-        names = [_name(folder) for folder in self.folders()]
-        any_name = names[0] if len(names) == 1 else "{" + ",".join(names) + "}"
-        pattern = f"{files.absolute(self.spark, self.path)}/{any_name}"
+        names = ",".join(folder.rpartition("/")[2] for folder in self.folders())
+        stored = _quoted(f"{files.absolute(self.spark, self.path)}/{{{names}}}")
         view = ".".join(map(_quoted, self.catalog_name.split(".")))
-        query = self._view_query(f"{self._format}.{_quoted(pattern)}")
         # Replacing a view drops it for a moment; altering it does not.
         verb = "ALTER VIEW" if self.spark.catalog.tableExists(view) else "CREATE VIEW IF NOT EXISTS"
-        self.spark.sql(f"{verb} {view} AS {query}")
-
-    def _view_query(self, stored: str) -> str:
-        return f"SELECT * FROM {stored}"
+        self.spark.sql(f"{verb} {view} AS " + self._query.format(stored=f"parquet.{stored}"))
 
 
 class MergedTable(Table):
-    """A table with one row per key, whose writes are merged when it is read.
+    """A table whose appends are changes, which a `query` over `{stored}` combines on reading.
 
-    A write costs as much as the change, not as much as the table. Once many have piled up they are
-    folded into one. Each write must hold a key at most once; null is a key like any other.
+    An upsert thus costs as much as the change, not as much as the table. Once many changes have
+    piled up, the merged rows replace them.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], catalog_name: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, catalog_name: str | None, query: str):
         super().__init__(spark, path, catalog_name)
-        self.key = list(key)
-
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose non-null key occurs in `keys`.
+        self._query = query
 
-        Files that lie wholly below the least wanted key are skipped.
-        """
-        folders = self.folders()
-        rows = self._load(folders)
-        if keys is not None:
-            least = keys.agg(F.min(self.key[0])).scalar()
-            rows = rows.where(F.col(self.key[0]) >= least).join(keys, self.key, "left_semi")
-        if len(folders) > 1:
-            rows = rows.groupBy(*self.key).agg(*map(F.expr, self._merged_columns(rows)))
-        return rows.where(self._is_present(rows)).drop(_WRITE_NO)
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows; `narrow` may first leave out the changes of unwanted keys."""
+        return self.spark.sql(self._query, stored=narrow(super().read()))
 
-    def _write(self, rows: DataFrame, kind: str, batch: str | None) -> DataFrame:
-        written = super()._write(rows, kind, batch).drop(_WRITE_NO)
-        if kind == "more" and len(self.folders()) > _MOST_UNMERGED_WRITES:
+    def append(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
+        written = super().append(rows, batch)
+        if len(self.folders()) > _MOST_UNMERGED_WRITES:
             self.replace(self.read())
         return written
 
-    def _as_stored(self, rows: DataFrame, write_no: int) -> DataFrame:
-        values = [name for name in rows.columns if name not in self.key]
-        return rows.select(*self.key, *values, F.lit(write_no).alias(_WRITE_NO))
-
-    def _view_query(self, stored: str) -> str:
-        rows, key = self._load(self.folders()), ", ".join(map(_quoted, self.key))
-        values = ", ".join(self._merged_columns(rows))
-        merged = f"SELECT {key}, {values} FROM {stored} GROUP BY {key}"
-        return f"SELECT * FROM ({merged}) WHERE {self._is_present(rows)}"
-
-    def _value_columns(self, rows: DataFrame) -> list[str]:
-        return [_quoted(name) for name in rows.columns if name not in (*self.key, _WRITE_NO)]
-
-    def _merged_columns(self, rows: DataFrame) -> list[str]:
-        return [f"{self._merge(name)} AS {name}" for name in self._value_columns(rows)]
-
-    def _is_present(self, rows: DataFrame) -> str:
-        """The SQL condition under which a merged row is part of the table."""
-        return "true"
-
-    def _merge(self, column: str) -> str:
-        """The SQL aggregate that combines the values that several writes hold for one key."""
-        raise NotImplementedError
-
-
-class KeyedTable(MergedTable):
-    """Keeps, per key, the row that is greatest in `precedence`, and then the last one written."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        precedence: Sequence[str] = (),
-        catalog_name: str | None = None,
-    ):
-        super().__init__(spark, path, key, catalog_name)
-        self._order = ", ".join([*precedence, _WRITE_NO])
-
-    def upsert(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
-        """Insert `rows`, superseding stored rows with their keys, and return them as stored."""
-        return self.append(rows, batch)
-
-    def _merge(self, column: str) -> str:
-        return f"max_by({column}, ({self._order}))"
-
-
-class CounterTable(MergedTable):
-    """Keeps, per key, the sum of what was added to each column, or the greatest for `maxima`.
-
-    A key whose sums are all back at zero is gone.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        maxima: Sequence[str] = (),
-        catalog_name: str | None = None,
-    ):
-        super().__init__(spark, path, key, catalog_name)
-        self._maxima = set(map(_quoted, maxima))
-
-    def add(self, changes: DataFrame, batch: str) -> DataFrame:
-        """Apply signed `changes` once, however often `batch` is offered."""
-        return self.append(changes, batch)
-
-    def _merge(self, column: str) -> str:
-        return f"max({column})" if column in self._maxima else f"sum({column})"
-
-    def _is_present(self, rows: DataFrame) -> str:
-        sums = (name for name in self._value_columns(rows) if name not in self._maxima)
-        return " OR ".join(f"{name} != 0" for name in sums)
-
-
-def _name(path: str) -> str:
-    return path.rsplit("/", 1)[-1]
-
 
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"

@@ -1,14 +1,17 @@
 """The place where a job keeps what it produces."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from insightmill.sources import files
+from insightmill.sources.day_log import DayLog
 from insightmill.sources.readers import Inputs, Source
 from insightmill.sources.schemas import COLUMNS
 from insightmill.sources.scratch import scratch_path
-from insightmill.sources.tables import CounterTable, KeyedTable, Table
+from insightmill.sources.tables import MergedTable, Table
 
 _SCRATCH_SCHEMA = "insightmill_scratch"
 
@@ -31,29 +34,49 @@ class Warehouse:
         return cls(spark, scratch_path(spark, "warehouse"), _SCRATCH_SCHEMA if published else None)
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, self._path(name), self._catalog_name(name))
+        return Table(self.spark, self.path(name), self._catalog_name(name))
 
-    def keyed_table(
-        self, name: str, key: Sequence[str], precedence: Sequence[str] = ()
-    ) -> KeyedTable:
-        return KeyedTable(self.spark, self._path(name), key, precedence, self._catalog_name(name))
+    def keyed_table(self, name: str, key: Sequence[str], precedence: Sequence[str]) -> MergedTable:
+        """A table for upserts: per key, it shows the appended row that is greatest in `precedence`."""
+        latest = f"max_by(struct(*), ({', '.join(precedence)})) AS latest"
+        query = f"SELECT latest.* FROM (SELECT {latest} FROM {{stored}} GROUP BY {', '.join(key)})"
+        return MergedTable(self.spark, self.path(name), self._catalog_name(name), query)
 
     def counter_table(
-        self, name: str, key: Sequence[str], maxima: Sequence[str] = ()
-    ) -> CounterTable:
-        return CounterTable(self.spark, self._path(name), key, maxima, self._catalog_name(name))
-
-    def json_lines(self, name: str) -> Table:
-        """A table kept as UTF-8 JSON lines, for readers outside Spark."""
-        return Table(self.spark, self._path(name), file_format="json")
+        self, name: str, key: Sequence[str], sums: Sequence[str], maxima: Sequence[str] = ()
+    ) -> MergedTable:
+        """A table that totals signed changes per key. A key whose sums are back at zero is gone."""
+        totals = [f"sum({one}) AS {one}" for one in sums] + [f"max({one}) AS {one}" for one in maxima]
+        grouped = f"SELECT {', '.join([*key, *totals])} FROM {{stored}} GROUP BY ALL"
+        query = f"SELECT * FROM ({grouped}) WHERE {' OR '.join(f'{one} != 0' for one in sums)}"
+        return MergedTable(self.spark, self.path(name), self._catalog_name(name), query)
+
+    def day_log(self, name: str, key: Sequence[str]) -> DayLog:
+        return DayLog(self.spark, self.path(name), key)
+
+    def export_json(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make the plain folder `name` hold just `rows`, as UTF-8 JSON lines, and read them back.
+
+        The folder takes its name only when complete. The export before it is kept beside it.
+        """
+        folder, run = self.path(name), uuid.uuid4().hex
+        rows.write.json(f"{folder}.new-{run}", ignoreNullFields=False)
+        if files.exists(self.spark, folder):
+            files.rename(self.spark, folder, f"{folder}.before-{run}")
+        files.rename(self.spark, f"{folder}.new-{run}", folder)
+        return self.spark.read.json(folder, rows.schema)
 
     def over(self, source: Source | None = None) -> Inputs:
         """Inputs that come from this warehouse where it has the table, and else from `source`."""
         below = source if isinstance(source, Inputs) else Inputs(source)
-        own = {name: self._path(name) for name in COLUMNS if self.table(name).exists()}
+        own = {name: self.path(name) for name in COLUMNS if self.table(name).exists()}
         return Inputs(below.folder, {**below.tables, **own})
 
-    def _path(self, name: str) -> str:
+    def supplies(self, source: Source, table: str) -> bool:
+        """Whether `source` takes `table` from this warehouse."""
+        return isinstance(source, Inputs) and source.tables.get(table) == self.path(table)
+
+    def path(self, name: str) -> str:
         return f"{str(self.root).rstrip('/')}/{name}"
 
     def _catalog_name(self, name: str) -> str | None:

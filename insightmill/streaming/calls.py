@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insightmill.functions.times import SECOND, epoch_micros
+from insightmill.functions.times import SECOND
 from insightmill.operators.calls import bursts
-from insightmill.operators.joins import join_null_safe
-from insightmill.operators.relational import aggregate, not_before
-from insightmill.sources import Source, Warehouse, read_stream
-from insightmill.sources.tables import Table
-from insightmill.streaming.runner import Pace, run_stream, unseen
+from insightmill.operators.relational import aggregate
+from insightmill.sources import Source, Warehouse, materialize, read_stream
+from insightmill.sources.day_log import days_of
+from insightmill.streaming.runner import Pace, run_stream
+
+_WINDOW = ["window_start", "model_name"]
+_BURST = ["model_name", "first_at", "last_at"]
 
 
 def stream_call_health(
@@ -27,25 +29,27 @@ def stream_call_health(
     adds only its own totals to the windows that it touches.
     """
     output = output or Warehouse.scratch(spark)
-    log = output.table("seen_calls")
-    table = output.counter_table("call_health", ["window_start", "model_name"], ["max_latency_ms"])
+    log = output.day_log("seen_calls", ["span_id"])
+    table = output.counter_table(
+        "call_health", _WINDOW, ["calls", "errors", "tokens"], maxima=["max_latency_ms"]
+    )
     window_start = F.window("started_at", window, slide)["start"].alias("window_start")
 
     def write(arrived: DataFrame, batch: str) -> None:
         totals = aggregate(
-            _log_new_calls(arrived, log, batch),
+            log.add(arrived, days_of(arrived), batch),
             [window_start, "model_name"],
             "count(*) AS calls",
             "count(error_code) AS errors",
             "sum(zeroifnull(input_tokens) + zeroifnull(output_tokens)) AS tokens",
             "max(latency_ms) AS max_latency_ms",
         )
-        table.add(totals, batch)
+        table.append(totals, batch)
 
     measured = ("latency_ms", "input_tokens", "output_tokens")
     run_stream(_arriving_calls(spark, source, pace, *measured), write, table, pace)
     return table.read().selectExpr(
-        *table.key, "calls", "errors / calls AS error_rate", "tokens", "max_latency_ms"
+        *_WINDOW, "calls", "errors / calls AS error_rate", "tokens", "max_latency_ms"
     )
 
 
@@ -60,20 +64,25 @@ def stream_rate_limit_bursts(
     """Group rate-limit errors into incidents, kept in `rate_limit_bursts`.
 
     A late call can join two incidents, and their distinct traces do not add up. So refused calls
-    are logged in `rate_limited_calls`, and each batch regroups those from the first incident it
-    reaches.
+    are logged in `rate_limited_calls`, and each batch regroups the incidents that touch its own
+    days: it takes back their old rows and adds the new ones.
     """
     output = output or Warehouse.scratch(spark)
-    log, table = output.table("rate_limited_calls"), output.table("rate_limit_bursts")
-    gap = gap_seconds * SECOND
+    log = output.day_log("rate_limited_calls", ["span_id"])
+    table = output.counter_table("rate_limit_bursts", _BURST, ["calls", "traces"])
     refused = _arriving_calls(spark, source, pace, "trace_id").where("error_code = 'rate_limited'")
+    gap = F.make_dt_interval(secs=F.lit(gap_seconds))
+    spanned = F.sequence(F.to_date(F.col("first_at") - gap), F.to_date(F.col("last_at") + gap))
 
     def write(arrived: DataFrame, batch: str) -> None:
-        new = _log_new_calls(arrived, log, batch)
-        if table.exists():
-            table.replace(_regroup(table.read(), log.read(), new, gap), batch)
-        else:
-            table.replace(bursts(new, gap), batch)
+        days = days_of(arrived)
+        log.add(arrived, days, batch)
+        is_touched = F.exists(spanned, lambda day: day.isin(*days))
+        stored = table.read() if table.exists() else bursts(arrived, gap_seconds * SECOND).limit(0)
+        old = materialize(stored.where(is_touched), "bursts")
+        calls = log.read(days | days_of(old.select(F.explode(spanned).alias("day"))), like=arrived)
+        new = bursts(materialize(calls, "calls"), gap_seconds * SECOND).where(is_touched)
+        table.append(new.union(old.selectExpr(*_BURST, "-calls", "-traces")), batch)
 
     run_stream(refused, write, table, pace)
     return table.read()
@@ -82,22 +91,5 @@ def stream_rate_limit_bursts(
 def _arriving_calls(spark: SparkSession, source: Source, pace: Pace, *columns: str) -> DataFrame:
     spans = read_stream(spark, source, "trace_spans", pace.files_per_batch)
     common = ("span_id", "model_name", "started_at", "error_code")
-    call_date = F.to_date("started_at").alias("call_date")
-    return spans.where("span_type = 'llm'").select(*common, call_date, *columns)
-
-
-def _log_new_calls(arrived: DataFrame, log: Table, batch: str) -> DataFrame:
-    return log.append(unseen(arrived, log, ["span_id"], day="call_date"), batch)
-
-
-def _regroup(stored: DataFrame, calls: DataFrame, new: DataFrame, gap: int) -> DataFrame:
-    """Keep each model's bursts that ended well before its `new` calls, and regroup the rest."""
-    key = ["model_name"]
-    earliest = aggregate(new, key, "min(started_at) AS since")
-    is_reached = F.coalesce(epoch_micros("since") - epoch_micros("last_at") <= gap, F.lit(False))
-    compared = join_null_safe(stored, earliest, key, "left")
-    openings = earliest.union(compared.where(is_reached).select(*key, "first_at"))
-    restart = aggregate(openings, key, "min(since) AS since")
-    recent = not_before(calls, "call_date", restart.selectExpr("to_date(since) AS call_date"))
-    redone = join_null_safe(recent, restart, key).where("started_at >= since")
-    return compared.where(~is_reached).drop("since").unionByName(bursts(redone, gap))
+    day = F.to_date("started_at").alias("day")
+    return spans.where("span_type = 'llm'").select(*common, *columns, day)

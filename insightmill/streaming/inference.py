@@ -1,5 +1,8 @@
 """Answering reviews as they arrive, and watching how long they wait."""
 
+import math
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,40 +11,51 @@ from insightmill.models import Model, dry_run
 from insightmill.operators.extraction import answer_reviews
 from insightmill.operators.joins import join_dimension
 from insightmill.operators.ordered import running
-from insightmill.operators.relational import aggregate, not_before
-from insightmill.operators.reviews import project_reviews
+from insightmill.operators.relational import aggregate
+from insightmill.operators.reviews import in_delivery_order, project_reviews
+from insightmill.plans.inference.insights_table import INSIGHTS_TABLE, as_stored
+from insightmill.plans.model_jobs import model_job
 from insightmill.registry import PromptRegistry
 from insightmill.sources import Source, Warehouse, read_stream
-from insightmill.streaming.runner import Pace, run_stream, unseen
+from insightmill.sources.day_log import days_of
+from insightmill.streaming.runner import Pace, run_stream
 from insightmill.vocabulary import INSIGHT_PROMPT, PRODUCTION
 
+_DELIVERY = ["review_id", "ingested_at"]
+
 
+@model_job(model=dry_run.EXTRACTOR)
 def stream_insights(
     spark: SparkSession,
     source: Source,
     *,
-    model: Model = dry_run.EXTRACTOR,
+    model: Model,
+    output: Warehouse,
     prompt_name: str = INSIGHT_PROMPT,
-    output: Warehouse | None = None,
     pace: Pace = Pace(),
 ) -> DataFrame:
     """Answer each delivery of a review once, as its file arrives.
 
-    Appends to `streamed_insights`. Repeats are dropped before they can cost a call.
+    Appends to `review_insights`. Deliveries are logged in `answered_deliveries`, so a repeat is
+    dropped before it can cost a call, and so is any delivery that the table held at the first start.
     """
-    output = output or Warehouse.scratch(spark)
     prompt = PromptRegistry(spark, source, output).load_alias(prompt_name, PRODUCTION)
-    table = output.table("streamed_insights")
+    table, log = output.table(INSIGHTS_TABLE), output.day_log("answered_deliveries", _DELIVERY)
     arriving = project_reviews(read_stream(spark, source, "reviews", pace.files_per_batch))
+    if table.exists() and table.last_batch() is None:
+        answered = _by_day(_of_known_deliveries(table.read()).select(*_DELIVERY))
+        log.add(answered, days_of(answered), "before")
 
     def write(deliveries: DataFrame, batch: str) -> None:
-        dated = deliveries.withColumn("ingested_on", F.to_date("ingested_at"))
-        new = unseen(dated, table, ["review_id", "ingested_at"], day="ingested_on")
-        table.append(answer_reviews(new, prompt, model), batch)
-
-    run_stream(arriving, write, table, pace)
-    return table.read().select(
-        "review_id", "ingested_at", "franchiseid", "review_date", "insight", "prompt_version"
+        days = days_of(deliveries)
+        if table.last_batch() != batch:
+            new = answer_reviews(log.unseen(deliveries, days), prompt, model)
+            table.append(as_stored(in_delivery_order(new)), batch)
+        log.add(deliveries.select(*_DELIVERY, "day"), days, batch)
+
+    run_stream(_by_day(arriving), write, table, pace)
+    return _of_known_deliveries(table.read()).select(
+        *_DELIVERY, "franchiseid", "review_date", "insight", "prompt_version"
     )
 
 
@@ -56,31 +70,41 @@ def stream_insight_delay(
     """Keep, in `insight_delays`, how long each delivered review waited for its first answer.
 
     Either side may come first and arbitrarily late, which a stream-to-stream outer join cannot
-    allow. Both are logged in `delay_events`, and a batch redoes the reviews that it touches, going
-    back one deadline from its earliest row.
+    allow. Both are logged in `delay_events`, and a batch redoes the reviews that it touches, from
+    the days within one deadline of its own.
     """
     output = output or Warehouse.scratch(spark)
-    log = output.table("delay_events")
-    delays = output.keyed_table("insight_delays", ["review_id", "ingested_at"])
+    log = output.day_log("delay_events", ["review_id", "at", "is_answer"])
+    soonest = ["on_time", "ingested_at - answered_at"]
+    delays = output.keyed_table("insight_delays", _DELIVERY, precedence=soonest)
+    reach = math.ceil(deadline_hours / 24)
     deliveries = read_stream(spark, source, "reviews", pace.files_per_batch)
     replies = read_stream(spark, source, "review_insights", pace.files_per_batch)
     asked = deliveries.selectExpr("new_id AS review_id", "ingested_at AS at", "false AS is_answer")
     answered = replies.where("insight IS NOT NULL").selectExpr("review_id", "processed_at", "true")
 
     def write(arrived: DataFrame, batch: str) -> None:
-        new = log.append(arrived.distinct().withColumn("day", F.to_date("at")), batch)
-        history = new if len(log.folders()) == 1 else _reached_by(new, log.read(), deadline_hours)
-        delays.upsert(_first_answers(history, deadline_hours * HOUR), batch)
-
-    run_stream(asked.union(answered), write, delays, pace)
+        days = days_of(arrived)
+        log.add(arrived, days, batch)
+        nearby = log.read(_widened(days, reach), like=arrived)
+        events = join_dimension(nearby, arrived.select("review_id").distinct(), ["review_id"], ["at"])
+        # A delivery near the end of these days may lack its answer here. Its stored row then wins.
+        delays.append(_first_answers(events, deadline_hours * HOUR), batch)
+
+    run_stream(asked.union(answered).withColumn("day", F.to_date("at")), write, delays, pace)
     return delays.read()
 
 
-def _reached_by(new: DataFrame, events: DataFrame, deadline_hours: int) -> DataFrame:
-    """The events of the reviews in `new`, from one deadline before its earliest event."""
-    reach = new.selectExpr(f"to_date(at - INTERVAL {deadline_hours} HOURS) AS day")
-    touched = new.select("review_id").distinct()
-    return join_dimension(not_before(events, "day", reach), touched, ["review_id"], ["at"])
+def _by_day(deliveries: DataFrame) -> DataFrame:
+    return deliveries.withColumn("day", F.to_date("ingested_at"))
+
+
+def _of_known_deliveries(insights: DataFrame) -> DataFrame:
+    return as_stored(insights).where("ingested_at IS NOT NULL")
+
+
+def _widened(days: set[date], reach: int) -> set[date]:
+    return {day + timedelta(shift) for day in days for shift in range(-reach, reach + 1)}
 
 
 def _first_answers(events: DataFrame, deadline: int) -> DataFrame:

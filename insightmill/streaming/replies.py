@@ -17,7 +17,7 @@ def stream_daily_sentiment(
 ) -> DataFrame:
     """Keep the sentiment counts in `daily_sentiment` current; the state is one row per day."""
     output = output or Warehouse.scratch(spark)
-    table = output.keyed_table("daily_sentiment", ["review_date"])
+    table = output.keyed_table("daily_sentiment", ["review_date"], precedence=["cnt"])
     days = (
         with_sentiment(read_stream(spark, source, "review_insights", pace.files_per_batch))
         .groupBy("review_date")
@@ -28,7 +28,7 @@ def stream_daily_sentiment(
         )
         .withColumn("negative_pct", percent("negative", "cnt"))
     )
-    run_stream(days, table.upsert, table, pace)
+    run_stream(days, table.append, table, pace)
     return table.read()
 
 
@@ -48,7 +48,7 @@ def stream_latest_insights(
     )
 
     def write(arrived: DataFrame, batch: str) -> None:
-        table.upsert(latest_per_key(arrived, ["review_id"], precedence), batch)
+        table.append(latest_per_key(arrived, ["review_id"], precedence), batch)
 
     run_stream(replies, write, table, pace)
     return table.read()
@@ -69,7 +69,7 @@ def stream_reply_validation(
     """
     output = output or Warehouse.scratch(spark)
     accepted, quarantined = output.table("accepted_replies"), output.table("quarantined_replies")
-    counts = output.counter_table("validation_counts", ["run_date"])
+    counts = output.counter_table("validation_counts", ["run_date"], ["accepted", "quarantined"])
     is_bad_day = F.col("quarantined") > alert_above * F.expr("accepted + quarantined")
     replies = read_stream(spark, source, "review_insights", pace.files_per_batch)
     reason = F.when(F.isnull("insight"), "no_reply").otherwise(schema_defect(F.col("parsed")))
@@ -86,7 +86,7 @@ def stream_reply_validation(
         try:
             accepted.append(typed.drop("insight"), batch)
             quarantined.append(checked.where("reason IS NOT NULL").drop("parsed"), batch)
-            counts.add(tallies, batch)
+            counts.append(tallies, batch)
         finally:
             checked.unpersist()
         output.table("validation_alerts").replace(counts.read().where(is_bad_day), batch)

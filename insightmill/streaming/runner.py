@@ -1,13 +1,12 @@
 """Starting a stream and seeing it through."""
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from insightmill.operators.relational import not_before
 from insightmill.session import SHUFFLE_SETTING, shuffle_partitions
 from insightmill.sources import files
 from insightmill.sources.tables import Table
@@ -39,7 +38,7 @@ def run_stream(
     """
     spark, checkpoint = rows.sparkSession, f"{table.path}/_checkpoint"
     begun = _logged(spark, checkpoint, "offsets")
-    if not begun and set(table.batches()) - {_EMPTY_BATCH}:
+    if not begun and table.last_batch() not in (None, _EMPTY_BATCH):
         # Batch numbers would start again, and new rows would be skipped as already written.
         raise RuntimeError(f"{checkpoint} is gone; restore it or write to a new warehouse")
     interrupted = begun - _logged(spark, checkpoint, "commits")
@@ -67,24 +66,9 @@ def run_stream(
         write(spark.createDataFrame([], rows.schema), _EMPTY_BATCH)
 
 
-def unseen(arrived: DataFrame, table: Table, key: Sequence[str], day: str) -> DataFrame:
-    """One row for each `key` in a micro-batch that `table` does not hold yet.
-
-    Copies share the date `day`, so only the table's files from the batch's earliest date on are
-    searched. Unlike a stream's own deduplication this keeps no state, and it thins out a flood of
-    copies before shuffling it.
-    """
-    fresh = arrived.dropDuplicates(list(key))
-    if not table.exists():
-        return fresh
-    stored = not_before(table.read(), day, arrived)
-    return fresh.join(stored, list(key), "left_anti").select(*arrived.columns)
-
-
 def _logged(spark: SparkSession, checkpoint: str, log: str) -> set[int]:
     """The micro-batches that a checkpoint lists as begun ("offsets") or finished ("commits")."""
-    entries = files.glob(spark, f"{checkpoint}/{log}/[0-9]*")
-    return {int(entry.rsplit("/", 1)[-1]) for entry in entries}
+    return {int(name) for name in files.names_in(spark, f"{checkpoint}/{log}") if name.isdigit()}
 
 
 @contextmanager

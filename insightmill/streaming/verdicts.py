@@ -1,13 +1,17 @@
 """Pass rates that follow a long evaluation."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from insightmill.operators.joins import near_ids
 from insightmill.operators.relational import aggregate
 from insightmill.operators.verdicts import standing_verdicts, with_pass_rate
 from insightmill.sources import Source, Warehouse, read_stream, read_table
 from insightmill.streaming.runner import Pace, run_stream
 
 _ITEM = ["output_id", "judge"]
+_GROUP = ["run_id", "judge"]
 
 
 def stream_pass_rates(
@@ -19,24 +23,25 @@ def stream_pass_rates(
     counts change by the difference between the two, so they are never recounted.
     """
     output = output or Warehouse.scratch(spark)
-    standing = output.keyed_table("standing_verdicts", _ITEM)
-    counts = output.counter_table("live_pass_rates", ["run_id", "judge"])
+    standing = output.keyed_table("standing_verdicts", _ITEM, precedence=["verdict_id"])
+    counts = output.counter_table("live_pass_rates", _GROUP, ["n_total", "n_scored", "n_passed"])
     runs = read_table(spark, source, "eval_outputs", "output_id", "run_id")
 
     def write(arrived: DataFrame, batch: str) -> None:
         newest = standing_verdicts(arrived).drop("verdict")
-        stored = standing.read(keys=newest) if standing.exists() else newest.limit(0)
+        nearby = partial(near_ids, wanted=arrived, column="output_id")
+        stored = standing.read(nearby) if standing.exists() else newest.limit(0)
         before = stored.selectExpr(*_ITEM, "verdict_id AS old_id", "passed AS old_passed")
         compared = newest.join(before, _ITEM, "left")
         effective = compared.where("old_id IS NULL OR old_id < verdict_id")
         changes = aggregate(
-            standing.upsert(effective.join(runs, "output_id"), batch),
-            counts.key,
+            standing.append(effective.join(runs, "output_id"), batch),
+            _GROUP,
             "count(*) - count(old_id) AS n_total",
             "count(passed) - count(old_passed) AS n_scored",
             "count_if(passed) - count_if(old_passed) AS n_passed",
         )
-        counts.add(changes, batch)
+        counts.append(changes, batch)
 
     verdicts = read_stream(spark, source, "verdicts", pace.files_per_batch)
     run_stream(verdicts.select(*_ITEM, "verdict_id", "verdict"), write, counts, pace)

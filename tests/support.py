@@ -5,6 +5,7 @@ import os
 import time
 from collections import Counter
 from contextlib import contextmanager
+from itertools import islice
 from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 
@@ -14,6 +15,8 @@ import pyarrow.parquet as pq
 
 from insightmill.crosscheck import sql_for, with_shared_relations
 from insightmill.models import Model, dry_run
+from insightmill.operators import waves
+from insightmill.sources.day_log import DayLog
 from insightmill.sources.schemas import COLUMNS
 from insightmill.sources.tables import Table
 
@@ -95,20 +98,46 @@ def settings(spark, values):
 @contextmanager
 def stop_after_write(monkeypatch, table, count=1):
     """Raise `Stopped` as soon as the named table has been written `count` times."""
-    write, written = Table._write, []
+    written = []
 
-    def write_then_stop(self, *arguments):
-        rows = write(self, *arguments)
-        written.append(Path(self.path).name)
-        if written.count(table) == count:
-            raise Stopped
-        return rows
+    def stopping(write):
+        def write_then_stop(self, *arguments):
+            rows = write(self, *arguments)
+            written.append(Path(self.path).name)
+            if written.count(table) == count:
+                raise Stopped
+            return rows
+
+        return write_then_stop
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_write", stopping(Table._write))
+        patch.setattr(DayLog, "add", stopping(DayLog.add))
+        yield
+
+
+@contextmanager
+def stop_after_waves(monkeypatch, count):
+    """Raise `Stopped` as soon as `count` waves of calls have been stored."""
+    in_waves = waves.in_waves
+
+    def some_waves(*arguments):
+        yield from islice(in_waves(*arguments), count)
+        raise Stopped
 
     with monkeypatch.context() as patch:
-        patch.setattr(Table, "_write", write_then_stop)
+        patch.setattr(waves, "in_waves", some_waves)
         yield
 
 
+def make_unreadable(files):
+    """Corrupt files on purpose, keeping their size and time, to prove that a job never opens them."""
+    for file in files:
+        status = file.stat()
+        file.write_bytes(bytes(status.st_size))
+        os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+
 class RecordingModel:
     """Builds models that log every request to a file, from whichever process makes it."""
 

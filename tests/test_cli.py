@@ -26,6 +26,12 @@ def test_options_describe_both_models():
     assert arguments["prompt_name"] == "2025"
 
 
+def test_the_loop_is_judged_by_a_model_only_if_one_is_named():
+    line = "review_loop_end_to_end --endpoint https://models.example.com/chat --model small"
+    assert "judge_model" not in job_arguments(parse(line))
+    assert job_arguments(parse(f"{line} --judge-model large"))["judge_model"].name == "large"
+
+
 @pytest.mark.parametrize(
     ("line", "complaint"),
     [

@@ -1,12 +1,32 @@
+from datetime import timedelta
+
 import pytest
 
 from insightmill import jobs
 from insightmill.models import Model
-from insightmill.plans.inference.repair import current_insights_table
+from insightmill.models.dry_run import EXTRACTOR
+from insightmill.plans.inference import deployment
 from insightmill.registry import PromptRegistry
 from insightmill.sources import Inputs, Warehouse, read_table
 from tests.odd_tables import START, reply
-from tests.support import Stopped, assert_matches_sql, bag, fetch, stop_after_write, write_tables
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    bag,
+    fetch,
+    stop_after_waves,
+    stop_after_write,
+    write_tables,
+)
+
+
+def prompt_logs(tables):
+    return {name: tables[name] for name in ("prompt_log", "alias_log")}
+
+
+def statuses(spark, source, output):
+    backlog = jobs.insight_backlog(spark, output.over(source), output=output)
+    return {row.status for row in backlog.collect()}
 
 
 def test_batch_reads_a_catalog_table_and_publishes_one(spark, odd_dir, tmp_path, recorder):
@@ -15,7 +35,7 @@ def test_batch_reads_a_catalog_table_and_publishes_one(spark, odd_dir, tmp_path,
     source = Inputs(odd_dir, {"reviews": "feed"})
     jobs.batch_insights(spark, source, model=recorder.model(), output=output)
     assert [(len(recorder.take()),)] == fetch(odd_dir, "SELECT count(review) FROM reviews")
-    published = spark.table("bakery.review_insights").drop("processed_at")
+    published = spark.table("bakery.review_insights").drop("processed_at", "ingested_at")
     assert_matches_sql(published, jobs.batch_insights, odd_dir)
     deployed = Inputs(tables={"review_insights": "bakery.review_insights"})
     jobs.topic_distribution(spark, deployed).collect()
@@ -29,19 +49,19 @@ def test_failed_batch_keeps_the_old_table_and_a_moved_alias_changes_the_next(
     def refuse():
         raise OSError("no credentials")
 
-    jobs.batch_insights(spark, odd_dir, output=output)
+    jobs.batch_insights(spark, odd_dir, model=EXTRACTOR, output=output)
     PromptRegistry(spark, odd_dir, output).set_alias("insight_extractor", "production", 4)
     with pytest.raises(Exception, match="no credentials"):
         jobs.batch_insights(spark, odd_dir, model=Model("broken", refuse), output=output)
     table = output.table("review_insights")
-    assert_matches_sql(table.read().drop("processed_at"), jobs.batch_insights, odd_dir)
-    jobs.batch_insights(spark, odd_dir, output=output)
+    assert_matches_sql(table.read().drop("processed_at", "ingested_at"), jobs.batch_insights, odd_dir)
+    jobs.batch_insights(spark, odd_dir, model=EXTRACTOR, output=output)
     expected = fetch(odd_dir, "SELECT 4 FROM reviews")
     assert bag(table.read().select("prompt_version")) == bag(expected)
 
 
 def test_a_batch_in_waves_equals_one_in_a_single_pass(spark, odd_dir, recorder):
-    result = jobs.batch_insights(spark, odd_dir, model=recorder.model(), rows_per_wave=70)
+    result = jobs.batch_insights(spark, odd_dir, model=recorder.model(rows_per_wave=70))
     assert_matches_sql(result, jobs.batch_insights, odd_dir)
     assert [(len(recorder.take()),)] == fetch(odd_dir, "SELECT count(review) FROM reviews")
 
@@ -52,27 +72,63 @@ def test_row_cap_applies_before_any_call(spark, odd_dir, recorder):
     assert len(recorder.take()) == sum(row.review is not None for row in rows)
 
 
+def test_a_stopped_deployment_pays_once_per_row_even_if_the_feed_has_grown(
+    spark, odd_tables, tmp_path, output, recorder, monkeypatch
+):
+    def deliver(ids):
+        return write_tables(tmp_path / "t", reviews=[(n, 1, None, f"text {n}", START) for n in ids])
+
+    def run(model):
+        return jobs.batch_insights(spark, folder, model=model, output=output)
+
+    folder = write_tables(deliver(range(40)), **prompt_logs(odd_tables))
+    run(EXTRACTOR)
+    old = bag(output.table("review_insights").read())
+    with pytest.raises(Stopped), stop_after_waves(monkeypatch, 2):
+        run(recorder.model(rows_per_wave=10))
+    assert bag(output.table("review_insights").read()) == old
+    paid = len(recorder.take())
+    deliver(range(40, 45))
+    assert_matches_sql(run(recorder.model(rows_per_wave=10)), jobs.batch_insights, folder)
+    assert 0 < paid < paid + len(recorder.take()) == 45
+
+
 def test_daily_run_resumes_after_a_stop_and_then_has_nothing_to_do(
     spark, odd_dir, output, recorder, monkeypatch
 ):
     def run():
-        model = recorder.model()
-        return jobs.incremental_insights(
-            spark, odd_dir, model=model, output=output, rows_per_wave=10
-        )
+        return jobs.incremental_insights(spark, odd_dir, model=recorder.model(), output=output)
 
     with pytest.raises(Stopped), stop_after_write(monkeypatch, "review_insights", count=2):
         run()
-    resumed = run().count()
-    stored = output.table("review_insights").read()
+    assert run().isEmpty() and run().isEmpty()
+    stored = read_table(spark, output.over(), "review_insights")
     original = read_table(spark, odd_dir, "review_insights")
     added = stored.exceptAll(original).drop("processed_at")
     assert original.exceptAll(stored).isEmpty()
     assert_matches_sql(added, jobs.incremental_insights, odd_dir)
-    assert 0 < resumed < added.count()
     assert len(recorder.take()) == added.where("review IS NOT NULL").count()
-    assert run().isEmpty()
-    assert not recorder.take()
+
+
+def test_daily_run_takes_only_new_files_until_the_table_is_replaced(
+    spark, odd_tables, tmp_path, output, monkeypatch
+):
+    def run():
+        added = jobs.incremental_insights(spark, folder, model=EXTRACTOR, output=output)
+        return sorted(row.review_id for row in added.collect()), considered.pop().count()
+
+    considered, unanswered = [], deployment._unanswered
+    monkeypatch.setattr(
+        deployment, "_unanswered", lambda new, old: considered.append(new) or unanswered(new, old)
+    )
+    reviews = [(review_id, 1, None, "text", START) for review_id in (5000, 5001, 5002, 5000, 1)]
+    logs = prompt_logs(odd_tables)
+    folder = write_tables(tmp_path / "a feed", reviews=reviews[:3], review_insights=[], **logs)
+    assert run() == ([5000, 5001, 5002], 3)
+    write_tables(folder, reviews=reviews[3:])
+    assert run() == ([1], 2)
+    jobs.batch_insights(spark, folder, model=EXTRACTOR, output=output, max_rows=0)
+    assert run() == ([1, 5000, 5001, 5002], 5)
 
 
 def test_cache_sends_each_unseen_text_once_and_remembers_it(spark, odd_dir, output, recorder):
@@ -89,35 +145,75 @@ def test_cache_sends_each_unseen_text_once_and_remembers_it(spark, odd_dir, outp
 def test_backfill_resumes_without_redoing_updated_rows(
     spark, odd_dir, output, recorder, monkeypatch
 ):
-    def run():
-        model = recorder.model()
-        return jobs.redeploy_backfill(spark, odd_dir, model=model, output=output, rows_per_wave=25)
+    def run(**settings):
+        model = recorder.model(**settings)
+        return jobs.redeploy_backfill(spark, odd_dir, model=model, output=output)
 
-    with pytest.raises(Stopped), stop_after_write(monkeypatch, "current_insights", count=2):
-        run()
-    resumed, unbroken = run(), jobs.redeploy_backfill(spark, odd_dir)
-    assert bag(resumed.drop("outcome")) == bag(unbroken.drop("outcome"))
-    answered = [request for request in recorder.take() if len(request["prompt"]) <= 3000]
-    updated = [rows.where("outcome = 'updated'").count() for rows in (resumed, unbroken)]
-    assert 0 < updated[0] < updated[1] == len(answered)
+    with pytest.raises(Stopped), stop_after_waves(monkeypatch, 1):
+        run(rows_per_wave=10)
+    answered = {request["prompt"] for request in recorder.take()}
+    assert_matches_sql(run(), jobs.redeploy_backfill, odd_dir)
+    assert answered and answered.isdisjoint(request["prompt"] for request in recorder.take())
+    assert run().where("outcome = 'updated'").isEmpty()
 
 
 def test_retry_merges_repairs_and_quarantines_the_rest(spark, odd_dir, output, recorder):
     first = jobs.retry_failed_insights(spark, odd_dir, model=recorder.model(), output=output)
     assert len(recorder.take()) == first.where("outcome != 'no_input'").count()
     repaired, rest = first.where("outcome = 'repaired'"), first.where("outcome != 'repaired'")
-    current = current_insights_table(output).read().select("review_id", "insight", "prompt_version")
+    current = output.table("review_insights").read().select("review_id", "insight", "prompt_version")
     assert bag(repaired.drop("outcome")) < bag(current)
     assert bag(output.table("unusable_insights").read().drop("review")) == bag(rest)
-    second = jobs.retry_failed_insights(spark, odd_dir, output=output)
+    second = jobs.retry_failed_insights(spark, odd_dir, model=EXTRACTOR, output=output)
     assert bag(second) == bag(rest)
 
 
 def test_retry_picks_up_rows_stored_since_its_last_run(spark, odd_tables, tmp_path, output):
-    logs = {name: odd_tables[name] for name in ("prompt_log", "alias_log")}
+    logs = prompt_logs(odd_tables)
     folder = write_tables(tmp_path, review_insights=[(1, 1, None, "ok", reply(), 1, START)], **logs)
-    assert jobs.retry_failed_insights(spark, folder, output=output).isEmpty()
+    assert jobs.retry_failed_insights(spark, folder, model=EXTRACTOR, output=output).isEmpty()
     later = START.replace(month=4)
     write_tables(folder, review_insights=[(key, 1, None, "ok", None, 1, later) for key in (1, 2)])
-    outcomes = jobs.retry_failed_insights(spark, folder, output=output)
+    outcomes = jobs.retry_failed_insights(spark, folder, model=EXTRACTOR, output=output)
     assert bag(outcomes.select("review_id", "outcome")) == bag([(1, "repaired"), (2, "repaired")])
+
+
+@pytest.mark.parametrize("job", [jobs.batch_insights, jobs.stream_insights])
+def test_afterwards_every_review_is_current_and_nothing_else_has_work(
+    spark, odd_dir, output, recorder, job
+):
+    job(spark, odd_dir, model=EXTRACTOR, output=output)
+    assert statuses(spark, odd_dir, output) == {"current", "failed"}
+    for later in (jobs.incremental_insights, jobs.stream_insights):
+        later(spark, odd_dir, model=recorder.model(), output=output)
+    assert not recorder.take()
+
+
+@pytest.mark.parametrize("job", [jobs.retry_failed_insights, jobs.redeploy_backfill])
+def test_repairs_reach_the_reports(spark, odd_tables, tmp_path, output, job):
+    failed = [(1, 1, None, "stale", None, None, START + timedelta(days)) for days in (0, 1)]
+    untouched = (2, 1, None, None, reply(), None, START)
+    folder = write_tables(tmp_path, review_insights=[*failed, untouched], **prompt_logs(odd_tables))
+    for _ in range(2):
+        job(spark, folder, model=EXTRACTOR, output=output)
+        report = jobs.sentiment_distribution(spark, output.over(folder))
+        assert bag(report.drop("pct")) == bag([("negative", 1), ("positive", 1)])
+
+
+@pytest.mark.parametrize(
+    ("job", "rows"),
+    [
+        (jobs.review_preview, 2),
+        (jobs.extract_insights_traced, 2),
+        (jobs.sql_model_query, 1),
+        (jobs.stream_insights, 2),
+        (jobs.insights_table_lifecycle, 4),
+    ],
+)
+def test_a_feed_needs_no_arrival_times(spark, odd_tables, tmp_path, job, rows):
+    folder = write_tables(tmp_path, review_insights=[], **prompt_logs(odd_tables))
+    spark.sql(
+        """SELECT new_id, 1 AS franchiseID, DATE'2025-01-01' AS review_date, review
+           FROM VALUES (1L, 'stale'), (2L, 'fresh') AS feed(new_id, review)"""
+    ).write.parquet(f"{folder}/reviews.parquet")
+    assert len(job(spark, folder).collect()) == rows

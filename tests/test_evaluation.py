@@ -5,6 +5,7 @@ import pytest
 
 from insightmill import jobs, starter
 from insightmill.models import ChatReply, ModelError, dry_run
+from insightmill.models.dry_run import EXTRACTOR
 from insightmill.operators.comparison import decide_promotion
 from insightmill.operators.evaluation import eval_records, evaluate, golden_dataset, predict
 from insightmill.operators.judges import ModelJudge, RuleJudge, schema_compliance
@@ -28,7 +29,7 @@ def test_runs_are_stored_with_replies_verdicts_and_pairable_traces(
 
 
 def test_new_runs_can_be_compared_like_stored_ones(spark, odd_dir, output):
-    gate = jobs.release_gate(spark, odd_dir, output=output)
+    gate = jobs.release_gate(spark, odd_dir, model=EXTRACTOR, output=output)
     judges = starter.model_judges(dry_run.JUDGE)
     jobs.evaluate_prompt_versions(spark, odd_dir, judges=judges, output=output)
     history = output.over(odd_dir)
@@ -147,6 +148,12 @@ def test_every_judge_without_a_column_is_reported(spark, odd_dir, output, caplog
     assert "has no column for judge" in caplog.text
 
 
+def test_no_warning_is_left_out_however_many_there_are(spark, tmp_path, caplog):
+    exports = [(number, f"run {number}", "{}") for number in range(50)]
+    jobs.export_pass_rates(spark, write_tables(tmp_path, result_exports=exports))
+    assert caplog.text.count("has no column for judge") == 150
+
+
 @pytest.mark.parametrize(
     ("candidate_version", "rates", "margins", "decision"),
     [

@@ -1,3 +1,4 @@
+import inspect
 import json
 from dataclasses import replace
 
@@ -8,9 +9,10 @@ from pyspark.sql import functions as F
 
 from insightmill import jobs
 from insightmill.models import ChatReply, dry_run
-from insightmill.operators.inference import complete, in_waves, register_models, split_concurrency
+from insightmill.operators.inference import complete, register_models, split_concurrency
+from insightmill.operators.waves import in_waves
 from insightmill.sources import Inputs
-from tests.support import assert_matches_sql, bag, fetch, peak_overlap
+from tests.support import Stopped, assert_matches_sql, bag, fetch, peak_overlap, stop_after_waves
 
 CURRENT_TEXTS = "SELECT review FROM newest_reviews WHERE review IS NOT NULL"
 
@@ -106,7 +108,7 @@ def test_replayed_prompts_use_the_callers_settings(spark, odd_dir, output, recor
 
 def test_waves_hold_every_row_once(spark):
     rows = spark.range(100).selectExpr("id DIV 2 AS id")
-    waves = [wave.collect() for wave in in_waves(rows, rows_per_wave=30)]
+    waves = [wave.collect() for wave in in_waves(rows, replace(dry_run.EXTRACTOR, rows_per_wave=30))]
     assert len(waves) == 4
     assert bag(row for wave in waves for row in wave) == bag(rows)
 
@@ -114,3 +116,53 @@ def test_waves_hold_every_row_once(spark):
 def test_shadow_run_calls_once_per_review_and_alias(spark, odd_dir, recorder):
     jobs.shadow_compare_aliases(spark, odd_dir, model=recorder.model()).collect()
     assert len(recorder.take()) == 2 * len(fetch(odd_dir, CURRENT_TEXTS))
+
+
+@pytest.mark.parametrize(
+    ("job", "parameter", "respond"),
+    [
+        (jobs.extract_insights_traced, "model", dry_run.extract),
+        (jobs.incremental_insights, "model", dry_run.extract),
+        (jobs.sql_model_query, "model", dry_run.extract),
+        (jobs.model_judge, "judge_model", dry_run.judge),
+    ],
+)
+def test_a_stopped_job_never_sends_an_answered_prompt_again(
+    spark, odd_dir, output, recorder, monkeypatch, job, parameter, respond
+):
+    def run(rows_per_wave=None):
+        model = recorder.model(respond, rows_per_wave=rows_per_wave)
+        return job(spark, odd_dir, output=output, **{parameter: model})
+
+    def prompts():
+        return {request["prompt"] for request in recorder.take()}
+
+    with pytest.raises(Stopped), stop_after_waves(monkeypatch, 2):
+        run(rows_per_wave=6)
+    before = prompts()
+    assert_matches_sql(run(), job, odd_dir)
+    after = prompts()
+    assert before and after and not before & after
+
+
+def test_a_finished_run_is_not_reused(spark, odd_dir, output, recorder):
+    for _ in range(2):
+        jobs.extract_with_alias(spark, odd_dir, model=recorder.model(), output=output)
+        assert len(recorder.take()) == len(fetch(odd_dir, CURRENT_TEXTS))
+
+
+def test_no_job_writes_a_stand_ins_replies_to_a_warehouse_unasked(spark, odd_dir, output):
+    for name in jobs.__all__:
+        if {"model", "judge_model"} & set(inspect.signature(getattr(jobs, name)).parameters):
+            with pytest.raises(TypeError, match="with an output, .* needs .*model"):
+                getattr(jobs, name)(spark, odd_dir, output=output)
+
+
+def test_sql_keeps_to_the_limit_or_fails(spark, recorder):
+    numbers = spark.range(24, numPartitions=8)
+    register_models(spark, recorder.model(delay=0.03, max_in_flight=1), views={"numbers": numbers})
+    statement = "SELECT query_model('recorded', string(id)) FROM "
+    assert len(spark.sql(statement + "numbers WHERE id > 3").collect()) == 20
+    with pytest.raises(PythonException, match="may be called from 1 tasks"):
+        spark.sql(statement + "range(0, 24, 1, 8)").collect()
+    assert peak_overlap(recorder.take()) == 1

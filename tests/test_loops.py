@@ -4,8 +4,9 @@ import pytest
 
 from insightmill import jobs
 from insightmill.models import ChatReply, dry_run
+from insightmill.models.dry_run import EXTRACTOR
 from insightmill.registry import PromptRegistry
-from insightmill.sources import Warehouse
+from insightmill.sources import Inputs, Warehouse, read_table
 from tests.odd_tables import START, reply
 from tests.support import bag, fetch, write_tables
 
@@ -42,8 +43,8 @@ def shop(tmp_path):
 
 def test_gate_promotes_a_better_version_once(spark, shop, output):
     folder = shop("# Example\n{{review}}")
-    first = jobs.release_gate(spark, folder, output=output).collect()
-    again = jobs.release_gate(spark, folder, output=output).collect()
+    first = jobs.release_gate(spark, folder, model=EXTRACTOR, output=output).collect()
+    again = jobs.release_gate(spark, folder, model=EXTRACTOR, output=output).collect()
     assert {(row.promoted, row.version_after) for row in first} == {(True, 2)}
     assert {(row.promoted, row.version_after) for row in again} == {(False, 2)}
     log = output.table("alias_log").read().select("seq", "alias_name", "prompt_version")
@@ -52,7 +53,7 @@ def test_gate_promotes_a_better_version_once(spark, shop, output):
 
 
 def test_gate_leaves_production_alone_for_a_worse_version(spark, shop, output):
-    rows = jobs.release_gate(spark, shop("x" * 2500 + "{{review}}"), output=output).collect()
+    rows = jobs.release_gate(spark, shop("x" * 2500 + "{{review}}"), model=EXTRACTOR, output=output).collect()
     assert {(row.promoted, row.version_after) for row in rows} == {(False, 1)}
     assert not output.table("alias_log").exists()
 
@@ -73,7 +74,7 @@ def test_whole_loop_fills_a_new_schema_and_repeats_its_report(spark, odd_dir, tm
     report = bag(jobs.review_loop_end_to_end(spark, odd_dir, model=recorder.model(), output=output))
     calls = "SELECT count(review) + (SELECT 2 * count(review) FROM golden_reviews) FROM reviews"
     assert [(len(recorder.take()),)] == fetch(odd_dir, calls)
-    assert bag(jobs.review_loop_end_to_end(spark, odd_dir, output=output)) == report
+    assert bag(jobs.review_loop_end_to_end(spark, odd_dir, model=EXTRACTOR, output=output)) == report
     tables = spark.catalog.listTables("whole_loop")
     assert {table.name for table in tables if not table.isTemporary} == {
         "prompt_versions",
@@ -103,9 +104,11 @@ def test_improvement_loop_revises_until_quality_recovers(spark, shop, output, re
     folder = shop("Please.\nReview:\n{{review}}")
     assert run() == [
         (None, "degraded", 1, 1),
+        (None, "control", 1, 1),
         (2, "keep", 1, 1),
         (3, "keep", 1, 1),
         (4, "promote", 4, 0),
+        (None, "recovered", 4, 0),
     ]
     assert PromptRegistry(spark, folder, output).load_alias(NAME, "production").version == 4
     assert bag(output.table("review_insights").read().select("prompt_version")) == bag([(4,)] * 30)
@@ -118,8 +121,45 @@ def test_a_prompt_that_is_bad_on_every_live_day_does_not_count_as_recovery(spark
 
     model = recorder.model(good_only_on_one_golden_text)
     folder = shop("# Example\n{{review}}")
-    steps = jobs.prompt_improvement_loop(spark, folder, model=model, max_revisions=1)
-    assert bag(steps.select("decision", "open_alerts")) == bag([("degraded", 1), ("promote", 1)])
+    steps = jobs.prompt_improvement_loop(spark, folder, model=model).orderBy("step").collect()
+    decisions = ["degraded", "control", "promote", "keep", "keep", "keep", "exhausted"]
+    assert [(row.decision, row.open_alerts) for row in steps] == [(name, 1) for name in decisions]
+
+
+def test_the_unchanged_prompt_gets_the_credit_if_it_alone_cures_the_day(spark, shop):
+    folder = shop("Review:\n{{review}}")
+    no_examples = read_table(spark, folder, "few_shot_examples").limit(0)
+    steps = jobs.prompt_improvement_loop(spark, Inputs(folder, {"few_shot_examples": no_examples}))
+    assert bag(steps.select("decision", "production_version", "open_alerts", "control_alerts")) == bag(
+        [("degraded", 1, 1, None), ("control", 1, 1, 0), ("redeploy", 1, 0, 0), ("recovered", 1, 0, 0)]
+    )
+
+
+def test_every_alert_counts_and_a_day_without_rows_stays_open(spark, odd_dir):
+    emptied = ("reviews", "few_shot_examples")
+    source = Inputs(odd_dir, {name: read_table(spark, odd_dir, name).limit(0) for name in emptied})
+    alerts = jobs.detect_degradation(spark, odd_dir).where("degraded").count()
+    steps = jobs.prompt_improvement_loop(spark, source).orderBy("step").collect()
+    assert alerts and {row.open_alerts for row in steps} == {alerts}
+    assert (steps[-1].decision, steps[-1].control_alerts) == ("exhausted", alerts)
+
+
+def test_lifecycle_switches_the_alias_and_leaves_reports_of_the_last_stage(spark, shop, output):
+    folder = shop("stale {{review}}")
+    write_tables(folder, reviews=[(99, 1, None, "new", START), (0, 1, None, None, START.replace(2026))])
+    stages = jobs.insights_table_lifecycle(spark, folder, model=EXTRACTOR, output=output)
+    assert bag(stages) == bag(
+        [("daily", 20, 0, 1, 10), ("retry", 30, 0, 1, 0), ("switch", 0, 31, 0, 0), ("deploy", 0, 30, 0, 1)]
+    )
+    assert PromptRegistry(spark, folder, output).load_alias(NAME, "production").version == 2
+    assert bag(output.table("topic_counts").read()) == bag([("product_quality", 30)])
+
+
+def test_a_judge_model_takes_the_place_of_the_rules(spark, odd_dir, output, recorder):
+    judge_model = recorder.model(dry_run.judge, name="judge")
+    jobs.review_loop_end_to_end(spark, odd_dir, model=EXTRACTOR, judge_model=judge_model, output=output)
+    assert bag(output.table("verdicts").read().select("model_name").distinct()) == bag([("judge",)])
+    assert {tuple(request["allowed"]) for request in recorder.take()} == {("pass", "fail")}
 
 
 def test_improvement_loop_costs_nothing_while_all_is_well(spark, shop, recorder):

@@ -8,6 +8,7 @@ from insightmill import jobs
 from insightmill.operators.metrics import detect_degradation
 from insightmill.plans.monitoring.dashboard import sentiment_counts_table
 from insightmill.plans.monitoring.replies import InvalidReplyError
+from insightmill.sources import Inputs, read_table
 from tests.odd_tables import START, reply
 from tests.support import bag, fetch, write_tables
 
@@ -55,10 +56,8 @@ def test_degradation_follows_its_parameters(spark, options, flagged_days):
 
 def test_merged_counts_equal_a_recount_and_a_repeat_changes_nothing(spark, odd_dir, output):
     table = sentiment_counts_table(output)
-    changes = bag(jobs.merge_late_metrics(spark, odd_dir, output=output))
-    folders = table.folders()
-    assert bag(jobs.merge_late_metrics(spark, odd_dir, output=output)) == changes
-    assert table.folders() == folders
+    assert not jobs.merge_late_metrics(spark, odd_dir, output=output).isEmpty()
+    assert jobs.merge_late_metrics(spark, odd_dir, output=output).isEmpty()
     assert bag(table.read()) == bag(fetch(odd_dir, RECOUNT))
 
 
@@ -84,6 +83,29 @@ def test_merge_catches_up_on_skipped_nights_and_writes_only_changes(spark, tmp_p
     assert {row.review_date for row in last_write.collect()} == {tuesday}
 
 
+@pytest.mark.parametrize("arrival", ["new file", "rewritten file", "frame"])
+def test_merge_takes_late_rows_with_older_and_equal_times(spark, tmp_path, output, arrival):
+    day = date(2025, 3, 3)
+
+    def row(review_id, sentiment, night):
+        return (review_id, 1, day, "text", reply(sentiment), 1, START + timedelta(days=night))
+
+    first = [row(1, "neutral", 0), row(2, "neutral", 5)]
+    late = [row(3, "neutral", 0), row(4, "neutral", 5), row(2, "positive", 3), row(1, "negative", 1)]
+    folder = write_tables(tmp_path / "first", review_insights=first)
+    jobs.merge_late_metrics(spark, folder, output=output)
+    if arrival == "rewritten file":
+        source = folder = write_tables(tmp_path / "second", review_insights=first + late)
+    else:
+        source = write_tables(folder, review_insights=late + first[:1])
+    if arrival == "frame":
+        source = Inputs(tables={"review_insights": read_table(spark, folder, "review_insights")})
+    assert bag(jobs.merge_late_metrics(spark, source, output=output)) == bag(
+        [(day, "neutral", 2, 3, "update"), (day, "negative", 0, 1, "insert")]
+    )
+    assert bag(sentiment_counts_table(output).read()) == bag(fetch(folder, RECOUNT))
+
+
 def test_invalid_replies_are_quarantined_and_can_fail_the_job(spark, odd_dir, output):
     with pytest.raises(InvalidReplyError, match="invalid_replies"):
         jobs.parse_json_strict(spark, odd_dir, fail_on_invalid=True, output=output)
@@ -95,7 +117,8 @@ def test_invalid_replies_are_quarantined_and_can_fail_the_job(spark, odd_dir, ou
 def test_export_is_readable_json_lines_and_a_rerun_replaces_it(spark, odd_dir, output):
     jobs.export_insights_json(spark, odd_dir, output=output)
     result = jobs.export_insights_json(spark, odd_dir, output=output).collect()
-    (folder,) = output.json_lines("insights_json").folders()
+    folder = f"{output.root}/insights_json"
+    assert spark.read.json(folder).count() == len(result)
     text = "".join(file.read_text(encoding="utf-8") for file in Path(folder).glob("*.json"))
     assert "日本語" in text
     lines = sorted(

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from insightmill import jobs
 from insightmill.operators import joins
-from insightmill.operators.joins import fan_out, is_small, lookup
+from insightmill.operators.joins import fan_out, is_small, join_in_force, lookup, near_ids
 from insightmill.operators.ordered import number_within, running, with_previous
-from insightmill.operators.relational import collect_bounded
 from insightmill.operators.span_trees import span_paths
 from insightmill.sources import read_table
 from tests.support import assert_matches_sql, bag, settings
@@ -84,10 +83,22 @@ def test_size_check_counts_rows_and_bytes(spark):
     assert not is_small(spark.range(10**12))
 
 
-def test_bounded_collect_refuses_a_large_result(spark):
-    assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
-    with pytest.raises(ValueError, match="at most 3 rows"):
-        collect_bounded(spark.range(10**12), 3, "rows")
+def test_one_busy_week_is_spread_when_periods_cannot_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_MOST_BROADCAST_ROWS", 0)
+    events = spark.range(400).selectExpr("id", "TIMESTAMP_NTZ'2025-03-04' AS at")
+    periods = spark.sql(
+        "SELECT 7 AS version, TIMESTAMP_NTZ'2025-01-01' AS valid_from, NULL::timestamp_ntz AS valid_to"
+    )
+    with settings(spark, NO_BROADCAST):
+        joined = join_in_force(events, periods, "at").select("version", F.spark_partition_id())
+        versions, tasks = zip(*joined.collect())
+    assert versions == (7,) * 400 and len(set(tasks)) >= 4
+
+
+def test_one_low_id_lets_only_its_own_block_of_the_history_through(spark):
+    wanted = spark.sql("SELECT explode(array(3L, 999999L)) AS id")
+    kept = {row.id for row in near_ids(spark.range(10**6), wanted, "id").collect()}
+    assert {3, 999_999} < kept and len(kept) <= 2048
 
 
 @pytest.mark.parametrize(

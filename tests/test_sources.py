@@ -63,25 +63,21 @@ def test_a_batch_is_appended_once(spark, output):
         table.append(pairs(spark, (1, 1)), "../elsewhere")
 
 
-def test_upserts_follow_precedence_then_write_order(spark, tmp_path):
-    output = Warehouse(spark, str(tmp_path), schema="merged")
-    last, greatest = output.keyed_table("last", ["k"]), output.keyed_table("greatest", ["k"], ["v"])
-    for table in (last, greatest):
-        table.upsert(pairs(spark, (1, 5), (2, 5), (None, 5)))
-        table.upsert(pairs(spark, (1, 3), (3, 3), (None, 7)))
-    assert bag(last.read()) == bag([(1, 3), (2, 5), (3, 3), (None, 7)])
-    assert bag(greatest.read()) == bag([(1, 5), (2, 5), (3, 3), (None, 7)])
-    assert bag(spark.table("merged.greatest")) == bag(greatest.read())
+def test_upserts_follow_precedence_whatever_the_write_order(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path), schema="merged").keyed_table("greatest", ["k"], ["v"])
+    table.append(pairs(spark, (1, 5), (2, 5), (None, 5)))
+    table.append(pairs(spark, (1, 3), (3, 3), (None, 7)))
+    assert bag(table.read()) == bag([(1, 5), (2, 5), (3, 3), (None, 7)])
+    assert bag(spark.table("merged.greatest")) == bag(table.read())
 
 
 def test_counters_survive_folding_and_still_refuse_a_replay(spark, output, monkeypatch):
     monkeypatch.setattr(tables, "_MOST_UNMERGED_WRITES", 2)
-    table = output.counter_table("t", ["k"])
+    table = output.counter_table("t", ["k"], ["v"])
     for batch, change in (("a", 5), ("b", -2), ("c", 1), ("b", -2), ("d", 10)):
-        table.add(pairs(spark, (1, change)), batch)
+        table.append(pairs(spark, (1, change)), batch)
     assert bag(table.read()) == bag([(1, 14)])
     assert len(table.folders()) == 2
-    assert [folder[-1] for folder in table.superseded()] == ["a", "b", "c"]
 
 
 def test_reading_an_unwritten_table_says_so(output):

@@ -2,6 +2,7 @@
 
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,7 +11,15 @@ from insightmill import jobs
 from insightmill.session import SHUFFLE_SETTING
 from insightmill.streaming import Pace
 from tests.odd_tables import START
-from tests.support import assert_matches_sql, bag, fetch, settings, stop_after_write, write_tables
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    fetch,
+    make_unreadable,
+    settings,
+    stop_after_write,
+    write_tables,
+)
 
 STREAMED = ("reviews", "review_insights", "trace_spans", "verdicts")
 
@@ -18,7 +27,7 @@ STREAMED = ("reviews", "review_insights", "trace_spans", "verdicts")
 @pytest.mark.parametrize(
     ("job", "first_table"),
     [
-        (jobs.stream_insights, "streamed_insights"),
+        (jobs.stream_insights, "review_insights"),
         (jobs.stream_insight_delay, "delay_events"),
         (jobs.stream_daily_sentiment, "daily_sentiment"),
         (jobs.stream_latest_insights, "latest_insights"),
@@ -31,7 +40,7 @@ STREAMED = ("reviews", "review_insights", "trace_spans", "verdicts")
 def test_shuffled_files_and_a_stop_in_mid_batch_change_nothing(
     spark, odd_tables, tmp_path, output, monkeypatch, job, first_table
 ):
-    draw = random.Random(3)
+    draw, models = random.Random(3), getattr(job, "stand_ins", {})
     shuffled = {name: draw.sample(odd_tables[name], len(odd_tables[name])) for name in STREAMED}
     static = {name: rows for name, rows in odd_tables.items() if name not in STREAMED}
     folder = write_tables(tmp_path / "tables", **static)
@@ -40,7 +49,7 @@ def test_shuffled_files_and_a_stop_in_mid_batch_change_nothing(
         write_tables(folder, **{name: rows[part::3] for name, rows in shuffled.items()})
 
     def run():
-        return job(spark, folder, output=output, pace=Pace(files_per_batch=1))
+        return job(spark, folder, output=output, pace=Pace(files_per_batch=1), **models)
 
     deliver(0)
     deliver(1)
@@ -64,10 +73,40 @@ def test_a_restart_calls_the_model_only_for_new_deliveries(
     assert (run(), recorder.take()) == (stored, [])
     write_tables(folder, reviews=[*odd_tables["reviews"], (1000, 1, None, "new", START)])
     assert (run(), len(recorder.take())) == (stored + 1, 1)
-    added = output.table("streamed_insights").read().where("review_id = 1000")
+    added = output.table("review_insights").read().where("review_id = 1000")
     assert added.first().review == "new"
 
 
+@pytest.mark.parametrize(
+    ("job", "log"),
+    [
+        (jobs.stream_insights, "answered_deliveries"),
+        (jobs.stream_insight_delay, "delay_events"),
+        (jobs.stream_call_health, "seen_calls"),
+        (jobs.stream_rate_limit_bursts, "rate_limited_calls"),
+    ],
+)
+def test_one_late_row_does_not_make_a_batch_read_the_days_since(
+    spark, odd_tables, tmp_path, output, job, log
+):
+    def deliver_and_run(*days):
+        rows = [(100 * len(days) + day, START + timedelta(day)) for day in days]
+        call = (None, "chat", "llm", "m", None, 1)
+        write_tables(
+            folder,
+            reviews=[(n, 1, None, "text", at) for n, at in rows],
+            trace_spans=[(n, n, *call, at, 1, "", None, 1, 1, "rate_limited") for n, at in rows],
+        )
+        return job(spark, folder, output=output, **getattr(job, "stand_ins", {}))
+
+    logs = {name: odd_tables[name] for name in ("prompt_log", "alias_log")}
+    folder = write_tables(tmp_path / "tables", review_insights=[], **logs)
+    deliver_and_run(0, 10, 20)
+    between = Path(output.path(log), f"day={(START + timedelta(10)).date()}")
+    make_unreadable(between.iterdir())
+    assert_matches_sql(deliver_and_run(0, 30), job, folder)
+
+
 def test_a_late_call_joins_two_bursts(spark, tmp_path, output):
     def deliver(*calls):
         spans = [
