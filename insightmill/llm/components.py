@@ -36,7 +36,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    """Merge the sets of `left[i]` and `right[i]`; `roots` maps each index to the least of its set."""
+    """Merge the sets of `left[i]` and `right[i]`; `roots` gives the least of each index's set."""
     while (apart := roots[left] != roots[right]).any():
         left, right = roots[left[apart]], roots[right[apart]]
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))

@@ -10,12 +10,12 @@ def read_corpus(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def document_key() -> Column:
-    """What identifies a document even if its id is null or repeated: the id and a hash of the text."""
+    """What identifies a document even if its id is null or repeated: id and hash of the text."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
 def is_held_out(folds: int) -> Column:
-    """Whether a document is in the one fold of `folds` that is not learned from; null ids are not."""
+    """Whether a document is in the one fold of `folds` not learned from; null ids never are."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(0)
 
 

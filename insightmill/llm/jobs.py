@@ -1,4 +1,4 @@
-"""Each corpus operator applied to a whole table of a folder, with the settings used in production."""
+"""Each corpus operator applied to a whole table of a folder, with production settings."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +35,8 @@ def document_quality(spark: SparkSession, source: str) -> DataFrame:
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """Extract the main text of every page."""
     extracted = extract_main_text(read_corpus(spark, source, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def archived_pages(spark: SparkSession, source: str, *, folder: str | None = None) -> DataFrame:

@@ -50,7 +50,7 @@ _PARTIAL_SCORE = (
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The commonest `words` with their `counts`, in that order; the first `modelled` have symbols."""
+    """The commonest `words`, in order, with their `counts`; the first `modelled` have symbols."""
 
     words: pa.Array
     counts: np.ndarray

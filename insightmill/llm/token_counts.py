@@ -50,7 +50,7 @@ def count_tokens(
 def frequent_pretokens(
     docs: DataFrame, tokenizer: Tokenizer, most: int = 1 << 16, sampled_docs: int = 2048
 ) -> list[bytes]:
-    """A guess at the `most` frequent pre-tokens, commonest first, from a bounded glance at `docs`."""
+    """A guess at the `most` frequent pre-tokens, commonest first, from a glance at `docs`."""
     glance = docs.select(F.substring(whole_text("text"), 1, _SAMPLED_CHARS)).take(sampled_docs)
     counts = Counter()
     for texts in slices(pa.array([text for (text,) in glance], pa.string())):

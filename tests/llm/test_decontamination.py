@@ -39,7 +39,8 @@ def test_overlaps_equal_brute_force(spark, monkeypatch, large_benchmark):
     docs = []
     for _ in range(250):
         rate, item = draw.choice([0, 0.1, 0.25]), draw.choice(items)
-        passage = [word if draw.random() >= rate else "z" for word in item[draw.choice([0, 0, 3]) :]]
+        quoted = item[draw.choice([0, 0, 3]) :]
+        passage = [word if draw.random() >= rate else "z" for word in quoted]
         before, after = (draw.choices("abcdef", k=draw.choice([0, 2, 15])) for _ in range(2))
         docs.append(before + passage + after)
     expected = [
@@ -59,9 +60,10 @@ def test_overlaps_equal_brute_force(spark, monkeypatch, large_benchmark):
 def test_any_two_substitutions_are_tolerated_and_no_three(spark):
     item = prose(1, 13).split()
     swaps = [*combinations(range(13), 2), *combinations(range(13), 3)]
-    texts = [" ".join("x" if at in swap else word for at, word in enumerate(item)) for swap in swaps]
+    texts = [" ".join("x" if at in swap else item[at] for at in range(13)) for swap in swaps]
     flags = flag_contamination(
-        frame(spark, "documents", enumerate(texts)), frame(spark, "benchmark", [(1, " ".join(item))])
+        frame(spark, "documents", enumerate(texts)),
+        frame(spark, "benchmark", [(1, " ".join(item))]),
     )
     expected = [(doc_id, len(swap) == 2) for doc_id, swap in enumerate(swaps)]
     assert bag(flags.select("doc_id", "contaminated")) == bag(expected)
@@ -74,7 +76,8 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 
 def test_exactly_the_documents_with_an_item_are_flagged(spark, sample_dir, sample_docs):
     items = pq.read_table(f"{sample_dir}/benchmark.parquet")["text"].to_pylist()
-    leaked = {d["doc_id"] for d in sample_docs if any(i.lower() in d["text"].lower() for i in items)}
+    texts = {doc["doc_id"]: doc["text"].lower() for doc in sample_docs}
+    leaked = {n for n, text in texts.items() if any(item.lower() in text for item in items)}
     flags = jobs.contaminated_documents(spark, sample_dir).select("doc_id", "contaminated")
     assert leaked and bag(flags) == bag((d["doc_id"], d["doc_id"] in leaked) for d in sample_docs)
 

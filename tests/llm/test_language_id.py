@@ -13,7 +13,8 @@ def test_held_out_documents_get_their_language_and_never_teach_it(spark, sample_
         return jobs.document_languages(spark, write_corpus(tmp_path, documents=rows)).collect()
 
     rows = predict()
-    unseen = {row.doc_id: row.lang_pred == truth[row.doc_id]["lang"] for row in rows if row.held_out}
+    held_out = [row for row in rows if row.held_out]
+    unseen = {row.doc_id: row.lang_pred == truth[row.doc_id]["lang"] for row in held_out}
     assert len(unseen) > 150 and sum(unseen.values()) / len(unseen) > 0.97
     long = [row.kept for row in rows if len(truth[row.doc_id]["text"].split()) >= 50]
     assert sum(long) / len(long) > 0.995
@@ -22,7 +23,8 @@ def test_held_out_documents_get_their_language_and_never_teach_it(spark, sample_
 
 def test_only_texts_without_a_letter_are_undetermined(spark, sample_dir):
     dictionaries = learn_dictionaries(read_corpus(spark, sample_dir, "documents"))
-    rows = identify_language(frame(spark, "documents", enumerate(ODD_TEXTS)), dictionaries).collect()
+    docs = frame(spark, "documents", enumerate(ODD_TEXTS))
+    rows = identify_language(docs, dictionaries).collect()
     assert len(rows) == len(ODD_TEXTS)
     for doc_id, lang, score, kept in rows:
         if any(map(str.isalpha, ODD_TEXTS[doc_id] or "")):

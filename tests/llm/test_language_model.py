@@ -39,7 +39,8 @@ def test_counts_and_base_scores_equal_brute_force_and_the_model_beats_them(
     texts = {doc_id: text for doc_id, text, _ in with_odd_texts(sample_docs)}
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 10 == 0}
     counts = Counter(t for n, text in texts.items() if n not in held_out for t in tokens_of(text))
-    rows = jobs.document_likelihoods(spark, write_corpus(tmp_path, documents=texts.items())).collect()
+    folder = write_corpus(tmp_path, documents=texts.items())
+    rows = jobs.document_likelihoods(spark, folder).collect()
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     for row in rows:
         assert (row.held_out, row.train_tokens) == (row.doc_id in held_out, counts.total())
@@ -59,16 +60,18 @@ def test_words_beyond_the_broadcast_list_get_their_exact_counts(spark, sample_do
     rows = score_documents(with_clashing_columns(docs), model).collect()
     assert len(rows) == 62
     for row in rows:
-        assert (row.n_tokens, row.n_known, row.base_score) == slow_base(texts[row.doc_id or 0], counts)
+        expected = slow_base(texts[row.doc_id or 0], counts)
+        assert (row.n_tokens, row.n_known, row.base_score) == expected
 
 
 def test_the_averaged_model_prefers_words_in_their_order(spark):
     draw = random.Random(0)
-    runs = [[f"w{(start + n) % 50}" for n in range(60)] for start in draw.choices(range(50), k=9000)]
+    runs = [[f"w{(at + n) % 50}" for n in range(60)] for at in draw.choices(range(50), k=9000)]
     texts = [f"{' '.join(run)} {number}" for number, run in enumerate(runs)]
     model = train_language_model(frame(spark, "documents", enumerate(texts)).repartition(4))
     pair = [" ".join(runs[0]), " ".join(draw.sample(runs[0], 60))]
-    ordered, shuffled = sorted(score_documents(frame(spark, "documents", enumerate(pair)), model).collect())
+    scored = score_documents(frame(spark, "documents", enumerate(pair)), model)
+    ordered, shuffled = sorted(scored.collect())
     assert ordered.base_score == pytest.approx(shuffled.base_score)
     assert ordered.perplexity < 10 < 50 < shuffled.perplexity
 

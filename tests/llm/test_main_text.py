@@ -16,30 +16,36 @@ CHAT = "".join(f"<div><a href='/u'>reader</a><p>{prose(n, 25)}</p></div>" for n
 ESSAYS = "".join(f"<article><p>{prose(n, 200)}</p></article>" for n in range(20, 26))
 BODY = "<p>{1}</p><p>{2}</p><p>{3}</p>"
 LAYOUTS = {
-    "semantic": f"""<header><h1>Site</h1>{LINKS}</header><main><article><header><h1>{{0}}</h1></header>
-        {BODY}<footer>Filed under news</footer></article></main><aside><p>{prose(3, 300)}</p></aside>""",
+    "semantic": f"""<header><h1>Site</h1>{LINKS}</header><main><article>
+        <header><h1>{{0}}</h1></header>{BODY}<footer>Filed under news</footer>
+        </article></main><aside><p>{prose(3, 300)}</p></aside>""",
     "no hints": f"""<div>{LINKS}</div><div>We use cookies on this site.</div>
-        <div><div><h1>{{0}}</h1>{BODY}</div><div>{CHAT}</div></div><div>{LINKS}All rights reserved</div>""",
+        <div><div><h1>{{0}}</h1>{BODY}</div><div>{CHAT}</div></div>
+        <div>{LINKS}All rights reserved</div>""",
     "meaningless classes": f"""<div class=a1>{LINKS}</div><div class=b2><h1>{{0}}</h1>{BODY}</div>
         <div class=c3>{CHAT}</div><div class=d4><p>{prose(4, 40)}</p></div>""",
     "longer comments": f"<div class=post><h1>{{0}}</h1>{BODY}</div><div id=comments>{ESSAYS}</div>",
-    "unmarked comments beside an article": f"<article><h1>{{0}}</h1>{BODY}</article><div>{ESSAYS}</div>",
+    "long unmarked comments": f"<article><h1>{{0}}</h1>{BODY}</article><div>{ESSAYS}</div>",
     "many unmarked comments": f"{LINKS}<div><h1>{{0}}</h1>{BODY}</div><div>{CHAT * 8}</div>",
     "furniture inside": f"""<article><h1>{{0}}</h1><p>{{1}}</p><div class=adSlot>Buy now</div>
         <script>var a = "<p>x</p>"</script><p>{{2}}</p>{LINKS}<form><p>Sign up<input></form>
-        <p hidden>Secret<p>{{3}}<!-- note --></p><section class=comments>{CHAT}</section></article>""",
+        <p hidden>Secret<p>{{3}}<!-- note --></p><section class=comments>{CHAT}</section>
+        </article>""",
     "headline apart": f"<div>{LINKS}</div><div><h1>{{0}}</h1><div class=text>{BODY}</div></div>",
-    "split by an advert": f"""{LINKS}<div><h1>{{0}}</h1><div class=part><p>{{1}}</p><p>{{2}}</p></div>
+    "split by an advert": f"""{LINKS}<div><h1>{{0}}</h1>
+        <div class=part><p>{{1}}</p><p>{{2}}</p></div>
         <div><a href=/buy>Buy this thing now</a></div><div class=part><p>{{3}}</p></div></div>""",
     "sections": f"""{LINKS}<div><section><h2>{{0}}</h2><p>{{1}}</section><section><p>{{2}}</section>
         <section><p>{{3}}</section></div>""",
     "table layout": f"""<table><tr><td>{LINKS}<td><b>{{0}}</b><br>{{1}}<br><br>{{2}}<br>{{3}}
         <tr><td>Copyright</table>""",
-    "wrapped paragraphs": f"""{LINKS}<div><h1>{{0}}</h1><div><p>{{1}}</p></div><div><p>{{2}}</p></div>
+    "wrapped paragraphs": f"""{LINKS}<div><h1>{{0}}</h1>
+        <div><p>{{1}}</p></div><div><p>{{2}}</p></div>
         <div><p>{{3}}</p></div></div>""",
     "a list holds most": f"{LINKS}<div><h1>{{0}}</h1><ul><li>{{1}}<li>{{2}}<li>{{3}}</ul></div>",
     "misleading wrappers": f"""<form><div class='with-sidebar nav-open'>{LINKS}
-        <article class='tag-cookies comments-open'><h1 id=menu>{{0}}</h1>{BODY}</article></div></form>""",
+        <article class='tag-cookies comments-open'><h1 id=menu>{{0}}</h1>{BODY}</article>
+        </div></form>""",
     "a form around it all": f"<form id=page>{LINKS}<div><h1>{{0}}</h1>{BODY}</div></form>",
     "bare": f"<title>Tab</title><nav>{LINKS}</nav><h1>{{0}}</h1>{BODY}<footer>Imprint",
 }
@@ -53,7 +59,8 @@ def test_only_the_article_is_taken(layout):
 @pytest.mark.parametrize(
     ("page", "text"),
     [
-        ("<p> a&amp;b\n\t&lt;i&gt;&nbsp;&#233;&#x1F600; &amp;amp; </p>", "a&b <i> \u00e9\U0001f600 &amp;"),
+        ("<p> a&amp;b\n\t&lt;i&gt; &amp;amp; </p>", "a&b <i> &amp;"),
+        ("&#233;&nbsp;&#x1F600;", "\u00e9 \U0001f600"),
         ("<p>un<b>bro</b>ken <a href=x>link</a> <i>and</i> <i>on</i>", "unbroken link and on"),
         ("<p><b>one<br><p>two</b></div></span><p>three", "one\ntwo\nthree"),
         ("just words, 1 < 2", "just words, 1 < 2"),

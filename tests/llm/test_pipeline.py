@@ -8,7 +8,7 @@ from insightmill.llm.corpus import read_corpus
 from insightmill.sources import materialize
 from tests.llm.corpora import with_clashing_columns, with_odd_texts, write_corpus
 
-JOBS = [job for _, job in inspect.getmembers(jobs, inspect.isfunction) if job.__module__ == jobs.__name__]
+JOBS = [job for job in vars(jobs).values() if inspect.getmodule(job) is jobs]
 MAP_ONLY = [
     jobs.document_quality,
     jobs.document_languages,

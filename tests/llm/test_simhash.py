@@ -81,15 +81,18 @@ def test_a_long_path_and_a_hub_are_joined_across_tiny_batches(spark):
     random.Random(2).shuffle(links)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
         labels = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
-    assert sorted(labels) == sorted(least_reachable({n for link in links for n in link}, links).items())
+    nodes = {node for link in links for node in link}
+    assert sorted(labels) == sorted(least_reachable(nodes, links).items())
 
 
 def test_exactly_one_row_of_a_group_stays_whatever_the_ids(spark):
     a, b, c = (prose(seed, 80) for seed in "abc")
-    rows = [(7, a), (7, a), (9, a.upper()), (None, a), (9, b), (None, c), (None, c), (4, None), (5, "")]
+    rows = [(7, a), (7, a), (9, a.upper()), (None, a), (9, b), (None, c), (None, c)]
+    rows += [(4, None), (5, "")]
     docs = with_clashing_columns(frame(spark, "documents", rows))
     kept = simhash.drop_near_duplicates(docs)
-    expected = with_clashing_columns(frame(spark, "documents", [(7, a), (9, b), (None, c), (4, None)]))
+    firsts = [(7, a), (9, b), (None, c), (4, None)]
+    expected = with_clashing_columns(frame(spark, "documents", firsts))
     assert (kept.columns, bag(kept)) == (expected.columns, bag(expected))
     groups = simhash.near_duplicate_groups(docs).drop("fingerprint")
     assert bag(groups) == bag(zip([row[0] for row in rows], [7, 7, 7, 7, 9, None, None, 4, 4]))

@@ -17,7 +17,9 @@ from insightmill.llm.tokenization import decode, encode
 from tests.llm.corpora import ODD_TEXTS, frame, with_clashing_columns, with_odd_texts, write_corpus
 from tests.support import bag
 
-TRICKY = [*" \n\t'srtvelmd1!a\u00a0\u2003\u0085\x1c\u00e9\u0663\u088f", "<|endoftext|>", "<|end", "  "]
+TRICKY = [*" \n\t'srtvelmd1!a\u00a0\u2003\u0085\x1c\u00e9\u0663\u088f"]
+TRICKY += ["<|endoftext|>", "<|end", "  "]
+CONTRACTED = st.lists(st.sampled_from(TRICKY[:12])).map("".join)
 TEXTS = st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=25).map("".join)
 
 
@@ -25,7 +27,9 @@ def merge_in_order(text, merges):
     """BPE by its definition: always make the earliest merge, at its leftmost place."""
     tokens = [bytes([byte]) for byte in text]
     while ranked := [
-        (merges.index(pair), at) for at, pair in enumerate(zip(tokens, tokens[1:])) if pair in merges
+        (merges.index(pair), at)
+        for at, pair in enumerate(zip(tokens, tokens[1:]))
+        if pair in merges
     ]:
         at = min(ranked)[1]
         tokens[at : at + 2] = [tokens[at] + tokens[at + 1]]
@@ -33,7 +37,7 @@ def merge_in_order(text, merges):
 
 
 @settings(max_examples=1500, deadline=None)
-@given(st.lists(TEXTS | st.lists(st.sampled_from(TRICKY[:12])).map("".join), min_size=1, max_size=5))
+@given(st.lists(TEXTS | CONTRACTED, min_size=1, max_size=5))
 def test_neighbouring_texts_encode_as_the_library_does(tokenizer, library_tokenizer, texts):
     ids = tokenizer.encode_all(pa.array(["skipped", *texts]).slice(1))
     assert ids.to_pylist() == [library_tokenizer.encode(text).ids for text in texts]
@@ -62,7 +66,8 @@ def test_digests_and_counts_equal_the_librarys(spark, sample_docs, tmp_path, lib
     for doc_id, text, *_ in rows:
         ids = library_tokenizer.encode(text or "", add_special_tokens=False).ids
         decoded = library_tokenizer.decode(ids, skip_special_tokens=False).encode()
-        hashed = (hashlib.sha256(b).hexdigest() for b in (struct.pack(f"<{len(ids)}I", *ids), decoded))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        hashed = (hashlib.sha256(data).hexdigest() for data in (packed, decoded))
         digests.append((doc_id, len(ids), *hashed))
         counts.append((doc_id, len((text or "").encode()), len(ids), len(ids) > 512))
     folder = write_corpus(tmp_path, documents=rows)
@@ -71,7 +76,8 @@ def test_digests_and_counts_equal_the_librarys(spark, sample_docs, tmp_path, lib
 
 
 def test_stored_ids_decode_to_the_text_and_other_columns_stay(spark, tokenizer):
-    docs = with_clashing_columns(frame(spark, "documents", [(None, text) for text in ODD_TEXTS * 2]))
+    rows = [(None, text) for text in ODD_TEXTS * 2]
+    docs = with_clashing_columns(frame(spark, "documents", rows))
     decoded = decode(encode(docs, tokenizer), tokenizer).drop("token_ids")
     assert bag(decoded) == bag(docs.selectExpr("*", "coalesce(text, '')"))
 
@@ -79,7 +85,8 @@ def test_stored_ids_decode_to_the_text_and_other_columns_stay(spark, tokenizer):
 def test_odd_ids_decode_as_the_library_does(spark, tokenizer, library_tokenizer):
     draw = random.Random(0)
     lists = [draw.choices(range(300), k=12) for _ in range(200)] + [[], [50256, 99_999, 64]]
-    rows = spark.createDataFrame([(ids,) for ids in [*lists, None, [None, -5, 64]]], "token_ids array<int>")
+    with_nulls = [*lists, None, [None, -5, 64]]
+    rows = spark.createDataFrame([(ids,) for ids in with_nulls], "token_ids array<int>")
     expected = [library_tokenizer.decode(ids, skip_special_tokens=False) for ids in lists]
     assert [row.decoded for row in decode(rows, tokenizer).collect()] == [*expected, "", "a"]
 

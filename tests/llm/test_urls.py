@@ -14,7 +14,7 @@ RULES = [
     UrlRule(BLOCK, "tie.example"),
 ]
 CASES = [
-    ("https://WWW.Shop.test/cart/1?x=/y#z", "www.shop.test", "/cart/1", "www.shop.test/cart/", ALLOW),
+    ("ftp://WWW.Shop.test/cart/1?/y#z", "www.shop.test", "/cart/1", "www.shop.test/cart/", ALLOW),
     ("http://a.b.shop.test/cart/", "a.b.shop.test", "/cart/", "shop.test/cart/", BLOCK),
     ("http://shop.test/Cart/", "shop.test", "/Cart/", "test/", ALLOW),
     ("http://myshop.test/cart/", "myshop.test", "/cart/", "test/", ALLOW),

@@ -45,7 +45,8 @@ def archive(spark, tmp_path_factory):
 def test_records_read_back_agree_with_sql(spark, tmp_path, monkeypatch, broadcast_rows):
     monkeypatch.setattr(joins, "_MOST_BROADCAST_ROWS", broadcast_rows)
     urls = [None, "", "no scheme", "http://a/\r\nWARC-Type: x", "http://a/\u2028\u0085 \t", "://"]
-    folder = write_corpus(tmp_path, pages=PAGES + [(-1 - n, url, "x") for n, url in enumerate(urls)])
+    odd = [(-1 - n, url, "x") for n, url in enumerate(urls)]
+    folder = write_corpus(tmp_path, pages=PAGES + odd)
     connection = duckdb.connect()
     connection.sql(f"CREATE VIEW pages AS SELECT * FROM '{folder}/pages.parquet'")
     expected = connection.sql(sql_for(jobs.archived_pages)).fetchall()
