@@ -15,13 +15,14 @@ import base64
 import hashlib
 import uuid
 import zlib
+from collections import namedtuple
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -62,6 +63,7 @@ _RECORD = pa.schema(
         "payload": pa.binary(),
     }
 )
+_Record = namedtuple("_Record", _RECORD.names)
 
 
 def write_warc(
@@ -104,6 +106,17 @@ def write_warc(
     return spark.read.schema(captures.schema).parquet(f"{folder}/captures")
 
 
+def scan_captures(spark: SparkSession, folder: str, pattern: str = "*.warc.gz") -> DataFrame:
+    """The captures of the responses and revisits in files that another tool wrote, for indexing.
+
+    `pattern` is relative to `folder`. Each file is streamed by one task, and must have a gzip
+    member per record. A file that is cut off or damaged fails the job.
+    """
+    folder = files.absolute(spark, folder)
+    paths = spark.read.format("binaryFile").load(f"{folder}/{pattern}").select("path")
+    return paths.mapInArrow(partial(_scan_files, folder=folder), from_arrow_schema(_CAPTURE))
+
+
 def read_records(captures: DataFrame, folder: str) -> DataFrame:
     """Fetch the record at each `filename`, `offset` and `length`; neighbours share one read.
 
@@ -181,6 +194,36 @@ def _member(
     return (url, date, record_type, digest), zlib.compress(record, _COMPRESSION_LEVEL, _GZIP)
 
 
+def _scan_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    def captures() -> Iterator[tuple]:
+        for (path,) in rows_of(batches):
+            with open_file(path) as file:
+                for offset, length, record in _members(file):
+                    fields, _ = _split_head(record)
+                    if (record_type := fields["warc-type"]) in (RESPONSE, REVISIT):
+                        page = _parse_record(record)
+                        described = page.url, fields["warc-date"], record_type, page.payload_digest
+                        yield *described, path.removeprefix(f"{folder}/"), offset, length
+
+    return as_batches(captures(), _CAPTURE)
+
+
+def _members(file: pa.NativeFile) -> Iterator[tuple[int, int, bytes]]:
+    """The offset, length and content of each gzip member."""
+    offset, unread = 0, b""
+    while unread := unread or file.read(_BYTES_PER_READ):
+        inflater = zlib.decompressobj(_GZIP)
+        content = [inflater.decompress(unread)]
+        while not inflater.eof:
+            if not (unread := file.read(_BYTES_PER_READ)):
+                raise EOFError(f"the record at offset {offset} is cut off")
+            content.append(inflater.decompress(unread))
+        unread = inflater.unused_data
+        end = file.tell() - len(unread)
+        yield offset, end - offset, b"".join(content)
+        offset = end
+
+
 def _read_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
     for name, places in groupby(rows_of(batches), key=lambda place: place[0]):
         with open_file(f"{folder}/{name}") as file:
@@ -188,7 +231,8 @@ def _read_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.R
                 first = run[0][0]
                 data = file.read_at(run[-1][1] - first, first)
                 members = (data[start - first : end - first] for start, end in run)
-                yield from as_batches(map(_parse_member, members), _RECORD)
+                records = (_parse_record(zlib.decompress(member, _GZIP)) for member in members)
+                yield from as_batches(records, _RECORD)
 
 
 def _adjoining(ranges: Iterable[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
@@ -202,22 +246,30 @@ def _adjoining(ranges: Iterable[tuple[int, int]]) -> Iterator[list[tuple[int, in
     yield run
 
 
-def _parse_member(member: bytes) -> tuple:
-    fields, rest = _split_head(zlib.decompress(member, _GZIP))
-    served, payload = _split_head(rest[: int(fields["Content-Length"])])
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    if fields["WARC-Type"] == REVISIT:
-        payload, size = None, int(served["Content-Length"])
-    elif _digest(payload) == digest:
-        size = len(payload)
+def _parse_record(record: bytes) -> _Record:
+    fields, rest = _split_head(record)
+    served, payload = _split_head(rest[: int(fields["content-length"])])
+    algorithm, _, digest = fields.get("warc-payload-digest", "").partition(":")
+    if fields["warc-type"] == REVISIT:
+        payload, size = None, _number(served.get("content-length"))
     else:
-        raise ValueError(f"the payload of {fields['WARC-Record-ID']} does not match its digest")
-    page_id, original_id = (
-        int(fields[name]) if name in fields else None
-        for name in ("WARC-Page-ID", "WARC-Refers-To-Page-ID")
+        declared, digest, size = digest, _digest(payload), len(payload)
+        if algorithm == "sha1" and len(declared) == len(digest) and declared != digest:
+            raise ValueError(f"the payload of {fields['warc-record-id']} does not match its digest")
+    return _Record(
+        _number(fields.get("warc-page-id")),
+        fields["warc-target-uri"],
+        fields["warc-type"],
+        _number(fields.get("warc-refers-to-page-id")),
+        fields.get("warc-refers-to-target-uri"),
+        size,
+        digest,
+        payload,
     )
-    url, original_url = fields["WARC-Target-URI"], fields.get("WARC-Refers-To-Target-URI")
-    return page_id, url, fields["WARC-Type"], original_id, original_url, size, digest, payload
+
+
+def _number(text: str | None) -> int | None:
+    return int(text) if text and text.removeprefix("-").isdecimal() else None
 
 
 def _head(first_line: str, fields: dict) -> bytes:
@@ -226,8 +278,10 @@ def _head(first_line: str, fields: dict) -> bytes:
 
 
 def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
+    """The fields after the first line, by lower-cased name, and what follows the blank line."""
     head, _, rest = message.partition(_BLANK_LINE)
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), rest
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    return {name.lower(): value.strip(" \t") for name, _, value in lines}, rest
 
 
 def _digest(payload: bytes) -> str:

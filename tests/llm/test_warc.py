@@ -1,4 +1,5 @@
 import gzip
+import random
 import re
 from pathlib import Path
 
@@ -9,14 +10,8 @@ from pyspark.sql import functions as F
 
 from insightmill.crosscheck import sql_for
 from insightmill.llm import capture_index, jobs
-from insightmill.llm.capture_index import (
-    build_index,
-    find_captures,
-    find_site_captures,
-    read_pages,
-    url_key,
-)
-from insightmill.llm.warc import read_records, write_warc
+from insightmill.llm.capture_index import build_index, find_captures, find_site_captures, read_pages
+from insightmill.llm.warc import read_records, scan_captures, write_warc
 from insightmill.operators import joins
 from tests.llm.corpora import ODD_TEXTS, frame, with_clashing_columns, write_corpus
 from tests.support import bag, settings
@@ -103,6 +98,28 @@ def test_a_lookup_inflates_only_the_blocks_that_can_hold_its_key(archive, monkey
     assert len(lines) == 1
 
 
+def test_scanning_the_files_finds_the_captures_that_were_written(spark, archive):
+    written = spark.read.parquet(f"{archive}/captures")
+    assert bag(scan_captures(spark, archive, "warc/*.warc.gz")) == bag(written)
+
+
+def test_another_tools_archive_can_be_indexed_and_searched(spark, tmp_path):
+    def record(kind, block):
+        head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Date: 2025-01-01T00:00:00Z\r\n"
+        head += f"WARC-Target-URI: http://a.example/\r\nContent-Length:{len(block)}\r\n\r\n"
+        return gzip.compress(head.encode() + block + b"\r\n\r\n")
+
+    # A made-up crawl, whose one payload is larger than a read.
+    payload = random.Random(0).randbytes(3 << 20)
+    members = [record("warcinfo", b"software: x"), record("request", b"GET / HTTP/1.1\r\n\r\n")]
+    members.append(record("response", b"HTTP/1.1 200 OK\r\nX-Odd:\xff\r\n\r\n" + payload))
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(members))
+    build_index(scan_captures(spark, str(tmp_path)), str(tmp_path))
+    captures = find_captures(spark.sql("SELECT 'https://a.example' AS url"), str(tmp_path))
+    (found,) = read_records(captures, str(tmp_path)).collect()
+    assert (found.page_id, found.payload) == (None, payload)
+
+
 def test_null_ids_repeated_rows_and_small_payloads(spark, tmp_path):
     pages = [(None, "u", "long"), (2, "u", "long"), (2, "u", "long"), (3, "u", "s"), (4, "u", "s")]
     rows = with_clashing_columns(frame(spark, "pages", pages))
