@@ -72,30 +72,22 @@ def benchmark_overlaps(
     one shorter than the shortest mask is too unspecific to match at all. Null and empty texts
     overlap nothing. Rows equal in id and text count once.
     """
-    return _overlaps(docs, benchmark, scheme).select(
-        "key.doc_id", "item_id", "first_word", "last_word"
-    )
+    overlaps = _overlaps(docs, _item_seeds(benchmark, scheme), scheme)
+    return overlaps.select("key.doc_id", "item_id", "first_word", "last_word")
 
 
 def flag_contamination(
     docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme = SeedScheme()
 ) -> DataFrame:
-    """One row per input row: `doc_id`, `contaminated`, `n_items` and the least such `item_id`."""
-    found = (
-        _overlaps(docs, benchmark, scheme)
-        .groupBy("key")
-        .agg(F.count("*").alias("n_items"), F.min("item_id").alias("item_id"))
-    )
-    return (
-        docs.select(document_key().alias("key"))
-        .join(found, "key", "left")
-        .select(
-            "key.doc_id",
-            F.isnotnull("n_items").alias("contaminated"),
-            F.coalesce("n_items", F.lit(0)).alias("n_items"),
-            "item_id",
-        )
-    )
+    """One row per input row: `doc_id`, and whether it is `contaminated`.
+
+    If so, `item_id` is the least item that it overlaps, and `first_word` and `last_word` enclose
+    its overlaps with all items. See `benchmark_overlaps` for what counts.
+    """
+    found = _leaks(docs, benchmark, scheme)
+    flags = docs.select(document_key().alias("key")).join(found, "key", "left")
+    contaminated = F.isnotnull("first_word").alias("contaminated")
+    return flags.select("key.doc_id", contaminated, "item_id", "first_word", "last_word")
 
 
 def drop_contaminated(
@@ -103,17 +95,35 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that overlap no item, with all their columns."""
     key = unused_name(docs, "key")
-    keys = _overlaps(docs, benchmark, scheme).select(F.col("key").alias(key)).distinct()
+    keys = _leaks(docs, benchmark, scheme).select(F.col("key").alias(key))
     leaked = materialize(keys, "contaminated")
     leaked = F.broadcast(leaked) if is_small(leaked) else leaked
     return docs.withColumn(key, document_key()).join(leaked, key, "left_anti").drop(key)
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme) -> DataFrame:
+def _leaks(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme) -> DataFrame:
+    """One row per contaminated document.
+
+    A passage that many items share is looked for once, so its items and documents are never paired.
+    """
+    passages = _item_seeds(benchmark, scheme).groupBy("seed", "item_context", "needed")
+    overlaps = _overlaps(docs, passages.agg(F.min("item_id").alias("item_id")), scheme)
+    return overlaps.groupBy("key").agg(
+        F.min("item_id").alias("item_id"),
+        F.min("first_word").alias("first_word"),
+        F.max("last_word").alias("last_word"),
+    )
+
+
+def _item_seeds(benchmark: DataFrame, scheme: SeedScheme) -> DataFrame:
+    """Each seed of each item, the words around it, and how many in a window are `needed`."""
     needed = F.least(F.size("words"), F.lit(scheme.window - scheme.substitutions))
-    item_seeds = _seeds(benchmark, F.col("item_id"), scheme).select(
+    return _seeds(benchmark, F.col("item_id"), scheme).select(
         "item_id", "seed", _context(scheme).alias("item_context"), needed.alias("needed")
     )
+
+
+def _overlaps(docs: DataFrame, item_seeds: DataFrame, scheme: SeedScheme) -> DataFrame:
     item_seeds = materialize(item_seeds, "benchmark-seeds")
     sifted = _sift(_seeds(docs, document_key().alias("key"), scheme), item_seeds)
     hits = sifted.select("key", "position", "seed", _context(scheme).alias("context"))

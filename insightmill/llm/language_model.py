@@ -113,7 +113,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     `score` is the model's log10 probability of the whole text, and `base_score` that under the
     smoothed counts alone. `n_known` tokens were seen in training. A null or empty text is one end
-    token. Only the words too rare to be broadcast are shuffled, to meet their counts.
+    token. Only the words too rare to be broadcast are shuffled, to meet their counts, so
+    no common word becomes a hot key.
     """
     shared = per_worker(docs.sparkSession, (model.lexicon, model.network))
     scored = map_slices(

@@ -36,7 +36,7 @@ def test_overlaps_equal_brute_force(spark, monkeypatch, large_benchmark):
         monkeypatch.setattr(decontamination, "_SIEVE_ROWS", 2)
     draw = random.Random(4)
     items = [draw.choices("abcdef", k=length) for length in (5, 7, 8, 10, 11, 12, 13, 20, 45)]
-    docs = []
+    items, docs = [*items, items[-1], items[-1][10:]], []
     for _ in range(250):
         rate, item = draw.choice([0, 0.1, 0.25]), draw.choice(items)
         quoted = item[draw.choice([0, 0, 3]) :]
@@ -49,12 +49,18 @@ def test_overlaps_equal_brute_force(spark, monkeypatch, large_benchmark):
         for item_id, item in enumerate(items)
         if (span := slow_overlap(doc, item))
     ]
-    assert 50 < len(expected) < 200
-    found = benchmark_overlaps(
+    assert 50 < len(expected) < 300
+    tables = (
         frame(spark, "documents", enumerate(map(" ".join, docs))),
         frame(spark, "benchmark", enumerate(map(" ".join, items))),
     )
-    assert bag(found) == bag(expected)
+    assert bag(benchmark_overlaps(*tables)) == bag(expected)
+    for doc_id, *flagged in flag_contamination(*tables).collect():
+        if overlaps := [overlap[1:] for overlap in expected if overlap[0] == doc_id]:
+            item_ids, firsts, lasts = zip(*overlaps)
+            assert flagged == [True, min(item_ids), min(firsts), max(lasts)]
+        else:
+            assert flagged == [False, None, None, None]
 
 
 def test_any_two_substitutions_are_tolerated_and_no_three(spark):
