@@ -71,28 +71,25 @@ def pair_runs(
         order=["example_id", "output_id"],
         output="occurrence",
     )
-    known = join_dimension(verdicts, judges.select("judge"), ["judge"], ["verdict_id"])
-    by_output = aggregate(
-        standing_verdicts(known),
-        ["output_id"],
-        "map_from_entries(collect_list((judge, verdict))) AS verdicts",
-    )
     pairs = aggregate(
-        _on_each_side(requests.join(by_output, "output_id", "left"), runs),
+        _on_each_side(requests, runs),
         ["candidate_run_id", "request", "occurrence"],
         "max(output_id) FILTER (WHERE is_base) AS base_output_id",
         "max(output_id) FILTER (WHERE NOT is_base) AS candidate_output_id",
-        "any_value(verdicts, true) FILTER (WHERE is_base) AS base_verdicts",
-        "any_value(verdicts, true) FILTER (WHERE NOT is_base) AS candidate_verdicts",
     )
-    return fan_out(pairs, judges.select("judge")).selectExpr(
+    judged = fan_out(pairs, judges.select("judge"))
+    standing = standing_verdicts(verdicts).select("output_id", "judge", "verdict")
+    for side in ("base", "candidate"):
+        own = standing.toDF(f"{side}_output_id", "judge", f"{side}_verdict")
+        judged = judged.join(own, [f"{side}_output_id", "judge"], "left")
+    return judged.selectExpr(
         "candidate_run_id AS run_id",
         "judge",
         "base_output_id",
         "candidate_output_id",
         "lower(hex(request)) AS request_hash",
-        "base_verdicts[judge] AS base_verdict",
-        "candidate_verdicts[judge] AS candidate_verdict",
+        "base_verdict",
+        "candidate_verdict",
         f"""CASE WHEN base_output_id IS NULL OR candidate_output_id IS NULL THEN 'unpaired'
                  WHEN base_verdict IS NULL OR candidate_verdict IS NULL THEN 'unscored'
                  WHEN (base_verdict = '{PASS}') = (candidate_verdict = '{PASS}') THEN 'same'
