@@ -74,8 +74,9 @@ def bursts(calls: DataFrame, gap: int) -> DataFrame:
     )
     # As a struct, the key also matches where the model is null.
     place = F.struct("model_name", "slot").alias("place")
+    burst_of_slot = numbered.select(place, "burst_no")
     return aggregate(
-        lookup(visits.select("*", place), numbered.select(place, "burst_no"), ["place"], ["trace_id"]),
+        lookup(visits.select("*", place), burst_of_slot, ["place"], spread_by=["trace_id"]),
         ["model_name", "burst_no"],
         "min(first_at) AS first_at",
         "max(last_at) AS last_at",

@@ -94,7 +94,8 @@ def rank_strengths(versions: DataFrame, meetings: DataFrame, prior_wins: float =
 
     def correction(logs: np.ndarray) -> np.ndarray:
         """Half the log of each version's surprising wins over its surprising losses."""
-        rated = sides.withColumn("s", F.from_json(F.lit(json.dumps(logs.tolist())), "array<double>"))
+        listing = F.lit(json.dumps(logs.tolist()))
+        rated = sides.withColumn("s", F.from_json(listing, "array<double>"))
         won, lost = totals(
             rated, "sum(wins / (1 + exp(s[i] - s[j])))", "sum(losses / (1 + exp(s[j] - s[i])))"
         )

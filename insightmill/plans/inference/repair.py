@@ -43,7 +43,8 @@ def redeploy_backfill(
     prompt = PromptRegistry(spark, source, output).load_alias(prompt_name, PRODUCTION)
     target = _caught_up(source, output)
     outdated = f"review IS NOT NULL AND prompt_version IS DISTINCT FROM {prompt.version}"
-    pending = materialize(current_insights(target.read()).where(outdated).drop("insight"), "outdated")
+    latest = current_insights(target.read()).drop("insight")
+    pending = materialize(latest.where(outdated), "outdated")
     updates = _as_insights(ask(pending, prompt, model).where("reply IS NOT NULL"))
     upsert_insights(target, updates)
     updated = updates.selectExpr("review_id", "'updated' AS outcome")

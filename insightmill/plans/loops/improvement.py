@@ -74,7 +74,7 @@ def prompt_improvement_loop(
     steps = []
 
     def note(action: str, decision: str, **details: object) -> None:
-        steps.append({"step": len(steps), "action": action, "decision": decision, **details, **state})
+        steps.append({"step": len(steps), "action": action, "decision": decision} | details | state)
 
     note("monitor", "degraded" if state["open_alerts"] else "healthy")
     if not state["open_alerts"]:

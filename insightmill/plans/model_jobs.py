@@ -58,7 +58,7 @@ def _open_journal(spark: SparkSession, root: str) -> Journal:
 
 
 def _journalled(option: Any, journal: Journal) -> Any:
-    """An option with `journal` on each model in it. A job inside another keeps the outer journal."""
+    """An option with `journal` on each model in it. A job inside another keeps the outer one."""
     if isinstance(option, Model):
         return replace(option, journal=option.journal or journal)
     if isinstance(option, ModelJudge | ModelPanel):

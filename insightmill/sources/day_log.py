@@ -34,7 +34,7 @@ class DayLog:
         return fresh.select(*rows.columns)
 
     def add(self, rows: DataFrame, days: Iterable[date], batch: str) -> DataFrame:
-        """Log the unseen rows, and return all that `batch` has brought, in this attempt or before."""
+        """Log the unseen rows, and return all that `batch` has brought, in any attempt."""
         new = self.unseen(rows, days).withColumn("batch", F.lit(batch))
         new.hint("rebalance", "day").write.parquet(self.path, "append", partitionBy="day")
         brought = self._stored(days, rows).where(F.col("batch") == batch)

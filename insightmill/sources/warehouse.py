@@ -37,7 +37,7 @@ class Warehouse:
         return Table(self.spark, self.path(name), self._catalog_name(name))
 
     def keyed_table(self, name: str, key: Sequence[str], precedence: Sequence[str]) -> MergedTable:
-        """A table for upserts: per key, it shows the appended row that is greatest in `precedence`."""
+        """A table for upserts: per key, it shows the appended row greatest in `precedence`."""
         latest = f"max_by(struct(*), ({', '.join(precedence)})) AS latest"
         query = f"SELECT latest.* FROM (SELECT {latest} FROM {{stored}} GROUP BY {', '.join(key)})"
         return MergedTable(self.spark, self.path(name), self._catalog_name(name), query)
@@ -46,7 +46,8 @@ class Warehouse:
         self, name: str, key: Sequence[str], sums: Sequence[str], maxima: Sequence[str] = ()
     ) -> MergedTable:
         """A table that totals signed changes per key. A key whose sums are back at zero is gone."""
-        totals = [f"sum({one}) AS {one}" for one in sums] + [f"max({one}) AS {one}" for one in maxima]
+        totals = [f"sum({one}) AS {one}" for one in sums]
+        totals += [f"max({one}) AS {one}" for one in maxima]
         grouped = f"SELECT {', '.join([*key, *totals])} FROM {{stored}} GROUP BY ALL"
         query = f"SELECT * FROM ({grouped}) WHERE {' OR '.join(f'{one} != 0' for one in sums)}"
         return MergedTable(self.spark, self.path(name), self._catalog_name(name), query)

@@ -37,7 +37,7 @@ def stream_insights(
     """Answer each delivery of a review once, as its file arrives.
 
     Appends to `review_insights`. Deliveries are logged in `answered_deliveries`, so a repeat is
-    dropped before it can cost a call, and so is any delivery that the table held at the first start.
+    dropped before it can cost a call, and so is any delivery that the table held at the start.
     """
     prompt = PromptRegistry(spark, source, output).load_alias(prompt_name, PRODUCTION)
     table, log = output.table(INSIGHTS_TABLE), output.day_log("answered_deliveries", _DELIVERY)
@@ -87,7 +87,8 @@ def stream_insight_delay(
         days = days_of(arrived)
         log.add(arrived, days, batch)
         nearby = log.read(_widened(days, reach), like=arrived)
-        events = join_dimension(nearby, arrived.select("review_id").distinct(), ["review_id"], ["at"])
+        touched = arrived.select("review_id").distinct()
+        events = join_dimension(nearby, touched, ["review_id"], spread_by=["at"])
         # A delivery near the end of these days may lack its answer here. Its stored row then wins.
         delays.append(_first_answers(events, deadline_hours * HOUR), batch)
 

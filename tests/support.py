@@ -131,7 +131,7 @@ def stop_after_waves(monkeypatch, count):
 
 
 def make_unreadable(files):
-    """Corrupt files on purpose, keeping their size and time, to prove that a job never opens them."""
+    """Corrupt files on purpose, keeping their size and time, to prove that none is opened."""
     for file in files:
         status = file.stat()
         file.write_bytes(bytes(status.st_size))

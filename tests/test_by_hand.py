@@ -62,7 +62,7 @@ def test_failed_calls_count_for_tokens_but_not_for_latency(run):
 
 
 def test_agreement_of_a_judge_with_its_rule(run):
-    votes = [(1, "pass")] * 4 + [(2, "pass")] + [(1, "fail")] * 2 + [(2, "fail")] * 3 + [(1, "PASS")]
+    votes = [(1, "pass")] * 4 + [(1, "fail")] * 2 + [(2, "fail")] * 3 + [(2, "pass"), (1, "PASS")]
     assert run(
         jobs.judge_rule_agreement,
         golden_reviews=[(1, "text", "positive", [])],
@@ -85,10 +85,14 @@ def test_a_shop_is_measured_against_the_others_only(run):
 
 def test_topic_drift_needs_the_week_just_before(run):
     weeks = {0: ["price", "price", "price", "service", "queue"], 7: ["service"], 21: ["atmosphere"]}
-    rows = [insight(n, reply(topics=topics), day=MONDAY + timedelta(n)) for n, topics in weeks.items()]
+    rows = [insight(n, reply(topics=weeks[n]), day=MONDAY + timedelta(n)) for n in weeks]
     golden = [(1, "text", "positive", ["price", "service"])]
     assert run(jobs.weekly_topic_drift, review_insights=rows, golden_reviews=golden) == bag(
-        [(MONDAY, 4, None, 0.25), (date(2025, 3, 10), 1, 0.75, 0.5), (date(2025, 3, 24), 1, None, 1.0)]
+        [
+            (MONDAY, 4, None, 0.25),
+            (date(2025, 3, 10), 1, 0.75, 0.5),
+            (date(2025, 3, 24), 1, None, 1.0),
+        ]
     )
 
 
@@ -106,7 +110,7 @@ def test_flips_are_counted_between_neighbours_with_the_same_text(run):
 
 def test_only_a_change_of_version_opens_a_period(run):
     moves = [(1, 0), (1, 5), (2, 10), (1, 20)]
-    log = [(n, NAME, "production", version, at(second)) for n, (version, second) in enumerate(moves)]
+    log = [(time, NAME, "production", version, at(time)) for version, time in moves]
     rows = [insight(1, reply(), -1), insight(2, reply(), 0), insight(3, None, 10)]
     rows += [insight(4, reply(), 19, version=2)]
     assert run(jobs.production_period_quality, alias_log=log, review_insights=rows) == bag(
@@ -160,7 +164,8 @@ def test_the_audit_names_every_problem_of_an_example(run):
 def test_logged_predictions_are_judged_under_their_last_call(spark, tmp_path, output):
     def root(trace_id, review, response):
         request = json.dumps({"review": review})
-        return span(trace_id, trace_id=trace_id, span_type="chain", request=request, response=response)
+        values = {"span_type": "chain", "request": request, "response": response}
+        return span(trace_id, trace_id=trace_id, **values)
 
     spans = [
         *[root(1, "é", reply())] * 2,

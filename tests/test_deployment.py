@@ -54,7 +54,8 @@ def test_failed_batch_keeps_the_old_table_and_a_moved_alias_changes_the_next(
     with pytest.raises(Exception, match="no credentials"):
         jobs.batch_insights(spark, odd_dir, model=Model("broken", refuse), output=output)
     table = output.table("review_insights")
-    assert_matches_sql(table.read().drop("processed_at", "ingested_at"), jobs.batch_insights, odd_dir)
+    kept = table.read().drop("processed_at", "ingested_at")
+    assert_matches_sql(kept, jobs.batch_insights, odd_dir)
     jobs.batch_insights(spark, odd_dir, model=EXTRACTOR, output=output)
     expected = fetch(odd_dir, "SELECT 4 FROM reviews")
     assert bag(table.read().select("prompt_version")) == bag(expected)
@@ -161,7 +162,8 @@ def test_retry_merges_repairs_and_quarantines_the_rest(spark, odd_dir, output, r
     first = jobs.retry_failed_insights(spark, odd_dir, model=recorder.model(), output=output)
     assert len(recorder.take()) == first.where("outcome != 'no_input'").count()
     repaired, rest = first.where("outcome = 'repaired'"), first.where("outcome != 'repaired'")
-    current = output.table("review_insights").read().select("review_id", "insight", "prompt_version")
+    stored = output.table("review_insights").read()
+    current = stored.select("review_id", "insight", "prompt_version")
     assert bag(repaired.drop("outcome")) < bag(current)
     assert bag(output.table("unusable_insights").read().drop("review")) == bag(rest)
     second = jobs.retry_failed_insights(spark, odd_dir, model=EXTRACTOR, output=output)

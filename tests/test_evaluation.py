@@ -12,7 +12,7 @@ from insightmill.operators.judges import ModelJudge, RuleJudge, schema_complianc
 from insightmill.operators.prompts import Prompt
 from insightmill.operators.verdicts import pass_rate
 from insightmill.operators.wide_results import verdict_columns
-from tests.support import bag, fetch, peak_overlap
+from tests.support import bag, fetch, peak_overlap, write_tables
 
 
 def test_runs_are_stored_with_replies_verdicts_and_pairable_traces(
@@ -31,7 +31,7 @@ def test_runs_are_stored_with_replies_verdicts_and_pairable_traces(
 def test_new_runs_can_be_compared_like_stored_ones(spark, odd_dir, output):
     gate = jobs.release_gate(spark, odd_dir, model=EXTRACTOR, output=output)
     judges = starter.model_judges(dry_run.JUDGE)
-    jobs.evaluate_prompt_versions(spark, odd_dir, judges=judges, output=output)
+    jobs.evaluate_prompt_versions(spark, odd_dir, model=EXTRACTOR, judges=judges, output=output)
     history = output.over(odd_dir)
     rates = jobs.compare_pass_rates(spark, history).where("base_scored > 0")
     assert bag(rates.select("baseline_run_id", "run_id")) == bag([(1, 2), (3, 4)] * 3)

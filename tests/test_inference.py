@@ -108,7 +108,8 @@ def test_replayed_prompts_use_the_callers_settings(spark, odd_dir, output, recor
 
 def test_waves_hold_every_row_once(spark):
     rows = spark.range(100).selectExpr("id DIV 2 AS id")
-    waves = [wave.collect() for wave in in_waves(rows, replace(dry_run.EXTRACTOR, rows_per_wave=30))]
+    model = replace(dry_run.EXTRACTOR, rows_per_wave=30)
+    waves = [wave.collect() for wave in in_waves(rows, model)]
     assert len(waves) == 4
     assert bag(row for wave in waves for row in wave) == bag(rows)
 

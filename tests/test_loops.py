@@ -53,7 +53,8 @@ def test_gate_promotes_a_better_version_once(spark, shop, output):
 
 
 def test_gate_leaves_production_alone_for_a_worse_version(spark, shop, output):
-    rows = jobs.release_gate(spark, shop("x" * 2500 + "{{review}}"), model=EXTRACTOR, output=output).collect()
+    folder = shop("x" * 2500 + "{{review}}")
+    rows = jobs.release_gate(spark, folder, model=EXTRACTOR, output=output).collect()
     assert {(row.promoted, row.version_after) for row in rows} == {(False, 1)}
     assert not output.table("alias_log").exists()
 
@@ -74,7 +75,8 @@ def test_whole_loop_fills_a_new_schema_and_repeats_its_report(spark, odd_dir, tm
     report = bag(jobs.review_loop_end_to_end(spark, odd_dir, model=recorder.model(), output=output))
     calls = "SELECT count(review) + (SELECT 2 * count(review) FROM golden_reviews) FROM reviews"
     assert [(len(recorder.take()),)] == fetch(odd_dir, calls)
-    assert bag(jobs.review_loop_end_to_end(spark, odd_dir, model=EXTRACTOR, output=output)) == report
+    again = jobs.review_loop_end_to_end(spark, odd_dir, model=EXTRACTOR, output=output)
+    assert bag(again) == report
     tables = spark.catalog.listTables("whole_loop")
     assert {table.name for table in tables if not table.isTemporary} == {
         "prompt_versions",
@@ -130,8 +132,9 @@ def test_the_unchanged_prompt_gets_the_credit_if_it_alone_cures_the_day(spark, s
     folder = shop("Review:\n{{review}}")
     no_examples = read_table(spark, folder, "few_shot_examples").limit(0)
     steps = jobs.prompt_improvement_loop(spark, Inputs(folder, {"few_shot_examples": no_examples}))
-    assert bag(steps.select("decision", "production_version", "open_alerts", "control_alerts")) == bag(
-        [("degraded", 1, 1, None), ("control", 1, 1, 0), ("redeploy", 1, 0, 0), ("recovered", 1, 0, 0)]
+    assert {row.production_version for row in steps.collect()} == {1}
+    assert bag(steps.select("decision", "open_alerts", "control_alerts")) == bag(
+        [("degraded", 1, None), ("control", 1, 0), ("redeploy", 0, 0), ("recovered", 0, 0)]
     )
 
 
@@ -146,10 +149,16 @@ def test_every_alert_counts_and_a_day_without_rows_stays_open(spark, odd_dir):
 
 def test_lifecycle_switches_the_alias_and_leaves_reports_of_the_last_stage(spark, shop, output):
     folder = shop("stale {{review}}")
-    write_tables(folder, reviews=[(99, 1, None, "new", START), (0, 1, None, None, START.replace(2026))])
+    new, emptied = (99, 1, None, "new", START), (0, 1, None, None, START.replace(year=2026))
+    write_tables(folder, reviews=[new, emptied])
     stages = jobs.insights_table_lifecycle(spark, folder, model=EXTRACTOR, output=output)
     assert bag(stages) == bag(
-        [("daily", 20, 0, 1, 10), ("retry", 30, 0, 1, 0), ("switch", 0, 31, 0, 0), ("deploy", 0, 30, 0, 1)]
+        [
+            ("daily", 20, 0, 1, 10),
+            ("retry", 30, 0, 1, 0),
+            ("switch", 0, 31, 0, 0),
+            ("deploy", 0, 30, 0, 1),
+        ]
     )
     assert PromptRegistry(spark, folder, output).load_alias(NAME, "production").version == 2
     assert bag(output.table("topic_counts").read()) == bag([("product_quality", 30)])
@@ -157,7 +166,8 @@ def test_lifecycle_switches_the_alias_and_leaves_reports_of_the_last_stage(spark
 
 def test_a_judge_model_takes_the_place_of_the_rules(spark, odd_dir, output, recorder):
     judge_model = recorder.model(dry_run.judge, name="judge")
-    jobs.review_loop_end_to_end(spark, odd_dir, model=EXTRACTOR, judge_model=judge_model, output=output)
+    models = {"model": EXTRACTOR, "judge_model": judge_model}
+    jobs.review_loop_end_to_end(spark, odd_dir, output=output, **models)
     assert bag(output.table("verdicts").read().select("model_name").distinct()) == bag([("judge",)])
     assert {tuple(request["allowed"]) for request in recorder.take()} == {("pass", "fail")}
 

@@ -91,7 +91,8 @@ def test_merge_takes_late_rows_with_older_and_equal_times(spark, tmp_path, outpu
         return (review_id, 1, day, "text", reply(sentiment), 1, START + timedelta(days=night))
 
     first = [row(1, "neutral", 0), row(2, "neutral", 5)]
-    late = [row(3, "neutral", 0), row(4, "neutral", 5), row(2, "positive", 3), row(1, "negative", 1)]
+    late = [row(3, "neutral", 0), row(4, "neutral", 5)]
+    late += [row(2, "positive", 3), row(1, "negative", 1)]
     folder = write_tables(tmp_path / "first", review_insights=first)
     jobs.merge_late_metrics(spark, folder, output=output)
     if arrival == "rewritten file":

@@ -62,7 +62,8 @@ def test_job_stops_before_any_call_or_write_without_its_alias(
 ):
     job = getattr(jobs, name)
     with pytest.raises(UnresolvedPromptError):
-        job(spark, odd_dir, model=recorder.model(), prompt_name="unregistered", output=output)
+        models = dict.fromkeys(job.stand_ins, recorder.model())
+        job(spark, odd_dir, prompt_name="unregistered", output=output, **models)
     assert not recorder.take()
     assert not Path(output.root).exists()
 

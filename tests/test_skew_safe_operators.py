@@ -87,7 +87,8 @@ def test_one_busy_week_is_spread_when_periods_cannot_be_broadcast(spark, monkeyp
     monkeypatch.setattr(joins, "_MOST_BROADCAST_ROWS", 0)
     events = spark.range(400).selectExpr("id", "TIMESTAMP_NTZ'2025-03-04' AS at")
     periods = spark.sql(
-        "SELECT 7 AS version, TIMESTAMP_NTZ'2025-01-01' AS valid_from, NULL::timestamp_ntz AS valid_to"
+        """SELECT 7 AS version, TIMESTAMP_NTZ'2025-01-01' AS valid_from,
+                  NULL::timestamp_ntz AS valid_to"""
     )
     with settings(spark, NO_BROADCAST):
         joined = join_in_force(events, periods, "at").select("version", F.spark_partition_id())
