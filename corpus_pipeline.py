@@ -4,6 +4,8 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder that hold
 `labels` and `benchmark` tables. All but the last return some of the rows of `docs`, unchanged.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from insightmill.llm.language_id import keep_identified, learn_dictionaries
 from insightmill.llm.quality import keep_good_quality, learn_quality_rules
 from insightmill.llm.simhash import drop_near_duplicates
 from insightmill.llm.tokenization import encode
-from insightmill.sources import materialize
+from insightmill.session import build_session
+from insightmill.sources import files, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +64,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("target", help="new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        if files.exists(spark, options.target):
+            parser.error(f"{options.target} exists already")
+        run(spark, options.source).write.parquet(options.target)
+
+
+if __name__ == "__main__":
+    main()
