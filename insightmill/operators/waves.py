@@ -1,6 +1,5 @@
 """Long runs of paid calls, answered and stored a wave at a time, so that they can be resumed."""
 
-import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 
 from insightmill.models.chat import Model
 from insightmill.operators.joins import lookup
+from insightmill.operators.relational import count_by
 from insightmill.session import shuffle_partitions, task_slots
 from insightmill.sources import files
 from insightmill.sources.scratch import materialize, scratch_path
@@ -20,19 +20,27 @@ _WAVE_ROWS_PER_UNLIMITED_TASK = 50_000
 
 
 def in_waves(rows: DataFrame, model: Model) -> Iterator[DataFrame]:
-    """Split pending rows into parts of about `model.rows_per_wave`, to be answered in turn.
+    """Split pending rows into parts of at most `model.rows_per_wave`, to be answered in turn.
 
     A stop or a lost executor then costs at most one wave of paid calls, and no task grows with the
-    table. Rows that fit in one wave are passed through untouched.
+    table. Rows that fit in one wave are passed through untouched. Others are written once,
+    without a shuffle, and a wave is some of those files.
     """
-    waves = math.ceil(rows.count() / _wave_size(rows.sparkSession, model))
-    if waves <= 1:
+    spark = rows.sparkSession
+    size = _wave_size(spark, model)
+    if rows.count() <= size:
         yield rows
         return
-    numbered = rows.withColumn("wave_no", F.pmod(F.xxhash64(*rows.columns), F.lit(waves)))
-    staged = materialize(numbered.hint("rebalance", "wave_no"), "waves", ["wave_no"])
-    for wave_no in range(waves):
-        yield staged.where(F.col("wave_no") == wave_no).drop("wave_no")
+    folder, reader = scratch_path(spark, "waves"), spark.read.schema(rows.schema)
+    rows.write.option("maxRecordsPerFile", size).parquet(folder)
+    wave, room = [], size
+    for name, count in sorted(count_by(reader.parquet(folder), "_metadata.file_name").collect()):
+        if count > room:
+            yield reader.parquet(*wave)
+            wave, room = [], size
+        wave.append(f"{folder}/{name}")
+        room -= count
+    yield reader.parquet(*wave)
 
 
 def answer_in_waves(

@@ -1,4 +1,8 @@
-"""Finding and redoing insights that are missing, unusable or made by an older prompt."""
+"""Finding and redoing insights that are missing, unusable or made by an older prompt.
+
+Repairs go into the warehouse's `review_insights`. Give them `output.over(source)` to repair that
+table as it is; any other input's newer insights are brought into it first.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -26,6 +26,8 @@ def model_job(*, published: bool = False, **stand_ins: Model) -> Callable[[Job],
     """
 
     def decorate(job: Job) -> Job:
+        name = job.__name__
+
         @wraps(job)
         def run(
             spark: SparkSession, source: Source, *, output: Warehouse | None = None, **options: Any
@@ -34,9 +36,9 @@ def model_job(*, published: bool = False, **stand_ins: Model) -> Callable[[Job],
                 rehearsal = Warehouse.scratch(spark, published)
                 return job(spark, source, output=rehearsal, **stand_ins | options)
             if missing := sorted(stand_ins.keys() - options.keys()):
-                raise TypeError(f"with an output, {job.__name__} needs {' and '.join(missing)}")
-            journal = _open_journal(spark, output.path(f"_journals/{job.__name__}"))
-            options = {name: _journalled(value, journal) for name, value in options.items()}
+                raise TypeError(f"with an output, {name} needs {' and '.join(missing)}")
+            journal = open_journal(spark, _run_folder(spark, output.path(f"_journals/{name}")))
+            options = {key: _journalled(value, journal) for key, value in options.items()}
             result = job(spark, source, output=output, **options)
             files.mark_finished(spark, journal.folder)
             return result
@@ -47,14 +49,16 @@ def model_job(*, published: bool = False, **stand_ins: Model) -> Callable[[Job],
     return decorate
 
 
-def _open_journal(spark: SparkSession, root: str) -> Journal:
-    """The journal of the job's last run if that never finished, or else a new one."""
-    runs = [int(name) for name in files.names_in(spark, root) if name.isdigit()]
-    number = max(runs, default=1)
-    if files.is_finished(spark, f"{root}/{number}"):
-        number += 1
-    waves = (f"{root}/{number}/{name}" for name in files.names_in(spark, f"{root}/{number}"))
-    return Journal(f"{root}/{number}", tuple(one for one in waves if files.is_finished(spark, one)))
+def open_journal(spark: SparkSession, folder: str) -> Journal:
+    """The journal in `folder`, with the waves that are already complete there."""
+    waves = (f"{folder}/{name}" for name in files.names_in(spark, folder))
+    return Journal(folder, tuple(wave for wave in waves if files.is_finished(spark, wave)))
+
+
+def _run_folder(spark: SparkSession, root: str) -> str:
+    """The folder of the job's last run if that never finished, or else a new one."""
+    last = max((int(name) for name in files.names_in(spark, root) if name.isdigit()), default=1)
+    return f"{root}/{last + 1 if files.is_finished(spark, f'{root}/{last}') else last}"
 
 
 def _journalled(option: Any, journal: Journal) -> Any:

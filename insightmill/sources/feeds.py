@@ -42,10 +42,12 @@ class Feed:
         """
         if not (bookmark and self._has_files and files.is_finished(self._spark, bookmark)):
             return None
-        present, known = self._files(), self._spark.read.schema("file string").parquet(bookmark)
-        if not known.subtract(present).isEmpty():
+        known = self._spark.read.schema("file string").parquet(bookmark).toDF("known")
+        paired = self._files().join(known, F.col("file") == F.col("known"), "full")
+        changes = paired.where("file IS NULL OR known IS NULL").collect()
+        if any(change.known for change in changes):
             return None
-        is_new = F.expr(_FILE).isin([file for (file,) in present.subtract(known).collect()])
+        is_new = F.expr(_FILE).isin([change.file for change in changes])
         return Arrivals(self.rows.where(~is_new), self.rows.where(is_new))
 
     def _files(self) -> DataFrame:

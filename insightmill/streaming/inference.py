@@ -1,6 +1,7 @@
 """Answering reviews as they arrive, and watching how long they wait."""
 
 import math
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from insightmill.operators.ordered import running
 from insightmill.operators.relational import aggregate
 from insightmill.operators.reviews import in_delivery_order, project_reviews
 from insightmill.plans.inference.insights_table import INSIGHTS_TABLE, as_stored
-from insightmill.plans.model_jobs import model_job
+from insightmill.plans.model_jobs import model_job, open_journal
 from insightmill.registry import PromptRegistry
 from insightmill.sources import Source, Warehouse, read_stream
 from insightmill.sources.day_log import days_of
@@ -49,7 +50,10 @@ def stream_insights(
     def write(deliveries: DataFrame, batch: str) -> None:
         days = days_of(deliveries)
         if table.last_batch() != batch:
-            new = answer_reviews(log.unseen(deliveries, days), prompt, model)
+            # A journal per batch, so that a restart does not search all that was ever answered.
+            journal = model.journal and open_journal(spark, f"{model.journal.folder}/{batch}")
+            unseen = log.unseen(deliveries, days)
+            new = answer_reviews(unseen, prompt, replace(model, journal=journal))
             table.append(as_stored(in_delivery_order(new)), batch)
         log.add(deliveries.select(*_DELIVERY, "day"), days, batch)
 
