@@ -107,8 +107,8 @@ class _TreeBuilder(HTMLParser):
         furniture = _is_furniture(tag, described, in_article)
         muted = muted or tag in _NOT_PROSE or _is_hidden(described)
         if tag not in _BLOCKS:
-            # In a sentence a class describes words; elsewhere it can mark a widget.
-            muted = muted or (furniture and block.tag != "p" and not self._run)
+            # In a sentence or a listing a class describes words; elsewhere it can mark a widget.
+            muted = muted or (furniture and block.tag not in ("p", "pre") and not self._run)
         elif not muted:
             self._end_run()
             block = self._add(Node(tag, block, described.get("class", ""), furniture))
