@@ -30,6 +30,7 @@ def main_text(html: Column | str) -> Column:
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are
     left out. White space inside a block becomes one space, and `<br>` ends a block. Broken markup
     is read as far as it goes. A page that is null, empty or all furniture gives the empty text.
+    Furniture that the page does not mark in any way can be taken along if it outweighs the article.
     """
 
     def compute(pages: pa.Array) -> pa.Array:
@@ -128,13 +129,16 @@ def _parts_of_article(path: list[Node], threshold: float) -> set[Node]:
 
     If the page declares an article around the heart, that is it. Otherwise the heart is joined by
     those neighbours of the path that reach the threshold and resemble it, and by its headline.
+    Nothing before the headline is taken.
     """
     if declared := next((node for node in path if node.is_article), None):
         return {declared, *_missing_headline(declared, {declared})}
     heart = top = path[0]
-    parts = {heart}
+    parts, has_begun = {heart}, False
     for node in path[:-1]:
         siblings = [other for other in node.parent.children if not other.furniture]
+        if has_begun := has_begun or any(child.tag == "h1" for child in node.children):
+            siblings = siblings[siblings.index(node) :]
         peers = [
             place
             for place, other in enumerate(siblings)

@@ -48,6 +48,12 @@ _ARTICLE_WORDS = frozenset("article entry post story".split())
 _MODIFIERS = frozenset("category has is no tag with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A heading that opens a box of furniture, such as "3 Comments".
+_FURNITURE_HEADING = re.compile(
+    r"[\W\d]*((readers?'? )?comments?|replies|responses|advertisement|related \w+)[\W\d]*", re.I
+)
+# Character references with more digits than Python will convert.
+_ENDLESS_NUMBER = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 
 @dataclass(eq=False)
@@ -72,7 +78,7 @@ class Node:
 def parse_page(html: str) -> list[Node]:
     """The nodes in page order, the body first. Any text parses, however broken or deeply nested."""
     builder = _TreeBuilder()
-    builder.feed(html.removeprefix("\ufeff"))
+    builder.feed(_ENDLESS_NUMBER.sub(r"&#\1", html.removeprefix("\ufeff")))
     builder.close()
     return builder.nodes
 
@@ -163,6 +169,9 @@ class _TreeBuilder(HTMLParser):
             run = self._add(Node("", self._open[-1].block, text=text, chars=len(text)))
             run.tags = run.links = len(self._linked)
             run.link_chars = min(len(" ".join("".join(self._linked).split())), len(text))
+            box = run.parent.parent
+            if run.parent.tag in HEADINGS and box.parent and len(box.children) == 1:
+                box.furniture |= run.parent.tag != "h1" and bool(_FURNITURE_HEADING.fullmatch(text))
         self._run, self._linked = [], []
 
     def _add(self, node: Node) -> Node:

@@ -3,6 +3,8 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from insightmill.llm import jobs
 from insightmill.llm.main_text import _extract, extract_main_text
@@ -15,6 +17,11 @@ LINKS = "<ul>" + "<li><a href='/x'>Some other page</a>" * 8 + "</ul>"
 CHAT = "".join(f"<div><a href='/u'>reader</a><p>{prose(n, 25)}</p></div>" for n in range(10, 14))
 ESSAYS = "".join(f"<article><p>{prose(n, 200)}</p></article>" for n in range(20, 26))
 BODY = "<p>{1}</p><p>{2}</p><p>{3}</p>"
+FRAGMENTS = ["<", ">", "<!--", "<![", "&#", "<a href=x>", "<div class=ad>", "some words ", "\n"] + [
+    f"<{slash}{tag}>"
+    for tag in "a article br div form h1 h2 header li main p script td".split()
+    for slash in ("", "/")
+]
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{LINKS}</header><main><article>
         <header><h1>{{0}}</h1></header>{BODY}<footer>Filed under news</footer>
@@ -27,6 +34,8 @@ LAYOUTS = {
     "longer comments": f"<div class=post><h1>{{0}}</h1>{BODY}</div><div id=comments>{ESSAYS}</div>",
     "long unmarked comments": f"<article><h1>{{0}}</h1>{BODY}</article><div>{ESSAYS}</div>",
     "many unmarked comments": f"{LINKS}<div><h1>{{0}}</h1>{BODY}</div><div>{CHAT * 8}</div>",
+    "dense notice and titled comments": f"""<div><p>{prose(5, 80)}</div>
+        <div><h1>{{0}}</h1>{BODY}</div><div><h3>6 Comments</h3>{ESSAYS}</div>""",
     "furniture inside": f"""<article><h1>{{0}}</h1><p>{{1}}</p><div class=adSlot>Buy now</div>
         <script>var a = "<p>x</p>"</script><p>{{2}}</p>{LINKS}<form><p>Sign up<input></form>
         <p hidden>Secret<p>{{3}}<!-- note --></p><section class=comments>{CHAT}</section>
@@ -66,15 +75,23 @@ def test_only_the_article_is_taken(layout):
         ("just words, 1 < 2", "just words, 1 < 2"),
         ("<p>cut off <a href='x", "cut off"),
         ("<p>kept<![bogus]><?php ?><script>never closed <p>x", "kept"),
+        (f"&#{'9' * 5000};&#{'0' * 5000}65;", "\ufffdA"),
         ("<nav>only a menu</nav>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=range(8),
+    ids=lambda text: text[:20],
 )
 def test_odd_markup(page, text):
     assert _extract(page) == text
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30))
+def test_any_markup_gives_trimmed_lines(fragments):
+    text = _extract("".join(fragments))
+    assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
+
+
 def test_every_sample_page_gives_its_article(spark, sample_dir):
     expected = []
     for page in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist():
