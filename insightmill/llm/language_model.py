@@ -160,7 +160,7 @@ def _mean_change(
 ) -> np.ndarray:
     """What the tasks change in the weights, averaged by the tokens that each has seen.
 
-    The changes are summed on the executors, block by block, so the driver gets one copy.
+    The changes are summed on the executors, block by block, so only one copy is collected.
     """
     shared = per_worker(texts.sparkSession, (lexicon, network))
 

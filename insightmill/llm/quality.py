@@ -45,10 +45,10 @@ def learn_quality_rules(
 ) -> list[Rule]:
     """Learn rules that reject the documents whose `quality` in `labels` is 0.
 
-    At most `max_examples` labelled documents, drawn by a hash of their id, are measured and sent to
-    the driver. Of several labels for a document the worst counts. Null labels, labels of absent
-    documents and documents that already fail the fixed checks are ignored. Without both good and
-    bad examples the list is empty.
+    At most `max_examples` labelled documents, drawn by a hash of their id, are measured, and their
+    statistics collected. Of several labels for a document the worst counts. Null labels, labels of
+    absent documents and documents that already fail the fixed checks are ignored. Without both good
+    and bad examples the list is empty.
     """
     draw = F.xxhash64("doc_id")
     known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).dropna()

@@ -60,7 +60,7 @@ def train_url_model(
 ) -> UrlModel:
     """Fit a model to a table of `url` and boolean `blocked`.
 
-    At most `max_examples` distinct rows, drawn by hash, reach the driver. Rows with a null label
+    At most `max_examples` distinct rows, drawn by hash, are collected. Rows with a null label
     are ignored. Both classes weigh the same, however rare one is. With one class the model gives
     every URL that verdict, and with no rows it blocks nothing. `penalty` is the L2 weight.
     """
