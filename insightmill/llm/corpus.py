@@ -10,8 +10,11 @@ def read_corpus(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def document_key() -> Column:
-    """What identifies a document even if its id is null or repeated: id and hash of the text."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    """What identifies a document even if its id is null or repeated: id and hash of the text.
+
+    The hash is nullable, as it is once stored, so joins on the key need no cast and no new shuffle.
+    """
+    return F.struct("doc_id", F.when(F.isnotnull("text"), F.xxhash64("text")).alias("text_hash"))
 
 
 def is_held_out(folds: int) -> Column:

@@ -70,10 +70,11 @@ def drop_near_duplicates(
     """Keep exactly one row of each group, one with the least `doc_id`, with all its columns."""
     key = unused_name(docs, "key")
     firsts = _grouped(docs, shingle_words, radius).where(F.col("key") == F.col("first.key"))
+    # A semi-join would be pushed below the aggregate, and the texts then shuffled twice.
     return (
         docs.withColumn(key, document_key())
         .dropDuplicates([key])
-        .join(firsts.select(F.col("key").alias(key)).distinct(), key, "left_semi")
+        .join(firsts.select(F.col("key").alias(key)).distinct(), key)
         .drop(key)
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from insightmill.llm import jobs, simhash
 from insightmill.llm.components import connected_components
+from insightmill.llm.corpus import read_corpus
 from tests.llm.corpora import (
     frame,
     prose,
@@ -96,3 +97,10 @@ def test_exactly_one_row_of_a_group_stays_whatever_the_ids(spark):
     assert (kept.columns, bag(kept)) == (expected.columns, bag(expected))
     groups = simhash.near_duplicate_groups(docs).drop("fingerprint")
     assert bag(groups) == bag(zip([row[0] for row in rows], [7, 7, 7, 7, 9, None, None, 4, 4]))
+
+
+def test_texts_are_shuffled_once_to_drop_the_duplicates(spark, tmp_path):
+    docs = read_corpus(spark, write_corpus(tmp_path, documents=[(1, "a")]), "documents")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = simhash.drop_near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan[: plan.index("FileScan")].count("Exchange") == 1
