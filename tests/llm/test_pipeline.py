@@ -1,4 +1,6 @@
 import inspect
+import re
+from pathlib import Path
 
 import pytest
 
@@ -7,6 +9,7 @@ from insightmill.llm import jobs
 from insightmill.llm.corpus import read_corpus
 from insightmill.sources import materialize
 from tests.llm.corpora import with_clashing_columns, with_odd_texts, write_corpus
+from tests.support import bag
 
 JOBS = [job for job in vars(jobs).values() if inspect.getmodule(job) is jobs]
 MAP_ONLY = [
@@ -73,3 +76,13 @@ def test_row_wise_stages_visit_python_once_and_shuffle_nothing(spark, sample_dir
     docs = read_corpus(spark, sample_dir, "documents")
     plan = plan_of(dict(corpus_pipeline.STAGES)[name](spark, docs, sample_dir))
     assert (plan.count("EvalPython"), plan.count("Exchange")) == (1, 0)
+
+
+def test_the_readme_example_gives_what_the_pipeline_does(spark, sample_dir, tmp_path):
+    readme = Path(corpus_pipeline.__file__).with_name("README.md").read_text(encoding="utf-8")
+    example = re.search(r"```python\n(from insightmill\.llm.*?)```", readme, re.DOTALL)[1]
+    tables = {"docs": "documents", "labels": "labels", "benchmark": "benchmark"}
+    names = {name: read_corpus(spark, sample_dir, table) for name, table in tables.items()}
+    exec(example, {**names, "path": None, "target": f"{tmp_path}/tokens"})
+    expected = corpus_pipeline.run(spark, sample_dir).select("doc_id", "token_ids")
+    assert bag(spark.read.parquet(f"{tmp_path}/tokens").select(*expected.columns)) == bag(expected)
