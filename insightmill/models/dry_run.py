@@ -57,10 +57,12 @@ def judge(request: ChatRequest) -> ChatReply:
 
 
 def judge_topics(request: ChatRequest) -> ChatReply:
-    """Pass when the prompt's two topic lists, the answer's and the labels', share a topic."""
-    lists = _TOPIC_LIST.findall(request.prompt)
-    shared = len(lists) > 1 and any(topic in lists[-2] and topic in lists[-1] for topic in TOPICS)
-    return _reply(request.prompt, PASS if shared else FAIL)
+    """Pass when the answer has topics, and each is labelled or named in the review before it."""
+    review, *lists = _TOPIC_LIST.split(request.prompt)
+    answer, labels = lists[-4::2] if len(lists) >= 4 else ("", "")
+    answered = [topic for topic in TOPICS if topic in answer]
+    is_fair = answered and all(topic in labels or topic in review for topic in answered)
+    return _reply(request.prompt, PASS if is_fair else FAIL)
 
 
 EXTRACTOR = Model("dry-run", lambda: extract)

@@ -161,6 +161,16 @@ def test_the_audit_names_every_problem_of_an_example(run):
     )
 
 
+def test_the_rehearsal_judge_allows_an_added_topic_only_if_the_review_names_it(run):
+    answer = reply(topics=["service", "price"])
+    assert run(
+        jobs.topics_relevance_by_model,
+        judges=[("topics_relevance", "{{inputs}} {{outputs}} {{expectations}}")],
+        golden_reviews=[(1, "text", "positive", ["service"])],
+        eval_outputs=[(1, 1, 1, "kind, fair price", answer, None), (2, 1, 1, "kind", answer, None)],
+    ) == bag([(1, 1, "pass", None, "fail", True), (2, 1, "fail", None, "fail", False)])
+
+
 def test_logged_predictions_are_judged_under_their_last_call(spark, tmp_path, output):
     def root(trace_id, review, response):
         request = json.dumps({"review": review})
