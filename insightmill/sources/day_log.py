@@ -23,9 +23,11 @@ class DayLog:
     path: str
     key: Sequence[str]
 
-    def read(self, days: Iterable[date], like: DataFrame) -> DataFrame:
-        """The rows of `days`, with the columns of `like`."""
-        return self._stored(days, like).select(*like.columns).dropDuplicates(list(self.key))
+    def read(self, days: Iterable[date], like: DataFrame, batch: str | None = None) -> DataFrame:
+        """The rows of `days` with the columns of `like`: all, or those that `batch` brought."""
+        stored = self._stored(days, like)
+        wanted = stored.where(F.col("batch") == batch) if batch else stored
+        return wanted.select(*like.columns).dropDuplicates(list(self.key))
 
     def unseen(self, rows: DataFrame, days: Iterable[date]) -> DataFrame:
         """One row for each key that the log lacks; `days` are those of `rows`."""
@@ -33,24 +35,20 @@ class DayLog:
         fresh = rows.dropDuplicates(list(self.key)).join(stored, list(self.key), "left_anti")
         return fresh.select(*rows.columns)
 
-    def add(self, rows: DataFrame, days: Iterable[date], batch: str) -> DataFrame:
-        """Log the unseen rows, and return all that `batch` has brought, in any attempt."""
+    def add(self, rows: DataFrame, days: Iterable[date], batch: str) -> None:
+        """Log the unseen rows. A batch that is repeated adds what its last attempt did not."""
         new = self.unseen(rows, days).withColumn("batch", F.lit(batch))
         new.hint("rebalance", "day").write.parquet(self.path, "append", partitionBy="day")
-        brought = self._stored(days, rows).where(F.col("batch") == batch)
-        return brought.select(*rows.columns).dropDuplicates(list(self.key))
 
     def _stored(self, days: Iterable[date], like: DataFrame) -> DataFrame:
         """Rows as written. An append that was cut off and repeated can have left some twice."""
         schema = StructType(list(like.schema)).add("batch", "string")
-        wanted = (f"{self.path}/day={day}" for day in days) if self.exists() else ()
+        is_begun = files.exists(self.spark, self.path)
+        wanted = (f"{self.path}/day={day}" for day in days) if is_begun else ()
         if not (folders := [folder for folder in wanted if files.exists(self.spark, folder)]):
             return like.withColumn("batch", F.lit("")).limit(0)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def exists(self) -> bool:
-        return files.exists(self.spark, self.path)
-
 
 def days_of(rows: DataFrame) -> set[date]:
     """The dates in the column `day`."""

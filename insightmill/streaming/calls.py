@@ -36,8 +36,10 @@ def stream_call_health(
     window_start = F.window("started_at", window, slide)["start"].alias("window_start")
 
     def write(arrived: DataFrame, batch: str) -> None:
+        days = days_of(arrived)
+        log.add(arrived, days, batch)
         totals = aggregate(
-            log.add(arrived, days_of(arrived), batch),
+            log.read(days, like=arrived, batch=batch),
             [window_start, "model_name"],
             "count(*) AS calls",
             "count(error_code) AS errors",

@@ -80,6 +80,17 @@ def test_counters_survive_folding_and_still_refuse_a_replay(spark, output, monke
     assert len(table.folders()) == 2
 
 
+def test_a_half_logged_batch_is_completed_by_its_replay(spark, output):
+    def rows(*keys):
+        return pairs(spark, *((key, 0) for key in keys)).withColumn("day", F.lit(days[0]))
+
+    log, days = output.day_log("log", ["k"]), [date(2025, 3, 9)]
+    for batch, keys in [("first", [1]), ("second", [2]), ("second", [1, 2, 3, 3])]:
+        log.add(rows(*keys), days, batch)
+    assert bag(log.read(days, like=rows(0), batch="second")) == bag(rows(2, 3))
+    assert spark.read.parquet(log.path).count() == 3
+
+
 def test_reading_an_unwritten_table_says_so(output):
     with pytest.raises(FileNotFoundError, match="nothing has been written"):
         output.table("t").read()
