@@ -104,7 +104,8 @@ def prompt_improvement_loop(
     if production is original and control_helps:
         state["open_alerts"] = _count_open(alerts, deploy(reviews, production, model, output))
         note("deploy the unchanged prompt again", "redeploy")
-    note("stop", "exhausted" if state["open_alerts"] else "recovered")
+    credit = "better" if state["open_alerts"] < state["control_alerts"] else "no better"
+    note(f"stop, {credit} than the control", "exhausted" if state["open_alerts"] else "recovered")
     return _store_steps(steps, output)
 
 

@@ -114,6 +114,8 @@ def test_improvement_loop_revises_until_quality_recovers(spark, shop, output, re
     ]
     assert PromptRegistry(spark, folder, output).load_alias(NAME, "production").version == 4
     assert bag(output.table("review_insights").read().select("prompt_version")) == bag([(4,)] * 30)
+    last = output.table("improvement_steps").read().where("decision = 'recovered'").first()
+    assert last.action == "stop, better than the control"
     assert run() == [(None, "healthy", 4, 0)]
 
 
