@@ -10,7 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_SLICE_SIZE = 1 << 21
+_SLICE_SIZE = 1 << 20
 _ROWS_AT_ONCE = 512
 _LARGE_TYPES = (pa.LargeStringArray, pa.LargeBinaryArray, pa.LargeListArray)
 

@@ -8,6 +8,7 @@ makes the time linear in the length of the input.
 
 import json
 import os
+from array import array
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property, lru_cache
 from pathlib import Path
@@ -17,14 +18,13 @@ import numpy as np
 import pyarrow as pa
 
 from insightmill.llm.batches import cut_bytes, joined_bytes, offsets
+from insightmill.llm.pretoken_cache import PretokenCache
 from insightmill.llm.pretokens import Pretokenizer
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 _BYTES = 256
-_CACHED_PAIRS = 1 << 17
-_CACHED_PRETOKENS = 1 << 18
-_LONGEST_CACHED = 64
+_CACHED_PAIRS = 1 << 16
 
 
 class Tokenizer:
@@ -104,10 +104,7 @@ class Tokenizer:
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Only distinct pre-tokens that are not cached reach the encoder."""
         pretokens = self.pretokenizer.split(texts)
-        distinct = pretokens.as_array().dictionary_encode()
-        spellings = distinct.dictionary.to_numpy(zero_copy_only=False)
-        packed = pa.array(self._packed_ids(spellings), pa.large_binary())
-        data, bounds = joined_bytes(packed.take(distinct.indices))
+        data, bounds = joined_bytes(self._packed_ids.get_all(pretokens.as_array()))
         starts = pa.array(bounds[pretokens.firsts] // 4, pa.int32())
         return pa.ListArray.from_arrays(starts, data.view(np.int32))
 
@@ -126,8 +123,11 @@ class Tokenizer:
         return {name: value for name, value in vars(self).items() if name not in caches}
 
     @cached_property
-    def _packed_ids(self) -> Callable[[Sequence[bytes]], list[bytes]]:
-        return remembering(lambda text: np.array(self.encode_pretoken(text), np.int32).tobytes())
+    def _packed_ids(self) -> PretokenCache:
+        def packed(pretoken: bytes) -> bytes:
+            return array("i", self.encode_pretoken(pretoken)).tobytes()
+
+        return PretokenCache(packed, pa.binary())
 
     @cached_property
     def _compatible(self) -> Callable[[int, int], bool]:
@@ -168,15 +168,6 @@ class Tokenizer:
         return automaton, shorter
 
 
-def remembering[T](compute: Callable[[bytes], T]) -> Callable[[Sequence[bytes]], list[T]]:
-    """`compute` for many pre-tokens, through a cache of recent short ones that is bounded."""
-    cached = lru_cache(_CACHED_PRETOKENS)(compute)
-    return lambda pretokens: [
-        cached(pretoken) if len(pretoken) <= _LONGEST_CACHED else compute(pretoken)
-        for pretoken in pretokens
-    ]
-
-
 def _stand_in_bytes() -> dict[int, int]:
     """Vocabulary files spell the bytes that do not print with the characters from U+0100 on."""
     hidden = [byte for byte in range(_BYTES) if not chr(byte).isprintable() or chr(byte) == " "]

@@ -5,7 +5,7 @@ broadcast hash table of frequent pre-tokens, and then its worker's cache in fron
 """
 
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import cached_property
 
 import numpy as np
@@ -22,7 +22,8 @@ from insightmill.llm.batches import (
     sums_between,
     whole_text,
 )
-from insightmill.llm.bpe import Tokenizer, remembering
+from insightmill.llm.bpe import Tokenizer
+from insightmill.llm.pretoken_cache import PretokenCache
 
 _LONGEST_KEY = 15
 _SLOTS_PER_ENTRY = 4
@@ -96,14 +97,12 @@ class _TwoTierCounter:
         pretokens = self._tokenizer.pretokenizer.split(texts)
         lengths = self._table.find(pretokens.data, pretokens.cuts)
         missed = np.flatnonzero(lengths == 0)
-        distinct = pretokens.as_array().take(missed).dictionary_encode()
-        encoded = np.array(self._cached_lengths(as_bytes(distinct.dictionary)), np.int64)
-        lengths[missed] = encoded[distinct.indices.to_numpy()]
+        lengths[missed] = self._cache.get_all(pretokens.as_array().take(missed)).to_numpy()
         return pa.array(sums_between(lengths, pretokens.firsts))
 
     @cached_property
-    def _cached_lengths(self) -> Callable[[Sequence[bytes]], list[int]]:
-        return remembering(self._length)
+    def _cache(self) -> PretokenCache:
+        return PretokenCache(self._length, pa.int32())
 
     def _length(self, pretoken: bytes) -> int:
         return len(self._tokenizer.encode_pretoken(pretoken))

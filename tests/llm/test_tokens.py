@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from insightmill.llm import jobs
 from insightmill.llm.batches import joined_bytes
 from insightmill.llm.bpe import Tokenizer
+from insightmill.llm.pretoken_cache import PretokenCache
 from insightmill.llm.token_counts import LengthTable, count_tokens
 from insightmill.llm.tokenization import decode, encode
 from tests.llm.corpora import ODD_TEXTS, frame, with_clashing_columns, with_odd_texts, write_corpus
@@ -108,6 +109,15 @@ def test_the_table_never_mistakes_one_pretoken_for_another():
     assert table.find(*joined_bytes(pa.array(asked))).tolist() == [4, 0, 0, 0, 0, 0, 0]
 
 
+def test_a_full_cache_stays_right_and_keeps_what_is_used_most():
+    computed = []
+    cache = PretokenCache(lambda key: computed.append(key) or len(key), pa.int32(), 300)
+    for batch in range(30):
+        keys = [b"common", *(b"%d-%d" % (batch, n) for n in range(9)), b"x" * 500, b"common"]
+        assert cache.get_all(pa.array(keys, pa.large_binary())).to_pylist() == list(map(len, keys))
+    assert (computed.count(b"common"), computed.count(b"x" * 500)) == (1, 30)
+
+
 def test_a_tokenizer_of_another_kind_is_refused():
     with pytest.raises(ValueError, match="not a plain byte-level"):
         Tokenizer.from_file(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
