@@ -28,7 +28,7 @@ def map_slices(
 ) -> Column:
     """A column computed from `values` by a function of Arrow arrays.
 
-    Only `values` travels to Python, and `compute` sees a few megabytes of it at a time, so its
+    Only `values` travels to Python, and `compute` sees about `size` bytes of it at a time, so its
     working memory depends on the longest value and not on the size of a batch or partition.
     """
 
