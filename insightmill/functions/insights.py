@@ -14,6 +14,7 @@ from insightmill.functions.json_text import (
     json_members,
     json_string,
     json_strings,
+    last_values,
     opens_object,
     parse_json_members,
     to_json_with_nulls,
@@ -39,35 +40,40 @@ _PLAIN_REPLY = (
 ).replace(" ", r"[ \n]*+")
 
 
-def parse_insight(reply: Column | str) -> Column:
+def parse_insight(reply: Column | str, skip_mistyped: bool = False) -> Column:
     """Read the JSON object that a reply starts with, tolerantly.
 
     Single quotes and trailing prose are accepted, a non-string becomes its JSON text where a string
-    is due, and any other mistyped value is skipped, as if its key were not there. Spark flags a
-    mistyped field and broken syntax alike and may keep the fields before either, so flagged replies
-    get a second, syntax-only look.
+    is due, and any other mistyped value is null. The last of a repeated key wins; with
+    `skip_mistyped`, the last that fits its type. Spark flags a mistyped field and broken syntax
+    alike and may keep the values before either, so flagged replies, and no others, are read again.
     """
     parsed = F.from_json(reply, f"{INSIGHT_SCHEMA}, {_FLAW} string", _TOLERANT)
     well_formed = F.from_json(reply, f"{_FLAW} string", _TOLERANT)[_FLAW].isNull()
 
     def fields(insight: Column) -> Column:
         feedback = insight["actionable_feedback"]
-        values = _insight(
+        fitting = _insight(
             insight["sentiment"], insight["topics"], feedback["has_feedback"], feedback["summary"]
         )
-        return F.when(insight[_FLAW].isNull() | well_formed, values)
+        mended = fitting if skip_mistyped else _without_overridden(fitting, reply)
+        return F.when(insight[_FLAW].isNull(), fitting).when(well_formed, mended)
 
     return F.when(opens_object(reply), let(parsed, fields))
 
 
 def parse_sentiment(reply: Column | str) -> Column:
-    """The sentiment that `parse_insight` gives, at half the cost."""
-    return _parse_one_field(reply, "sentiment", "string")
+    """The sentiment that `parse_insight` gives. Every value fits a string, so one look will do."""
+    parsed = F.from_json(reply, "sentiment string", _TOLERANT)
+    return F.when(opens_object(reply), parsed["sentiment"])
 
 
 def parse_topics(reply: Column | str) -> Column:
     """The topics that `parse_insight` gives, at half the cost."""
-    return _parse_one_field(reply, "topics", "array<string>")
+    parsed = F.from_json(reply, f"topics array<string>, {_FLAW} string", _TOLERANT)
+    ends_as_list = last_values(reply, ["topics"])["topics"].startswith("[")
+    topics = let(parsed, lambda read: F.when(read[_FLAW].isNull() | ends_as_list, read["topics"]))
+    return F.when(opens_object(reply), topics)
 
 
 def parse_insight_strict(reply: Column | str) -> Column:
@@ -140,9 +146,19 @@ def insight_to_json(insight: Column, pretty: bool = False) -> Column:
     return to_json_with_nulls(nested_insight(insight), pretty)
 
 
-def _parse_one_field(reply: Column | str, name: str, kind: str) -> Column:
-    """With a single field there is nothing to keep from a malformed object, so one look will do."""
-    return F.when(opens_object(reply), F.from_json(reply, f"{name} {kind}", _TOLERANT)[name])
+def _without_overridden(insight: Column, reply: Column | str) -> Column:
+    """`insight` less the fields whose key comes again in the reply with a mistyped value."""
+
+    def fields(last: Column) -> Column:
+        feedback = last["actionable_feedback"]
+        return _insight(
+            insight["sentiment"],
+            F.when(last["topics"].startswith("["), insight["topics"]),
+            json_boolean(json_members(feedback, ["has_feedback"])["has_feedback"]),
+            F.when(opens_object(feedback), insight["summary"]),
+        )
+
+    return let(last_values(reply, ["topics", "actionable_feedback"]), fields)
 
 
 def _cut_plain_reply(reply: Column | str) -> Column:

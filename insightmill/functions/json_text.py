@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+# A string in either kind of quotes; the groups are its opening quote and the rest.
+_STRING_LITERAL = r"""(["'])((?:[^"'\\]++|\\.|(?!\1)["'])*+\1)"""
 _STRING_MARK = "s"
 
 
@@ -49,15 +50,19 @@ def to_json_with_nulls(value: Column | str, pretty: bool = False) -> Column:
 
 
 def parse_json_members(text: Column | str, keys: Sequence[str]) -> Column:
-    """The last value of each of `keys` in a standard JSON object, with its JSON type still known.
+    """The `last_values` of a text that is exactly one standard JSON object; null for any other."""
+    return F.when(is_json(text), last_values(text, keys))
+
+
+def last_values(text: Column | str, keys: Sequence[str]) -> Column:
+    """The last value of each of `keys` in the object that opens a text, its JSON type still known.
 
     Spark skips a value that does not fit its declared type, so an earlier value of a repeated key
     would win. Every value fits a string, but as one, 3 cannot be told from "3". So each JSON string
     first gets a mark. Read the values with `json_string`, `json_boolean`, `json_strings` and
     `json_members`.
     """
-    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
-    return F.when(is_json(text), json_members(marked, keys))
+    return json_members(F.regexp_replace(text, _STRING_LITERAL, f"$1{_STRING_MARK}$2"), keys)
 
 
 def json_members(value: Column, keys: Sequence[str]) -> Column:

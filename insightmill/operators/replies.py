@@ -12,9 +12,12 @@ from insightmill.functions.insights import (
 )
 
 
-def insight_fields(rows: DataFrame, reply: str = "insight") -> DataFrame:
-    """Add sentiment, topics, has_feedback and summary, read tolerantly from the `reply` column."""
-    return with_once(rows, "_parsed", parse_insight(reply)).select(*rows.columns, "_parsed.*")
+def insight_fields(
+    rows: DataFrame, reply: str = "insight", skip_mistyped: bool = False
+) -> DataFrame:
+    """Add sentiment, topics, has_feedback and summary, as `parse_insight` reads `reply`."""
+    parsed = parse_insight(reply, skip_mistyped)
+    return with_once(rows, "_parsed", parsed).select(*rows.columns, "_parsed.*")
 
 
 def with_sentiment(rows: DataFrame, reply: str = "insight") -> DataFrame:

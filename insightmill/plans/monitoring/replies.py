@@ -17,8 +17,11 @@ class InvalidReplyError(ValueError):
 
 
 def parse_insights(spark: SparkSession, source: Source) -> DataFrame:
-    """Turn every stored reply into typed columns; what cannot be read becomes null."""
-    return insight_fields(_read_replies(spark, source)).drop("insight")
+    """Turn every stored reply into typed columns; what cannot be read becomes null.
+
+    To salvage the most, a mistyped value does not override an earlier value of the same key.
+    """
+    return insight_fields(_read_replies(spark, source), skip_mistyped=True).drop("insight")
 
 
 def parse_json_strict(

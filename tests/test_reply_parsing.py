@@ -2,6 +2,7 @@
 
 import json
 import random
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
@@ -122,23 +123,29 @@ def test_tolerant_reading_salvages_what_it_can(spark):
     assert [tuple(row) for row in apply(spark, parse_insight, cases)] == list(cases.values())
 
 
-def test_a_mistyped_last_value_wins_in_strict_reading_and_is_skipped_in_tolerant(spark):
+def test_a_mistyped_last_value_wins_unless_it_is_to_be_skipped(spark):
     cases = {
         reply()[:-1] + ', "topics": "x"}': ("positive", None, True, "Open earlier"),
         reply()[:-2] + ', "has_feedback": "no"}}': ("positive", ["service"], None, "Open earlier"),
         reply()[:-1] + ', "actionable_feedback": 3}': ("positive", ["service"], None, None),
     }
     assert apply(spark, parse_insight_strict, cases) == list(cases.values())
-    assert apply(spark, parse_insight, cases) == [GOOD] * 3
+    assert apply(spark, parse_insight, cases) == list(cases.values())
+    assert apply(spark, partial(parse_insight, skip_mistyped=True), cases) == [GOOD] * 3
+    loose = [text.replace('"', "'").replace("{", """{'"': "'", """, 1) + " It's" for text in cases]
+    assert apply(spark, parse_insight, loose) == list(cases.values())
     nested = reply().replace('"service"', '"service", {"a":1,"a":2}')
     assert apply(spark, parse_insight_strict, [nested])[0].topics == ["service", None]
 
 
-def test_tolerant_reading_of_repeated_keys_agrees_with_sql(spark, tmp_path):
+@pytest.mark.parametrize(
+    "job", [jobs.parse_insights, jobs.export_insights_json, jobs.topic_distribution]
+)
+def test_tolerant_reading_of_repeated_keys_agrees_with_sql(spark, tmp_path, job):
     texts = [text for text in REPEATED_KEYS if "1e999" not in text]
     rows = [(number, 1, None, "", text, 1, START) for number, text in enumerate(texts)]
     folder = write_tables(tmp_path, review_insights=rows)
-    assert_matches_sql(jobs.parse_insights(spark, folder), jobs.parse_insights, folder)
+    assert_matches_sql(job(spark, folder), job, folder)
 
 
 def test_tolerant_reading_keeps_nothing_of_a_malformed_object(spark):
