@@ -3,6 +3,7 @@
 import math
 from dataclasses import replace
 from datetime import date, timedelta
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from insightmill.plans.model_jobs import model_job, open_journal
 from insightmill.registry import PromptRegistry
 from insightmill.sources import Source, Warehouse, read_stream
 from insightmill.sources.day_log import days_of
+from insightmill.sources.tables import Table
 from insightmill.streaming.runner import Pace, run_stream
 from insightmill.vocabulary import INSIGHT_PROMPT, PRODUCTION
 
@@ -38,13 +40,14 @@ def stream_insights(
     """Answer each delivery of a review once, as its file arrives.
 
     Appends to `review_insights`. Deliveries are logged in `answered_deliveries`, so a repeat is
-    dropped before it can cost a call, and so is any delivery that the table held at the start.
+    dropped before it can cost a call, and so is any delivery that another job answered before this
+    start of the stream.
     """
     prompt = PromptRegistry(spark, source, output).load_alias(prompt_name, PRODUCTION)
     table, log = output.table(INSIGHTS_TABLE), output.day_log("answered_deliveries", _DELIVERY)
     arriving = project_reviews(read_stream(spark, source, "reviews", pace.files_per_batch))
-    if table.exists() and table.last_batch() is None:
-        answered = _by_day(_of_known_deliveries(table.read()).select(*_DELIVERY))
+    if folders := _written_since_last_batch(table):
+        answered = _by_day(_of_known_deliveries(spark.read.parquet(*folders)).select(*_DELIVERY))
         log.add(answered, days_of(answered), "before")
 
     def write(deliveries: DataFrame, batch: str) -> None:
@@ -100,6 +103,12 @@ def stream_insight_delay(
     return delays.read()
 
 
+def _written_since_last_batch(table: Table) -> list[str]:
+    """The folders that deployments, daily runs and repairs wrote while the stream was stopped."""
+    own = f"-{table.last_batch()}"
+    return list(takewhile(lambda folder: not folder.endswith(own), reversed(table.folders())))
+
+
 def _by_day(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumn("day", F.to_date("ingested_at"))
 

@@ -191,6 +191,21 @@ def test_afterwards_every_review_is_current_and_nothing_else_has_work(
     assert not recorder.take()
 
 
+def test_a_restarted_stream_skips_what_a_daily_run_answered_meanwhile(
+    spark, odd_tables, tmp_path, output, recorder
+):
+    def calls(job):
+        job(spark, folder, model=recorder.model(), output=output)
+        return len(recorder.take())
+
+    first, second = ([(number, 1, None, "fresh", START)] for number in (1, 2))
+    folder = write_tables(tmp_path / "tables", reviews=first, **prompt_logs(odd_tables))
+    assert calls(jobs.stream_insights) == 1
+    write_tables(folder, reviews=second)
+    assert (calls(jobs.incremental_insights), calls(jobs.stream_insights)) == (1, 0)
+    assert output.table("review_insights").read().count() == 2
+
+
 @pytest.mark.parametrize("job", [jobs.retry_failed_insights, jobs.redeploy_backfill])
 def test_repairs_reach_the_reports(spark, odd_tables, tmp_path, output, job):
     failed = [(1, 1, None, "stale", None, None, START + timedelta(days)) for days in (0, 1)]
