@@ -74,15 +74,22 @@ def exported_pass_rates(exports: DataFrame, judges: Sequence[str]) -> DataFrame:
     return with_pass_rate(counts)
 
 
-def missing_judge_columns(exports: DataFrame, rates: DataFrame) -> DataFrame:
-    """The runs and judges in `rates` that have no column, with the columns that the run has."""
+def missing_judge_columns(
+    exports: DataFrame, rates: DataFrame, names_per_row: int = 1000
+) -> DataFrame:
+    """The runs and judges in `rates` that have no column, with the columns that the run has.
+
+    A run with more than `names_per_row` columns has them dealt to several rows of about that many.
+    """
     missing = rates.where("source_column IS NULL")
     runs = missing.select("run_name").distinct()
     affected = join_dimension(exports, runs, ["run_name"], spread_by=["export_row_id"])
-    names = F.explode(F.when(is_json("cells"), F.json_object_keys("cells")))
+    name = F.explode(F.when(is_json("cells"), F.json_object_keys("cells")))
+    names = affected.select("run_name", name.alias("name")).distinct()
+    sizes = aggregate(names, ["run_name"], f"ceil(count(*) / {names_per_row}) AS parts")
     headers = aggregate(
-        affected.select("run_name", names.alias("name")).distinct(),
-        ["run_name"],
+        lookup(names, sizes, ["run_name"], spread_by=["name"]),
+        ["run_name", F.pmod(F.xxhash64("name"), "parts").alias("part")],
         "array_sort(collect_list(name)) AS columns",
     )
     listed = missing.join(headers, "run_name", "left")

@@ -148,6 +148,15 @@ def test_every_judge_without_a_column_is_reported(spark, odd_dir, output, caplog
     assert "has no column for judge" in caplog.text
 
 
+def test_the_columns_of_a_very_wide_run_are_listed_in_parts(spark, tmp_path, output):
+    exports = [(number, "wide", f'{{"c{number}": 1}}') for number in range(2500)]
+    folder = write_tables(tmp_path / "tables", result_exports=exports)
+    jobs.export_pass_rates(spark, folder, judges=["absent"], output=output)
+    parts = [row.columns for row in output.table("missing_judge_columns").read().collect()]
+    assert len(parts) == 3
+    assert sorted(sum(parts, [])) == sorted(f"c{number}" for number in range(2500))
+
+
 def test_no_warning_is_left_out_however_many_there_are(spark, tmp_path, caplog):
     exports = [(number, f"run {number}", "{}") for number in range(50)]
     jobs.export_pass_rates(spark, write_tables(tmp_path, result_exports=exports))
