@@ -4,7 +4,6 @@ A text has as many tokens as its pre-tokens together. Each task looks those up i
 broadcast hash table of frequent pre-tokens, and then its worker's cache in front of the encoder.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 from functools import cached_property
 
@@ -13,21 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from insightmill.llm.batches import (
-    as_bytes,
-    joined_bytes,
-    map_slices,
-    per_worker,
-    slices,
-    sums_between,
-    whole_text,
-)
+from insightmill.llm.batches import joined_bytes, map_slices, per_worker, sums_between, whole_text
 from insightmill.llm.bpe import Tokenizer
+from insightmill.llm.frequent_items import frequent_items
 from insightmill.llm.pretoken_cache import PretokenCache
 
 _LONGEST_KEY = 15
 _SLOTS_PER_ENTRY = 4
-_SAMPLED_CHARS = 4096
 # Odd constants that spread the two halves of a key over the high bits of their product.
 _MIXERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _LOW_BYTES = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
@@ -48,15 +39,14 @@ def count_tokens(
     return docs.withColumns({"n_bytes": F.octet_length(text).cast("long"), "n_tokens": n_tokens})
 
 
-def frequent_pretokens(
-    docs: DataFrame, tokenizer: Tokenizer, most: int = 1 << 16, sampled_docs: int = 2048
-) -> list[bytes]:
-    """A guess at the `most` frequent pre-tokens, commonest first, from a glance at `docs`."""
-    glance = docs.select(F.substring(whole_text("text"), 1, _SAMPLED_CHARS)).take(sampled_docs)
-    counts = Counter()
-    for texts in slices(pa.array([text for (text,) in glance], pa.string())):
-        counts.update(as_bytes(tokenizer.pretokenizer.split(texts).as_array()))
-    return [pretoken for pretoken, count in counts.most_common(most) if count > 1]
+def frequent_pretokens(docs: DataFrame, tokenizer: Tokenizer, most: int = 1 << 16) -> list[bytes]:
+    """At `most` so many frequent short pre-tokens of all whole texts, commonest first.
+
+    This scans `docs` once. Keep the list to spare later counts of similar texts that scan.
+    """
+    split = tokenizer.pretokenizer.split
+    texts = docs.select(whole_text("text"))
+    return frequent_items(texts, lambda some: split(some).as_array(), most, _LONGEST_KEY)
 
 
 class LengthTable:
