@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from insightmill import jobs
+from insightmill.operators.reviews import current_insights
 from insightmill.session import SHUFFLE_SETTING
 from insightmill.streaming import Pace
 from tests.odd_tables import START
@@ -77,6 +78,40 @@ def test_a_restart_calls_the_model_only_for_new_deliveries(
     assert added.first().review == "new"
 
 
+def test_an_older_edit_that_arrives_later_does_not_become_current(
+    spark, odd_tables, tmp_path, output, recorder
+):
+    def deliver_and_run(*edits):
+        rows = [(n, 1, None, f"hour {hour}", START + timedelta(hours=hour)) for n, hour in edits]
+        write_tables(folder, reviews=rows)
+        jobs.stream_insights(spark, folder, model=recorder.model(), output=output)
+        current = current_insights(output.table("review_insights").read())
+        return dict(current.select("review_id", "review").collect())
+
+    logs = {name: odd_tables[name] for name in ("prompt_log", "alias_log")}
+    folder = write_tables(tmp_path / "tables", **logs)
+    deliver_and_run((1, 2), (2, 500), (3, 100))
+    current = deliver_and_run((1, 1), (2, 0), (2, 5), (3, 50), (3, 200), (4, 0))
+    assert current == {1: "hour 2", 2: "hour 500", 3: "hour 200", 4: "hour 0"}
+    backlog = jobs.insight_backlog(spark, output.over(folder))
+    assert bag(backlog.select("status", "cnt")) == bag([("current", 4)])
+
+
+def test_deliveries_that_come_in_order_do_not_read_the_insights_table(
+    spark, odd_tables, tmp_path, output, recorder
+):
+    def deliver_and_run(hour):
+        write_tables(folder, reviews=[(1, 1, None, "text", START + timedelta(hours=hour))])
+        jobs.stream_insights(spark, folder, model=recorder.model(), output=output)
+
+    logs = {name: odd_tables[name] for name in ("prompt_log", "alias_log")}
+    folder = write_tables(tmp_path / "tables", **logs)
+    deliver_and_run(0)
+    make_unreadable(Path(output.path("review_insights")).rglob("*.parquet"))
+    deliver_and_run(1)
+    assert len(recorder.take()) == 2
+
+
 @pytest.mark.parametrize(
     ("job", "log"),
     [
