@@ -23,15 +23,22 @@ def current_insights(insights: DataFrame) -> DataFrame:
     return latest_per_key(insights, ["review_id"], ["processed_at"])
 
 
-def in_delivery_order(insights: DataFrame) -> DataFrame:
-    """Make the latest edit of each review its current row, among rows processed at the same time.
+def in_delivery_order(insights: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Make the latest edit of each review its current row, among `insights` and `stored` rows.
 
-    Each earlier delivery's `processed_at` is set back by as much as it was delivered earlier.
+    An earlier delivery in `insights` is dated before the latest one's `processed_at`, by as much as
+    it was delivered earlier.
     """
+    times = ["review_id", "ingested_at", "processed_at"]
+    known = insights if stored is None else insights.select(*times).union(stored.select(*times))
     spans = aggregate(
-        insights, ["review_id"], "min(ingested_at) AS earliest", "max(ingested_at) AS latest"
+        known,
+        ["review_id"],
+        "min(ingested_at) AS earliest",
+        "max(ingested_at) AS latest",
+        "max_by(processed_at, ingested_at) AS answered_at",
     )
     edited = spans.where("earliest < latest").drop("earliest")
     dated = join_dimension(insights, edited, ["review_id"], ["ingested_at"], "left")
-    processed_at = F.expr("coalesce(processed_at - (latest - ingested_at), processed_at)")
+    processed_at = F.expr("coalesce(answered_at - (latest - ingested_at), processed_at)")
     return dated.withColumn("processed_at", processed_at).select(*insights.columns)

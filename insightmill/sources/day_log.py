@@ -40,6 +40,11 @@ class DayLog:
         new = self.unseen(rows, days).withColumn("batch", F.lit(batch))
         new.hint("rebalance", "day").write.parquet(self.path, "append", partitionBy="day")
 
+    def last_day(self) -> date | None:
+        """The latest day that has rows, from one listing."""
+        names = (name.partition("=") for name in files.names_in(self.spark, self.path))
+        return max((date.fromisoformat(day) for key, _, day in names if key == "day"), default=None)
+
     def _stored(self, days: Iterable[date], like: DataFrame) -> DataFrame:
         """Rows as written. An append that was cut off and repeated can have left some twice."""
         schema = StructType(list(like.schema)).add("batch", "string")

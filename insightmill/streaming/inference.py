@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from insightmill.functions.times import HOUR, MINUTE, SECOND, epoch_micros
 from insightmill.models import Model, dry_run
 from insightmill.operators.extraction import answer_reviews
-from insightmill.operators.joins import join_dimension
+from insightmill.operators.joins import join_dimension, near_ids
 from insightmill.operators.ordered import running
 from insightmill.operators.relational import aggregate
 from insightmill.operators.reviews import in_delivery_order, project_reviews
@@ -19,7 +19,7 @@ from insightmill.plans.inference.insights_table import INSIGHTS_TABLE, as_stored
 from insightmill.plans.model_jobs import model_job, open_journal
 from insightmill.registry import PromptRegistry
 from insightmill.sources import Source, Warehouse, read_stream
-from insightmill.sources.day_log import days_of
+from insightmill.sources.day_log import DayLog, days_of
 from insightmill.sources.tables import Table
 from insightmill.streaming.runner import Pace, run_stream
 from insightmill.vocabulary import INSIGHT_PROMPT, PRODUCTION
@@ -41,7 +41,7 @@ def stream_insights(
 
     Appends to `review_insights`. Deliveries are logged in `answered_deliveries`, so a repeat is
     dropped before it can cost a call, and so is any delivery that another job answered before this
-    start of the stream.
+    start of the stream. A review's latest edit stays its current row, whichever arrives first.
     """
     prompt = PromptRegistry(spark, source, output).load_alias(prompt_name, PRODUCTION)
     table, log = output.table(INSIGHTS_TABLE), output.day_log("answered_deliveries", _DELIVERY)
@@ -57,7 +57,7 @@ def stream_insights(
             journal = model.journal and open_journal(spark, f"{model.journal.folder}/{batch}")
             unseen = log.unseen(deliveries, days)
             new = answer_reviews(unseen, prompt, replace(model, journal=journal))
-            table.append(as_stored(in_delivery_order(new)), batch)
+            table.append(as_stored(in_delivery_order(new, _overtaking(new, table, log))), batch)
         log.add(deliveries.select(*_DELIVERY, "day"), days, batch)
 
     run_stream(_by_day(arriving), write, table, pace)
@@ -109,6 +109,18 @@ def _written_since_last_batch(table: Table) -> list[str]:
     return list(takewhile(lambda folder: not folder.endswith(own), reversed(table.folders())))
 
 
+def _overtaking(deliveries: DataFrame, table: Table, log: DayLog) -> DataFrame | None:
+    """Stored rows that may answer later edits of `deliveries`; None if these came in order.
+
+    The log's last day tells which deliveries are late, and the table is probed only for their ids.
+    """
+    if not (day := log.last_day()):
+        return None
+    newest = log.read([day], like=deliveries.select(*_DELIVERY, "day")).agg(F.max("ingested_at"))
+    late = deliveries.where(F.col("ingested_at") < newest.scalar())
+    return None if late.isEmpty() else near_ids(as_stored(table.read()), late, "review_id")
+
+
 def _by_day(deliveries: DataFrame) -> DataFrame:
     return deliveries.withColumn("day", F.to_date("ingested_at"))
 
