@@ -11,7 +11,7 @@ of a steady size, in a way that loses no link, and tiles meet only the tiles of
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice, repeat
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -138,12 +138,23 @@ def _tile_pairs(fingerprints: DataFrame, radius: int, shelf_size: int) -> DataFr
 def _shelf_masks(shelves: float, radius: int) -> list[int]:
     """The bits that name a fingerprint's shelf in each band.
 
-    There are `radius + 1` disjoint masks, so two linked fingerprints agree under one of them. When
-    one shelf holds everything the masks are empty, and there is just that shelf.
+    Of `radius + equal` disjoint blocks of bits, two linked fingerprints agree in `equal`, so each
+    choice of that many is a band. More blocks allow more shelves but make more bands, and the
+    number with the fewest comparisons is taken: at radius 3, four bands up to 5 billion
+    fingerprints and ten up to a trillion. When one shelf holds everything the masks are empty, and
+    there is just that shelf.
     """
-    band_width = _BITS // (radius + 1)
-    bits = min(math.ceil(math.log2(max(shelves, 1))), band_width)
-    masks = {((1 << bits) - 1) << (band * band_width) for band in range(radius + 1)}
+    bits = math.ceil(math.log2(max(shelves, 1)))
+
+    def width(equal: int) -> int:
+        return min(math.ceil(bits / equal), _BITS // (radius + equal))
+
+    def comparisons(equal: int) -> float:
+        return math.comb(radius + equal, equal) * max(1, shelves / 2 ** (equal * width(equal)))
+
+    equal = min(range(1, _BITS - radius + 1), key=comparisons)
+    blocks = [((1 << width(equal)) - 1) << (n * width(equal)) for n in range(radius + equal)]
+    masks = set(map(sum, combinations(blocks, equal)))
     return np.array(sorted(masks), np.uint64).view(np.int64).tolist()
 
 

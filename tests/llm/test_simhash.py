@@ -69,6 +69,25 @@ def test_no_link_is_lost_to_shelves_parts_or_skipped_tiles(spark, radius, shelf_
     assert least_reachable(values, found) == least_reachable(values, every)
 
 
+@pytest.mark.parametrize("radius", [0, 1, 3])
+@pytest.mark.parametrize("shelves", [1, 1_000, 2**16, 2**20, 2**28])
+def test_a_corpus_of_any_size_gets_enough_shelves_and_loses_no_link(shelves, radius):
+    masks = [mask % 2**64 for mask in simhash._shelf_masks(shelves, radius)]
+    assert len(masks) <= 20 and all(2 ** mask.bit_count() >= shelves for mask in masks)
+    for flipped in combinations([1 << bit for bit in range(64)], radius):
+        assert any(not mask & sum(flipped) for mask in masks)
+
+
+def test_the_shelves_of_a_huge_corpus_give_the_links_of_brute_force(spark, monkeypatch):
+    masks = simhash._shelf_masks(2**20, 3)
+    monkeypatch.setattr(simhash, "_shelf_masks", lambda shelves, radius: masks)
+    values = wandering_fingerprints(1200)
+    fingerprints = spark.createDataFrame([(value,) for value in values], "fingerprint long")
+    found = simhash.spanning_links(fingerprints).collect()
+    every = [pair for pair in combinations(values, 2) if within(3, *pair)]
+    assert least_reachable(values, found) == least_reachable(values, every)
+
+
 def test_a_dense_cluster_gives_small_tiles_and_few_links(spark):
     values = [(1 << a) | (1 << b) for a, b in combinations(range(60), 2)]
     fingerprints = spark.createDataFrame([(value,) for value in values], "fingerprint long")
