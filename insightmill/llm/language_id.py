@@ -24,13 +24,16 @@ _VERDICT = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 
 
 def learn_dictionaries(
-    docs: DataFrame, excerpts: int = 256, excerpt_chars: int = 512
+    docs: DataFrame, excerpts: int = 256, excerpt_chars: int = 512, max_languages: int = 256
 ) -> dict[str, bytes]:
     """A raw-content dictionary for each non-null `lang` that has a `text` with a letter.
 
     A dictionary is a sample of at most `excerpts` passages of `excerpt_chars` characters, each from
     the middle of a document. The draw is an aggregate over hashes of the passages, so it does not
     depend on the order of rows, counts copies once and puts no common language into one task.
+
+    Only the `max_languages` labels with the most documents are sampled, of equals the first by
+    name, so stray labels cannot grow what is collected and broadcast.
     """
     text = whole_text("text")
     middle = F.greatest((F.length(text) - excerpt_chars) / 2, F.lit(0)).cast("int") + 1
@@ -42,14 +45,19 @@ def learn_dictionaries(
         .select("lang", F.when(excerpt.rlike(_LETTER), excerpt).otherwise(at_first_letter))
         .toDF("lang", "excerpt")
         .groupBy("lang", F.pmod(draw, F.lit(excerpts)).alias("slot"))
-        .agg(F.min_by("excerpt", draw).alias("excerpt"))
+        .agg(F.min_by("excerpt", draw).alias("excerpt"), F.count("*").alias("documents"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("slot", "excerpt")))["excerpt"]
+    samples = (
+        drawn.groupBy("lang")
+        .agg(in_order.alias("passages"), F.sum("documents").alias("documents"))
+        .orderBy(F.desc("documents"), "lang")
+        .limit(max_languages)
         .toArrow()
-        .sort_by("slot")
+        .sort_by("lang")
     )
-    passages: dict[str, list[bytes]] = {}
-    for lang, passage in zip(drawn["lang"].to_pylist(), _letters_only(drawn["excerpt"])):
-        passages.setdefault(lang, []).append(passage)
-    return {lang: b" ".join(passages[lang]) for lang in sorted(passages)}
+    contents = (b" ".join(_letters_only(passages.values)) for passages in samples["passages"])
+    return dict(zip(samples["lang"].to_pylist(), contents))
 
 
 def identify_language(
@@ -126,7 +134,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
-def _letters_only(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
+def _letters_only(texts: pa.Array) -> list[bytes]:
     """Lower-cased words between single spaces: case, numbers and markup say little of language."""
     lowered = as_bytes(pc.utf8_lower(texts))
     return [b" ".join(text.translate(_BLANK_NON_LETTERS).split()) for text in lowered]

@@ -59,3 +59,14 @@ def test_dictionaries_are_bounded_and_ignore_order_and_copies(spark):
     learned = learn_dictionaries(frame(spark, "documents", rows), excerpts=4, excerpt_chars=100)
     assert learned["b"] == b"x" and set(learned) == {"a", "b"} and len(learned["a"]) <= 404
     assert learn_dictionaries(frame(spark, "documents", rows[::-1] * 2), 4, 100) == learned
+
+
+def test_stray_labels_cannot_grow_the_dictionaries_beyond_their_bound(spark):
+    rows = [(n, prose(n, 60), "z") for n in range(3)]
+    rows += [(n, prose(n, 60), f"stray {n}") for n in range(10, 40)]
+    rows += [(n, "123", "numbers") for n in range(40, 50)]
+    docs = frame(spark, "documents", rows)
+    learned = learn_dictionaries(docs, max_languages=2)
+    assert set(learned) == {"z", "stray 10"}
+    assert learned["z"] == learn_dictionaries(docs)["z"]
+    assert identify_language(docs, learned).count() == len(rows)
