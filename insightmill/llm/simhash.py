@@ -98,7 +98,9 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     rows = materialize(docs.select(document_key().alias("key"), hashed), "fingerprints")
     rank = F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")
     classes = materialize(rows.groupBy("fingerprint").agg(F.min(rank).alias("first")), "classes")
-    labels = connected_components(spanning_links(classes.select("fingerprint"), radius))
+    # Two Python steps in one task would double each executor's pool of workers for all later jobs.
+    links = materialize(spanning_links(classes.select("fingerprint"), radius), "links")
+    labels = connected_components(links)
     linked = materialize(classes.join(labels.toDF("fingerprint", "label"), "fingerprint"), "linked")
     firsts = linked.groupBy("label").agg(F.min("first").alias("group_first"))
     moved = lookup(linked.select("fingerprint", "label"), firsts, ["label"], ["fingerprint"])

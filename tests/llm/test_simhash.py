@@ -5,9 +5,10 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from insightmill.llm import jobs, simhash
+from insightmill.llm import components, jobs, simhash
 from insightmill.llm.components import connected_components
 from insightmill.llm.corpus import read_corpus
+from insightmill.sources import materialize
 from tests.llm.corpora import (
     frame,
     prose,
@@ -123,3 +124,17 @@ def test_texts_are_shuffled_once_to_drop_the_duplicates(spark, tmp_path):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = simhash.drop_near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
     assert plan[: plan.index("FileScan")].count("Exchange") == 1
+
+
+def test_no_task_needs_two_python_workers(spark, monkeypatch):
+    python_steps = []
+
+    def record(rows, label):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        python_steps.append(plan.count("MapInArrow") + plan.count("ArrowEvalPython"))
+        return materialize(rows, label)
+
+    for module in (simhash, components):
+        monkeypatch.setattr(module, "materialize", record)
+    simhash.near_duplicate_groups(frame(spark, "documents", [(1, "a"), (2, "b")]))
+    assert max(python_steps) == 1
