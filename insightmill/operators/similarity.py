@@ -7,7 +7,10 @@ from insightmill.functions.text import ascii_lower, trigrams
 from insightmill.operators.joins import join_dimension
 from insightmill.operators.relational import aggregate, top_per_group
 from insightmill.operators.replies import with_once
-from insightmill.session import shuffle_partitions
+from insightmill.session import tasks_to_hold
+
+# The memory that one pair of a review and an example takes while it is counted and ranked.
+_PAIR_BYTES = 200
 
 
 def nearest_examples(reviews: DataFrame, examples: DataFrame, count: int) -> DataFrame:
@@ -25,8 +28,9 @@ def nearest_examples(reviews: DataFrame, examples: DataFrame, count: int) -> Dat
     fillers = pool.orderBy("shot_id").limit(count).selectExpr("shot_id", "example_size", "''")
     index = entries.union(fillers)
 
-    # A review costs far more here than its bytes suggest, so the task count is not left to Spark.
-    spread = reviews.repartition(shuffle_partitions(reviews.sparkSession), "review_id")
+    # A review costs far more here than its bytes suggest, so the task count follows the pairs.
+    tasks = tasks_to_hold(reviews.sparkSession, reviews.count() * examples.count() * _PAIR_BYTES)
+    spread = reviews.repartition(tasks, "review_id")
     probes = _with_trigrams(spread, "review").selectExpr(
         "review_id",
         "size(trigrams) AS review_size",

@@ -9,10 +9,13 @@ from insightmill.operators.prompts import FEW_SHOT_ANCHOR, example_blocks, usabl
 from insightmill.operators.reviews import current_reviews
 from insightmill.operators.similarity import nearest_examples
 from insightmill.registry import PromptRegistry
+from insightmill.session import tasks_to_hold
 from insightmill.sources import Source, Warehouse, read_table
 from insightmill.vocabulary import INSIGHT_PROMPT, PRODUCTION
 
 _VARIABLES = ("review", "franchiseid", "review_date")
+# The memory that a sorted row takes besides its texts.
+_ROW_BYTES = 64
 
 
 def render_prompts(
@@ -53,6 +56,8 @@ def nearest_few_shot_prompts(
         raise ValueError(f"version {prompt.version} of {prompt_name} does not contain {anchor!r}")
     reviews, examples = _texts_and_examples(spark, source, prompt_name)
     picks = nearest_examples(reviews, examples, count)
+    tasks = tasks_to_hold(spark, _assembly_bytes(reviews, examples, count))
+    reviews, picks = (rows.repartition(tasks, "review_id") for rows in (reviews, picks))
     picked = join_dimension(picks, examples, ["shot_id"], spread_by=["review_id"])
     blocks = example_blocks(picked, by="review_id", ordinal="slot")
     filled = render_prompt(
@@ -65,12 +70,22 @@ def nearest_few_shot_prompts(
     )
 
 
+def _assembly_bytes(reviews: DataFrame, examples: DataFrame, count: int) -> float:
+    """Estimate what is sorted for the prompts: each review, its examples, and their block."""
+    example_bytes = F.octet_length("example_input") + F.octet_length("example_output")
+    pool, mean = examples.agg(F.count("*"), F.avg(example_bytes + _ROW_BYTES)).first()
+    rows, total = reviews.agg(F.count("*"), F.sum(F.col("review_bytes") + _ROW_BYTES)).first()
+    return (total or 0) + 2 * rows * min(count, pool) * (mean or 0)
+
+
 def _texts_and_examples(
     spark: SparkSession, source: Source, prompt_name: str
 ) -> tuple[DataFrame, DataFrame]:
     deliveries = read_table(spark, source, "reviews", "new_id", "review", "ingested_at")
     examples = usable_examples(read_table(spark, source, "few_shot_examples"))
+    # With the length beside each text, reviews are counted and measured without shuffling texts.
+    measured = deliveries.withColumn("review_bytes", F.octet_length("review"))
     return (
-        current_reviews(deliveries).where("review IS NOT NULL"),
+        current_reviews(measured).where("review_bytes IS NOT NULL"),
         examples.where(F.col("prompt_name") == prompt_name),
     )
