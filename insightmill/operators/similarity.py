@@ -36,8 +36,10 @@ def nearest_examples(reviews: DataFrame, examples: DataFrame, count: int) -> Dat
         "size(trigrams) AS review_size",
         "explode(array_append(trigrams, '')) AS trigram",
     )
+    matches = join_dimension(probes, index, ["trigram"], spread_by=["review_id"])
+    # This shuffles only if the index was too large to broadcast, and the join scattered the rows.
     overlaps = aggregate(
-        join_dimension(probes, index, ["trigram"], spread_by=["review_id"]),
+        matches.repartition(tasks, "review_id"),
         ["review_id", "shot_id"],
         "count_if(trigram != '') AS shared",
         "max(review_size + example_size) AS sizes",

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from insightmill import jobs
+from insightmill.operators import joins
 from insightmill.session import SHUFFLE_SETTING
 from insightmill.sources import Inputs
 from tests.support import settings
@@ -43,3 +44,25 @@ def test_a_task_builds_a_bounded_amount_of_prompt_text(spark, odd_dir, reviews):
         )
     assert sum(task.complete for task in tasks) == reviews
     assert max(task.size for task in tasks) <= 64 * 1024 * 1024
+
+
+@pytest.mark.parametrize(("reviews", "broadcast"), [(1000, True), (4000, True), (2000, False)])
+def test_a_task_ranks_a_bounded_number_of_pairs(spark, odd_dir, monkeypatch, reviews, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(joins, "_MOST_BROADCAST_ROWS", 0)
+    source = numbered_inputs(spark, odd_dir, reviews, examples=500)
+    with settings(spark, {SHUFFLE_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        picks = jobs.nearest_few_shot_examples(spark, source)
+        tasks = per_task(
+            picks,
+            "500 * count_if(slot = 1) AS pairs",
+            "count_if(slot = 1 AND shot_id = review_id % 500 AND similarity = 1) AS exact",
+        )
+    assert sum(task.exact for task in tasks) == reviews
+    assert max(task.pairs for task in tasks) <= 400_000
+
+
+def test_short_reviews_are_not_merged_into_fewer_tasks_than_configured(spark, odd_dir):
+    source = numbered_inputs(spark, odd_dir, reviews=400, examples=3)
+    with settings(spark, {SHUFFLE_SETTING: "8"}):
+        assert len(per_task(jobs.nearest_few_shot_examples(spark, source), "count(*)")) >= 8
