@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DatetimeType, NumericType
 
 from insightmill.functions.times import week_start
-from insightmill.operators.relational import not_before
+from insightmill.operators.relational import aggregate, not_before
 from insightmill.session import shuffle_partitions
+from insightmill.sources.scratch import materialize
 
 _SALT = "_salt"
 _MOST_INLINED_ROWS = 256
@@ -88,13 +89,15 @@ def near_ids(history: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
 
     All rows with a wanted id stay, and others only if they share a block of ids with one. New ids
     lie close together, so their blocks are few enough to broadcast even when the ids are not.
+    The blocks are stored with their least ids, so `wanted` is read only once.
     """
     block = F.expr(f"{column} DIV {_IDS_PER_BLOCK}")
-    blocks = wanted.select(block.alias("_block")).distinct()
-    recent = not_before(history, column, wanted)
+    least_ids = aggregate(wanted, [block.alias("_block")], f"min({column}) AS {column}")
+    blocks = materialize(least_ids, "blocks")
+    recent = not_before(history, column, blocks)
     if not is_small(blocks):
         return recent
-    return recent.join(F.broadcast(blocks), block == F.col("_block"), "left_semi")
+    return recent.join(F.broadcast(blocks.select("_block")), block == F.col("_block"), "left_semi")
 
 
 def join_in_force(

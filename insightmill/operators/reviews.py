@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from insightmill.operators.joins import join_dimension
 from insightmill.operators.relational import aggregate, latest_per_key
+from insightmill.sources.scratch import materialize
 
 
 def project_reviews(deliveries: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def in_delivery_order(insights: DataFrame, stored: DataFrame | None = None) -> D
         "max(ingested_at) AS latest",
         "max_by(processed_at, ingested_at) AS answered_at",
     )
-    edited = spans.where("earliest < latest").drop("earliest")
+    edited = materialize(spans.where("earliest < latest").drop("earliest"), "edited")
     dated = join_dimension(insights, edited, ["review_id"], ["ingested_at"], "left")
     processed_at = F.expr("coalesce(answered_at - (latest - ingested_at), processed_at)")
     return dated.withColumn("processed_at", processed_at).select(*insights.columns)

@@ -124,15 +124,14 @@ def deploy(deliveries: DataFrame, prompt: Prompt, model: Model, output: Warehous
 
 
 def _unanswered(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
-    """The latest delivery of each review that has no stored row.
+    """The latest delivery of each review that has an id and no stored row.
 
     Only the ids of the stored rows are scanned, and only those near a delivered id are shuffled.
     """
-    delivered = deliveries.select("review_id").distinct()
-    nearby = near_ids(stored, deliveries, "review_id")
-    new = delivered.join(nearby.select("review_id").distinct(), "review_id", "left_anti")
-    latest = latest_per_key(deliveries, ["review_id"], ["ingested_at"])
-    return materialize(latest.join(new, "review_id", "left_semi"), "new")
+    answered = near_ids(stored, deliveries, "review_id").select("review_id").distinct()
+    identified = deliveries.where("review_id IS NOT NULL")
+    latest = latest_per_key(identified, ["review_id"], ["ingested_at"])
+    return materialize(latest.join(answered, "review_id", "left_anti"), "new")
 
 
 def _with_digest(rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from insightmill.crosscheck import sql_for, with_shared_relations
 from insightmill.models import Model, dry_run
@@ -130,6 +131,18 @@ def stop_after_waves(monkeypatch, count):
         yield
 
 
+def counting_reads(rows):
+    """The same rows, and an accumulator that rises whenever Spark reads one of them."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted():
+        reads.add(1)
+        return True
+
+    return rows.where(counted.asNondeterministic()()), reads
+
+
 def make_unreadable(files):
     """Corrupt files on purpose, keeping their size and time, to prove that none is opened."""
     for file in files:

@@ -5,6 +5,7 @@ import pytest
 from insightmill import jobs
 from insightmill.models import Model
 from insightmill.models.dry_run import EXTRACTOR
+from insightmill.operators.reviews import in_delivery_order
 from insightmill.plans.inference import deployment
 from insightmill.registry import PromptRegistry
 from insightmill.sources import Inputs, Warehouse, read_table
@@ -13,6 +14,7 @@ from tests.support import (
     Stopped,
     assert_matches_sql,
     bag,
+    counting_reads,
     fetch,
     stop_after_waves,
     stop_after_write,
@@ -132,6 +134,43 @@ def test_daily_run_takes_only_new_files_until_the_table_is_replaced(
     assert run() == ([1, 5000, 5001, 5002], 5)
 
 
+def test_new_reviews_are_found_in_two_passes_over_the_feed(spark):
+    feed, reads = counting_reads(spark.range(50).selectExpr("id AS review_id", "0 AS ingested_at"))
+    new = deployment._unanswered(feed, spark.range(48).toDF("review_id"))
+    assert bag(new) == bag([(48, 0), (49, 0)])
+    assert reads.value == 2 * 50
+
+
+def test_daily_run_skips_null_ids_and_answers_a_repeated_id_once(spark, odd_tables, tmp_path):
+    later = START + timedelta(1)
+    deliveries = [
+        (None, "no id", START),
+        (1, "stored", START),
+        *[(2, "first", START), (2, "edited", later), (2, "edited", later)],
+        *[(3, "first", START), (3, None, later)],
+        (-5000, "", START),
+    ]
+    folder = write_tables(
+        tmp_path,
+        reviews=[(key, 1, None, text, at) for key, text, at in deliveries],
+        review_insights=[(key, 1, None, "stored", None, 1, START) for key in (None, 1, 1)],
+        **prompt_logs(odd_tables),
+    )
+    added = jobs.incremental_insights(spark, folder).select("review_id", "review")
+    assert bag(added) == bag([(2, "edited"), (3, None), (-5000, "")])
+
+
+def test_edits_are_found_in_one_pass_and_dated_in_another(spark):
+    first, second, third = (START + timedelta(days) for days in range(3))
+    unedited = [(2, first, third), (2, first, third), (None, first, third), (None, second, third)]
+    rows = [(1, first, third), (1, second, third), *unedited]
+    schema = "review_id bigint, ingested_at timestamp_ntz, processed_at timestamp_ntz"
+    insights, reads = counting_reads(spark.createDataFrame(rows, schema))
+    expected = [(1, first, second), (1, second, third), *unedited]
+    assert bag(in_delivery_order(insights)) == bag(expected)
+    assert reads.value == 2 * len(rows)
+
+
 def test_cache_sends_each_unseen_text_once_and_remembers_it(spark, odd_dir, output, recorder):
     first = jobs.cached_insights(spark, odd_dir, model=recorder.model(), output=output).collect()
     texts = dict(fetch(odd_dir, "SELECT review_id, review FROM newest_reviews"))
