Shuffle most replies once in version_flip_matrix

Symptom: version_flip_matrix shuffled 101 MB for 0.02 GB of input.
Evidence: Every row crossed three exchanges of 29, 37 and 35 MB: one to drop repeats and two for the sliced window that only a very common review needs.
Fix: Count the ids in hash buckets first and slice only the common ones; one window pairs the rows of all other reviews and drops their repeats.
Effect: at 1 GB of input CPU 293 -> 230 s, shuffle 1.07 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.26 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 151 -> 118 MB; at 6 GB of input CPU 763 -> 538 s, shuffle 6.47 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.56 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 235 -> 202 MB; with hot keys, at 1 GB of input CPU 280 -> 226 s, shuffle 1.06 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.25 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 151 -> 118 MB.

@@ -10,9 +10,13 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from insightmill.operators.relational import count_by
+from insightmill.session import shuffle_partitions
 from insightmill.sources.scratch import materialize
 
 _SLICE = "_slice"
+_BUCKETS_PER_PARTITION = 20
+_FEW_ROWS = 1_000
 
 
 def running(
@@ -54,14 +58,35 @@ def running(
     return accumulate(seeded, list(levels), order, last_row=0).drop(*levels)
 
 
+def has_common_key(rows: DataFrame, key: Sequence[str]) -> Column:
+    """Count the keys of `rows` now, and return a test for those that are worth cutting into slices.
+
+    Keys are counted in hash buckets, so the counts stay few however many keys there are. All keys
+    of a bucket with over twice its share of the rows pass. Any other key has few rows, or at most
+    a tenth as many as an average shuffle partition.
+    """
+    buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets))
+    counts = dict(count_by(rows, bucket).collect())
+    most = max(_FEW_ROWS, 2 * sum(counts.values()) / buckets)
+    return bucket.isin([number for number, count in counts.items() if count > most])
+
+
 def with_previous(
-    rows: DataFrame, key: Sequence[str], slice_no: Column, order: str, columns: Sequence[str]
+    rows: DataFrame, key: Sequence[str], slice_no: Column | None, order: str, columns: Sequence[str]
 ) -> DataFrame:
     """Add `previous`, a struct of `columns` from the key's row before; null on its first row.
 
     Most rows find their neighbour in their own slice. The first and last rows of all slices are
     then brought together, where each first row follows the last one of the slice before.
+
+    Keys that are not common need no `slice_no`. They are sorted whole, in one shuffle, and ties in
+    `order` are broken by `columns`, so that a repeated row follows its copy.
     """
+    if slice_no is None:
+        in_key = Window.partitionBy(*key).orderBy(order, *columns)
+        before = F.struct(*(F.lag(name).over(in_key).alias(name) for name in columns))
+        return rows.withColumn("previous", F.when(F.row_number().over(in_key) > 1, before))
     current = F.struct(*columns)
     in_slice = Window.partitionBy(*key, _SLICE).orderBy(order)
     is_inner = F.lag(order).over(in_slice).isNotNull() & F.lead(order).over(in_slice).isNotNull()

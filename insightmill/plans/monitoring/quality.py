@@ -1,6 +1,7 @@
 """Signs that the deployed prompt, or what customers write, has changed for the worse."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from insightmill.functions.text import text_digest
 from insightmill.functions.times import MINUTE, epoch_micros, week_start
 from insightmill.operators import metrics
 from insightmill.operators.joins import join_in_force
-from insightmill.operators.ordered import with_previous
+from insightmill.operators.ordered import has_common_key, with_previous
 from insightmill.operators.prompts import alias_periods
 from insightmill.operators.relational import aggregate
 from insightmill.operators.replies import explode_topics, with_sentiment, with_topics
@@ -45,19 +46,22 @@ def detect_degradation(
 def version_flip_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Measure how often an unchanged review's sentiment flips when it is processed again."""
     columns = ("review_id", "processed_at", "prompt_version", "review", "insight")
+    insights = read_table(spark, source, "review_insights", *columns)
     answers = (
-        with_sentiment(read_table(spark, source, "review_insights", *columns))
+        with_sentiment(insights)
         .withColumn("answered_text", F.when(F.isnotnull("insight"), text_digest("review")))
         .select("review_id", "processed_at", "prompt_version", "answered_text", "sentiment")
-        .distinct()
     )
-    steps = with_previous(
-        answers,
-        key=["review_id"],
-        slice_no=F.floor(epoch_micros("processed_at") / MINUTE),
-        order="processed_at",
-        columns=["prompt_version", "answered_text", "sentiment"],
-    ).where("answered_text = previous.answered_text")
+    compared = ["processed_at", "prompt_version", "answered_text", "sentiment"]
+    paired = partial(with_previous, key=["review_id"], order="processed_at", columns=compared)
+    is_common = has_common_key(insights, ["review_id"])
+    # Most reviews have a few rows: one shuffle pairs them and puts their repeats side by side.
+    # Only a review that would burden one task pays for being thinned out and sliced first.
+    rare = paired(answers.where(~is_common), slice_no=None)
+    minute = F.floor(epoch_micros("processed_at") / MINUTE)
+    common = paired(answers.where(is_common).distinct(), slice_no=minute)
+    is_repeat = F.col("previous").eqNullSafe(F.struct(*compared))
+    steps = rare.union(common).where(~is_repeat).where("answered_text = previous.answered_text")
     return aggregate(
         steps,
         [F.expr("previous.prompt_version AS from_version"), F.expr("prompt_version AS to_version")],

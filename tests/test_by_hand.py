@@ -108,6 +108,21 @@ def test_flips_are_counted_between_neighbours_with_the_same_text(run):
     assert run(jobs.version_flip_matrix, review_insights=rows) == bag([(1, 2, 3, 2, 1, 2 / 3)])
 
 
+@pytest.mark.parametrize("review_id", [1, None])
+@pytest.mark.parametrize("steps", [4, 400])
+def test_flips_count_repeats_once_for_rare_and_common_reviews(run, review_id, steps):
+    times = [None, *(at(7 * n) for n in range(steps))]
+    rows = [
+        (review_id, 1, None, "text", reply(("positive", "negative")[n % 2]), None, time)
+        for n, time in enumerate(times)
+    ]
+    rows += [(2, 1, None, "", "unreadable", 1, time) for time in times[1:3]]
+    rows += [(3, 1, None, None, reply(), 1, time) for time in times[1:3]]
+    assert run(jobs.version_flip_matrix, review_insights=rows * 3) == bag(
+        [(None, None, steps, steps, steps, 1.0), (1, 1, 1, 0, 0, 0.0)]
+    )
+
+
 def test_only_a_change_of_version_opens_a_period(run):
     moves = [(1, 0), (1, 5), (2, 10), (1, 20)]
     log = [(time, NAME, "production", version, at(time)) for version, time in moves]

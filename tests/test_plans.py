@@ -56,6 +56,12 @@ def test_a_reply_is_parsed_once_and_other_filters_reach_the_scan(spark, sample_d
     assert "EqualTo(franchiseid,1)" in plan
 
 
+def test_flips_shuffle_the_replies_of_ordinary_reviews_once(spark, sample_dir, explain):
+    plan = explain(jobs.version_flip_matrix(spark, sample_dir))
+    assert plan.count("hashpartitioning(review_id") == plan.count("ReadSchema") == 1
+    assert "Broadcast" not in plan
+
+
 def test_a_lower_bound_on_a_date_skips_the_older_files(spark, output):
     days = spark.range(1000, numPartitions=10).selectExpr("date_from_unix_date(int(id)) AS day")
     history = output.table("history").append(days)

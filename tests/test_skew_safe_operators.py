@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from insightmill import jobs
 from insightmill.operators import joins
 from insightmill.operators.joins import fan_out, is_small, join_in_force, lookup, near_ids
-from insightmill.operators.ordered import number_within, running, with_previous
+from insightmill.operators.ordered import has_common_key, number_within, running, with_previous
 from insightmill.operators.span_trees import span_paths
 from insightmill.sources import read_table
 from tests.support import assert_matches_sql, bag, settings
@@ -49,6 +49,21 @@ def test_with_previous_equals_lag(skewed, width):
     assert bag(result) == bag(expected)
 
 
+def test_with_previous_equals_lag_without_slices(skewed):
+    result = with_previous(skewed, ["key"], None, "id", ["value"])
+    expected = skewed.withColumn("previous", F.lag(F.struct("value")).over(whole_key()))
+    assert bag(result) == bag(expected)
+
+
+@pytest.mark.parametrize("hot", [-1, None])
+def test_a_hot_key_is_common_and_takes_few_others_with_it(spark, hot):
+    key = F.when(F.expr("id % 5 = 0"), hot).otherwise(F.col("id"))
+    rows = spark.range(20_000).withColumn("key", key)
+    common = bag(rows.where(has_common_key(rows, ["key"])).select("key"))
+    assert common[(hot,)] == 4000 and common.total() < 4200
+    assert rows.where(has_common_key(rows, ["id"])).isEmpty()
+
+
 def test_number_within_equals_row_number_across_range_partitions(spark, skewed):
     with settings(spark, NO_BROADCAST):
         result = number_within(skewed, ["key"], ["id"], "n")
