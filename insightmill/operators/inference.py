Shuffle each prediction once for all judges in model_judge

Symptom: model_judge shuffled 84 MB for under 6 MB of input.
Evidence: The exchange that deals out the calls carried 455,157 rows for 151,719 predictions, each prediction once per judge and with that judge's template.
Fix: Deal out the predictions, already encoded as JSON, and repeat them per judge in the calling task; waves still count calls, and resumed runs, very small waves and large judge tables still repeat rows first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 558 -> 507 s, shuffle 1.07 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.16 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 1893 -> 1550 s, shuffle 6.82 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 1.46 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 303 -> 303 MB; with hot keys, at 1 GB of input CPU 559 -> 497 s, shuffle 1.04 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.16 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -16,7 +16,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from insightmill.models.caller import Caller
 from insightmill.models.chat import Model
-from insightmill.operators.waves import answer_in_waves, unlimited_tasks
+from insightmill.operators.joins import fan_out, rows_to_inline
+from insightmill.operators.waves import answer_in_waves, unlimited_tasks, wave_size
 from insightmill.session import task_slots
 
 SQL_FUNCTION = "query_model"
@@ -35,7 +36,11 @@ _CALL = pa.struct({"reply": pa.string(), "attempts": pa.list_(_ATTEMPT)})
 
 
 def complete(
-    rows: DataFrame, prompt: Column, model: Model, allowed: Column | None = None
+    rows: DataFrame,
+    prompt: Column,
+    model: Model,
+    allowed: Column | None = None,
+    variants: DataFrame | None = None,
 ) -> DataFrame:
     """Send `prompt` for every row, now and in stored waves, and add `prompt`, `reply`, `attempts`.
 
@@ -43,15 +48,23 @@ def complete(
     not sent. A call whose attempts all fail has a null reply and does not stop the job. `allowed`
     is a list of the only replies that the model should give. The prompt is not stored, but filled
     in again where it is read.
+
+    With `variants`, every row is sent once for each row of that settings table, as by `fan_out`.
+    Where possible, a row is repeated only in the task that sends it, and so is shuffled once.
     """
+    calls_per_row = 1 if variants is None else _repeats_in_task(variants, model)
+    if not calls_per_row:
+        return complete(fan_out(rows, variants), prompt, model, allowed)
     call = _call_function(model, split_concurrency(rows.sparkSession, model)[1])
     request = [prompt, F.lit(None).cast("array<string>") if allowed is None else allowed]
 
     def answer(wave: DataFrame) -> DataFrame:
-        return spread_calls(wave, model).withColumn("_call", call(*request))
+        dealt = spread_calls(wave, model)
+        repeated = dealt if variants is None else fan_out(dealt, variants)
+        return repeated.withColumn("_call", call(*request))
 
-    answered = answer_in_waves(rows, request, model, answer).withColumn("prompt", prompt)
-    return answered.select("*", "_call.*").drop("_call")
+    answered = answer_in_waves(rows, request, model, answer, calls_per_row)
+    return answered.withColumn("prompt", prompt).select("*", "_call.*").drop("_call")
 
 
 def register_models(
@@ -119,6 +132,19 @@ def spread_calls(rows: DataFrame, model: Model) -> DataFrame:
     return rows.repartition(split_concurrency(rows.sparkSession, model)[0])
 
 
+def _repeats_in_task(variants: DataFrame, model: Model) -> int | None:
+    """The number of `variants`, or None if rows must be repeated before they are dealt to tasks.
+
+    They must if a resumed run has answered some of a row's requests, if a join would deal them
+    anew and break the concurrency limit, or if a wave would have fewer rows than there are tasks.
+    """
+    if model.journal and model.journal.earlier_waves:
+        return None
+    spark, inlined = variants.sparkSession, rows_to_inline(variants)
+    calls_per_task = wave_size(spark, model) // split_concurrency(spark, model)[0]
+    return len(inlined) if inlined and len(inlined) <= calls_per_task else None
+
+
 def _call_function(model: Model, threads: int) -> Callable[[Column, Column], Column]:
     @F.arrow_udf(from_arrow_type(_CALL))
     def call_model(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

@@ -31,10 +31,7 @@ def fan_out(
     A table that proves small becomes a constant of the plan and costs no shuffle. A larger one is
     copied into hash buckets of `rows` and joined there, with the same result.
     """
-    encoded = F.to_json(F.struct("*"), _EXACT_TIMES)
-    fitting = F.when(F.octet_length(encoded) <= _MOST_INLINED_ROW_BYTES, encoded)
-    texts = [row[0] for row in variants.select(fitting).limit(most_inlined + 1).collect()]
-    if len(texts) <= most_inlined and None not in texts:
+    if (texts := rows_to_inline(variants, most_inlined)) is not None:
         listed = F.lit(f"[{','.join(texts)}]")
         constant = F.from_json(listed, ArrayType(variants.schema), _EXACT_TIMES)
         return rows.select("*", F.inline(constant))
@@ -43,6 +40,14 @@ def fan_out(
     return _salted(rows, spread_by=()).join(copies.hint("merge"), _SALT).drop(_SALT)
 
 
+def rows_to_inline(variants: DataFrame, most_inlined: int = _MOST_INLINED_ROWS) -> list[str] | None:
+    """A settings table's rows as JSON, or None if `fan_out` would have to join to it."""
+    encoded = F.to_json(F.struct("*"), _EXACT_TIMES)
+    fitting = F.when(F.octet_length(encoded) <= _MOST_INLINED_ROW_BYTES, encoded)
+    texts = [row[0] for row in variants.select(fitting).limit(most_inlined + 1).collect()]
+    return texts if len(texts) <= most_inlined and None not in texts else None
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether a table is safe to broadcast. A large one is not read in full to find out."""
     if rows.select().offset(_MOST_BROADCAST_ROWS).take(1):

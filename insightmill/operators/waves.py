@@ -19,15 +19,15 @@ _WAVE_ROWS_PER_CALL_IN_FLIGHT = 2_000
 _WAVE_ROWS_PER_UNLIMITED_TASK = 50_000
 
 
-def in_waves(rows: DataFrame, model: Model) -> Iterator[DataFrame]:
-    """Split pending rows into parts of at most `model.rows_per_wave`, to be answered in turn.
+def in_waves(rows: DataFrame, model: Model, calls_per_row: int = 1) -> Iterator[DataFrame]:
+    """Split pending rows into parts of at most `model.rows_per_wave` calls, to be answered in turn.
 
     A stop or a lost executor then costs at most one wave of paid calls, and no task grows with the
     table. Rows that fit in one wave are passed through untouched. Others are written once,
     without a shuffle, and a wave is some of those files.
     """
     spark = rows.sparkSession
-    size = _wave_size(spark, model)
+    size = wave_size(spark, model) // calls_per_row
     if rows.count() <= size:
         yield rows
         return
@@ -48,33 +48,44 @@ def answer_in_waves(
     request: Sequence[Column],
     model: Model,
     answer: Callable[[DataFrame], DataFrame],
+    calls_per_row: int = 1,
 ) -> DataFrame:
     """`answer(rows)`, where `answer` adds the columns that `model` gives for each row's `request`.
 
     Each wave is stored before the next begins, so reading the result never costs a call. If the
     model has a journal, waves go there, and a request that an earlier, stopped run answered is not
-    sent again, whatever has happened to the other rows since.
+    sent again, whatever has happened to the other rows since. Unless it resumes such a run,
+    `answer` may first turn each row into `calls_per_row` rows.
     """
     spark, journal = rows.sparkSession, model.journal
     pending, resumed = rows, None
     if journal:
         settings = F.lit(repr((model.name, model.temperature, model.response_format)))
-        digest = F.sha2(F.concat_ws("\0", settings, *request), 256)
-        pending = rows.withColumn(_REQUEST, F.unhex(digest))
+        digest = F.unhex(F.sha2(F.concat_ws("\0", settings, *request), 256))
     if journal and journal.earlier_waves:
+        pending = rows.withColumn(_REQUEST, digest)
         outcome = answer(pending).drop(*rows.columns).schema
         earlier = spark.read.schema(outcome).parquet(*journal.earlier_waves)
         resumed, pending = _split(pending, earlier)
     folders = []
-    for wave in in_waves(pending, model):
+    for wave in in_waves(pending, model, calls_per_row):
         folder = f"{journal.folder}/{uuid.uuid4().hex}" if journal else scratch_path(spark, "wave")
-        answered = answer(wave)
+        answered = answer(wave).withColumn(_REQUEST, digest) if journal else answer(wave)
         answered.write.options(**files.MARK_SUCCESS).parquet(folder)
         folders.append(folder)
     stored = spark.read.schema(answered.schema).parquet(*folders)
     return (stored if resumed is None else stored.unionByName(resumed)).drop(_REQUEST)
 
 
+def wave_size(spark: SparkSession, model: Model) -> int:
+    """The most calls that are made before their replies are stored."""
+    if model.rows_per_wave:
+        return model.rows_per_wave
+    if model.max_in_flight:
+        return _WAVE_ROWS_PER_CALL_IN_FLIGHT * model.max_in_flight
+    return _WAVE_ROWS_PER_UNLIMITED_TASK * unlimited_tasks(spark)
+
+
 def unlimited_tasks(spark: SparkSession) -> int:
     """Enough tasks for the cluster, also for one that only grows once there is work for it."""
     return max(task_slots(spark), shuffle_partitions(spark))
@@ -87,11 +98,3 @@ def _split(pending: DataFrame, earlier: DataFrame) -> tuple[DataFrame, DataFrame
     matched = materialize(matched, "resumed")
     waiting = matched.where("_known IS NULL").select(*pending.columns)
     return matched.where("_known").drop("_known"), waiting
-
-
-def _wave_size(spark: SparkSession, model: Model) -> int:
-    if model.rows_per_wave:
-        return model.rows_per_wave
-    if model.max_in_flight:
-        return _WAVE_ROWS_PER_CALL_IN_FLIGHT * model.max_in_flight
-    return _WAVE_ROWS_PER_UNLIMITED_TASK * unlimited_tasks(spark)
